@@ -1,0 +1,180 @@
+"""Parquet tables that change in one step and can be written to twice without harm.
+
+Every write goes to a new folder. It becomes visible when a small version file names that folder, so a
+reader sees the table before or after a write, never in between, and a job that stops leaves it as it was.
+A write may carry a label, such as its run or batch; a label that is already there is not written again.
+
+Nothing is ever deleted. ``obsolete_folders`` tells a retention job what the current version no longer needs.
+A table has one writer at a time.
+"""
+
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from urllib.parse import quote, unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillhouse.operators.dedup import keep_latest
+from tillhouse.scratch import unique_name
+from tillhouse.session import literal_frame
+from tillhouse.sources.files import children, qualified, read_text, write_file
+
+VERSIONS_FOLDER = "_versions"
+UNSLICED = ""
+
+
+@dataclass(frozen=True)
+class Version:
+    """A table's columns, its data folders by slice and the folder of the last write, relative to the table."""
+
+    number: int = 0
+    schema: StructType | None = None
+    slices: dict[str, list[str]] = field(default_factory=dict)
+    written: str | None = None
+
+
+class StoredTable:
+    """A table under ``path``. ``schema`` lets it be read, as empty, before the first write.
+
+    ``slice_by`` gives each row a non-null label, such as its month. Slices are stored apart, so that they can
+    be read and replaced without touching the rest.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType | None = None,
+        slice_by: Column | None = None,
+    ):
+        self.spark = spark
+        self.path = qualified(spark, path)
+        self._schema = schema
+        self._slice_by = slice_by
+
+    def _version_files(self) -> list[str]:
+        names = (entry.base_name for entry in children(f"{self.path}/{VERSIONS_FOLDER}"))
+        return [name for name in names if name.endswith(".json")]
+
+    def labels(self) -> list[str]:
+        """The labels of all finished writes, oldest first."""
+        return [unquote(name.removesuffix(".json").partition("-")[2]) for name in self._version_files()]
+
+    def exists(self) -> bool:
+        return bool(self._version_files())
+
+    def _version(self, file: str) -> Version:
+        stored = json.loads(read_text(f"{self.path}/{VERSIONS_FOLDER}/{file}"))
+        schema = StructType.fromJson(stored["schema"])
+        return Version(int(file.partition("-")[0]), schema, stored["slices"], stored["written"])
+
+    def current(self) -> Version:
+        files = self._version_files()
+        return self._version(files[-1]) if files else Version()
+
+    def folders(self, slices: Iterable[str] | None = None, version: Version | None = None) -> list[str]:
+        held = (version or self.current()).slices
+        wanted = held if slices is None else set(slices)
+        return [f"{self.path}/{folder}" for name in sorted(wanted) for folder in held.get(name, [])]
+
+    def location(self) -> str:
+        """One path that covers exactly the current folders, as a catalog table needs it."""
+        folders = [folder.removeprefix(f"{self.path}/") for folder in self.folders()] or [self.current().written]
+        return f"{self.path}/{folders[0]}" if len(folders) == 1 else f"{self.path}/{{{','.join(folders)}}}"
+
+    def read(self, slices: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, of all slices or the named ones. Later writes do not change the DataFrame."""
+        version = self.current()
+        schema = version.schema or self._schema
+        if schema is None:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        folders = self.folders(slices, version)
+        if not folders:
+            return literal_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def written_by(self, label: str) -> DataFrame:
+        """Just the rows of one labelled write."""
+        version = self._version(self._version_files()[self.labels().index(label)])
+        rows = self.spark.read.schema(version.schema).parquet(f"{self.path}/{version.written}")
+        return rows if self._slice_by is None else rows.drop("slice")
+
+    def append(self, rows: DataFrame, label: str | None = None) -> bool:
+        """Add ``rows``. Like every write, this returns False and does nothing if ``label`` is there already."""
+        return self._write(rows, label, replaced=())
+
+    def replace(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> bool:
+        """Make ``rows`` the whole table, optionally in ``column=value`` folders."""
+        return self._write(rows, label, replaced=self.current().slices, partition_by=partition_by)
+
+    def replace_slices(self, rows: DataFrame, slices: Iterable[str], label: str | None = None) -> bool:
+        """Make ``rows`` the content of the named slices and keep all others."""
+        return self._write(rows, label, replaced=slices)
+
+    def obsolete_folders(self) -> list[str]:
+        """Data folders that were superseded or never finished. Ask only while no write is under way."""
+        needed = set(self.folders())
+        written = [f"{self.path}/{entry.base_name}" for entry in children(self.path)]
+        written = [folder for folder in written if folder.startswith(f"{self.path}/data_")]
+        if self._slice_by is not None:
+            written = [f"{folder}/{name}" for folder in written for name in self._slice_folders(folder)]
+        return [folder for folder in written if folder not in needed]
+
+    @staticmethod
+    def _slice_folders(folder: str) -> list[str]:
+        return [entry.base_name for entry in children(folder) if entry.base_name.startswith("slice=")]
+
+    def _write(
+        self, rows: DataFrame, label: str | None, replaced: Iterable[str], partition_by: Sequence[str] = ()
+    ) -> bool:
+        if label is not None and label in self.labels():
+            return False
+        base, folder, replaced = self.current(), unique_name("data"), set(replaced)
+        target = f"{self.path}/{folder}"
+        if self._slice_by is None:
+            rows.write.parquet(target, partitionBy=list(partition_by) or None)
+            added = {UNSLICED: folder}
+        else:
+            # Rebalancing joins small slices into one task and splits large ones, which keeps files well sized.
+            sliced = rows.withColumn("slice", self._slice_by).hint("rebalance", "slice")
+            sliced.write.partitionBy("slice").parquet(target)
+            added = {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in self._slice_folders(target)}
+        slices = {name: list(folders) for name, folders in base.slices.items() if name not in replaced}
+        for name, path in added.items():
+            slices.setdefault(name, []).append(path)
+        if self.current().number != base.number:
+            raise RuntimeError(f"Another writer changed {self.path} during this write")
+        version_file = f"{self.path}/{VERSIONS_FOLDER}/{base.number + 1:010d}-{quote(label or '', safe='')}.json"
+        version = {"schema": rows.schema.jsonValue(), "slices": slices, "written": folder}
+        write_file(version_file, [json.dumps(version).encode()])
+        return True
+
+
+class KeyedTable:
+    """A table with one current row per key, for frequent small upserts.
+
+    An upsert only appends the changed rows, and reading picks each key's newest. After ``max_pending``
+    upserts the next one rewrites the table in one piece, which keeps reads cheap.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_pending: int = 16
+    ):
+        self.changes = StoredTable(spark, path, f"{schema}, _version bigint")
+        self._columns = StructType.fromDDL(schema).names
+        self._keys = keys
+        self._max_pending = max_pending
+
+    def read(self) -> DataFrame:
+        return keep_latest(self.changes.read(), self._keys, ["_version"]).drop("_version")
+
+    def upsert(self, rows: DataFrame, label: str) -> bool:
+        """Insert or replace ``rows``, which hold each key once."""
+        changed = rows.select(*self._columns, F.lit(self.changes.current().number).cast("long").alias("_version"))
+        if len(self.changes.folders()) < self._max_pending:
+            return self.changes.append(changed, label)
+        current = keep_latest(self.changes.read().union(changed), self._keys, ["_version"])
+        return self.changes.replace(current, label)

@@ -1,0 +1,47 @@
+"""Memory for streams that must accept events of any age."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.functions.times import floor_to, micros
+from tillhouse.sources.stored import StoredTable
+
+_DAY = micros(timedelta(days=1))
+# Beyond this many separate periods, the closest are read as one so that the scan's filter stays small.
+MAX_PERIODS = 32
+
+
+def merge_periods(days: list[int], margin: int) -> list[tuple[int, int]]:
+    """A few half-open periods that together cover each of the days with ``margin`` on both sides."""
+    days = sorted(days)
+    gaps = sorted((later - day, index) for index, (day, later) in enumerate(zip(days, days[1:]), 1))
+    cuts = sorted(index for gap, index in gaps[-(MAX_PERIODS - 1) :] if gap > _DAY + 2 * margin)
+    bounds = zip([0, *cuts], [*cuts, len(days)]) if days else []
+    return [(days[first] - margin, days[end - 1] + _DAY + margin) for first, end in bounds]
+
+
+class SlotHistory:
+    """An append-only table of rows with a time ``slot``, in microseconds since 1970.
+
+    Rows are stored in slot order, so a look-up skips the Parquet row groups of other times. The work for a
+    batch thus follows the days that it touches, not the length of the history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = StoredTable(spark, path)
+
+    def add(self, rows: DataFrame, label: str) -> bool:
+        return self._table.append(rows.hint("rebalance", "slot").sortWithinPartitions("slot"), label)
+
+    def added_by(self, label: str) -> DataFrame:
+        return self._table.written_by(label)
+
+    def around(self, label: str, margin: timedelta) -> DataFrame:
+        """At least all rows, of any batch, within ``margin`` of a row that ``label`` added."""
+        days = self.added_by(label).agg(F.collect_set(floor_to(F.col("slot"), _DAY))).first()[0]
+        near = F.lit(False)
+        for start, stop in merge_periods(days, micros(margin)):
+            near |= (F.col("slot") >= start) & (F.col("slot") < stop)
+        return self._table.read().where(near)

@@ -1,0 +1,14 @@
+"""The declared schemas of the streamed tables."""
+
+TOUCHES = (
+    "touch_id bigint, customer_id bigint, campaign string, channel string, touch_type string, "
+    "touch_ts timestamp_ntz, received_ts timestamp_ntz, "
+    "context struct<device: string, variant: string, url: string>, tags array<string>"
+)
+ORDERS = (
+    "order_id bigint, customer_id bigint, order_ts timestamp_ntz, recorded_ts timestamp_ntz, channel string, "
+    "status string, total_amount decimal(12,2), ship_country string, device_id string, card_token string, "
+    "chargeback boolean"
+)
+ORDER_LINES = "line_id bigint, order_id bigint, product_id bigint, quantity int, unit_price decimal(12,2)"
+SUPPORT_ITEMS = "ticket_id bigint, customer_id bigint, export_date date, item string"
