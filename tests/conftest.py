@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import start_spark
+from tests.awkward import awkward_tables
+from tests.support import start_spark, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +23,22 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """The sample tables, tables full of ties, nulls and boundary cases, and tables without rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Makes every join side count as large, as it would be on a cluster."""

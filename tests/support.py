@@ -1,12 +1,21 @@
 """Helpers shared by the tests."""
 
 import math
-from collections.abc import Iterable, Sequence
+import os
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tillhouse.functions.times import EPOCH, micros
+from tillhouse.session import literal_frame
+from tillhouse.sources.schemas import SCHEMAS
 
 DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -73,3 +82,39 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         wanted = list(zip(expected.columns, map(str, expected.types)))
         assert columns == wanted, f"{columns} != {wanted}"
         assert_rows(frame, expected.fetchall())
+
+
+def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
+    """A raw table with its declared schema; columns that a row does not mention are null."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return literal_frame(spark, [[row.get(column) for column in schema.names] for row in rows], schema)
+
+
+def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
+    """A data folder with the given rows, in which all other tables are empty."""
+    for name, ddl in SCHEMAS.items():
+        schema = to_arrow_schema(StructType.fromDDL(ddl))
+        pq.write_table(pa.Table.from_pylist(list(tables.get(name, [])), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def put_file(root: Path, name: str, content: str | bytes, modified: str = "2025-01-01") -> None:
+    path = root / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content.encode() if isinstance(content, str) else content)
+    nanoseconds = 1000 * micros(at(modified) - EPOCH)
+    os.utime(path, ns=(nanoseconds, nanoseconds))
+
+
+def files_under(root: Path) -> dict[str, bytes]:
+    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+
+
+def fail_at(step: object) -> Callable[[object], None]:
+    """A progress callback that stops a job at the given step or batch."""
+
+    def progress(reached: object) -> None:
+        if reached == step:
+            raise RuntimeError("stopped by the test")
+
+    return progress

@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import quoted, sql_text
 from tillhouse.scratch import scratch_path, unique_name
-from tillhouse.session import concurrently
 from tillhouse.sources.files import qualified
+from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.sources.stored import StoredTable
-from tillhouse.sources.tables import read_table, table_path
+from tillhouse.sources.tables import table_path
 
 
 def table_name(database: str, table: str) -> str:
@@ -118,10 +118,7 @@ class Layer:
 def register_as_bronze(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
     """Register raw tables where they lie in a new database, and return its name."""
     bronze = Layer.scratch(spark, "bronze")
-
-    def add(table: str) -> None:
+    for table in tables:
         location = qualified(spark, table_path(data_dir, table))
-        register(spark, bronze.name(table), location, read_table(spark, data_dir, table).schema)
-
-    concurrently(spark, add, tables)
+        register(spark, bronze.name(table), location, StructType.fromDDL(SCHEMAS[table]))
     return bronze.database

@@ -5,21 +5,30 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import as_column
 
-_END_MARK = "tillhouse:end-of-item"
+_END_MARK = "tillhouse_end_of_item"
 _MEMBERS = "map<string,variant>"
 
 
 def parse_item(text: Column | str) -> Column:
-    """The item as a variant, or null unless the text is exactly one complete JSON object."""
-    text = as_column(text)
-    # Spark's parser ignores whatever follows the first value. Inside an array, such a tail is an error.
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    """The text as a variant, or null. Ask ``is_whole_item`` before trusting it.
 
-    def unframe(parsed: Column) -> Column:
-        complete = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-        return F.when(complete, F.try_variant_get(parsed, "$[0]", "variant"))
+    Spark's parser ignores whatever follows the first JSON value. So a mark is slipped in before the last brace,
+    where it becomes a member only if that brace closes the first value.
+    """
+    text = F.btrim(as_column(text), F.lit(" \t\r\n"))
+    opened = F.rtrim(F.left(text, F.length(text) - 1), F.lit(" \t\r\n"))
+    mark = F.when(opened == "{", f'"{_END_MARK}":true}}').otherwise(f',"{_END_MARK}":true}}')
+    return F.when(text.endswith("}"), F.try_parse_json(F.concat(opened, mark)))
 
-    return F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.transform(F.array(framed), unframe)[0])
+
+def is_whole_item(item: Column | str) -> Column:
+    """Whether ``parse_item`` was given exactly one complete JSON object."""
+    return F.isnotnull(F.try_variant_get(item, f"$.{_END_MARK}", "boolean"))
+
+
+def members(item: Column | str) -> Column:
+    """An object's members as a map of variants; null for any other value."""
+    return F.map_filter(F.try_variant_get(item, "$", _MEMBERS), lambda name, _: name != _END_MARK)
 
 
 def attribute(item: Column | str, path: str, tag: str = "S", data_type: str = "string") -> Column:
@@ -34,7 +43,7 @@ def scalar_text(item: Column | str, path: str) -> Column:
 
 def tagged_attributes(item: Column | str) -> Column:
     """The item's attributes as an array of (name, tag, value); those without exactly one tag are left out."""
-    members = F.transform(
+    named = F.transform(
         F.map_entries(F.try_variant_get(item, "$", _MEMBERS)),
         lambda member: F.struct(
             member["key"].alias("name"),
@@ -42,7 +51,7 @@ def tagged_attributes(item: Column | str) -> Column:
         ),
     )
     return F.transform(
-        F.filter(members, lambda member: F.array_size(member["tags"]) == 1),
+        F.filter(named, lambda member: F.array_size(member["tags"]) == 1),
         lambda member: F.struct(
             member["name"].alias("name"),
             member["tags"][0]["key"].alias("tag"),

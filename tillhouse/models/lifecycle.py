@@ -6,9 +6,9 @@ those snapshots, and are applied to the snapshot at the cutoff.
 
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,23 +89,44 @@ def predict_churn(orders: DataFrame, support_items: DataFrame, touches: DataFram
     return scored.select("customer_id", "churn_probability", "churned")
 
 
+def _pace_features() -> dict[str, Column]:
+    """What pulls a buyer's spend away from their recent pace. All of it fades as their orders grow many."""
+    thinness = F.exp(-F.col("orders") / 2)
+    usual_pace = F.log1p(F.expm1("orders") * HORIZON_DAYS / (F.exp("tenure") + 30))
+    return {
+        "few_orders": thinness,
+        "few_recent_orders": F.exp(-F.col("orders_180d") / 2),
+        "unproven_order_value": thinness * F.col("order_value"),
+        "below_usual_pace": usual_pace - F.col("orders_180d"),
+    }
+
+
+def _train_spend_size(spenders: DataFrame, path: str) -> None:
+    """Fit the log of spend over ``pace``, then scale the estimates so that they add up to the true total."""
+    features = list(_pace_features())
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    examples = with_prior(spenders.withColumn("gain", F.log(F.col("actual_spend") / F.col("pace"))), features, "gain")
+    fit = LinearRegression(solver="normal", weightCol="weight", regParam=0.001).fit(assembler.transform(examples))
+    estimate = "pace * exp(prediction)"
+    scale = fit.transform(assembler.transform(spenders)).agg(F.sum("actual_spend") / F.sum(F.expr(estimate))).first()[0]
+    scaling = SQLTransformer(statement=f"SELECT *, {scale or 0.0:e} * {estimate} AS spend_if_any FROM __THIS__")
+    PipelineModel([assembler, fit, scaling]).save(path)
+
+
 def predict_spend(orders: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """Train and store the spend model, and give each buyer at ``cutoff`` an estimate from the stored copy.
 
-    Spend is zero for many and long-tailed for the rest, which is what a Tweedie regression describes. Its log
-    link keeps estimates positive and lets them scale with a wholesale account's volume.
+    Spend is zero for many and long-tailed for the rest, so one part of the model says whether a buyer will spend
+    and another how much. The second is relative to the buyer's recent pace, so it holds for wholesale accounts too.
     """
-    snapshots = materialize(buyer_snapshots(orders, cutoff), "spend_features")
-    examples = snapshots.where(~_is_current(cutoff)).withColumn("spend", F.greatest("actual_spend", F.lit(0)))
-    stages = [
-        VectorAssembler(inputCols=ORDER_FEATURES, outputCol="features"),
-        GeneralizedLinearRegression(
-            family="tweedie", variancePower=1.3, linkPower=0.0, weightCol="weight", regParam=0.01, maxIter=15, tol=1e-3
-        ),
-    ]
-    Pipeline(stages=stages).fit(with_prior(examples, ORDER_FEATURES, "spend")).save(model_path)
-    scored = PipelineModel.load(model_path).transform(snapshots.where(_is_current(cutoff)))
-    return scored.select("customer_id", F.col("prediction").alias("predicted_spend"), "actual_spend")
+    pace = F.exp(F.col("order_value") + F.col("orders_180d"))
+    snapshots = materialize(buyer_snapshots(orders, cutoff).withColumns({"pace": pace, **_pace_features()}), "spend_features")
+    examples = snapshots.where(~_is_current(cutoff)).withColumn("spends", F.col("actual_spend") > 0)
+    train_classifier(examples, ORDER_FEATURES, "spends", f"{model_path}/whether")
+    _train_spend_size(examples.where("spends"), f"{model_path}/how_much")
+    scored = with_probability(snapshots.where(_is_current(cutoff)), f"{model_path}/whether", "chance")
+    scored = PipelineModel.load(f"{model_path}/how_much").transform(scored)
+    return scored.select("customer_id", (F.col("chance") * F.col("spend_if_any")).alias("predicted_spend"), "actual_spend")
 
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:

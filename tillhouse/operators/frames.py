@@ -1,10 +1,32 @@
-"""Small conveniences for combining DataFrames."""
+"""Small conveniences for sizing, combining and fetching DataFrames."""
 
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 
+# Less input than this is not worth a task of its own.
+MIN_TASK_BYTES = 128 << 10
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which for files is their stored size."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread input that is too small to give each core a split, ahead of work that is costly per row.
+
+    Large input and streams are returned as they are, so no shuffle is added where it would matter.
+    """
+    if rows.isStreaming:
+        return rows
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    fills_cluster = size >= cores * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return rows if tasks < 2 or fills_cluster else rows.repartition(tasks)
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""

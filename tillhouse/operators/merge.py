@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import quoted
+
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], overwrite: Sequence[str]) -> DataFrame:
     """The target after a SQL-style merge, from a single join.
@@ -13,13 +15,13 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], overwrite:
     Any other source row is inserted, and no target row is lost. As in SQL, a null key matches nothing.
     ``source`` needs the target's columns and at most one row per non-null key.
     """
-    old = target.withColumn("_present", F.lit(True)).alias("old")
-    new = source.withColumn("_present", F.lit(True)).alias("new")
+    old = target.selectExpr("*", "true AS _present").alias("old")
+    new = source.selectExpr("*", "true AS _present").alias("new")
 
-    def merged(column: str) -> Column:
+    def merged(column: str) -> str:
         first, second = ("new", "old") if column in overwrite else ("old", "new")
-        preferred = F.when(F.col(f"{first}._present"), F.col(f"{first}.{column}"))
-        return preferred.otherwise(F.col(f"{second}.{column}")).alias(column)
+        name = quoted(column)
+        return f"if({first}._present, {first}.{name}, {second}.{name}) AS {name}"
 
-    same_key = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in keys]
-    return old.join(new, same_key, "full_outer").select(*map(merged, target.columns))
+    same_key = F.expr(" AND ".join(f"old.{key} = new.{key}" for key in map(quoted, keys)))
+    return old.join(new, same_key, "full_outer").selectExpr(*map(merged, target.columns))

@@ -6,18 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import sql_text
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A row breaks the rule where ``broken`` is true; a null condition lets it pass."""
+    """``requirement`` is a SQL condition. A row for which it is false or null is rejected with ``reason``."""
 
     reason: str
-    broken: Column
+    requirement: str
 
 
 def first_broken(rules: Sequence[Rule]) -> Column:
     """The reason of the first rule that the row breaks, null for a valid row."""
-    return F.coalesce(*(F.when(rule.broken, rule.reason) for rule in rules))
+    cases = (f"WHEN ({rule.requirement}) IS NOT TRUE THEN {sql_text(rule.reason)}" for rule in rules)
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def valid_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import estimated_bytes
+
 MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 50_000
 
@@ -22,7 +24,7 @@ class HotKeys:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's own broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> HotKeys:

@@ -9,8 +9,8 @@ from tillhouse.marts.silver import clean_lines, clean_orders
 from tillhouse.operators.frames import stack
 from tillhouse.plans.steps import Job, Progress
 from tillhouse.session import literal_frame
+from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.sources.stored import StoredTable
-from tillhouse.streaming import schemas
 from tillhouse.streaming.bookmarks import process_unseen
 from tillhouse.streaming.runner import file_stream
 
@@ -31,8 +31,11 @@ def run_incremental_marts(
     revises an old month without silver being read again. Stopped at any point, the run can simply be repeated.
     """
     spark, job = customers.sparkSession, Job("incremental marts", progress)
-    sides = {"header": (orders_folder, schemas.ORDERS), "line": (lines_folder, schemas.ORDER_LINES)}
-    arrivals = stack(file_stream(spark, *side).select(F.struct("*").alias(name)) for name, side in sides.items())
+    sides = {"shop_orders": orders_folder, "order_lines": lines_folder}
+    arrivals = stack(
+        file_stream(spark, folder, SCHEMAS[name]).select(F.struct("*").alias(name))
+        for name, folder in sides.items()
+    )
 
     def new_lines(portion: DataFrame) -> DataFrame:
         orders, lines = (portion.where(F.isnotnull(name)).select(f"{name}.*") for name in sides)

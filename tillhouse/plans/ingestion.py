@@ -16,7 +16,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.keyvalue import unreadable_items, unwrap_support_items
 from tillhouse.sources.relational import open_source
 from tillhouse.sources.stored import StoredTable
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_as_stored
 
 # The bronze folder of each source, and the service that owns each of its tables.
 RELATIONAL_FOLDER = "mysql-data"
@@ -67,7 +67,7 @@ def run_keyvalue_ingest(spark: SparkSession, source: str, bronze_root: str) -> N
 
     Items that are not complete JSON objects are kept, with their keys and text, under ``unreadable``.
     """
-    items, touches = (read_table(spark, source, table) for table in KEYVALUE_SERVICES)
+    items, touches = (read_as_stored(spark, source, table) for table in KEYVALUE_SERVICES)
     writes = [
         (bronze_copy(spark, bronze_root, "support_items"), unwrap_support_items(items)),
         (bronze_copy(spark, bronze_root, "campaign_touches"), touches),

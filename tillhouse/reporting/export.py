@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.scratch import scratch_path
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_as_stored
 
 # Files with quoted line breaks are each read by one task, so none may grow large.
 ROWS_PER_FILE = 1_000_000
@@ -46,7 +46,7 @@ def read_exports(spark: SparkSession, location: str, schema: StructType) -> Data
 
 def unload_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ``customer`` table twice to one location, and return both exports as read from their files."""
-    customers, location = read_table(spark, data_dir, "customer"), scratch_path(spark, "export")
+    customers, location = read_as_stored(spark, data_dir, "customer"), scratch_path(spark, "export")
     for query_id in ("q1", "q2"):
         unload(customers, location, query_id)
     return read_exports(spark, location, customers.schema)

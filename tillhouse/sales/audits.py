@@ -23,7 +23,7 @@ def sales_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = (
         feed.type_records(read_table(spark, data_dir, "landing_rows"))
         .groupBy("file_name")
-        .agg(F.count("*").alias("records"), F.count(first_broken(feed.validation_rules())).alias("invalid"))
+        .agg(F.count("*").alias("records"), F.count(first_broken(feed.RULES)).alias("invalid"))
     )
     merged = (
         latest_per_run(spark, data_dir)
@@ -91,7 +91,7 @@ def sales_open_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     identity = {"buyer": cell_text("email"), "product": cell_text("item")}
     line = ["sales_order_number", *identity]
     shown = ["file_name", "file_row_number", "sales_order_number", "email", "item", "error_reason"]
-    rejected = invalid_rows(bronze, feed.validation_rules()).select(*shown, "stg_modified_ts", "run_ts")
+    rejected = invalid_rows(bronze, feed.RULES).select(*shown, "stg_modified_ts", "run_ts")
     rejected = materialize(rejected, "rejects").withColumns(identity)
     counterparts = (
         lookup_join(feed.valid_records(feed.type_records(rows)), files, "file_name", spread_by="line_no", profile=rows)

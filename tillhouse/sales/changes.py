@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedup import keep_latest
 from tillhouse.sales import feed
 from tillhouse.sales.feed import KEY
-from tillhouse.sales.landed import bronze_records, latest_per_run
+from tillhouse.sales.landed import latest_per_run, loaded_rows
 from tillhouse.scratch import scratch_path
 from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.tables import read_table
 
 VERSIONED = ["quantity", "unitprice", "tax", "status"]
 
@@ -96,13 +96,14 @@ def null_key_duplicates(latest: DataFrame) -> DataFrame:
     )
 
 
-def collapsed_lines(bronze: DataFrame) -> DataFrame:
+def collapsed_lines(records: DataFrame) -> DataFrame:
     """Orders that list one item on several lines of a file. The key has no line number, so only one stays."""
     group = ["file_name", *KEY]
-    numbered = feed.valid_records(bronze).where(F.isnotnull("sales_order_linenumber"))
-    kept_quantity = F.max_by("quantity", "file_row_number")
+    numbered = feed.valid_records(records).where(F.isnotnull("sales_order_linenumber"))
+    kept_quantity = F.max_by("quantity", "line_no")
     return (
-        keep_latest(numbered, [*group, "sales_order_linenumber"], ["file_row_number"])
+        numbered.groupBy(*group, "sales_order_linenumber")
+        .agg(kept_quantity.alias("quantity"), F.max("line_no").alias("line_no"))
         .groupBy(group)
         .agg(
             F.count("*").alias("line_count"),
@@ -137,4 +138,5 @@ def sales_null_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_collapsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantity that deduplication loses when an order repeats an item."""
-    return collapsed_lines(bronze_records(spark, data_dir))
+    collapsed = collapsed_lines(feed.type_records(loaded_rows(spark, data_dir)))
+    return collapsed.join(read_table(spark, data_dir, "landing_files"), "file_name", "left_semi")

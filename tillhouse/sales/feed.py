@@ -1,12 +1,12 @@
 """The rules of the sales feed: which files count, how fields are typed, what is valid and which version wins."""
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.casts import try_date, try_number
-from tillhouse.functions.text import blank_to_null, matches_fully
+from tillhouse.functions.text import blank_to_null
 from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.quality import Rule, invalid_rows, valid_rows
 
@@ -43,6 +43,14 @@ PARSERS = {
     "tax": partial(try_number, precision=38, scale=4),
 }
 
+# The reject reasons in the order in which they are tested. Zeros pass, and other fields are not checked.
+RULES = (
+    Rule("Missing Sales Order Number", "sales_order_number IS NOT NULL"),
+    Rule("Invalid Order Date", "order_date IS NOT NULL"),
+    Rule("Invalid Quantity", "quantity >= 0"),
+    Rule("Invalid Unit Price", "unitprice >= 0"),
+)
+
 # A sales line is identified by KEY. Within a run the version with the greatest RECENCY wins, and it then
 # replaces the OVERWRITTEN columns of the stored line.
 KEY = ["sales_order_number", "order_date", "email", "item"]
@@ -51,30 +59,24 @@ VALUES = [name for name in FIELDS if name not in KEY]
 OVERWRITTEN = [*VALUES, "file_name", "modified_ts"]
 
 
-def is_loaded(file_name: str = "file_name") -> Column:
-    """Whether the load reads a file of this name. Other files under the prefix are only archived."""
-    return F.col(file_name).startswith(LANDING_PREFIX) & matches_fully(file_name, FILE_PATTERN)
+def is_loaded() -> Column:
+    """Whether the load reads the file ``file_name``. Other files under the prefix are only archived.
 
+    The prefix itself supplies the word that ``FILE_PATTERN`` asks for, so only the ending is left to test.
+    """
+    return F.col("file_name").startswith(LANDING_PREFIX) & F.col("file_name").endswith(".csv")
 
-def type_records(records: DataFrame) -> DataFrame:
-    """``records`` with the ten fields typed. Text stays as it is; empty and unreadable fields become null."""
+
+@cache
+def _typed_fields() -> Column:
     typed = F.struct(*(PARSERS.get(name, blank_to_null)(name).alias(name) for name in FIELDS))
     # Behind a generator each field is parsed once; a plain projection would be copied into every filter.
-    return records.select(F.inline(F.array(typed)), *(name for name in records.columns if name not in FIELDS))
-
-
-def validation_rules() -> list[Rule]:
-    """The reject reasons in the order in which they are tested. Zeros pass, and other fields are not checked."""
+    return F.inline(F.array(typed))
 
-    def not_an_amount(field: str) -> Column:
-        return F.coalesce(F.col(field) < 0, F.lit(True))
 
-    return [
-        Rule("Missing Sales Order Number", F.isnull("sales_order_number")),
-        Rule("Invalid Order Date", F.isnull("order_date")),
-        Rule("Invalid Quantity", not_an_amount("quantity")),
-        Rule("Invalid Unit Price", not_an_amount("unitprice")),
-    ]
+def type_records(records: DataFrame) -> DataFrame:
+    """``records`` with the ten fields typed. Text stays as it is; empty and unreadable fields become null."""
+    return records.select(_typed_fields(), *(name for name in records.columns if name not in FIELDS))
 
 
 def can_match() -> Column:
@@ -83,12 +85,12 @@ def can_match() -> Column:
 
 
 def valid_records(bronze: DataFrame) -> DataFrame:
-    return valid_rows(bronze, validation_rules())
+    return valid_rows(bronze, RULES)
 
 
 def rejects(bronze: DataFrame, run_ts: Column) -> DataFrame:
     """The invalid records as rows of the error table."""
-    return invalid_rows(bronze, validation_rules()).withColumn("created_ts", run_ts).select(*ERROR_TYPES)
+    return invalid_rows(bronze, RULES).withColumn("created_ts", run_ts).select(*ERROR_TYPES)
 
 
 def latest_valid(bronze: DataFrame, *within: str) -> DataFrame:

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.functions.text import quoted
 from tillhouse.scratch import materialize
@@ -28,10 +29,17 @@ RECORDS_PER_ROW = 4096
 LINE_SEARCH_BYTES = 64 << 10
 QUOTE, LF, CR = b'"\n\r'
 
-_OUTCOME = "struct<ends_quoted: int, records: bigint, first_record: bigint>"
-_BLOCK_SCHEMA = (
-    "file_name string, size_bytes bigint, modified_ts timestamp_ntz, block bigint, digest string, "
-    f"outside {_OUTCOME}, inside {_OUTCOME}"
+_OUTCOME = pa.struct({"ends_quoted": pa.int32(), "records": pa.int64(), "first_record": pa.int64()})
+_BLOCK_SCHEMA = pa.schema(
+    {
+        "file_name": pa.string(),
+        "size_bytes": pa.int64(),
+        "modified_ts": pa.timestamp("us"),
+        "block": pa.int64(),
+        "digest": pa.string(),
+        "outside": _OUTCOME,
+        "inside": _OUTCOME,
+    }
 )
 _RECORDS_SCHEMA = (
     "file_name string, modified_ts timestamp_ntz, file_content_key string, records_before bigint, "
@@ -80,7 +88,7 @@ def _summarize_block(file: pa.NativeFile, offset: int, length: int, size: int, s
     for case, in_quotes in (("outside", False), ("inside", True)):
         starts, _, ends_quoted = find_records(lines, separator, in_quotes)
         first = start + int(starts[0]) if len(starts) else stop
-        summary[case] = {"ends_quoted": np.int32(ends_quoted), "records": len(starts), "first_record": first}
+        summary[case] = {"ends_quoted": int(ends_quoted), "records": len(starts), "first_record": first}
     return summary
 
 
@@ -93,10 +101,11 @@ def _split_large_files(files: DataFrame, stage: str, separator: str, block_bytes
             for block in batch.to_pylist():
                 with storage.open_input_file(f"{root}/{block['file_name']}") as file:
                     summary = _summarize_block(file, block["block"], block_bytes, block["size_bytes"], separator)
-                yield pa.RecordBatch.from_pylist([block | summary])
+                yield pa.RecordBatch.from_pylist([block | summary], _BLOCK_SCHEMA)
 
     offsets = F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(block_bytes).cast("long"))
-    blocks = files.withColumn("block", F.explode(offsets)).repartition(tasks).mapInArrow(summarize, _BLOCK_SCHEMA)
+    blocks = files.withColumn("block", F.explode(offsets)).repartition(tasks)
+    blocks = blocks.mapInArrow(summarize, from_arrow_schema(_BLOCK_SCHEMA, prefer_timestamp_ntz=True))
 
     in_file = Window.partitionBy("file_name").orderBy("block")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.items import attribute, parse_item, scalar_text
+from tillhouse.functions.items import attribute, is_whole_item, members, parse_item, scalar_text
+from tillhouse.operators.frames import use_all_cores
 
 TICKET_KEYS = ["ticket_id", "customer_id", "export_date"]
 TICKET_TEXT_ATTRIBUTES = ["opened_at", "resolved_at", "status", "issue_type", "description", "rating"]
@@ -17,24 +18,24 @@ def read_item_export(spark: SparkSession, path: str, keys: Mapping[str, str]) ->
     ``keys`` maps attribute names to types. A damaged line keeps its text, with null keys.
     """
     lines = spark.read.text(path).where(F.trim("value") != "")
-    item = F.to_json(F.try_variant_get(parse_item("value"), "$.Item", "variant"))
-    items = with_attributes(lines.withColumn("item", F.coalesce(item, "value")).drop("value"))
+    item = F.to_json(F.try_variant_get(F.try_parse_json("value"), "$.Item", "variant"))
+    items = _parsed(lines.withColumn("item", F.coalesce(item, "value")).drop("value"))
     typed = {name: scalar_text("attributes", name).try_cast(data_type) for name, data_type in keys.items()}
     return items.withColumns(typed).drop("attributes")
 
 
-def with_attributes(items: DataFrame) -> DataFrame:
-    """Add ``attributes``, the parsed ``item``; it is null unless the item is a complete JSON object."""
+def _parsed(items: DataFrame) -> DataFrame:
     # Behind a generator the text is parsed once; a plain projection would be copied into every filter.
-    return items.withColumn("attributes", F.explode(F.array(parse_item("item"))))
+    return use_all_cores(items).withColumn("attributes", F.explode(F.array(parse_item("item"))))
 
 
 def readable_items(items: DataFrame) -> DataFrame:
-    return with_attributes(items).where(F.isnotnull("attributes"))
+    """The rows whose ``item`` is a complete JSON object, with that object as the variant ``attributes``."""
+    return _parsed(items).where(is_whole_item("attributes"))
 
 
 def unreadable_items(items: DataFrame) -> DataFrame:
-    return items.where(F.isnull(parse_item("item")))
+    return _parsed(items).where(~is_whole_item("attributes")).drop("attributes")
 
 
 def unwrap_support_items(items: DataFrame) -> DataFrame:
@@ -47,8 +48,7 @@ def unwrap_support_items(items: DataFrame) -> DataFrame:
         "tags": attribute("attributes", "tags", "SS", "array<string>"),
     }
     filled = F.array(*(F.when(F.isnotnull(name), name) for name in taken))
-    members = F.try_variant_get("attributes", "$", "map<string,variant>")
-    others = F.map_filter(members, lambda name, _: F.array_position(filled, name) == 0)
+    others = F.map_filter(members("attributes"), lambda name, _: F.array_position(filled, name) == 0)
     return (
         readable_items(items)
         .withColumns(taken)

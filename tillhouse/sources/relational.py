@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_as_stored
 
 
 class TableSource(Protocol):
@@ -21,7 +21,7 @@ class ParquetSource:
     data_dir: str
 
     def read(self, spark: SparkSession, service: str, table: str) -> DataFrame:
-        return read_table(spark, self.data_dir, table)
+        return read_as_stored(spark, self.data_dir, table)
 
 
 @dataclass(frozen=True)

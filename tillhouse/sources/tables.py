@@ -2,10 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.schemas import SCHEMAS
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Any table with whatever columns its files have, for jobs that pass it on unchanged."""
     return spark.read.parquet(table_path(data_dir, table))
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of the known tables with its declared columns."""
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))

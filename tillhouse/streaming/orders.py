@@ -10,7 +10,7 @@ from tillhouse.functions.text import cleaned
 from tillhouse.functions.times import from_epoch_micros, micros, time_slot
 from tillhouse.sources.stored import KeyedTable
 from tillhouse.streaming.history import SlotHistory
-from tillhouse.streaming.runner import CATCH_UP, StreamOptions, cached, start_stream, wait_for
+from tillhouse.streaming.runner import CATCH_UP, StreamOptions, start_stream, wait_for
 
 TOTALS_SCHEMA = (
     "customer_id bigint, segment string, order_count bigint, total_spend decimal(38,2), "
@@ -43,15 +43,15 @@ def keep_customer_totals(
         )
         .withColumns({"last_order_ts": F.col("last.order_ts"), "last_order_id": F.col("last.order_id")})
     )
-    segments = customers.select("customer_id", cleaned("segment").alias("segment"))
+    segments = customers.select("customer_id", cleaned("segment").alias("segment"), F.lit(True).alias("known"))
+    # An inner join may stop reading early, but the state only advances if the whole batch is computed.
+    changed = totals.join(segments, "customer_id", "left")
     table = KeyedTable(orders.sparkSession, f"{location}/totals", TOTALS_SCHEMA, ["customer_id"])
 
-    def write(changed: DataFrame, label: str) -> bool:
-        # A join may stop reading one side early, but the state only advances if the whole batch is computed.
-        with cached(changed):
-            return table.upsert(changed.join(segments, "customer_id"), label)
+    def write(batch: DataFrame, label: str) -> bool:
+        return table.upsert(batch.where("known"), label)
 
-    wait_for(start_stream(totals, f"{location}/checkpoint", write, options, "update"))
+    wait_for(start_stream(changed, f"{location}/checkpoint", write, options, "update"))
     return table.read()
 
 

@@ -46,16 +46,6 @@ def file_stream(
     return reader.parquet(folder)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute all of a batch once and keep it for the duration of the block."""
-    try:
-        batch.persist().count()
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _stream_settings(spark: SparkSession, options: StreamOptions) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so these apply to it alone."""
