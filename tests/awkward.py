@@ -14,7 +14,7 @@ STEPS = [timedelta(minutes=minutes) for minutes in (0, 0, 30, 30, 60, 24 * 60, 1
 NUDGES = [timedelta(microseconds=count) for count in (0, 0, 0, 0, 1, -1)]
 CUSTOMER_IDS = [1, 1, 1, 1, 1, 1, 2, 2, 3, -4, 2**62, 999, None, *range(5, 25)]
 PRODUCT_IDS = [1, 1, 1, 2, 2, 3, 4, 10, -5, 999, None]
-LABELS = ["web", " Web ", "WEB", "app", "", " ", None, "é "]
+LABELS = ["web", " Web ", "WEB", "app", "", " ", None, "é\xa0"]
 MONEY = [None, *map(Decimal, ["0.00", "0.10", "0.10", "0.10", "0.30", "0.31", "-0.50", "9.99", "9999999.99"])]
 
 
@@ -67,7 +67,7 @@ def _sales_feed(random: Random) -> dict[str, list[dict]]:
         "sales_order_number": ["SO1", "SO1", "SO2", "SO3", "so1", " ", "", None],
         "sales_order_linenumber": ["1", "1.0", "2", "3", "x", None],
         "order_date": ["2025-03-01"] * 4 + ["2025-03-31", "2025-04-01", "1500-02-28", "2025-02-29", "2025-3-1", None],
-        "customer_name": ["Ann", 'A "B", C\\', "two\r\nlines\n", "﻿#", None],
+        "customer_name": ["Ann", 'A "B", C\\', "two\r\nlines\n", "\ufeff#", None],
         "email": ["a@example.com", "a@example.com", " A@example.com", "", None],
         "item": ["bolt", "bolt", "nut", "", None],
         "quantity": [*numbers, "9999999999", "9999999999.5"],

@@ -1,11 +1,13 @@
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import start_spark, write_tables
+from tests.support import assert_matches_sql, start_spark, write_tables
+from tillhouse.session import concurrently
 
 
 @pytest.fixture(scope="session")
@@ -33,10 +35,15 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
-def any_dir(request) -> str:
-    """The sample tables, tables full of ties, nulls and boundary cases, and tables without rows."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def agrees_with_sql(spark, data_dir, awkward_dir, empty_dir) -> Callable:
+    """Compares a query with SQL on the sample tables, on tables full of ties and nulls, and on empty ones."""
+
+    def check(query: Callable[[SparkSession, str], DataFrame], sql: str) -> None:
+        folders = [data_dir, awkward_dir, empty_dir]
+        concurrently(spark, lambda folder: assert_matches_sql(query(spark, folder), sql, folder), folders)
+
+    return check
 
 
 @pytest.fixture

@@ -1,0 +1,63 @@
+from types import SimpleNamespace
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_rows, rows_of
+from tillhouse import scratch
+from tillhouse.session import literal_frame
+from tillhouse.sources.files import qualified
+from tillhouse.sources.stored import KeyedTable, StoredTable
+
+
+def test_a_labelled_write_happens_once(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, "id bigint")
+    assert table.read().isEmpty()
+    assert table.append(spark.range(2), "run 1/a")
+    assert not StoredTable(spark, tmp_path).append(spark.range(9), "run 1/a")
+    assert table.append(spark.range(1), "run 2")
+    assert_rows(table.read(), [(0,), (1,), (0,)])
+    assert_rows(table.written_by("run 2"), [(0,)])
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.replace(spark.range(1))
+    with pytest.raises(Exception, match="lost"):
+        table.replace(spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost"))))
+    assert_rows(table.read(), [(0,)])
+
+
+def test_replacing_slices_keeps_the_files_of_others_and_of_open_readers(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, slice_by=F.concat(F.lit("n:"), F.col("id") % 3))
+    table.replace(spark.range(3))
+    reader, untouched, replaced = table.read(), table.folders(["n:0"]), table.folders(["n:1", "n:2"])
+    table.replace_slices(spark.range(4, 5), ["n:1", "n:2"])
+    assert_rows(table.read(), [(0,), (4,)])
+    assert_rows(reader, [(0,), (1,), (2,)])
+    assert table.folders(["n:0"]) == untouched
+    assert table.obsolete_folders() == replaced
+
+
+def test_upserts_keep_the_newest_row_and_are_folded_together(spark, tmp_path):
+    schema = "key string, value int"
+    table = KeyedTable(spark, tmp_path, schema, ["key"], max_pending=2)
+    for value, keys in enumerate([["a", None, "b"], ["a", None], ["c"], ["b"]]):
+        table.upsert(literal_frame(spark, [(key, value) for key in keys], schema), f"batch_{value}")
+    assert not table.upsert(literal_frame(spark, [("a", 0)], schema), "batch_0")
+    assert_rows(table.read(), [("a", 1), (None, 1), ("b", 3), ("c", 2)])
+    assert len(table.changes.folders()) == 2
+
+
+def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
+    stored, count = scratch.materialize_counted(spark.range(3), "numbers")
+    assert (count, rows_of(stored)) == (3, [(0,), (1,), (2,)])
+    shared = qualified(spark, scratch.shared_folder(spark))
+    assert all(qualified(spark, file).startswith(shared) for file in stored.inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -272,3 +272,18 @@ WITH names AS (
 SELECT a.customer_id AS customer_a, b.customer_id AS customer_b, a.postal_code AS postal_code,
        levenshtein({_one_byte_each("a")}, {_one_byte_each("b")})::INT AS distance
 FROM pairs WHERE distance <= 2"""
+
+_delay_at = "list(seconds ORDER BY seconds NULLS LAST)[ceil({} * count(seconds))::INT]".format
+
+DELAY_PERCENTILES = f"""
+SELECT source, date_trunc('month', arrived)::DATE AS month, count(*) AS row_count,
+       count(*) - count(seconds) AS undated, count(*) FILTER (happened > arrived) AS early,
+       {_delay_at("0.5")} AS p50_seconds, {_delay_at("0.99")} AS p99_seconds, max(seconds) AS max_seconds
+FROM (
+    SELECT *, (epoch_us(arrived) - epoch_us(happened)) // 1000000 AS seconds
+    FROM (
+        SELECT 'shop_orders' AS source, order_ts AS happened, recorded_ts AS arrived FROM shop_orders
+        UNION ALL SELECT 'campaign_touches', touch_ts, received_ts FROM campaign_touches
+        UNION ALL SELECT 'landing_files', modified_ts, run_ts FROM landing_files
+    )
+) GROUP BY 1, 2"""

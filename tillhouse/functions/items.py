@@ -26,11 +26,6 @@ def is_whole_item(item: Column | str) -> Column:
     return F.isnotnull(F.try_variant_get(item, f"$.{_END_MARK}", "boolean"))
 
 
-def members(item: Column | str) -> Column:
-    """An object's members as a map of variants; null for any other value."""
-    return F.map_filter(F.try_variant_get(item, "$", _MEMBERS), lambda name, _: name != _END_MARK)
-
-
 def attribute(item: Column | str, path: str, tag: str = "S", data_type: str = "string") -> Column:
     """The value of an attribute if it carries ``tag``. ``contact.channel`` looks inside an M value."""
     return F.try_variant_get(item, "$." + ".M.".join(path.split(".")) + f".{tag}", data_type)

@@ -45,7 +45,7 @@ class WideAmount:
     @classmethod
     def of(cls, amount: Column | str) -> WideAmount:
         amount = as_column(amount)
-        small = F.abs(amount) < TRILLION
+        small = amount.between(-TRILLION, TRILLION)
         rest = amount % TRILLION
         trillions = ((amount - rest) / TRILLION).cast("decimal(23,0)")
         return cls(F.when(small, 0).otherwise(trillions), F.when(small, amount).otherwise(rest))

@@ -24,6 +24,11 @@ def run_label(moment: datetime) -> str:
     return moment.strftime(RUN_LABEL_FORMAT)
 
 
+def run_label_of(time: Column | str) -> Column:
+    """``run_label`` of a timestamp column."""
+    return F.translate(F.substring(as_column(time).cast("string"), 1, 19), " -:", "_")
+
+
 def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 

@@ -1,7 +1,7 @@
 """Customer segments by k-means on recency, frequency and spend."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +18,24 @@ MEASURES = ["recency_days", "frequency", "monetary"]
 SEEDS = (1, 2, 3)
 
 
+def _fit_centres(scaled: DataFrame, segments: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, predictionCol="cluster", seed=seed, maxIter=30, tol=0.01).fit(scaled)
+
+    return min(concurrently(scaled.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
+
+
 def segment_buyers(buyers: DataFrame, model_path: str, segments: int = SEGMENTS) -> DataFrame:
-    """Add each buyer's ``cluster``. The scaling of the log measures and the centres are stored at ``model_path``."""
-    if buyers.isEmpty():
+    """Add each buyer's ``cluster``. The scaling of the log measures and the centres are stored at ``model_path``.
+
+    Without two buyers who differ there is nothing to learn or store, and everyone is in cluster 0.
+    """
+    logs = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES))
+    points = buyers.withColumn("logs", array_to_vector(logs))
+    scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
+    if buyers.isEmpty() or not (scaling := scaler.fit(points)).std.numNonzeros():
         return buyers.withColumn("cluster", F.lit(0))
-    points = buyers.withColumn("logs", array_to_vector(F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES))))
-    scaling = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(points)
-    scaled = scaling.transform(points)
-    fits = concurrently(
-        buyers.sparkSession,
-        lambda seed: KMeans(k=segments, predictionCol="cluster", seed=seed, maxIter=30, tol=0.01).fit(scaled),
-        SEEDS,
-    )
-    PipelineModel([scaling, min(fits, key=lambda fit: fit.summary.trainingCost)]).save(model_path)
+    PipelineModel([scaling, _fit_centres(scaling.transform(points), segments)]).save(model_path)
     return PipelineModel.load(model_path).transform(points).select(*buyers.columns, "cluster")
 
 

@@ -6,15 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_versions(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """Add ``rn``, which is 1 for the version with the greatest ``recency`` columns. Null keys group together."""
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, recency))
-    return rows.withColumn("rn", F.row_number().over(newest_first))
-
-
 def keep_latest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """The whole newest row of each key.
+    """The whole row with the greatest ``recency`` columns of each key. Null keys group together.
 
     Spark applies the rank limit before the shuffle too, so each task sends on one row per key at most.
     """
-    return rank_versions(rows, keys, recency).where(F.col("rn") == 1).drop("rn")
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, recency))
+    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")

@@ -94,7 +94,7 @@ def nearby_sums(
     )
 
 
-def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, **values: Column) -> DataFrame:
+def sessionize(rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, **values: Column) -> DataFrame:
     """One row per run of events no more than ``gap`` apart: session_no, start_ts, end_ts and summed values.
 
     Events in one ``gap``-wide slot always share a session, so they are merged before the shuffle. A key's
@@ -105,7 +105,7 @@ def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta
         span = [F.min(first).alias("start_ts"), F.max(last).alias("end_ts")]
         return span + [F.sum(value).alias(name) for name, value in sums.items()]
 
-    slots = events.groupBy(*keys, time_slot(time, gap).alias("_slot")).agg(*summary(time, time, values))
+    slots = rows.groupBy(*keys, time_slot(time, gap).alias("_slot")).agg(*summary(time, time, values))
     in_order = Window.partitionBy(*keys).orderBy("start_ts")
     continues = F.col("start_ts") - F.lag("end_ts").over(in_order) <= F.lit(gap)
     return (

@@ -120,7 +120,7 @@ def keyvalue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the two key-value tables to bronze, and return the stored support items with their known attributes."""
     root = _scratch_bronze(spark).path
     run_keyvalue_ingest(spark, data_dir, root)
-    return bronze_copy(spark, root, "support_items").read().drop("other_attributes")
+    return bronze_copy(spark, root, "support_items").read().drop("item")
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,3 +180,63 @@ BUYER_MATCHES = f"""{SALES_STEPS}, buyers AS (
 SELECT b.email, line_count, revenue, count(customer_id) AS match_count, min(customer_id) AS customer_id
 FROM buyers AS b LEFT JOIN shop_customers AS c ON lower(trim(c.email, ' ')) = b.email
 GROUP BY b.email, line_count, revenue"""
+
+STAGE_OBJECTS = f"""
+SELECT *, CASE WHEN {_LOADED} THEN 'loaded' WHEN ends_with(file_name, '/') THEN 'folder'
+               WHEN starts_with(file_name, 'supply_sales/raw-data/') THEN 'archived_only' ELSE 'left_alone' END AS fate
+FROM landing_files"""
+
+ARCHIVE_LOCATIONS = f"""
+SELECT file_name, regexp_replace(file_name, 'raw-data/', strftime(run_ts, 'archive/%Y%m%d_%H%M%S/')) AS archive_name
+FROM ({STAGE_OBJECTS}) WHERE fate IN ('loaded', 'archived_only')"""
+
+RECORD_LINES = f"""
+SELECT file_name, modified_ts AS stg_modified_ts,
+       row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS file_row_number, line_no
+FROM landing_rows JOIN landing_files USING (file_name) WHERE {_LOADED}"""
+
+REDELIVERED_FILES = f"""
+SELECT file_name, run_ts, records,
+       first(file_name) OVER (PARTITION BY content ORDER BY run_ts, modified_ts, file_name) AS duplicate_of
+FROM landing_files JOIN (
+    SELECT file_name, count(*) AS records,
+           list(list_transform([{FIELDS}], lambda field: coalesce(field, '')) ORDER BY line_no) AS content
+    FROM landing_rows WHERE {_LOADED} GROUP BY file_name
+) USING (file_name) QUALIFY duplicate_of <> file_name"""
+
+_reading = f"""
+SELECT '{{0}}' AS field_name, {{0}} AS text, count(*) AS records, {{1}} AS value
+FROM landing_rows WHERE {_LOADED} AND {{0}} <> '' GROUP BY {{0}}""".format
+
+NUMBER_READINGS = " UNION ALL ".join(
+    _reading(field, parser.format(field))
+    for parser, fields in [(_WHOLE, ["sales_order_linenumber", "quantity"]), (_AMOUNT, ["unitprice", "tax"])]
+    for field in fields
+)
+
+DATE_READINGS = _reading("order_date", _DATE.format("order_date"))
+
+REJECTS_AS_SENT = f"""{SALES_STEPS}
+SELECT file_name, file_row_number, error_reason, sent.* EXCLUDE (file_name, line_no)
+FROM judged JOIN ({RECORD_LINES}) USING (file_name, file_row_number)
+JOIN landing_rows AS sent USING (file_name, line_no)
+WHERE error_reason IS NOT NULL"""
+
+ACCEPTED_RECORDS = f"{SALES_STEPS} SELECT * FROM valid"
+
+VERDICTS_PER_RUN = f"{SALES_STEPS} SELECT run_ts, error_reason, count(*) AS records FROM judged GROUP BY 1, 2"
+
+RANKED_VERSIONS = f"""{SALES_STEPS}
+SELECT run_ts, {_KEY}, stg_modified_ts, file_row_number, file_name, row_number() OVER (
+    PARTITION BY run_ts, {_KEY} ORDER BY stg_modified_ts DESC, file_row_number DESC, file_name DESC) AS rn
+FROM valid"""
+
+LAST_MERGE = f"""{SALES_STEPS}
+SELECT * EXCLUDE (first_file),
+       CASE (SELECT max(run_ts) FROM landing_files)
+           WHEN created_ts THEN 'inserted' WHEN modified_ts THEN 'updated' ELSE 'kept' END AS outcome
+FROM processed"""
+
+LAST_UPDATES = f"SELECT * EXCLUDE (outcome) FROM ({LAST_MERGE}) WHERE outcome = 'updated'"
+
+LAST_INSERTS = f"SELECT * EXCLUDE (outcome) FROM ({LAST_MERGE}) WHERE outcome = 'inserted'"

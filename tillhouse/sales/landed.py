@@ -59,13 +59,16 @@ def with_lineage(rows: DataFrame, files: DataFrame, fingerprint: bool) -> DataFr
         numbered = numbered.join(blocks.select(_BLOCK).join(keys, "file_name"), _BLOCK)
     else:
         numbered = numbered.withColumn("file_content_key", F.lit(None).cast("string"))
-    return numbered.select(*feed.BRONZE_COLUMNS, "run_ts")
+    return numbered.select(*feed.BRONZE_COLUMNS, "run_ts", "line_no")
+
+
+def raw_records(spark: SparkSession, data_dir: str, fingerprint: bool = False) -> DataFrame:
+    return with_lineage(loaded_rows(spark, data_dir), read_table(spark, data_dir, "landing_files"), fingerprint)
 
 
 def bronze_records(spark: SparkSession, data_dir: str, fingerprint: bool = False) -> DataFrame:
     """Every record of every loaded file, typed, valid or not, with its lineage and ``run_ts``."""
-    files = read_table(spark, data_dir, "landing_files")
-    return feed.type_records(with_lineage(loaded_rows(spark, data_dir), files, fingerprint))
+    return feed.type_records(raw_records(spark, data_dir, fingerprint).drop("line_no"))
 
 
 def latest_per_run(spark: SparkSession, data_dir: str) -> DataFrame:

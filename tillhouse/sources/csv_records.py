@@ -203,7 +203,7 @@ def read_csv_records(
                 yield from _record_batches(piece, data, separator)
 
     text_schema = ", ".join(f"{quoted(field)} string" for field in fields)
-    dialect = {"sep": separator, "escape": '"'}
+    dialect = {"sep": separator, "escape": '"', "charToEscapeQuoteEscaping": '"'}
     return (
         _byte_ranges(listing, stage, separator, block_bytes, whole_file_md5)
         .mapInArrow(read, _RECORDS_SCHEMA)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.items import attribute, is_whole_item, members, parse_item, scalar_text
+from tillhouse.functions.items import attribute, is_whole_item, parse_item, scalar_text
 from tillhouse.operators.frames import use_all_cores
 
 TICKET_KEYS = ["ticket_id", "customer_id", "export_date"]
@@ -41,21 +41,13 @@ def unreadable_items(items: DataFrame) -> DataFrame:
 def unwrap_support_items(items: DataFrame) -> DataFrame:
     """The readable support items with their known attributes as columns, untyped and uncleaned.
 
-    Nothing is lost: ``other_attributes`` holds, still tagged, whatever no column took over in full.
+    The ``item`` stays beside them: it keeps all other attributes, and the type tags that silver relies on.
     """
-    taken = {name: scalar_text("attributes", name) for name in TICKET_TEXT_ATTRIBUTES} | {
-        "escalated": attribute("attributes", "escalated", "BOOL", "boolean"),
-        "tags": attribute("attributes", "tags", "SS", "array<string>"),
-    }
-    filled = F.array(*(F.when(F.isnotnull(name), name) for name in taken))
-    others = F.map_filter(members("attributes"), lambda name, _: F.array_position(filled, name) == 0)
-    return (
-        readable_items(items)
-        .withColumns(taken)
-        .select(
-            *TICKET_KEYS,
-            *taken,
-            attribute("attributes", "contact.channel").alias("contact_channel"),
-            F.to_json(others).alias("other_attributes"),
-        )
+    return readable_items(items).select(
+        *TICKET_KEYS,
+        *(scalar_text("attributes", name).alias(name) for name in TICKET_TEXT_ATTRIBUTES),
+        attribute("attributes", "escalated", "BOOL", "boolean").alias("escalated"),
+        attribute("attributes", "tags", "SS", "array<string>").alias("tags"),
+        attribute("attributes", "contact.channel").alias("contact_channel"),
+        "item",
     )

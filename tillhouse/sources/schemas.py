@@ -7,6 +7,7 @@ SCHEMAS = {
         "order_date string, customer_name string, email string, item string, quantity string, "
         "unitprice string, tax string, status string"
     ),
+    "upload_files": "file_name string, modified_ts timestamp_ntz, content string",
     "shop_customers": (
         "customer_id bigint, full_name string, email string, phone string, postal_code string, "
         "country string, segment string, signup_date date"
