@@ -9,7 +9,12 @@ from decimal import Decimal
 from random import Random
 
 # Around the end of a year and inside the hour that daylight saving time skips in the tests' time zone.
-ANCHORS = [datetime(2023, 11, 5, 1, 30), datetime(2024, 3, 10, 2, 30), datetime(2024, 12, 31, 23, 30), datetime(2025, 6, 2)]
+ANCHORS = [
+    datetime(2023, 11, 5, 1, 30),
+    datetime(2024, 3, 10, 2, 30),
+    datetime(2024, 12, 31, 23, 30),
+    datetime(2025, 6, 2),
+]
 STEPS = [timedelta(minutes=minutes) for minutes in (0, 0, 30, 30, 60, 24 * 60, 168 * 60)]
 NUDGES = [timedelta(microseconds=count) for count in (0, 0, 0, 0, 1, -1)]
 CUSTOMER_IDS = [1, 1, 1, 1, 1, 1, 2, 2, 3, -4, 2**62, 999, None, *range(5, 25)]
@@ -34,7 +39,13 @@ def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
 
 def _item(random: Random) -> str | None:
     pick = random.choice
-    times = ["2024-03-10T02:30:00Z", "2024-03-11T00:00:00Z", "2024-04-01T10:00:07Z", "2024-02-30T00:00:00Z", "2024-03-10 02:30:00"]
+    times = [
+        "2024-03-10T02:30:00Z",
+        "2024-03-11T00:00:00Z",
+        "2024-04-01T10:00:07Z",
+        "2024-02-30T00:00:00Z",
+        "2024-03-10 02:30:00",
+    ]
     choices = {
         "status": [{"S": "open"}, {"S": "resolved"}, {"S": "resolved"}, {"S": "Open"}, {"S": ""}, {"N": "1"}, "open"],
         "Status": [{"S": "shouted"}],
@@ -44,17 +55,34 @@ def _item(random: Random) -> str | None:
         "rating": [{"N": "4"}, {"S": "1"}, {"N": "4.0"}, {"N": "6"}, {"S": " 2"}, {"BOOL": True}],
         "escalated": [{"BOOL": True}, {"BOOL": False}, {"S": "true"}],
         "tags": [{"SS": ["b", "a", "b"]}, {"SS": []}, {"L": [{"M": {"hidden": {"N": "1"}}}]}],
-        "contact": [{"M": {"channel": {"S": "call"}, "deep": {"M": {"er": {"M": {"est": {"N": "1"}}}}}}}, {"M": {}}, {"S": "x"}],
+        "contact": [
+            {"M": {"channel": {"S": "call"}, "deep": {"M": {"er": {"M": {"est": {"N": "1"}}}}}}},
+            {"M": {}},
+            {"S": "x"},
+        ],
         "contact.channel": [{"S": "dotted"}],
         "odd": [{}, {"S": "a", "N": "1"}, [1], 7, None],
     }
     text = json.dumps({name: pick(values) for name, values in choices.items() if random.random() < 0.75})
-    return pick([text] * 30 + [f" {text}\n", text[:-1], f"{text}}}", f"{text} {text}", f"[{text}]", "{ }", "7", "", None])
+    return pick(
+        [text] * 30 + [f" {text}\n", text[:-1], f"{text}}}", f"{text} {text}", f"[{text}]", "{ }", "7", "", None]
+    )
 
 
 def _sales_feed(random: Random) -> dict[str, list[dict]]:
     pick, prefix = random.choice, "supply_sales/raw-data/"
-    names = ["a.csv", "b.csv", "B.csv", "sub/é +5%20[1]*.csv", "_hidden.csv", ".x/c:d.csv", "d.csv", "e.csv", "f.csv", "g.CSV"]
+    names = [
+        "a.csv",
+        "b.csv",
+        "B.csv",
+        "sub/é +5%20[1]*.csv",
+        "_hidden.csv",
+        ".x/c:d.csv",
+        "d.csv",
+        "e.csv",
+        "f.csv",
+        "g.CSV",
+    ]
     names = [prefix + name for name in names] + ["supply_sales/hold/h.csv"]
     runs = [datetime(2024, 3, 10, 2, 30), datetime(2025, 5, 1, 2), datetime(2025, 6, 1, 2)]
     files = [
@@ -62,7 +90,25 @@ def _sales_feed(random: Random) -> dict[str, list[dict]]:
         for index, name in enumerate([*names, f"{prefix}folder/", f"{prefix}_SUCCESS"])
     ]
     files.append({"file_name": f"{prefix}no_records.csv", "modified_ts": ANCHORS[0], "run_ts": datetime(2025, 7, 1)})
-    numbers = ["1", "1", "1", "2", "2", "0", "2.5", "-0.4", " +3 ", "1e2", ".75", "1.23455", "-1", "two", "1,5", "", None]
+    numbers = [
+        "1",
+        "1",
+        "1",
+        "2",
+        "2",
+        "0",
+        "2.5",
+        "-0.4",
+        " +3 ",
+        "1e2",
+        ".75",
+        "1.23455",
+        "-1",
+        "two",
+        "1,5",
+        "",
+        None,
+    ]
     fields = {
         "sales_order_number": ["SO1", "SO1", "SO2", "SO3", "so1", " ", "", None],
         "sales_order_linenumber": ["1", "1.0", "2", "3", "x", None],
@@ -89,8 +135,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     customers = [
         {
             "customer_id": customer_id,
-            "full_name": pick(["Ann Lee", " ann lee", "Ann Le", "Anna Lea", "Añn Lee", "A", "😀b", "<b>&amp;", " ", None]),
-            "email": pick([f"u{random.randrange(40)}@example.com", " A@Example.com", "none@example.com", "none@example.com", ""]),
+            "full_name": pick(
+                ["Ann Lee", " ann lee", "Ann Le", "Anna Lea", "Añn Lee", "A", "😀b", "<b>&amp;", " ", None]
+            ),
+            "email": pick(
+                [f"u{random.randrange(40)}@example.com", " A@Example.com", "none@example.com", "none@example.com", ""]
+            ),
             "phone": pick([f"+1 ({random.randrange(40)})", f"1{random.randrange(40)}", "n/a", "٣", None]),
             "postal_code": pick(["P1", " p1", "P2", "", None]),
             "country": pick(LABELS),

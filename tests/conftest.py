@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, start_spark, write_tables
+from tests.support import assert_matches_sql, assert_plan_is_distributed, start_spark, write_tables
 from tillhouse.session import concurrently
 
 
@@ -40,8 +40,12 @@ def agrees_with_sql(spark, data_dir, awkward_dir, empty_dir) -> Callable:
     """Compares a query with SQL on the sample tables, on tables full of ties and nulls, and on empty ones."""
 
     def check(query: Callable[[SparkSession, str], DataFrame], sql: str) -> None:
-        folders = [data_dir, awkward_dir, empty_dir]
-        concurrently(spark, lambda folder: assert_matches_sql(query(spark, folder), sql, folder), folders)
+        def check_folder(folder: str) -> None:
+            result = query(spark, folder)
+            assert_plan_is_distributed(result)
+            assert_matches_sql(result, sql, folder)
+
+        concurrently(spark, check_folder, [data_dir, awkward_dir, empty_dir])
 
     return check
 

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -32,6 +33,8 @@ def start_spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -84,6 +87,13 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(frame, expected.fetchall())
 
 
+def assert_plan_is_distributed(frame: DataFrame) -> None:
+    """No cross join, no Python call per row, and no window without a partition key."""
+    physical = frame._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical), physical
+    assert not re.search(r"Window [^\n]*\n[^\n]*Sort [^\n]*\n[^\n]*SinglePartition", physical), physical
+
+
 def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
     """A raw table with its declared schema; columns that a row does not mention are null."""
     schema = StructType.fromDDL(SCHEMAS[name])

@@ -34,7 +34,9 @@ def register_vanished(spark, layer: Layer, name: str) -> None:
 def test_publishing_again_replaces_rows_and_columns(spark, layer):
     layer.publish("t", spark.range(2))
     assert rows_of(layer.publish("t", spark.range(5, 6))) == [(5,)]
-    assert rows_of(layer.publish("t", spark.range(2).selectExpr("id AS part", "'x' AS v"), ["part"])) == [("x", 0), ("x", 1)]
+    assert rows_of(
+        layer.publish("t", spark.range(2).selectExpr("id AS part", "'x' AS v"), ["part"])
+    ) == [("x", 0), ("x", 1)]
     assert spark.sql(f"SHOW PARTITIONS {layer.name('t')}").count() == 2
 
 
@@ -48,7 +50,9 @@ def test_publishing_never_replaces_a_table_that_owns_its_files(spark, layer):
 def test_types_widen_at_any_depth(spark):
     old = StructType.fromDDL("a int, b struct<x: float>, c array<decimal(5,1)>, d date")
     new = StructType.fromDDL("e string, A bigint, b struct<y: int, x: double>, c array<decimal(4,3)>")
-    assert widen(old, new) == StructType.fromDDL("a bigint, b struct<x: double, y: int>, c array<decimal(7,3)>, d date, e string")
+    assert widen(old, new) == StructType.fromDDL(
+        "a bigint, b struct<x: double, y: int>, c array<decimal(7,3)>, d date, e string"
+    )
     with pytest.raises(SchemaConflict):
         widen(old, StructType.fromDDL("a string"))
 
@@ -147,7 +151,10 @@ def test_role_views_withhold_columns_and_follow_withdrawn_grants(spark, layer):
     ]
     view_db = Layer.scratch(spark, "views").database
     views = create_role_views(table(spark, "access_grants", *grants), layer.database, ["people"], view_db)
-    assert {role: spark.table(name).columns for (role, _), name in views.items()} == {"ops": ["id", "age"], "Ops": ["secret"]}
+    assert {role: spark.table(name).columns for (role, _), name in views.items()} == {
+        "ops": ["id", "age"],
+        "Ops": ["secret"],
+    }
     with pytest.raises(AnalysisException):
         spark.sql(f"SELECT secret FROM {views['ops', 'people']}")
     create_role_views(table(spark, "access_grants", *grants[:2]), layer.database, ["people"], view_db)
@@ -166,7 +173,9 @@ def test_unknown_folders_become_tables_partitions_and_types(spark, tmp_path):
     put_file(tmp_path, "feed/2024/a.txt", "n;price;zip\n" + "1;2.5;01234\n" * 19 + "oops;3;99999\n")
     put_file(tmp_path, "feed/2025/b", "Zip;N;Price;seen\n01235;7;1.125;2024-01-02\n")
     event = {"id": 1, "code": "7", "at": "2024-01-02T03:04:05Z", "geo": {"x": 1}}
-    put_file(tmp_path, "logs/web/day=2024-01-02/a +%.json", json.dumps(event) + "\n" + json.dumps({"id": 2, "ok": True}))
+    put_file(
+        tmp_path, "logs/web/day=2024-01-02/a +%.json", json.dumps(event) + "\n" + json.dumps({"id": 2, "ok": True})
+    )
     put_file(tmp_path, "logs/readme.txt", "Nothing tabular here.\n")
     put_file(tmp_path, "logs/_SUCCESS", "a,b\n")
     put_file(tmp_path, "mixed/x.csv", "left,right\ntrue,1e5\n")

@@ -80,10 +80,15 @@ def test_removal_effects_equal_those_of_iterating_the_chain(spark, folder):
     effects = {state: 1 - conversion(steps, state) / conversion(steps) for state in steps if isinstance(state, str)}
     assert_rows(
         channel_removal_effect(spark, folder),
-        [(channel, steps[channel].total(), effect, effect / sum(effects.values())) for channel, effect in effects.items()],
+        [
+            (channel, steps[channel].total(), effect, effect / sum(effects.values()))
+            for channel, effect in effects.items()
+        ],
     )
 
 
 def test_without_conversions_no_channel_gets_credit(spark, tmp_path):
     touch = {"touch_id": 1, "customer_id": 1, "channel": "sms", "touch_type": "opened", "touch_ts": at("2024-01-01")}
-    assert_rows(channel_removal_effect(spark, write_tables(tmp_path, campaign_touches=[touch])), [("sms", 1, None, None)])
+    assert_rows(
+        channel_removal_effect(spark, write_tables(tmp_path, campaign_touches=[touch])), [("sms", 1, None, None)]
+    )

@@ -24,7 +24,23 @@ def test_whole_numbers_are_rounded_half_away_from_zero(spark):
 
 
 def test_other_text_and_overflow_are_not_numbers(spark):
-    texts = ["", " ", ".", "e5", "1e", "1,000", "1 0", "\t1", "1\n", "٣", "NaN", "1d", "0x1", "9999999999.5", "1e999999999"]
+    texts = [
+        "",
+        " ",
+        ".",
+        "e5",
+        "1e",
+        "1,000",
+        "1 0",
+        "\t1",
+        "1\n",
+        "٣",
+        "NaN",
+        "1d",
+        "0x1",
+        "9999999999.5",
+        "1e999999999",
+    ]
     assert_maps(spark, lambda text: try_number(text, 10, 0), dict.fromkeys([*texts, None]))
 
 
@@ -82,7 +98,11 @@ def test_an_item_is_exactly_one_complete_object(spark):
 
 
 def test_attributes_match_name_and_tag_exactly(spark):
-    cases = {'{"a":{"M":{"b":{"S":"\\u00e9"}}}}': "é", '{"a":{"M":{"B":{"S":"x"}}}}': None, '{"a":{"M":{"b":{"N":"1"}}}}': None}
+    cases = {
+        '{"a":{"M":{"b":{"S":"\\u00e9"}}}}': "é",
+        '{"a":{"M":{"B":{"S":"x"}}}}': None,
+        '{"a":{"M":{"b":{"N":"1"}}}}': None,
+    }
     assert_maps(spark, lambda text: attribute(parse_item(text), "a.b"), cases)
 
 

@@ -85,8 +85,9 @@ def test_each_buyer_gets_ten_new_products_or_all_there_are(spark, request, folde
     folder = request.getfixturevalue(folder)
     suggestions = product_recommendations(spark, folder).toPandas().sort_values("position")
     with database_over(folder) as database:
-        sql = f"SELECT customer_id, list(product_id) FROM ({CLEAN_LINES}) WHERE quantity > 0 AND order_date < '2025-01-01'"
-        bought = {customer: set(products) for customer, products in database.sql(f"{sql} GROUP BY 1").fetchall()}
+        sql = f"""SELECT customer_id, list(product_id) FROM ({CLEAN_LINES})
+            WHERE quantity > 0 AND order_date < '2025-01-01' GROUP BY customer_id"""
+        bought = {customer: set(products) for customer, products in database.sql(sql).fetchall()}
     catalog = set().union(*bought.values())
     assert set(suggestions.customer_id) <= bought.keys()
     for customer, owned in bought.items():
@@ -147,7 +148,9 @@ def test_models_score_even_with_nothing_to_learn_from(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         shop_customers=[{"customer_id": 1}],
-        shop_orders=[order | {"order_id": 1, "order_ts": datetime(2024, 12, 31)}, order | {"order_id": 2, "order_ts": CUTOFF}],
+        shop_orders=[
+            order | {"order_id": 1, "order_ts": datetime(2024, 12, 31)}, order | {"order_id": 2, "order_ts": CUTOFF}
+        ],
         campaign_touches=[{"touch_id": 1, "customer_id": 9, "campaign": "c", "touch_type": "sent", "touch_ts": CUTOFF}],
     )
     models = [churn_model, customer_value_model, fraud_model, campaign_response_model, customer_clusters]

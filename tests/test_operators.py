@@ -25,7 +25,11 @@ def events(seed: int, count: int) -> list[tuple]:
     random = Random(seed)
     start, keys = at("1969-12-31 12:00"), ["hot", "hot", "hot", "a", "b", None]
     return [
-        (index, random.choice(keys), start + timedelta(minutes=30 * random.randrange(60), microseconds=random.choice([0, 0, 1])))
+        (
+            index,
+            random.choice(keys),
+            start + timedelta(minutes=30 * random.randrange(60), microseconds=random.choice([0, 0, 1])),
+        )
         for index in range(count)
     ]
 
@@ -47,7 +51,10 @@ def test_running_totals_carry_across_buckets(spark):
     earlier = {row: [other for other in rows[: row[0]] if other[1] == row[1]] for row in rows}
     assert_rows(
         result,
-        [(*row, row[0] + sum(o[0] for o in earlier[row]), max((o[2] for o in earlier[row]), default=None)) for row in rows],
+        [
+            (*row, row[0] + sum(o[0] for o in earlier[row]), max((o[2] for o in earlier[row]), default=None))
+            for row in rows
+        ],
     )
 
 
@@ -88,7 +95,10 @@ def test_nearby_sums_include_both_ends(spark, before, after):
     frame = literal_frame(spark, rows, EVENT_SCHEMA)
     assert_rows(
         nearby_sums(frame, ["key"], "ts", before=before, after=after, total=F.col("id")),
-        [(i, key, ts, sum(j for j, k, t in rows if k == key and ts - before <= t <= ts + after)) for i, key, ts in rows],
+        [
+            (i, key, ts, sum(j for j, k, t in rows if k == key and ts - before <= t <= ts + after))
+            for i, key, ts in rows
+        ],
     )
 
 
@@ -106,7 +116,9 @@ def test_a_session_has_no_length_limit_and_breaks_only_beyond_the_gap(spark):
 def test_order_statistics_are_exact(spark):
     random = Random(5)
     values = [0, 0, 0, None, *(random.randint(-(10**15), 10**15) // 10 ** random.randrange(15) for _ in range(150))]
-    rows = [(random.choice(["a", "a", None]), random.choice(values)) for _ in range(1000)] + [("one", 7), ("none", None)]
+    rows = [
+        (random.choice(["a", "a", None]), random.choice(values)) for _ in range(1000)
+    ] + [("one", 7), ("none", None)]
     groups = {key: sorted(v for k, v in rows if k == key and v is not None) for key in ("a", None, "one")}
     frame = literal_frame(spark, rows, "key string, value bigint")
     assert_rows(
@@ -127,7 +139,9 @@ def test_salting_does_not_change_a_join(spark, no_broadcast, how):
 def test_lookup_join_spreads_a_hot_key_over_tasks(spark, no_broadcast):
     facts = spark.range(900_000).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 1, id) AS key")
     joined = lookup_join(facts, spark.range(900_000).toDF("key"), "key", spread_by="id")
-    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 1).alias("hot"), F.max("id")).collect()
+    tasks = joined.groupBy(F.spark_partition_id()).agg(
+        F.count_if(F.col("key") == 1).alias("hot"), F.max("id")
+    ).collect()
     assert sum(task.hot for task in tasks) == 300_001
     assert max(task.hot for task in tasks) < 200_000
 

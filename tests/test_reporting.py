@@ -30,7 +30,9 @@ def test_results_keep_their_order_and_any_column_names(spark, tmp_path):
 
 def test_a_failing_query_leaves_no_result(spark, tmp_path):
     with pytest.raises(Exception, match="no answer"):
-        ResultStore(spark, tmp_path).execute("SELECT if(id < 9, id, raise_error('no answer')) FROM range(10)", "default")
+        ResultStore(spark, tmp_path).execute(
+            "SELECT if(id < 9, id, raise_error('no answer')) FROM range(10)", "default"
+        )
     assert not list(tmp_path.glob("*/_versions/*"))
 
 
@@ -79,5 +81,7 @@ def test_dashboard_questions_agree_with_sql(spark, data_dir):
         for question, sql in dashboards.read_questions().items():
             answer = database.sql(sql.replace("${silver}.", ""))
             for row_no, row in enumerate(answer.select("coalesce(COLUMNS(*)::VARCHAR, '')").fetchall(), 1):
-                expected += [(question, row_no, number, *cell) for number, cell in enumerate(zip(answer.columns, row), 1)]
+                expected += [
+                    (question, row_no, number, *cell) for number, cell in enumerate(zip(answer.columns, row), 1)
+                ]
     assert_rows(dashboards.adhoc_bi_queries(spark, data_dir), expected)

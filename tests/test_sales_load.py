@@ -126,6 +126,14 @@ def test_a_stopped_run_is_finished_by_starting_it_again(spark, places):
     assert list(files_under(stage / LANDING_PREFIX)) == ["meanwhile.csv"]
 
 
+def test_a_new_run_first_completes_a_stopped_one(spark, places):
+    stage, target = places
+    with pytest.raises(StepFailed):
+        run_sales_load(spark, stage, target, FIRST_RUN, fail_at("archive"))
+    land(stage, SECOND_FILES)
+    assert_both_runs_loaded(run_sales_load(spark, stage, target, SECOND_RUN))
+
+
 def test_a_run_without_files_changes_nothing(spark, tmp_path):
     warehouse = run_sales_load(spark, tmp_path / "stage", tmp_path / "target", FIRST_RUN)
     assert warehouse.processed.read().isEmpty() and warehouse.errors.read().isEmpty()

@@ -62,7 +62,9 @@ def test_files_of_any_name_are_read(spark, tmp_path):
 def test_a_file_split_into_blocks_reads_the_same(spark, tmp_path, block_bytes):
     random = Random(block_bytes)
     fields = ["", "é", '5" nail', '"a,b"', '"\n"', '"x,\n\n""y"",\r\n"', '"' + "long\n" * 60 + '"', "w" * 30]
-    lines = [",".join(random.choices(fields, k=random.randint(1, 4))) + random.choice(["\n", "\r\n"]) for _ in range(60)]
+    lines = [
+        ",".join(random.choices(fields, k=random.randint(1, 4))) + random.choice(["\n", "\r\n"]) for _ in range(60)
+    ]
     text = "\ufeff" + "".join(lines) + "end"
     for name, content in {"one": text, "same": text, "other": text + "!"}.items():
         put_file(tmp_path, name, content)

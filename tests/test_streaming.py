@@ -72,8 +72,16 @@ def test_hourly_counts_are_revised_and_untimely_touches_set_aside(spark, feed, t
 
 def test_a_very_late_order_raises_a_card_alert(feed):
     start, card = at("2023-01-01 06:00"), {"card_token": "c"}
-    first = [order(1, start, **card), order(2, start + DAY - MINUTE, **card), order(3, start + DAY, **card), order(4, NOW, **card)]
-    second = [order(5, start + HOUR, **card, total_amount=Decimal("1.50")), *(order(n, start, card_token="") for n in (6, 7, 8))]
+    first = [
+        order(1, start, **card),
+        order(2, start + DAY - MINUTE, **card),
+        order(3, start + DAY, **card),
+        order(4, NOW, **card),
+    ]
+    second = [
+        order(5, start + HOUR, **card, total_amount=Decimal("1.50")),
+        *(order(n, start, card_token="") for n in (6, 7, 8)),
+    ]
     assert_rows(feed(alert_on_card_velocity, shop_orders=(first, second)), [("c", start, 3, Decimal("1.50"))])
 
 
@@ -81,21 +89,33 @@ def test_a_late_older_order_does_not_displace_the_latest(spark, feed):
     paid = {"customer_id": 1, "total_amount": Decimal("2.00")}
     first = [order(5, NOW, **paid), order(4, NOW, **paid), order(6, NOW, **paid | {"customer_id": 9})]
     second = [order(7, NOW - 400 * DAY, **paid), order(8, None, **paid)]
-    job = partial(keep_customer_totals, customers=table(spark, "shop_customers", {"customer_id": 1, "segment": " Trade"}))
+    job = partial(
+        keep_customer_totals, customers=table(spark, "shop_customers", {"customer_id": 1, "segment": " Trade"})
+    )
     assert_rows(feed(job, shop_orders=(first, second)), [(1, "trade", 3, Decimal("6.00"), NOW - 400 * DAY, NOW, 5)])
 
 
 def test_either_a_click_or_its_order_may_come_first(feed):
     clicks = [touch(customer, NOW, customer_id=customer, touch_type="clicked") for customer in (1, 2, 3, 4)]
     early = [order(10, NOW + HOUR, customer_id=3), order(11, NOW + HOUR, customer_id=4)]
-    late = [order(12, NOW + 45 * MINUTE, customer_id=1), order(13, NOW - MINUTE, customer_id=2), order(14, NOW, customer_id=3)]
-    matches = feed(match_clicks_to_orders, campaign_touches=(clicks[:3], clicks[1:2] + clicks[3:]), shop_orders=(early, late))
+    late = [
+        order(12, NOW + 45 * MINUTE, customer_id=1),
+        order(13, NOW - MINUTE, customer_id=2),
+        order(14, NOW, customer_id=3),
+    ]
+    matches = feed(
+        match_clicks_to_orders, campaign_touches=(clicks[:3], clicks[1:2] + clicks[3:]), shop_orders=(early, late)
+    )
     assert rows_of(matches, "touch_id", "order_id") == [(1, 12), (2, None), (3, 14), (4, 11)]
 
 
 def test_ticket_state_ignores_copies_and_unreadable_items(feed):
     def version(ticket_id: int, day: int, status: str) -> dict:
-        return {"ticket_id": ticket_id, "export_date": date(2024, 1, day), "item": json.dumps({"status": {"S": status}})}
+        return {
+            "ticket_id": ticket_id,
+            "export_date": date(2024, 1, day),
+            "item": json.dumps({"status": {"S": status}}),
+        }
 
     first = [version(1, 1, "open"), version(1, 2, "resolved"), version(2, 2, "resolved")]
     # The last item is cut off on purpose, made up for this test.

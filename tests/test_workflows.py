@@ -30,7 +30,9 @@ def table_names(spark, layer: Layer) -> set[str]:
 def test_ingested_bronze_feeds_the_customer_workflow(spark, awkward_dir, tmp_path):
     database = unique_name("bronze")
     for _ in range(2):
-        ingestion.run_bronze_ingest(spark, "qa", awkward_dir, awkward_dir, Layer(database + "_{env}", f"{tmp_path}/{{env}}"))
+        ingestion.run_bronze_ingest(
+            spark, "qa", awkward_dir, awkward_dir, Layer(database + "_{env}", f"{tmp_path}/{{env}}")
+        )
     assert (tmp_path / "qa/mysql-data/OrderService/order_lines").is_dir()
     assert rows_of(spark.table(f"{database}_qa.order_lines")) == rows_of(load(spark, awkward_dir, "order_lines"))
 
@@ -83,7 +85,9 @@ def test_a_database_table_is_read_over_key_ranges(spark, bounds, split):
 
 
 def test_incremental_runs_revise_old_months_and_survive_a_stop(spark, tmp_path):
-    customers, products = table(spark, "shop_customers", {"customer_id": 1}), table(spark, "products", {"product_id": 1})
+    customers, products = table(spark, "shop_customers", {"customer_id": 1}), table(
+        spark, "products", {"product_id": 1}
+    )
     silver, gold = Layer.scratch(spark, "silver"), Layer.scratch(spark, "gold")
     arguments = (str(tmp_path / "orders"), str(tmp_path / "lines"), customers, products, silver, gold)
 
@@ -118,7 +122,12 @@ def test_the_amount_flag_decides_ties_exactly(spark):
         6: ["0.10"] * 4 + ["99.00"],
     }
     orders = [
-        {"order_id": 10 * customer + day, "customer_id": customer, "order_ts": at(f"202{day}-01-01"), "total_amount": Decimal(amount)}
+        {
+            "order_id": 10 * customer + day,
+            "customer_id": customer,
+            "order_ts": at(f"202{day}-01-01"),
+            "total_amount": Decimal(amount),
+        }
         for customer, amounts in histories.items()
         for day, amount in enumerate(amounts)
     ]

@@ -57,7 +57,7 @@ def last_click_attribution(orders: DataFrame, touches: DataFrame) -> DataFrame:
     clicks = touches.where(F.col("touch_type") == "clicked")
     credited = asof_join(
         orders.select("order_id", "customer_id", "total_amount", "order_ts"),
-        clicks.select("customer_id", "touch_ts", "touch_id", "campaign", "channel"),
+        clicks.select("customer_id", "touch_ts", "touch_id", "campaign", "channel").distinct(),
         ["customer_id"],
         row_time="order_ts",
         event_time="touch_ts",
@@ -66,7 +66,9 @@ def last_click_attribution(orders: DataFrame, touches: DataFrame) -> DataFrame:
         name="click",
     )
     lag = seconds_between("click.touch_ts", "order_ts").alias("lag_seconds")
-    return credited.select("order_id", "customer_id", "total_amount", "click.touch_id", "click.campaign", "click.channel", lag)
+    return credited.select(
+        "order_id", "customer_id", "total_amount", "click.touch_id", "click.campaign", "click.channel", lag
+    )
 
 
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

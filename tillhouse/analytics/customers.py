@@ -40,7 +40,10 @@ def score_quintiles(buyers: DataFrame) -> DataFrame:
     bars = order_statistics(values.unpivot([], None, "score", "merit"), ["score"], "merit", **percentiles)
     bars = {row.score: [row[name] for name in percentiles] for row in bars.collect()}
     return buyers.withColumns(
-        {name: sum(((merit > bar).cast("int") for bar in bars.get(name, [])), F.lit(1)) for name, merit in merits.items()}
+        {
+            name: sum(((merit > bar).cast("int") for bar in bars.get(name, [])), F.lit(1))
+            for name, merit in merits.items()
+        }
     )
 
 
@@ -51,7 +54,7 @@ def cohorts(orders: DataFrame) -> DataFrame:
         orders.groupBy("customer_id", month_of("order_date").alias("month"))
         .agg(F.sum("total_amount").alias("spend"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
-        .groupBy("cohort_month", F.round(F.months_between("month", "cohort_month")).cast("int").alias("month_offset"))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_offset"))
         .agg(F.count("*").alias("active_customers"), money_sum("spend").alias("revenue"))
         .withColumn("cohort_size", F.first("active_customers").over(cohort))
         .select(
@@ -72,7 +75,8 @@ def active_buyers(orders: DataFrame) -> DataFrame:
     A buyer's order day stands for them until their next one. Counting order days by how long they stand leaves
     a few rows per calendar day, and only those are spread over the spans.
     """
-    longest, next_day = max(ACTIVITY_SPANS), F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    longest = max(ACTIVITY_SPANS)
+    next_day = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
     standing = (
         orders.select("customer_id", "order_date")
         .distinct()
@@ -93,11 +97,11 @@ def active_buyers(orders: DataFrame) -> DataFrame:
 
 def cross_channel_sessions(logins: DataFrame, touches: DataFrame, orders: DataFrame) -> DataFrame:
     """Cut each customer's logins, campaign responses and orders into sessions at pauses of over half an hour."""
-    responses = touches.where(F.col("touch_type").isin(RESPONSES)).select("touch_id", "customer_id", "touch_ts").distinct()
+    responses = touches.where(F.col("touch_type").isin(RESPONSES)).select("touch_id", "customer_id", "touch_ts")
     activities = stack(
         [
             logins.where("succeeded").selectExpr("customer_id", "login_ts AS ts", "'login' AS kind"),
-            responses.selectExpr("customer_id", "touch_ts AS ts", "'touch' AS kind"),
+            responses.distinct().selectExpr("customer_id", "touch_ts AS ts", "'touch' AS kind"),
             orders.selectExpr("customer_id", "order_ts AS ts", "'order' AS kind", "total_amount"),
         ]
     ).dropna(subset=["customer_id", "ts"])
@@ -123,4 +127,6 @@ def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's cross-channel sessions with their activities and revenue."""
-    return cross_channel_sessions(*(load(spark, data_dir, name) for name in ("logins", "campaign_touches", "shop_orders")))
+    return cross_channel_sessions(
+        *(load(spark, data_dir, name) for name in ("logins", "campaign_touches", "shop_orders"))
+    )

@@ -41,7 +41,9 @@ def order_value_percentiles(orders: DataFrame) -> DataFrame:
     # The sketch works in doubles, which hold whole cents exactly.
     cents = (F.col("total_amount") * 100).cast("long")
     sketch = F.percentile_approx(cents, [percent / 100 for percent in PERCENTILES], QUANTILE_ACCURACY)
-    amounts = [(F.col("cents")[index].cast("decimal(12,0)") / 100).cast("decimal(12,2)") for index in range(len(PERCENTILES))]
+    amounts = [
+        (F.col("cents")[index].cast("decimal(12,0)") / 100).cast("decimal(12,2)") for index in range(len(PERCENTILES))
+    ]
     return (
         orders.dropna(subset=["order_ts", "total_amount"])
         .groupBy(month_of("order_ts").alias("month"), cleaned("channel").alias("channel"))

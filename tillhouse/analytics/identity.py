@@ -34,7 +34,7 @@ def similar_names(customers: DataFrame) -> DataFrame:
 
 
 def customer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts grouped into persons, following shared e-mail addresses and phone numbers through any number of steps."""
+    """Accounts grouped into persons, following chains of shared e-mail addresses and phone numbers."""
     return persons(load(spark, data_dir, "silver_customers"))
 
 

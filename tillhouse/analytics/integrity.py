@@ -28,11 +28,15 @@ def bronze_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = {name: read_table(spark, data_dir, name) for name in {name for link in FOREIGN_KEYS for name in link[::2]}}
     children = stack(
-        tables[link[0]].select(*(F.lit(text).alias(name) for name, text in zip(_LINK, link)), F.col(link[1]).alias("key"))
+        tables[link[0]].select(
+            *(F.lit(text).alias(name) for name, text in zip(_LINK, link)), F.col(link[1]).alias("key")
+        )
         for link in FOREIGN_KEYS
     )
     parents = stack(
-        tables[parent].select(F.lit(parent).alias("parent_table"), F.col(column).alias("key"), F.lit(True).alias("known"))
+        tables[parent].select(
+            F.lit(parent).alias("parent_table"), F.col(column).alias("key"), F.lit(True).alias("known")
+        )
         for column, parent in sorted({link[1:] for link in FOREIGN_KEYS})
     )
     values = children.groupBy(*_LINK, "key").count().join(parents, ["parent_table", "key"], "left")

@@ -75,14 +75,14 @@ def chained_index(lines: DataFrame) -> DataFrame:
 
 def outlying_prices(lines: DataFrame) -> DataFrame:
     """Lines priced above three times, or below a third of, their product's exact median."""
-    priced = lines.select("line_id", "product_id", "unit_price").dropna()
-    middles = order_statistics(priced.distinct(), ["product_id"], "unit_price", low=nearest_rank(50), high=upper_middle)
+    priced = materialize(lines.select("line_id", "product_id", "unit_price").dropna().distinct(), "prices")
+    middles = order_statistics(priced, ["product_id"], "unit_price", low=nearest_rank(50), high=upper_middle)
     medians = middles.select("product_id", "group_size", ((F.col("low") + F.col("high")) / 2).alias("median"))
-    judged = materialize(medians.where((F.col("group_size") >= MIN_PRODUCT_LINES) & (F.col("median") > 0)), "medians")
+    usable = (F.col("group_size") >= MIN_PRODUCT_LINES) & (F.col("median") > 0)
     price, median = F.col("unit_price"), F.col("median")
     direction = F.when(price > OUTLIER_FACTOR * median, "high").when(OUTLIER_FACTOR * price < median, "low")
     return (
-        lookup_join(priced, judged, "product_id", spread_by="line_id")
+        lookup_join(priced, materialize(medians.where(usable), "medians"), "product_id", spread_by="line_id")
         .select(
             *priced.columns,
             median.cast("double").alias("median_price"),
@@ -90,7 +90,6 @@ def outlying_prices(lines: DataFrame) -> DataFrame:
             direction.alias("direction"),
         )
         .where(F.isnotnull("direction"))
-        .distinct()
     )
 
 

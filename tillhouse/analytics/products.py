@@ -45,21 +45,26 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     customers = customers.agg(*sums, F.count("*").alias("order_count"))
     sums.append(F.sum("order_count").alias("order_count"))
     countries = customers.groupBy(cell).agg(*sums, F.count("*").alias("customer_count"))
-    return _also_summed_over(countries, "country").groupBy(cell).agg(*sums, F.sum("customer_count").alias("customer_count"))
+    sums.append(F.sum("customer_count").alias("customer_count"))
+    return _also_summed_over(countries, "country").groupBy(cell).agg(*sums)
 
 
 def best_sellers(lines: DataFrame, top: int = TOP_PRODUCTS) -> DataFrame:
     """The products with the most revenue in each category and month, with their share of all of it."""
     # Inside a struct, the null category is a group like any other in the join below.
     shelf = F.struct("category", month_of("order_date").alias("month")).alias("shelf")
-    sales = lines.groupBy(shelf, "product_id").agg(F.sum("quantity").alias("units"), money_sum("amount").alias("revenue"))
+    sales = lines.groupBy(shelf, "product_id").agg(
+        F.sum("quantity").alias("units"), money_sum("amount").alias("revenue")
+    )
     sales = materialize(sales, "product_sales")
     position = F.row_number().over(Window.partitionBy("shelf").orderBy(F.desc("revenue"), "product_id"))
     return (
         sales.withColumn("position", position)
         .where(F.col("position") <= top)
         .join(sales.groupBy("shelf").agg(F.sum("revenue").alias("total")), "shelf")
-        .select("shelf.*", "position", "product_id", "units", "revenue", ratio("revenue", "total").alias("revenue_share"))
+        .select(
+            "shelf.*", "position", "product_id", "units", "revenue", ratio("revenue", "total").alias("revenue_share")
+        )
     )
 
 
@@ -74,6 +79,7 @@ def pair_affinities(lines: DataFrame) -> DataFrame:
     """Pairs of products that share baskets, with the confidence of a ⇒ b and their lift."""
     contents, baskets = basket_contents(lines)
     pairs = frequent_pairs(contents, MIN_PAIR_BASKETS).toDF("product_a", "product_b", "pair_baskets")
+    pairs = materialize(pairs, "pairs")
     for side in ("a", "b"):
         pairs = pairs.join(item_counts(contents).toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
     confidence = F.col("pair_baskets") / F.col("baskets_a")

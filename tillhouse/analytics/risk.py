@@ -24,7 +24,9 @@ def suspected_takeovers(logins: DataFrame, orders: DataFrame) -> DataFrame:
     """Successful logins from a device new to the customer after repeated failures, with the orders that follow."""
     shown = ["login_id", "customer_id", "login_ts", "device_id"]
     attempts = logins.select(*shown, "succeeded").dropna(subset=["customer_id", "login_ts", "succeeded"])
-    first_uses = attempts.where("succeeded").groupBy("customer_id", "device_id").agg(F.min("login_ts").alias("login_ts"))
+    first_uses = attempts.where("succeeded").groupBy("customer_id", "device_id").agg(
+        F.min("login_ts").alias("login_ts")
+    )
     failed = (~F.col("succeeded")).cast("int")
     takeovers = (
         nearby_sums(attempts, ["customer_id"], "login_ts", before=GUESSING_SPAN, failures=failed)
@@ -40,14 +42,18 @@ def suspected_takeovers(logins: DataFrame, orders: DataFrame) -> DataFrame:
         order_count=F.isnull("login_id").cast("int"),
         order_amount=F.col("total_amount"),
     )
-    return followed.where(F.isnotnull("login_id")).select(*shown, "failures", "order_count", F.col("order_amount").cast(MONEY))
+    return followed.where(F.isnotnull("login_id")).select(
+        *shown, "failures", "order_count", F.col("order_amount").cast(MONEY)
+    )
 
 
 def rings(orders: DataFrame) -> DataFrame:
     """Each customer who is connected to others by devices or cards, with the whole ring's orders and chargebacks."""
     orders = orders.where(F.isnotnull("customer_id"))
     groups = connected_groups(shared_tokens(orders, "customer_id", PAYMENT_TOKENS))
-    activity = orders.groupBy("customer_id").agg(F.count("*").alias("orders"), F.count_if("chargeback").alias("chargebacks"))
+    activity = orders.groupBy("customer_id").agg(
+        F.count("*").alias("orders"), F.count_if("chargeback").alias("chargebacks")
+    )
     members = materialize(groups.toDF("customer_id", "ring_id", "ring_size").join(activity, "customer_id"), "rings")
     totals = members.groupBy("ring_id").agg(
         F.sum("orders").alias("ring_orders"), F.sum("chargebacks").alias("ring_chargebacks")

@@ -25,7 +25,9 @@ def resolution_figures(tickets: DataFrame) -> DataFrame:
     volume = opened.groupBy("queue").agg(
         F.count("*").alias("tickets"), F.count("seconds").alias("resolved"), F.avg("rating").alias("avg_rating")
     )
-    times = order_statistics(opened, ["queue"], "seconds", median_seconds=nearest_rank(50), p90_seconds=nearest_rank(90))
+    times = order_statistics(
+        opened, ["queue"], "seconds", median_seconds=nearest_rank(50), p90_seconds=nearest_rank(90)
+    )
     return volume.join(times, "queue", "left").select(
         "queue.*", "tickets", "resolved", "median_seconds", "p90_seconds", "avg_rating"
     )

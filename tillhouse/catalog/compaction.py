@@ -28,7 +28,9 @@ def _repoint(spark: SparkSession, name: str, partition: Sequence[str], folder: s
     values = [F.col(quoted(column)).cast("string") for column in partition]
     places = written.select(F.regexp_replace(source_file(), "/[^/]*$", ""), *values).distinct()
     for location, *texts in collect_bounded(places, MAX_PARTITIONS, "partitions"):
-        spec = (f"{quoted(column)} = {'null' if text is None else sql_text(text)}" for column, text in zip(partition, texts))
+        spec = (
+            f"{quoted(column)} = {'null' if text is None else sql_text(text)}" for column, text in zip(partition, texts)
+        )
         spark.sql(f"ALTER TABLE {name} PARTITION ({', '.join(spec)}) SET LOCATION {sql_text(location)}")
 
 
@@ -57,7 +59,7 @@ def compact_table(spark: SparkSession, name: str, target_bytes: int = TARGET_FIL
     candidates = table.where(first.isin(leading) | first.isNull()).select("*", key, place)
     rows = lookup_join(candidates, fragmented, "_partition", spread_by="_place")
     # With more tasks than files, two shares of one partition rarely meet in a task and double a file's size.
-    rows = rows.repartition(4 * total, "_partition", F.pmod("_place", "_files")).drop("_partition", "_place", "_files")
+    rows = rows.repartition(8 * total, "_partition", F.pmod("_place", "_files")).drop("_partition", "_place", "_files")
     # The leading underscore hides the folder from anyone who lists the table's root in place of asking the catalog.
     folder = f"{definition.location}/_compacted/{unique_name('files')}"
     rows.write.partitionBy(partition).parquet(folder)

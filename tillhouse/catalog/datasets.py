@@ -105,7 +105,8 @@ def find_datasets(spark: SparkSession, roots: Sequence[str]) -> list[Dataset]:
 
     partition_columns = F.regexp_extract_all("file_name", F.lit("([^/=]+)=[^/]*/"))
     files = list_many(spark, owners).where(is_data_file() & (F.col("size_bytes") > 0))
+    files = files.withColumn("partition_columns", partition_columns)
     layouts = defaultdict(list)
-    for layout in distinct_layouts(files.withColumn("partition_columns", partition_columns), "root", "partition_columns"):
+    for layout in distinct_layouts(files, "root", "partition_columns"):
         layouts[owners[layout.root]].append(layout)
     return [_dataset(spark, name, locations[name], layouts[name]) for name in sorted(layouts)]

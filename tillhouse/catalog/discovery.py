@@ -38,7 +38,9 @@ def group_into_tables(files: DataFrame) -> DataFrame:
     """
     files = files.withColumn("folder", F.regexp_extract_all("file_name", F.lit("([^/]*)/")))
     shapes = files.select(_SHAPE).distinct().withColumn("ancestor", F.explode(_ancestors(F.col("folder"))))
-    trees = shapes.groupBy("ancestor").agg(F.count("*").alias("shapes"), (F.min("format") == F.max("format")).alias("pure"))
+    trees = shapes.groupBy("ancestor").agg(
+        F.count("*").alias("shapes"), (F.min("format") == F.max("format")).alias("pure")
+    )
     alike = (
         shapes.groupBy("ancestor", "columns")
         .count()
@@ -68,10 +70,11 @@ def group_into_tables(files: DataFrame) -> DataFrame:
 def _partition_cells(files: DataFrame) -> DataFrame:
     """The folders between a table's root and each file. One not called ``column=value`` is named by its depth."""
     below_root = F.slice("folder", F.size("table_root") + 1, F.size("folder"))
-    named, value = F.col("part").contains("="), F.regexp_replace("part", r"\A[^=]*=", "")
+    own_name = F.when(F.col("part").contains("="), F.substring_index("part", "=", 1))
+    value = F.regexp_replace("part", r"\A[^=]*=", "")
     return files.select("table_name", F.posexplode(below_root).alias("depth", "part")).select(
         "table_name",
-        F.when(named, F.substring_index("part", "=", 1)).otherwise(F.format_string("partition_%d", "depth")).alias("column_name"),
+        F.coalesce(own_name, F.format_string("partition_%d", "depth")).alias("column_name"),
         F.nullif(F.coalesce(F.try_url_decode(value), value), F.lit(NULL_PARTITION)).alias("text"),
     )
 
@@ -79,7 +82,9 @@ def _partition_cells(files: DataFrame) -> DataFrame:
 def _csv_cells(files: DataFrame, root: str, separator: str, width: int) -> DataFrame:
     files = files.where(F.col("separator") == separator)
     fields = [f"field_{index}" for index in range(width)]
-    records = read_csv_records(files, root, fields, separator=separator).select("file_name", F.array(*fields).alias("texts"))
+    records = read_csv_records(files, root, fields, separator=separator).select(
+        "file_name", F.array(*fields).alias("texts")
+    )
     return (
         lookup_join(records, files.select("file_name", "table_name", "columns"), "file_name", spread_by="texts")
         .select("table_name", "texts", F.posexplode("columns").alias("index", "column_name"))
@@ -91,17 +96,22 @@ def _json_types(files: DataFrame, root: str, folders: list[str]) -> DataFrame:
     """Numbers, objects and lists keep their JSON type. Strings vote, since JSON has no dates or times."""
     paths = [without_wildcards(f"{root}/{folder}") for folder in folders]
     lines = files.sparkSession.read.text(paths, recursiveFileLookup=True).select("value", source_file().alias("path"))
-    owners = files.where(F.col("format") == "json").select(F.concat_ws("/", "root", "file_name").alias("path"), "table_name")
+    owners = files.where(F.col("format") == "json").select(
+        F.concat_ws("/", "root", "file_name").alias("path"), "table_name"
+    )
     members = F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>")
-    values = lookup_join(lines, owners, "path", spread_by="value").select("table_name", F.explode(members).alias("column_name", "member"))
+    values = lookup_join(lines, owners, "path", spread_by="value").select(
+        "table_name", F.explode(members).alias("column_name", "member")
+    )
     merged = F.replace(F.lower(F.schema_of_variant_agg("member")), F.lit("object<"), F.lit("struct<"))
     declared = values.groupBy(_COLUMN).agg(F.regexp_replace(merged, "([:,]) ", "$1").alias("declared"))
     strings = values.where(F.schema_of_variant("member") == "STRING")
     voted = vote_on_types(strings.select(*_COLUMN, F.col("member").cast("string").alias("text")), _COLUMN)
     is_time = (F.col("declared") == "string") & F.col("data_type").isin("date", "timestamp_ntz")
+    json_type = F.regexp_replace("declared", "^void$", "string")
     return declared.join(voted, _COLUMN, "left").select(
         *_COLUMN,
-        F.when(is_time, F.col("data_type")).otherwise(F.regexp_replace("declared", "^void$", "string")).alias("data_type"),
+        F.when(is_time, F.col("data_type")).otherwise(json_type).alias("data_type"),
         F.when(is_time, F.col("fit")).otherwise(1.0).alias("fit"),
     )
 
@@ -116,7 +126,8 @@ def _parquet_types(files: DataFrame) -> DataFrame:
         try:
             schema, fit = merged_schema(spark, layouts), 1.0
         except SchemaConflict:
-            schema, fit = merged_schema(spark, layouts[-1:]), layouts[-1].rows / max(1, sum(row.rows for row in layouts))
+            schema = merged_schema(spark, layouts[-1:])
+            fit = layouts[-1].rows / max(1, sum(layout.rows for layout in layouts))
         columns += [(table, field.name, field.dataType.simpleString(), fit) for field in schema]
     return literal_frame(spark, columns, _TYPES_SCHEMA)
 

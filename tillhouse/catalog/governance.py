@@ -82,5 +82,7 @@ def governed_view(spark: SparkSession, data_dir: str) -> DataFrame:
     grants = read_table(spark, data_dir, "access_grants")
     views = create_role_views(grants, bronze, GOVERNED_TABLES, Layer.scratch(spark, "views").database)
     no_views = literal_frame(spark, [], _REPORT_SCHEMA)
-    counts = [column_counts(spark.table(view), role_name=role, table_name=table) for (role, table), view in views.items()]
+    counts = [
+        column_counts(spark.table(view), role_name=role, table_name=table) for (role, table), view in views.items()
+    ]
     return stack([no_views, *counts]).select(no_views.columns)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.casts import CLOCK_TIME, ISO_DATE, MANTISSA, try_date
@@ -31,12 +31,11 @@ def vote_on_types(cells: DataFrame, column: Sequence[str]) -> DataFrame:
         "timestamp_ntz": matches_fully(text, rf"{ISO_DATE}(?:[T ]{CLOCK_TIME}(?:\.[0-9]+)?Z?)?"),
     }
     scale = F.max(F.when(tests["decimal"], F.length(F.split_part(text, F.lit("."), F.lit(2)))))
-    shares = cells.groupBy(*column).agg(
-        scale.alias("scale"), *(F.try_divide(F.count_if(test), F.count(text)).alias(name) for name, test in tests.items())
-    )
+    shares = [F.try_divide(F.count_if(test), F.count(text)).alias(name) for name, test in tests.items()]
+
+    def verdict(data_type: Column, fit: Column) -> Column:
+        return F.when(fit >= AGREEMENT, F.struct(data_type.alias("data_type"), fit.alias("fit")))
+
     spelled = {name: F.lit(name) for name in tests} | {"decimal": F.format_string("decimal(38,%d)", "scale")}
-    winner = F.coalesce(
-        *(F.when(F.col(name) >= AGREEMENT, F.struct(spelled[name].alias("data_type"), F.col(name).alias("fit"))) for name in tests),
-        F.struct(F.lit("string").alias("data_type"), F.lit(1.0).alias("fit")),
-    )
-    return shares.select(*column, F.inline(F.array(winner)))
+    winner = F.coalesce(*(verdict(spelled[name], F.col(name)) for name in tests), verdict(F.lit("string"), F.lit(1.0)))
+    return cells.groupBy(*column).agg(scale.alias("scale"), *shares).select(*column, F.inline(F.array(winner)))

@@ -1,21 +1,25 @@
 """The schema that schemaless key-value items turn out to have, and how it drifts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from itertools import pairwise
+
+from pyspark.sql import  DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.items import tagged_attributes
 from tillhouse.functions.times import month_of
 from tillhouse.operators.frames import stack
 from tillhouse.scratch import materialize, materialize_counted
+from tillhouse.session import literal_frame
 from tillhouse.sources.keyvalue import readable_items
 from tillhouse.sources.tables import read_table
 
 ITEM_KEY = ["ticket_id", "export_date"]
 
 
-def _one_level(holders: DataFrame, parent: Column) -> DataFrame:
+def _one_level(holders: DataFrame, nested: bool) -> DataFrame:
     """The attributes directly inside ``attributes``, which then holds the members of those that are maps."""
-    return holders.select(*ITEM_KEY, parent.alias("parent"), F.inline(tagged_attributes("attributes"))).select(
+    parent = F.col("attribute_path") if nested else F.lit(None).cast("string")
+    return holders.select(*ITEM_KEY, parent.alias("parent"), F.inline(tagged_attributes("attributes", nested))).select(
         *ITEM_KEY,
         F.concat_ws(".", "parent", "name").alias("attribute_path"),
         F.col("tag").alias("type_tag"),
@@ -28,13 +32,14 @@ def attribute_usage(items: DataFrame) -> DataFrame:
 
     Maps are opened one level per pass until none is left, and each pass reads only the maps of the last.
     """
-    holders, parent, levels = readable_items(items), F.lit(None).cast("string"), []
+    holders, levels = readable_items(items), []
     while True:
-        level, maps = materialize_counted(_one_level(holders, parent), "attributes", F.isnotnull("attributes"))
+        found = _one_level(holders, nested=bool(levels))
+        level, maps = materialize_counted(found, "attributes", F.isnotnull("attributes"))
         levels.append(level.drop("attributes"))
         if not maps:
             break
-        holders, parent = level.where(F.col("type_tag") == "M"), F.col("attribute_path")
+        holders = level.where(F.col("type_tag") == "M")
     return (
         stack(levels)
         .distinct()
@@ -57,12 +62,11 @@ def monthly_drift(items: DataFrame) -> DataFrame:
         F.array_join(F.sort_array(F.collect_set("tag")), ",").alias("tags")
     )
     schemas = materialize(schemas, "monthly_schemas")
-    calendar = Window.partitionBy(F.lit(0)).orderBy("month")
-    months = schemas.select("month").distinct()
-    months = months.select("month", F.lag("month").over(calendar).alias("before"), F.lead("month").over(calendar).alias("after"))
-    placed = schemas.where(F.isnotnull("attribute")).join(months, "month")
-    old = placed.where(F.isnotnull("after")).select(F.col("after").alias("month"), "attribute", F.col("tags").alias("old_tags"))
-    new = placed.where(F.isnotnull("before")).select("month", "attribute", F.col("tags").alias("new_tags"))
+    months = sorted(schemas.agg(F.collect_set("month")).first()[0])
+    steps = literal_frame(items.sparkSession, pairwise(months), "before date, month date")
+    named = schemas.where(F.isnotnull("attribute"))
+    old = named.toDF("before", "attribute", "old_tags").join(steps, "before")
+    new = named.toDF("month", "attribute", "new_tags").join(steps, "month", "left_semi")
     change = F.when(F.isnull("old_tags"), "added").when(F.isnull("new_tags"), "removed").otherwise("retyped")
     return (
         old.join(new, ["month", "attribute"], "full_outer")

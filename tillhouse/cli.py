@@ -52,7 +52,13 @@ def sales_backfill(spark: SparkSession, stage: str, target: str, month: str) ->
 
 
 def ingest(
-    spark: SparkSession, env: str, relational: str, keyvalue: str, database: str, path: str, connection: str | None = None
+    spark: SparkSession,
+    env: str,
+    relational: str,
+    keyvalue: str,
+    database: str,
+    path: str,
+    connection: str | None = None,
 ) -> None:
     """Copy both sources to bronze and catalogue them. --connection is a JSON file of JDBC properties."""
     properties = json.loads(Path(connection).read_text("utf-8")) if connection else None
@@ -75,7 +81,14 @@ def marts(spark: SparkSession, bronze_db: str, silver_db: str, silver_path: str,
 
 
 def marts_incremental(
-    spark: SparkSession, orders: str, lines: str, bronze_db: str, silver_db: str, silver_path: str, gold_db: str, gold_path: str
+    spark: SparkSession,
+    orders: str,
+    lines: str,
+    bronze_db: str,
+    silver_db: str,
+    silver_path: str,
+    gold_db: str,
+    gold_path: str,
 ) -> None:
     """Add the unseen files of the --orders and --lines folders to silver, and refresh the pricing mart."""
     customers, products = (spark.table(table_name(bronze_db, name)) for name in ("shop_customers", "products"))
@@ -147,7 +160,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Jobs of the retail lake.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for command in COMMANDS:
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        options = commands.add_parser(
+            command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__
+        )
         options.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             required = parameter.default is parameter.empty

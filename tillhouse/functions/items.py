@@ -3,32 +3,29 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import as_column
-
 _END_MARK = "tillhouse_end_of_item"
 _MEMBERS = "map<string,variant>"
+_ITEM = "$[0]"
 
 
 def parse_item(text: Column | str) -> Column:
-    """The text as a variant, or null. Ask ``is_whole_item`` before trusting it.
+    """The text as a variant for the functions below. Ask ``is_whole_item`` before trusting it.
 
-    Spark's parser ignores whatever follows the first JSON value. So a mark is slipped in before the last brace,
-    where it becomes a member only if that brace closes the first value.
+    Spark's parser ignores whatever follows the first JSON value. So the text is parsed as the first element of
+    an array, whose second element is the mark only if the text was one value and nothing more.
     """
-    text = F.btrim(as_column(text), F.lit(" \t\r\n"))
-    opened = F.rtrim(F.left(text, F.length(text) - 1), F.lit(" \t\r\n"))
-    mark = F.when(opened == "{", f'"{_END_MARK}":true}}').otherwise(f',"{_END_MARK}":true}}')
-    return F.when(text.endswith("}"), F.try_parse_json(F.concat(opened, mark)))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]')))
 
 
 def is_whole_item(item: Column | str) -> Column:
     """Whether ``parse_item`` was given exactly one complete JSON object."""
-    return F.isnotnull(F.try_variant_get(item, f"$.{_END_MARK}", "boolean"))
+    is_marked = F.isnotnull(F.try_variant_get(item, f"$[1].{_END_MARK}", "boolean"))
+    return is_marked & F.isnotnull(F.try_variant_get(item, _ITEM, "struct<>"))
 
 
 def attribute(item: Column | str, path: str, tag: str = "S", data_type: str = "string") -> Column:
     """The value of an attribute if it carries ``tag``. ``contact.channel`` looks inside an M value."""
-    return F.try_variant_get(item, "$." + ".M.".join(path.split(".")) + f".{tag}", data_type)
+    return F.try_variant_get(item, f"{_ITEM}.{path.replace('.', '.M.')}.{tag}", data_type)
 
 
 def scalar_text(item: Column | str, path: str) -> Column:
@@ -36,10 +33,13 @@ def scalar_text(item: Column | str, path: str) -> Column:
     return F.coalesce(attribute(item, path, "S"), attribute(item, path, "N"))
 
 
-def tagged_attributes(item: Column | str) -> Column:
-    """The item's attributes as an array of (name, tag, value); those without exactly one tag are left out."""
+def tagged_attributes(holder: Column | str, nested: bool = False) -> Column:
+    """The attributes of an item, or of a ``nested`` M value, as an array of (name, tag, value).
+
+    Members without exactly one tag are left out.
+    """
     named = F.transform(
-        F.map_entries(F.try_variant_get(item, "$", _MEMBERS)),
+        F.map_entries(F.try_variant_get(holder, "$" if nested else _ITEM, _MEMBERS)),
         lambda member: F.struct(
             member["key"].alias("name"),
             F.map_entries(F.try_variant_get(member["value"], "$", _MEMBERS)).alias("tags"),

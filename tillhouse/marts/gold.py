@@ -45,6 +45,7 @@ def purchases_per_customer(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def churn_risk(orders: DataFrame) -> DataFrame:
     """Each buyer's risk of having left, by the days from their last order to the latest order of anyone."""
     idle = F.datediff("as_of", "last")
+    risk = F.when(idle > HIGH_RISK_DAYS, "high").when(idle > MEDIUM_RISK_DAYS, "medium").otherwise("low")
     return (
         orders.groupBy("customer_id")
         .agg(F.count("*").alias("order_count"), F.min("order_date").alias("first"), F.max("order_date").alias("last"))
@@ -55,7 +56,7 @@ def churn_risk(orders: DataFrame) -> DataFrame:
             "order_count",
             idle.alias("days_since_last"),
             ratio(F.datediff("last", "first"), F.col("order_count") - 1).alias("mean_gap_days"),
-            F.when(idle > HIGH_RISK_DAYS, "high").when(idle > MEDIUM_RISK_DAYS, "medium").otherwise("low").alias("risk"),
+            risk.alias("risk"),
         )
     )
 

@@ -110,4 +110,6 @@ def customer_marts_run(spark: SparkSession, data_dir: str) -> DataFrame:
             customers.cast("long").alias("customer_count"),
         )
 
-    return stack([*(measure("silver", silver, name) for name in SILVER), *(measure("gold", gold, name) for name in GOLD)])
+    return stack(
+        [*(measure("silver", silver, name) for name in SILVER), *(measure("gold", gold, name) for name in GOLD)]
+    )

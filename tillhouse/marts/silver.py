@@ -74,14 +74,18 @@ def clean_lines(lines: DataFrame, silver_orders: DataFrame, products: DataFrame)
 
 def current_tickets(items: DataFrame) -> DataFrame:
     """One typed row per ticket, wholly from its latest readable export. Older versions never fill gaps."""
-    rating = scalar_text("attributes", "rating")
-    versions = readable_items(items).select(
+    texts = readable_items(items).select(
         *TICKET_KEYS,
-        attribute("attributes", "status").alias("status"),
-        attribute("attributes", "issue_type").alias("issue_type"),
-        try_utc_time(attribute("attributes", "opened_at")).alias("opened_ts"),
-        try_utc_time(attribute("attributes", "resolved_at")).alias("resolved_ts"),
-        F.when(rating.isin(RATINGS), rating.try_cast("int")).alias("rating"),
+        *(attribute("attributes", name).alias(name) for name in ("status", "issue_type", "opened_at", "resolved_at")),
+        scalar_text("attributes", "rating").alias("rating"),
+    )
+    versions = texts.select(
+        *TICKET_KEYS,
+        "status",
+        "issue_type",
+        try_utc_time("opened_at").alias("opened_ts"),
+        try_utc_time("resolved_at").alias("resolved_ts"),
+        F.when(F.col("rating").isin(RATINGS), F.col("rating").try_cast("int")).alias("rating"),
     )
     return keep_latest(versions, ["ticket_id"], ["export_date"])
 

@@ -30,8 +30,10 @@ def _weekly_pattern(history: DataFrame) -> list[float]:
 
     The pattern is pooled over all categories, since one category's days are too noisy to show it.
     """
-    weekdays = history.groupBy(F.pmod("offset", F.lit(WEEK))).agg(_weighted_units(PATTERN_HALF_LIFE), -F.min("offset")).collect()
-    units, history_days = {day: total for day, total, _ in weekdays}, max((age for _, _, age in weekdays), default=0)
+    by_weekday = history.groupBy(F.pmod("offset", F.lit(WEEK)))
+    weekdays = by_weekday.agg(_weighted_units(PATTERN_HALF_LIFE), -F.min("offset")).collect()
+    units = {day: total for day, total, _ in weekdays}
+    history_days = max((age for _, _, age in weekdays), default=0)
     if not history_days:
         return [0.0] * WEEK
     weights = _weekday_weights(history_days, PATTERN_HALF_LIFE)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import time_literal
 from tillhouse.marts.silver import load
-from tillhouse.models.order_signals import order_signals
+from tillhouse.models.order_signals import TOKEN_FLAGS, order_signals
 from tillhouse.models.training import CUTOFF, train_classifier, with_probability
 from tillhouse.scratch import materialize, scratch_path
 
@@ -23,8 +23,9 @@ def predict_chargebacks(signals: DataFrame, cutoff: datetime, model_path: str) -
         "time_of_day": F.floor(F.col("hour") / 3).cast("string"),
         "first_order": F.col("earlier_orders") == 0,
     }
-    features = ["log_amount", "amount_surprise", "channel", "segment", "ships_abroad", "device", "card", *derived]
-    orders, is_past = materialize(signals.withColumns(derived), "fraud_features"), F.col("order_ts") < time_literal(cutoff)
+    features = ["log_amount", "amount_surprise", "channel", "segment", "ships_abroad", *TOKEN_FLAGS, *derived]
+    orders = materialize(signals.withColumns(derived), "fraud_features")
+    is_past = F.col("order_ts") < time_literal(cutoff)
     train_classifier(orders.where(is_past & F.isnotnull("chargeback")), features, "chargeback", model_path)
     scored = with_probability(orders.where(~is_past), model_path, "fraud_probability")
     return scored.select("order_id", "fraud_probability", "chargeback")
@@ -34,9 +35,7 @@ def _aspect_bins() -> dict[str, Column]:
     """Each aspect of an order as a small whole number. Sizes are on a log scale, so the bins stay few."""
 
     def novelty(token: str) -> Column:
-        return F.col(token).startswith("new").cast("int") * (
-            (F.col("earlier_orders") > 0).cast("int") + F.col(token).endswith("shared").cast("int")
-        )
+        return F.col(f"new_{token}") * ((F.col("earlier_orders") > 0).cast("int") + F.col(f"shared_{token}"))
 
     bins = {
         "amount": 2 * F.col("log_amount"),
@@ -72,10 +71,13 @@ def anomaly_scores(signals: DataFrame, lines: DataFrame) -> DataFrame:
     """
     baskets = lines.distinct().groupBy("order_id").agg(F.sum(F.abs(F.col("quantity").cast("long"))).alias("units"))
     bins = _aspect_bins()
-    binned = signals.join(baskets, "order_id", "left").select("order_id", "customer_id", *(bins[name].alias(name) for name in bins))
+    binned = signals.join(baskets, "order_id", "left").select(
+        "order_id", "customer_id", *(bins[name].alias(name) for name in bins)
+    )
     binned = materialize(binned, "order_aspects")
     histograms = defaultdict(dict)
-    for aspect, position, count in binned.unpivot([], list(bins), "aspect", "bin").groupBy("aspect", "bin").count().collect():
+    counts = binned.unpivot([], list(bins), "aspect", "bin").groupBy("aspect", "bin").count()
+    for aspect, position, count in counts.collect():
         histograms[aspect][position] = count
     scored = binned.withColumns({aspect: _surprises(aspect, histograms[aspect]) for aspect in bins})
     largest = F.greatest(*(F.struct(F.col(aspect).alias("surprise"), F.lit(aspect).alias("aspect")) for aspect in bins))

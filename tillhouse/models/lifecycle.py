@@ -26,7 +26,14 @@ TRAINING_SNAPSHOT_AGES = (180, 270, 360)
 RECENT_SPANS = (60, 180)
 POOR_RATINGS = ["1", "2"]
 CONTACT_KINDS = ["sent", "opened", "clicked", "unsubscribed", "ticket", "poor_rating"]
-ORDER_FEATURES = ["recency", "tenure", "orders", "overdue", "order_value", *(f"orders_{span}d" for span in RECENT_SPANS)]
+ORDER_FEATURES = [
+    "recency",
+    "tenure",
+    "orders",
+    "overdue",
+    "order_value",
+    *(f"orders_{span}d" for span in RECENT_SPANS),
+]
 _SNAPSHOT = ["customer_id", "snapshot"]
 
 
@@ -67,7 +74,9 @@ def contact_snapshots(support_items: DataFrame, touches: DataFrame, cutoff: date
         .groupBy("customer_id", "ticket_id", F.when(poor, "poor_rating").otherwise("ticket").alias("kind"))
         .agg(F.min("export_date").alias("day"))
     )
-    messages = touches.select("touch_id", "customer_id", F.col("touch_type").alias("kind"), day_of("touch_ts").alias("day"))
+    messages = touches.select(
+        "touch_id", "customer_id", F.col("touch_type").alias("kind"), day_of("touch_ts").alias("day")
+    )
     return (
         _at_snapshots(stack([tickets, messages.distinct()]), "day", cutoff)
         .where(F.col("age").between(1, HORIZON_DAYS))
@@ -80,9 +89,13 @@ def _is_current(cutoff: date) -> Column:
     return F.col("snapshot") == F.lit(cutoff)
 
 
-def predict_churn(orders: DataFrame, support_items: DataFrame, touches: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+def predict_churn(
+    orders: DataFrame, support_items: DataFrame, touches: DataFrame, cutoff: date, model_path: str
+) -> DataFrame:
     """Train and store the churn model, and give each buyer at ``cutoff`` a probability from the stored copy."""
-    snapshots = buyer_snapshots(orders, cutoff).join(contact_snapshots(support_items, touches, cutoff), _SNAPSHOT, "left")
+    snapshots = buyer_snapshots(orders, cutoff).join(
+        contact_snapshots(support_items, touches, cutoff), _SNAPSHOT, "left"
+    )
     snapshots = materialize(snapshots, "churn_features")
     train_classifier(snapshots.where(~_is_current(cutoff)), ORDER_FEATURES + CONTACT_KINDS, "churned", model_path)
     scored = with_probability(snapshots.where(_is_current(cutoff)), model_path, "churn_probability")
@@ -120,13 +133,17 @@ def predict_spend(orders: DataFrame, cutoff: date, model_path: str) -> DataFrame
     and another how much. The second is relative to the buyer's recent pace, so it holds for wholesale accounts too.
     """
     pace = F.exp(F.col("order_value") + F.col("orders_180d"))
-    snapshots = materialize(buyer_snapshots(orders, cutoff).withColumns({"pace": pace, **_pace_features()}), "spend_features")
+    snapshots = materialize(
+        buyer_snapshots(orders, cutoff).withColumns({"pace": pace, **_pace_features()}), "spend_features"
+    )
     examples = snapshots.where(~_is_current(cutoff)).withColumn("spends", F.col("actual_spend") > 0)
     train_classifier(examples, ORDER_FEATURES, "spends", f"{model_path}/whether")
     _train_spend_size(examples.where("spends"), f"{model_path}/how_much")
     scored = with_probability(snapshots.where(_is_current(cutoff)), f"{model_path}/whether", "chance")
     scored = PipelineModel.load(f"{model_path}/how_much").transform(scored)
-    return scored.select("customer_id", (F.col("chance") * F.col("spend_if_any")).alias("predicted_spend"), "actual_spend")
+    return scored.select(
+        "customer_id", (F.col("chance") * F.col("spend_if_any")).alias("predicted_spend"), "actual_spend"
+    )
 
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:

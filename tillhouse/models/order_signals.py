@@ -14,6 +14,7 @@ from tillhouse.scratch import materialize
 
 LOGIN_SPAN = timedelta(hours=2)
 TOKENS = {"device": "device_id", "card": "card_token"}
+TOKEN_FLAGS = ["new_device", "new_card", "shared_device", "shared_card"]
 
 
 def _against_own_history(orders: DataFrame) -> DataFrame:
@@ -28,14 +29,18 @@ def _against_own_history(orders: DataFrame) -> DataFrame:
         earlier_spend=Fold(F.sum, size, include_current=False),
     )
     surprise = F.log1p(size) - F.log1p(F.col("earlier_spend") / F.col("earlier_orders"))
-    return history.withColumn("amount_surprise", surprise).fillna(0, ["earlier_orders", "amount_surprise"]).drop("earlier_spend")
+    compared = history.withColumn("amount_surprise", surprise).drop("earlier_spend")
+    return compared.fillna(0, ["earlier_orders", "amount_surprise"])
 
 
 def _with_recent_logins(orders: DataFrame, logins: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the customer's ``failed_logins`` and ``foreign_logins`` in the two hours up to the order."""
     homes = customers.select("customer_id", F.col("country").alias("home"))
     attempts = lookup_join(logins, homes, "customer_id", spread_by="login_id").select(
-        "customer_id", F.col("login_ts").alias("order_ts"), "succeeded", (cleaned("country") != F.col("home")).alias("foreign")
+        "customer_id",
+        F.col("login_ts").alias("order_ts"),
+        "succeeded",
+        (cleaned("country") != F.col("home")).alias("foreign"),
     )
     counted = nearby_sums(
         stack([orders, attempts]),
@@ -48,22 +53,24 @@ def _with_recent_logins(orders: DataFrame, logins: DataFrame, customers: DataFra
     return counted.where(F.isnotnull("order_id")).drop("succeeded", "foreign")
 
 
-def _token_familiarity(orders: DataFrame) -> DataFrame:
-    """Per order, its ``device`` and ``card``: new or known to the customer, and their own or first used by another."""
-    tokens = orders.select("order_id", "customer_id", "order_ts", *(F.col(source).alias(kind) for kind, source in TOKENS.items()))
-    uses = tokens.unpivot(["order_id", "customer_id", "order_ts"], list(TOKENS), "kind", "token").dropna(subset="token")
-    by_customer = uses.groupBy("kind", "token", "customer_id").agg(F.min("order_ts").alias("own_first"))
-    by_anyone = uses.groupBy("kind", "token").agg(F.min("order_ts").alias("any_first"))
-    firsts = lookup_join(by_customer, by_anyone, ["kind", "token"], spread_by="customer_id", profile=uses)
-    familiarity = F.concat(
-        F.when(F.col("order_ts") == F.col("own_first"), "new").otherwise("known"),
-        F.when(F.col("any_first") < F.col("own_first"), "_shared").otherwise("_own"),
-    )
-    return (
-        lookup_join(uses, firsts, ["kind", "token", "customer_id"], spread_by="order_id")
-        .groupBy("order_id")
-        .agg(*(F.max(F.when(F.col("kind") == kind, familiarity)).alias(kind) for kind in TOKENS))
+def _token_novelty(orders: DataFrame) -> DataFrame:
+    """The orders whose device or card is ``new`` to the customer, or ``shared``: first used by someone else."""
+    uses = (
+        orders.unpivot(["order_id", "customer_id", "order_ts"], list(TOKENS.values()), "source", "text")
+        .where(F.isnotnull("text"))
+        .withColumn("token", F.xxhash64("source", "text"))
     )
+    by_customer = uses.groupBy("token", "customer_id").agg(F.min("order_ts").alias("own_first"))
+    by_anyone = by_customer.groupBy("token").agg(F.min("own_first").alias("any_first"))
+    firsts = lookup_join(by_customer, by_anyone, "token", spread_by="customer_id", profile=uses)
+    findings = {"new": F.col("order_ts") == F.col("own_first"), "shared": F.col("any_first") < F.col("own_first")}
+    flags = [
+        F.count_if((F.col("source") == source) & found).alias(f"{finding}_{kind}")
+        for finding, found in findings.items()
+        for kind, source in TOKENS.items()
+    ]
+    placed = lookup_join(uses, firsts, ["token", "customer_id"], spread_by="order_id")
+    return placed.where(findings["new"] | findings["shared"]).groupBy("order_id").agg(*flags)
 
 
 def order_signals(orders: DataFrame, logins: DataFrame, customers: DataFrame) -> DataFrame:
@@ -81,6 +88,8 @@ def order_signals(orders: DataFrame, logins: DataFrame, customers: DataFrame) ->
     )
     own = materialize(own, "orders")
     timed = _with_recent_logins(_against_own_history(own.drop(*TOKENS.values())), logins, customers)
-    return timed.join(_token_familiarity(own), "order_id", "left").withColumns(
-        {"log_amount": F.log1p(F.abs("total_amount")), "hour": F.hour("order_ts")}
+    return (
+        timed.join(_token_novelty(own), "order_id", "left")
+        .fillna(0, TOKEN_FLAGS)
+        .withColumns({"log_amount": F.log1p(F.abs("total_amount")), "hour": F.hour("order_ts")})
     )

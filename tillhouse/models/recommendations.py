@@ -27,7 +27,9 @@ def _ranked_products(purchases: DataFrame) -> DataFrame:
     """Each product's ``share`` of all purchases, its ``overall_rank`` by buyers and its ``category_rank``."""
     buyers = purchases.groupBy("product_id", "category").count()
     ranked = number_rows(buyers, [F.desc("count"), "product_id"], "overall_rank")
-    ranked = running(ranked, ["category"], F.shiftright("overall_rank", 16), ["overall_rank"], category_rank=Fold(F.sum, F.lit(1)))
+    ranked = running(
+        ranked, ["category"], F.shiftright("overall_rank", 16), ["overall_rank"], category_rank=Fold(F.sum, F.lit(1))
+    )
     return materialize(ranked.withColumn("share", F.col("count") / purchases.agg(F.count("*")).scalar()), "popularity")
 
 
@@ -36,7 +38,8 @@ def _prior_strength(tastes: DataFrame, products: DataFrame) -> float:
     bought = F.sum("in_category")
     agreement = F.try_divide(F.sum(F.col("in_category") * (F.col("in_category") - 1)), bought * (bought - 1))
     by_chance = products.groupBy("category").agg(F.sum("share").alias("share")).agg(F.sum(F.pow("share", 2)))
-    within, chance = tastes.groupBy("customer_id").agg(agreement.alias("same")).agg(F.avg("same"), by_chance.scalar()).first()
+    per_customer = tastes.groupBy("customer_id").agg(agreement.alias("same"))
+    within, chance = per_customer.agg(F.avg("same"), by_chance.scalar()).first()
     lowest, highest = PRIOR_RANGE
     if within is None or within <= chance:
         return highest
@@ -63,9 +66,10 @@ def recommend(lines: DataFrame, before: date, count: int = SUGGESTIONS) -> DataF
 
     category_shares = products.groupBy("category").agg(F.sum("share").alias("category_share"))
     liked = lookup_join(tastes.join(totals, "customer_id"), category_shares, "category", spread_by="customer_id")
+    liked = liked.withColumn("liking", F.col("in_category") / F.col("category_share"))
     candidates = stack(
         [
-            leading(liked, "in_category", "category_rank", "category").withColumn("liking", F.col("in_category") / F.col("category_share")),
+            leading(liked, "in_category", "category_rank", "category"),
             leading(totals, "bought", "overall_rank").withColumn("liking", F.lit(0.0)),
         ]
     )

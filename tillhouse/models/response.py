@@ -2,29 +2,34 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import time_literal
+from tillhouse.functions.text import cell_text
+from tillhouse.functions.times import day_of, time_literal
 from tillhouse.marts.silver import load
 from tillhouse.models.training import CUTOFF, train_classifier, with_probability
-from tillhouse.operators.frames import stack
-from tillhouse.operators.running import Fold
 from tillhouse.operators.skew import lookup_join
-from tillhouse.operators.timeline import asof_join, running_in_time
+from tillhouse.operators.timeline import asof_join
 from tillhouse.scratch import materialize, scratch_path
 
 CLICK_WINDOW = timedelta(hours=168)
 HISTORY_TYPES = ["sent", "opened", "clicked"]
+_DAY = ["customer_id", "channel", "day"]
 
 
-def _earlier_touches(messages: DataFrame, touches: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """Per message, the log number of strictly earlier touches of each type that share its ``keys``."""
-    timeline = stack([messages.select(*keys, "touch_ts", "touch_id"), touches.select(*keys, "touch_ts", "touch_type")])
-    counts = {f"{prefix}_{kind}": Fold(F.sum, (F.col("touch_type") == kind).cast("int")) for kind in HISTORY_TYPES}
-    # A message sorts before the touches of its own moment, so it sees neither them nor itself.
-    counted = running_in_time(timeline, keys, "touch_ts", [F.isnull("touch_id")], **counts)
-    return counted.where(F.isnotnull("touch_id")).select("touch_id", *(F.log1p(name).alias(name) for name in counts))
+def _earlier_touches(touches: DataFrame) -> DataFrame:
+    """Per customer, channel and day, the log number of each type of touch on earlier days, in all channels and in that.
+
+    The touches are counted per day first, so even the busiest customer has few rows in the windows.
+    """
+    daily = touches.groupBy(_DAY).agg(*(F.count_if(F.col("touch_type") == kind).alias(kind) for kind in HISTORY_TYPES))
+    earlier = Window.orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    scopes = {"all": earlier.partitionBy("customer_id"), "channel": earlier.partitionBy("customer_id", "channel")}
+    return daily.select(
+        *_DAY,
+        *(F.log1p(F.sum(kind).over(scopes[name])).alias(f"{name}_{kind}") for name in scopes for kind in HISTORY_TYPES),
+    )
 
 
 def predict_clicks(touches: DataFrame, customers: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
@@ -33,7 +38,8 @@ def predict_clicks(touches: DataFrame, customers: DataFrame, cutoff: datetime, m
     A message counts as clicked if its customer clicks that campaign within a week, so training ends a week early.
     """
     relevant = touches.where(F.col("touch_type").isin(HISTORY_TYPES)).dropna(subset=["customer_id", "touch_ts"])
-    touches = relevant.select("touch_id", "customer_id", "campaign", "channel", "touch_type", "touch_ts")
+    keys = {"channel": cell_text("channel"), "day": F.unix_date(day_of("touch_ts"))}
+    touches = relevant.withColumns(keys).select("touch_id", *_DAY, "campaign", "touch_type", "touch_ts")
     touches = materialize(touches.distinct(), "touches")
     messages = touches.where((F.col("touch_type") == "sent") & F.isnotnull("campaign")).drop("touch_type")
     answered = asof_join(
@@ -46,14 +52,14 @@ def predict_clicks(touches: DataFrame, customers: DataFrame, cutoff: datetime, m
         direction="forward",
         within=CLICK_WINDOW,
     )
-    history = _earlier_touches(messages, touches, ["customer_id"], "all").join(
-        _earlier_touches(messages, touches, ["customer_id", "channel"], "channel"), "touch_id"
-    )
-    labelled = answered.select("touch_id", "touch_ts", "channel", "segment", F.isnotnull("match").alias("clicked"))
-    examples = materialize(labelled.join(history, "touch_id"), "response_features")
+    history = _earlier_touches(touches)
+    labelled = answered.select("touch_id", "touch_ts", *_DAY, "segment", F.isnotnull("match").alias("clicked"))
+    examples = materialize(labelled.join(history, _DAY), "response_features")
     settled = examples.where(F.col("touch_ts") < time_literal(cutoff - CLICK_WINDOW))
-    train_classifier(settled, ["channel", "segment", *history.drop("touch_id").columns], "clicked", model_path)
-    scored = with_probability(examples.where(F.col("touch_ts") >= time_literal(cutoff)), model_path, "click_probability")
+    train_classifier(settled, ["channel", "segment", *history.drop(*_DAY).columns], "clicked", model_path)
+    scored = with_probability(
+        examples.where(F.col("touch_ts") >= time_literal(cutoff)), model_path, "click_probability"
+    )
     return scored.select("touch_id", "click_probability", "clicked")
 
 

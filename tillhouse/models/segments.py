@@ -41,4 +41,6 @@ def segment_buyers(buyers: DataFrame, model_path: str, segments: int = SEGMENTS)
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer with their recency, frequency and spend and one of five learned segments."""
-    return segment_buyers(recency_frequency_spend(load(spark, data_dir, "silver_orders")), scratch_path(spark, "segments"))
+    return segment_buyers(
+        recency_frequency_spend(load(spark, data_dir, "silver_orders")), scratch_path(spark, "segments")
+    )

@@ -22,7 +22,9 @@ PRIOR_WEIGHT = 1e-3
 def with_prior(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """The examples with a ``label`` and ``weight``, and two of almost no weight so that even none can be fitted."""
     real = examples.select(*features, F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight"))
-    prior = literal_frame(examples.sparkSession, [(0.0, PRIOR_WEIGHT), (1.0, PRIOR_WEIGHT)], "label double, weight double")
+    prior = literal_frame(
+        examples.sparkSession, [(0.0, PRIOR_WEIGHT), (1.0, PRIOR_WEIGHT)], "label double, weight double"
+    )
     return stack([real, prior.coalesce(1)]).fillna(0)
 
 

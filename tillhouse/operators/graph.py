@@ -43,7 +43,9 @@ def _leaders(arcs: DataFrame, step: int) -> DataFrame:
 
 
 def _both_ways(one: str, other: str) -> Column:
-    ends = [F.struct(F.col(start).alias("node"), F.col(end).alias("other")) for start, end in ((one, other), (other, one))]
+    ends = [
+        F.struct(F.col(start).alias("node"), F.col(end).alias("other")) for start, end in ((one, other), (other, one))
+    ]
     return F.inline(F.when(F.col(one) != F.col(other), F.array(*ends)))
 
 
@@ -109,7 +111,13 @@ def _finish_small_parts(memberships: DataFrame, frontier: DataFrame, hops: int)
     walked = (
         parts.where("is_small")
         .join(frontier, "member", "left")
-        .select("group_id", "member", "token", F.isnotnull("source").alias("is_start"), F.coalesce("source", "member").alias("source"))
+        .select(
+            "group_id",
+            "member",
+            "token",
+            F.isnotnull("source").alias("is_start"),
+            F.coalesce("source", "member").alias("source"),
+        )
         .groupBy(F.pmod(F.hash("group_id"), F.lit(batches)))
         .applyInPandas(_walk_in_task, "member bigint, hops int, source bigint")
     )
@@ -124,10 +132,14 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """
     shared = memberships.groupBy("token").agg((F.min("member") != F.max("member")).alias("shared")).where("shared")
     links = materialize(lookup_join(memberships.distinct(), shared, "token", "left_semi", spread_by="member"), "links")
-    frontier = materialize(sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source")).distinct(), "reached")
+    frontier = materialize(
+        sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source")).distinct(), "reached"
+    )
     levels, finished = [frontier], []
     for hops in itertools.count(1):
-        tokens = lookup_join(links, frontier, "member", spread_by="token").groupBy("token").agg(F.min("source").alias("source"))
+        tokens = lookup_join(links, frontier, "member", spread_by="token").groupBy("token").agg(
+            F.min("source").alias("source")
+        )
         neighbours = (
             lookup_join(links, tokens, "token", spread_by="member")
             .groupBy("member")

@@ -44,7 +44,8 @@ def _combinations(contents: DataFrame, group: list[str]) -> DataFrame:
         grid = [*group, "row", "column"]
         left, right = tiles.toDF(*grid, "left"), tiles.toDF(*group, "column", "row", "right")
         tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = stack([blocks, left.repartition(tasks, *grid).join(right, grid)])
+        # The optimizer cannot see how the tiles multiply, so it must not choose to broadcast them.
+        blocks = stack([blocks, left.repartition(tasks, *grid).join(right.hint("merge"), grid)])
     return (
         blocks.select(*group, "right", F.explode("left").alias("a"))
         .select(*group, "a", F.explode("right").alias("b"))

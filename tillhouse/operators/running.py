@@ -7,12 +7,14 @@ bucket enters that bucket as one extra leading row. The window then only ever sp
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.scratch import materialize
+from tillhouse.session import literal_frame
 
 # monotonically_increasing_id() keeps the row's position within its partition in this many low bits.
 _POSITION_BITS = 33
@@ -57,13 +59,16 @@ def running(
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """Number all rows from 1 by ``order``, with a distributed sort in place of a single-task window."""
+    """Number all rows from 1 by ``order``, with a distributed sort in place of a single-task window.
+
+    Only the size of each sorted range is fetched, one number per shuffle partition.
+    """
     placed = F.monotonically_increasing_id()
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", placed)
     # The range bounds are sampled, so both uses below must see one stored copy.
     ranges = materialize(ranges, "sorted").withColumn("_range", F.shiftright("_place", _POSITION_BITS))
-    one_row_per_range = Window.partitionBy(F.lit(0)).orderBy("_range")
-    rows_before = F.sum("count").over(one_row_per_range) - F.col("count")
-    offsets = ranges.groupBy("_range").count().select("_range", rows_before.alias("_before"))
+    sizes = dict(sorted(ranges.groupBy("_range").count().collect()))
+    rows_before = zip(sizes, accumulate(sizes.values(), initial=0))
+    offsets = literal_frame(rows.sparkSession, rows_before, "_range bigint, _before bigint")
     position = F.col("_before") + F.col("_place") % (1 << _POSITION_BITS) + 1
     return ranges.join(offsets, "_range").withColumn(name, position).drop("_range", "_place", "_before")

@@ -19,7 +19,9 @@ MAX_PARTNERS = 48
 def _seed(texts: DataFrame, edits: int) -> DataFrame:
     """Each text once as a stored text, and as a probe for the stored texts up to ``edits`` characters shorter."""
     roles = [(False, 0), *((True, surplus) for surplus in range(edits + 1))]
-    entries = F.array(*(F.struct(F.lit(probe).alias("is_probe"), F.lit(surplus).alias("surplus")) for probe, surplus in roles))
+    entries = F.array(
+        *(F.struct(F.lit(probe).alias("is_probe"), F.lit(surplus).alias("surplus")) for probe, surplus in roles)
+    )
     seeded = texts.select("block", "text", F.col("text").alias("rest"), F.inline(entries))
     return seeded.where(_stored_length() >= 0).withColumn("bucket", F.xxhash64("block", _stored_length()))
 
@@ -56,7 +58,7 @@ def _compare(entries: DataFrame, edits: int) -> DataFrame:
     stored = entries.where("NOT is_probe").select("bucket", "block", F.col("text").alias("text_a"))
     probes = entries.where("is_probe").select("bucket", "block", F.col("text").alias("text_b"), "surplus")
     return (
-        stored.join(probes, ["bucket", "block"])
+        stored.join(probes.hint("merge"), ["bucket", "block"])
         .where((F.col("surplus") > 0) | (F.col("text_a") < F.col("text_b")))
         .select("block", "text_a", "text_b", F.levenshtein("text_a", "text_b", edits).alias("distance"))
         .where(F.col("distance") > 0)
@@ -91,7 +93,9 @@ def similar_records(records: DataFrame, edits: int) -> DataFrame:
     repeated = texts.where(F.col("count") > 1).selectExpr("block", "text AS text_a", "text AS text_b", "0 AS distance")
     pairs = stack([similar_texts(texts, edits), repeated])
     for side in ("a", "b"):
-        pairs = pairs.join(records.selectExpr("block", f"text AS text_{side}", f"id AS id_{side}"), ["block", f"text_{side}"])
+        pairs = pairs.join(
+            records.selectExpr("block", f"text AS text_{side}", f"id AS id_{side}"), ["block", f"text_{side}"]
+        )
     return pairs.where((F.col("distance") > 0) | (F.col("id_a") < F.col("id_b"))).select(
         F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "block", "distance"
     )

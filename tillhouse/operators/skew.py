@@ -65,14 +65,16 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to ``lookup``, which has one row or a few per key. ``how`` may be inner or any left join.
 
-    While either side is within Spark's broadcast threshold, skew is harmless. Beyond that size the hot
-    keys are found, and their facts are salted by ``spread_by``, columns that vary within a key. If ``facts``
-    is costly to compute, pass as ``profile`` a cheap frame with about the same keys; it only steers the
-    salting and cannot change the result.
+    The lookup side is broadcast only if it is within the session's threshold. Beyond that size the hot keys are
+    found, and their facts are salted by ``spread_by``, columns that vary within a key. If ``facts`` is costly to
+    compute, pass as ``profile`` a cheap frame with about the same keys; it only steers the salting and cannot
+    change the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be {how!r}")
     keys, spread_by = ([names] if isinstance(names, str) else list(names) for names in (keys, spread_by))
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
     profile = facts if profile is None else profile
-    hot = HotKeys() if fits_broadcast(lookup) or fits_broadcast(profile) else find_hot_keys(profile, keys)
+    hot = HotKeys() if fits_broadcast(profile) else find_hot_keys(profile, keys)
     return salted_join(facts, lookup, keys, how, spread_by, hot)

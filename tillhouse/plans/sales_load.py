@@ -6,7 +6,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import replace_prefix
 from tillhouse.functions.times import run_label
 from tillhouse.operators.skew import lookup_join
 from tillhouse.plans.steps import Job, Progress
@@ -21,17 +20,10 @@ def archive_prefix(run_ts: datetime) -> str:
     return f"{feed.ARCHIVE_PREFIX}{run_label(run_ts)}/"
 
 
-def run_sales_load(
-    spark: SparkSession, stage: str, target: str, run_ts: datetime, progress: Progress | None = None
-) -> SalesWarehouse:
-    """Load the files that have landed in ``stage`` into the tables under ``target``, then archive them.
-
-    The run first fixes its list of files, so one that lands meanwhile waits for the next run and is never
-    archived unread. After a stop, call this again with the same ``run_ts``: finished steps are not repeated.
-    """
-    job, run, warehouse = Job("sales load", progress), run_label(run_ts), SalesWarehouse(spark, target)
+def _carry_out(job: Job, stage: str, warehouse: SalesWarehouse, run_ts: datetime) -> None:
+    run = run_ts.isoformat()
     with job.step("list"):
-        files = warehouse.claim_files(list_files(spark, stage, feed.LANDING_PREFIX), run, run_ts)
+        files = warehouse.claim_files(list_files(warehouse.spark, stage, feed.LANDING_PREFIX), run, run_ts)
     if not warehouse.is_merged(run):
         with ExitStack() as cleanup:
             with job.step("read"):
@@ -42,6 +34,22 @@ def run_sales_load(
                 warehouse.merge(bronze, run, run_ts)
     with job.step("archive"):
         move_files(files, stage, feed.LANDING_PREFIX, archive_prefix(run_ts))
+        warehouse.mark_archived(run)
+
+
+def run_sales_load(
+    spark: SparkSession, stage: str, target: str, run_ts: datetime, progress: Progress | None = None
+) -> SalesWarehouse:
+    """Load the files that have landed in ``stage`` into the tables under ``target``, then archive them.
+
+    The run first fixes its list of files, so one that lands meanwhile waits for the next run and is never
+    archived unread. After a stop, call this again: finished steps are not repeated, and a call with a later
+    ``run_ts`` first completes the stopped run, whose files it would otherwise load a second time.
+    """
+    job, warehouse = Job("sales load", progress), SalesWarehouse(spark, target)
+    for run in [*warehouse.files.labels()[-1:], run_ts.isoformat()]:
+        if not warehouse.is_archived(run):
+            _carry_out(job, stage, warehouse, datetime.fromisoformat(run))
     return warehouse
 
 
@@ -51,14 +59,12 @@ def archive_landing(spark: SparkSession, stage: str, run_ts: datetime) -> int:
     return move_files(listing, stage, feed.LANDING_PREFIX, archive_prefix(run_ts))
 
 
-def _archived_records(warehouse: SalesWarehouse, stage: str) -> DataFrame:
-    """The raw records of every file ever loaded, read from the archive but under their original lineage."""
-    folder = F.concat(F.lit(feed.ARCHIVE_PREFIX), "run", F.lit("/"))
+def _archived_records(warehouse: SalesWarehouse, stage: str, month: str) -> DataFrame:
+    """A month's raw records from every file ever loaded, read from the archive but under their original lineage."""
     files = warehouse.files.read().where(feed.is_loaded())
-    files = files.withColumns(
-        {"landed_as": F.col("file_name"), "file_name": replace_prefix("file_name", feed.LANDING_PREFIX, folder)}
-    )
+    files = files.withColumns({"landed_as": F.col("file_name"), "file_name": feed.archive_name()})
     records = read_csv_records(files, stage, feed.FIELDS)
+    records = materialize(records.where(F.col("order_date").startswith(f"{month}-")), "archived")
     origins = files.select("file_name", "landed_as", "run_ts")
     traced = lookup_join(records, origins, "file_name", spread_by="file_row_number")
     return traced.withColumn("file_name", F.col("landed_as"))
@@ -71,7 +77,7 @@ def backfill_month(spark: SparkSession, stage: str, target: str, month: date) ->
     archive are left alone.
     """
     warehouse, name = SalesWarehouse(spark, target), month.isoformat()[:7]
-    records = _archived_records(warehouse, stage).where(F.col("order_date").startswith(f"{name}-"))
+    records = _archived_records(warehouse, stage, name)
     rebuilt = feed.replay_runs(feed.latest_valid(feed.type_records(records), "run_ts"))
     warehouse.processed.replace_slices(rebuilt, [name])
     return warehouse.processed.read([name])

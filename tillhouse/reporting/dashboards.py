@@ -23,9 +23,8 @@ from tillhouse.session import concurrently
 def read_questions(folder: str | None = None) -> dict[str, str]:
     """The SQL of each file in ``folder`` by name; without one, the standard questions that ship with the library."""
     files = Path(folder) if folder else resources.files(__package__) / "questions"
-    return {
-        file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files.iterdir() if file.name.endswith(".sql")
-    }
+    statements = (file for file in files.iterdir() if file.name.endswith(".sql"))
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in statements}
 
 
 def answer_questions(

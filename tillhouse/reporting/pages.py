@@ -53,7 +53,9 @@ def paginate(rows: DataFrame, order: Sequence[str], page_rows: int = PAGE_ROWS)
     )
 
 
-def write_pages(rows: DataFrame, order: Sequence[str], title: str, folder: str, page_rows: int = PAGE_ROWS) -> DataFrame:
+def write_pages(
+    rows: DataFrame, order: Sequence[str], title: str, folder: str, page_rows: int = PAGE_ROWS
+) -> DataFrame:
     """Store ``rows`` as ``page-000001.html`` and so on, and return the pages."""
     pages = paginate(rows, order, page_rows)
     text = document(F.concat(F.lit(f"{title}, page "), "page_no"), F.col("html"))

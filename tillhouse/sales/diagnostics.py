@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import blank_to_null, matches_fully, replace_prefix
-from tillhouse.functions.times import epoch_micros, run_label_of, time_literal
+from tillhouse.functions.text import blank_to_null, matches_fully
+from tillhouse.functions.times import epoch_micros, time_literal
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.quality import first_broken, invalid_rows
 from tillhouse.operators.running import Fold, running
@@ -29,9 +29,8 @@ def stage_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each landed file lies once its run has archived it."""
-    folder = F.concat(F.lit(feed.ARCHIVE_PREFIX), run_label_of("run_ts"), F.lit("/"))
     archived = stage_objects(spark, data_dir).where(F.col("fate").isin("loaded", "archived_only"))
-    return archived.select("file_name", replace_prefix("file_name", feed.LANDING_PREFIX, folder).alias("archive_name"))
+    return archived.select("file_name", feed.archive_name().alias("archive_name"))
 
 
 def record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +97,9 @@ def ranked_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     newest_first = F.struct(-epoch_micros("stg_modified_ts"), -F.shiftright("file_row_number", BLOCK_BITS))
     versions = accepted_records(spark, data_dir).select("run_ts", *feed.KEY, *feed.RECENCY)
     order = [F.desc(name) for name in feed.RECENCY]
-    return running(materialize(versions, "versions"), ["run_ts", *feed.KEY], newest_first, order, rn=Fold(F.sum, F.lit(1)))
+    return running(
+        materialize(versions, "versions"), ["run_ts", *feed.KEY], newest_first, order, rn=Fold(F.sum, F.lit(1))
+    )
 
 
 def last_merge(spark: SparkSession, data_dir: str) -> DataFrame:

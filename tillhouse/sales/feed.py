@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.casts import try_date, try_number
-from tillhouse.functions.text import blank_to_null
+from tillhouse.functions.text import blank_to_null, replace_prefix
+from tillhouse.functions.times import run_label_of
 from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.quality import Rule, invalid_rows, valid_rows
 
@@ -67,6 +68,12 @@ def is_loaded() -> Column:
     return F.col("file_name").startswith(LANDING_PREFIX) & F.col("file_name").endswith(".csv")
 
 
+def archive_name() -> Column:
+    """Where the run at ``run_ts`` archives the file ``file_name``."""
+    folder = F.concat(F.lit(ARCHIVE_PREFIX), run_label_of("run_ts"), F.lit("/"))
+    return replace_prefix("file_name", LANDING_PREFIX, folder)
+
+
 @cache
 def _typed_fields() -> Column:
     typed = F.struct(*(PARSERS.get(name, blank_to_null)(name).alias(name) for name in FIELDS))

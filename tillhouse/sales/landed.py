@@ -47,6 +47,7 @@ def with_lineage(rows: DataFrame, files: DataFrame, fingerprint: bool) -> DataFr
         .join(files, "file_name")
         .select(*_BLOCK, records_before.alias("before"), F.col("modified_ts").alias("stg_modified_ts"), "run_ts")
     )
+    blocks = materialize(blocks, "blocks")
     numbered = (
         rows.withColumn("in_block", F.row_number().over(Window.partitionBy(_BLOCK).orderBy("line_no")))
         .join(blocks, _BLOCK)

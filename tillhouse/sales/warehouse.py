@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tillhouse.functions.times import time_literal
 from tillhouse.operators.merge import upsert
 from tillhouse.sales import feed
 from tillhouse.sources.csv_records import read_csv_records
+from tillhouse.sources.files import exists, write_file
 from tillhouse.sources.stage import LISTING_SCHEMA
 from tillhouse.sources.stored import StoredTable
 
@@ -38,16 +40,18 @@ class SalesWarehouse:
     """The ``processed`` and ``errors`` tables under one location, and ``files``, the files of each run.
 
     Each write is labelled with its run, so a run that is started again repeats none that it has finished.
+    A location is filled either by the batch load or by the stream, not by both.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.files = StoredTable(spark, f"{location}/files", f"{LISTING_SCHEMA}, run_ts timestamp_ntz, run string")
+        self.spark = spark
+        self.files = StoredTable(spark, f"{location}/files", f"{LISTING_SCHEMA}, run_ts timestamp_ntz")
         self.errors = StoredTable(spark, f"{location}/errors", _ddl(feed.ERROR_TYPES))
         self.processed = StoredTable(spark, f"{location}/processed", _ddl(feed.PROCESSED_TYPES), order_month())
 
     def claim_files(self, listing: DataFrame, run: str, run_ts: datetime) -> DataFrame:
         """Fix which files belong to a run and return them. A restart gets those of its first attempt."""
-        self.files.append(listing.withColumns({"run_ts": time_literal(run_ts), "run": F.lit(run)}), run)
+        self.files.append(listing.withColumn("run_ts", time_literal(run_ts)), run)
         return self.files.written_by(run)
 
     def quarantine(self, bronze: DataFrame, run: str, run_ts: datetime) -> None:
@@ -66,3 +70,12 @@ class SalesWarehouse:
         incoming = feed.as_processed(feed.latest_valid(bronze), time_literal(run_ts))
         merged = upsert(self.processed.read(touched), incoming, feed.KEY, feed.OVERWRITTEN)
         self.processed.replace_slices(merged, touched, run)
+
+    def _archive_mark(self, run: str) -> str:
+        return f"{self.files.path}/_archived/{quote(run)}"
+
+    def is_archived(self, run: str) -> bool:
+        return exists(self._archive_mark(run))
+
+    def mark_archived(self, run: str) -> None:
+        write_file(self._archive_mark(run), [])

@@ -208,13 +208,14 @@ def read_csv_records(
         _byte_ranges(listing, stage, separator, block_bytes, whole_file_md5)
         .mapInArrow(read, _RECORDS_SCHEMA)
         .select("*", F.posexplode("records").alias("position", "record"))
+        .withColumn("file_row_number", F.col("records_before") + F.col("position"))
+        .where("file_row_number > 0")
         .select(
-            F.from_csv(F.col("record").cast("string"), text_schema, dialect).alias("fields"),
-            (F.col("records_before") + F.col("position")).alias("file_row_number"),
+            # Behind a generator a record is split once; a plain projection would be copied into every filter.
+            F.inline(F.array(F.from_csv(F.col("record").cast("string"), text_schema, dialect))),
+            "file_row_number",
             "file_content_key",
             "file_name",
             F.col("modified_ts").alias("stg_modified_ts"),
         )
-        .where(F.col("file_row_number") > 0)
-        .select("fields.*", "file_row_number", "file_content_key", "file_name", "stg_modified_ts")
     )

@@ -62,7 +62,7 @@ def match_clicks_to_orders(
     matches = KeyedTable(touches.sparkSession, f"{location}/matches", MATCH_SCHEMA, ["touch_id"])
 
     def write(batch: DataFrame, label: str) -> bool:
-        history.add(batch, label)
+        history.add(batch.distinct(), label)
         return matches.upsert(_revised_matches(history.added_by(label), history.around(label, RESPONSE_TIME)), label)
 
     wait_for(start_stream(_events(touches, orders), f"{location}/checkpoint", write, options))

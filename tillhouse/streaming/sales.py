@@ -30,7 +30,7 @@ def _landing_stream(spark: SparkSession, stage: str) -> DataFrame:
 
 def _files_of_batch(landed: DataFrame, stage: str, warehouse: SalesWarehouse) -> DataFrame:
     """The feed files that the stream reports, and any unread ones whose names it hides, such as ``_a.csv``."""
-    listing = list_files(warehouse.files.spark, stage, feed.LANDING_PREFIX).where(feed.is_loaded())
+    listing = list_files(warehouse.spark, stage, feed.LANDING_PREFIX).where(feed.is_loaded())
     return (
         listing.join(landed.withColumn("reported", F.lit(True)), "file_name", "left")
         .where(F.col("reported") | F.col("file_name").rlike("/[_.]"))
