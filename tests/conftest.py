@@ -1,5 +1,6 @@
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, assert_plan_is_distributed, start_spark, write_tables
-from tillhouse.session import concurrently
 
 
 @pytest.fixture(scope="session")
@@ -35,19 +35,25 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session")
-def agrees_with_sql(spark, data_dir, awkward_dir, empty_dir) -> Callable:
-    """Compares a query with SQL on the sample tables, on tables full of ties and nulls, and on empty ones."""
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir, empty_dir) -> Iterator[dict[Callable, list[Future]]]:
+    """For each selected ``query`` of the module, its comparisons with the module's ``STATEMENTS``.
 
-    def check(query: Callable[[SparkSession, str], DataFrame], sql: str) -> None:
-        def check_folder(folder: str) -> None:
-            result = query(spark, folder)
-            assert_plan_is_distributed(result)
-            assert_matches_sql(result, sql, folder)
+    They cover the sample tables, tables full of ties and nulls, and empty ones. Small jobs mostly wait for
+    each other, so several run at a time.
+    """
 
-        concurrently(spark, check_folder, [data_dir, awkward_dir, empty_dir])
+    def compare(query: Callable[[SparkSession, str], DataFrame], folder: str) -> None:
+        result = query(spark, folder)
+        assert_plan_is_distributed(result)
+        assert_matches_sql(result, request.module.STATEMENTS[query], folder)
 
-    return check
+    selected = [item for item in request.session.items if item.module is request.module]
+    queries = [item.callspec.params["query"] for item in selected if "query" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        folders = [data_dir, awkward_dir, empty_dir]
+        yield {query: [pool.submit(compare, query, folder) for folder in folders] for query in queries}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

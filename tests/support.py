@@ -24,6 +24,8 @@ DUCKDB_TYPES = {
     "timestamp_ntz": "TIMESTAMP",
     "array<string>": "VARCHAR[]",
 }
+# The tests run thousands of tiny jobs, on which the JVM's optimizing compiler never pays off.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 def start_spark() -> SparkSession:
@@ -33,6 +35,7 @@ def start_spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")

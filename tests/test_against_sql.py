@@ -87,5 +87,6 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_agrees_with_sql(agrees_with_sql, query):
-    agrees_with_sql(query, STATEMENTS[query])
+def test_query_agrees_with_sql(comparisons, query):
+    for comparison in comparisons[query]:
+        comparison.result()

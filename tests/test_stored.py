@@ -39,14 +39,16 @@ def test_replacing_slices_keeps_the_files_of_others_and_of_open_readers(spark, t
     assert table.obsolete_folders() == replaced
 
 
-def test_upserts_keep_the_newest_row_and_are_folded_together(spark, tmp_path):
+def test_upserts_keep_the_newest_row_and_are_consolidated(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.stored.FOLDERS_PER_MERGE", 2)
     schema = "key string, value int"
-    table = KeyedTable(spark, tmp_path, schema, ["key"], max_pending=2)
-    for value, keys in enumerate([["a", None, "b"], ["a", None], ["c"], ["b"]]):
+    table, folder_counts = KeyedTable(spark, tmp_path, schema, ["key"]), []
+    for value, keys in enumerate([["a", None, "b"], ["a", None], ["c"], ["b"], ["a"], ["d"]]):
         table.upsert(literal_frame(spark, [(key, value) for key in keys], schema), f"batch_{value}")
+        folder_counts.append(len(table.changes.folders()))
     assert not table.upsert(literal_frame(spark, [("a", 0)], schema), "batch_0")
-    assert_rows(table.read(), [("a", 1), (None, 1), ("b", 3), ("c", 2)])
-    assert len(table.changes.folders()) == 2
+    assert_rows(table.read(), [("a", 4), (None, 1), ("b", 3), ("c", 2), ("d", 5)])
+    assert folder_counts == [1, 1, 2, 1, 2, 2]
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):

@@ -1,4 +1,4 @@
-"""Each stream gets a batch, is stopped after storing it, and is resumed with a second batch."""
+"""Each stream gets a batch, is stopped after storing it, and is resumed with further batches."""
 
 import json
 from datetime import date, timedelta
@@ -25,7 +25,7 @@ MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    def run(job, **batches: tuple[list[dict], list[dict]]):
+    def run(job, **batches: tuple[list[dict], ...]):
         def drain(index: int, options: StreamOptions):
             for name, rows in batches.items():
                 table(spark, name, *rows[index]).coalesce(1).write.parquet(str(tmp_path / name / str(index)))
@@ -34,7 +34,7 @@ def feed(spark, tmp_path):
 
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             drain(0, StreamOptions(state_partitions=2, after_batch=fail_at(0)))
-        return drain(1, StreamOptions())
+        return [drain(index, StreamOptions()) for index in range(1, max(map(len, batches.values())))][-1]
 
     return run
 
@@ -60,6 +60,12 @@ def test_copies_of_a_touch_in_different_batches_are_stored_once(feed):
     ]
 
 
+def test_input_beyond_the_allowed_disorder_is_reported(feed, caplog):
+    old = touch(1, None, NOW - 30 * DAY)
+    feed(store_touches, campaign_touches=([old, touch(2, None)], [touch(3, None)], [old]))
+    assert "Batch 2 held 1 rows too far out of order" in caplog.text
+
+
 def test_hourly_counts_are_revised_and_untimely_touches_set_aside(spark, feed, tmp_path):
     first = [touch(1, NOW - DAY, touch_type="sent"), touch(2, NOW + DAY, channel="sms"), touch(3, None)]
     second = [*first, touch(4, NOW - DAY, touch_type="clicked"), touch(5, NOW + DAY + MINUTE)]

@@ -18,7 +18,7 @@ from tillhouse.plans.incremental_marts import run_incremental_marts
 from tillhouse.plans.steps import StepFailed
 from tillhouse.scratch import unique_name
 from tillhouse.session import literal_frame
-from tillhouse.sources.keyvalue import read_item_export
+from tillhouse.sources.keyvalue import read_support_items
 from tillhouse.sources.relational import open_source
 from tillhouse.sources.stored import StoredTable
 
@@ -65,11 +65,12 @@ def test_unlisted_attributes_and_unreadable_items_are_kept(spark, tmp_path):
 
 
 def test_item_export_files_give_typed_keys(spark, tmp_path):
+    item = '{"export_date":{"S":"2024-01-02"},"note":{"S":"x"},"ticket_id":{"N":"7"}}'
     # The last line is damaged on purpose, made up for this test.
-    put_file(tmp_path, "part.json", '{"Item":{"id":{"N":"7"},"note":{"S":"x"}}}\n\n{"Item":{"id\n')
+    put_file(tmp_path, "support_items/part.json", '{"Item":' + item + '}\n\n{"Item":{"id\n')
     assert_rows(
-        read_item_export(spark, str(tmp_path), {"id": "bigint"}).select("id", "item"),
-        [(7, '{"id":{"N":"7"},"note":{"S":"x"}}'), (None, '{"Item":{"id')],
+        read_support_items(spark, str(tmp_path)),
+        [(7, None, date(2024, 1, 2), item), (None, None, None, '{"Item":{"id')],
     )
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY, money_sum
 from tillhouse.operators.frames import stack
-from tillhouse.session import literal_frame
 from tillhouse.sources.tables import read_table
 
 # (child table, column, parent table); the column has the same name in both.
@@ -18,42 +17,40 @@ FOREIGN_KEYS = [
     ("order_lines", "product_id", "products"),
     ("price_changes", "product_id", "products"),
 ]
-_LINK = ["child_table", "child_column", "parent_table"]
 
 
-def bronze_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per foreign key, the child rows with no value and those whose value the parent lacks.
+def audit_foreign_key(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    """One row that counts the child's rows, those without a value, and those whose value the parent lacks.
 
-    Children are counted per value before the join, so a customer with very many rows is one row in it.
+    The child is counted per value before the join, so a customer with very many rows is one row in it.
     """
-    tables = {name: read_table(spark, data_dir, name) for name in {name for link in FOREIGN_KEYS for name in link[::2]}}
-    children = stack(
-        tables[link[0]].select(
-            *(F.lit(text).alias(name) for name, text in zip(_LINK, link)), F.col(link[1]).alias("key")
-        )
-        for link in FOREIGN_KEYS
-    )
-    parents = stack(
-        tables[parent].select(
-            F.lit(parent).alias("parent_table"), F.col(column).alias("key"), F.lit(True).alias("known")
-        )
-        for column, parent in sorted({link[1:] for link in FOREIGN_KEYS})
-    )
-    values = children.groupBy(*_LINK, "key").count().join(parents, ["parent_table", "key"], "left")
-    every_link = literal_frame(spark, FOREIGN_KEYS, ", ".join(f"{name} string" for name in _LINK))
-    orphan = F.isnotnull("key") & F.isnull("known")
+    values = child.groupBy(column).count().join(parent.select(column, F.lit(True).alias("known")), column, "left")
+    orphan = F.isnotnull(column) & F.isnull("known")
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
-    return stack([values, every_link]).groupBy(_LINK).agg(
+    return values.agg(
         rows_where(F.lit(True)).alias("row_count"),
-        rows_where(F.isnull("key")).alias("null_rows"),
+        rows_where(F.isnull(column)).alias("null_rows"),
         rows_where(orphan).alias("orphan_rows"),
         F.count_if(orphan).alias("orphan_keys"),
     )
 
 
+def bronze_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null and orphaned values of every foreign key between the services, to check before building silver."""
+    return stack(
+        audit_foreign_key(read_table(spark, data_dir, child), read_table(spark, data_dir, parent), column).select(
+            F.lit(child).alias("child_table"),
+            F.lit(column).alias("child_column"),
+            F.lit(parent).alias("parent_table"),
+            "*",
+        )
+        for child, column, parent in FOREIGN_KEYS
+    )
+
+
 def reconcile_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per order id whose header and lines do not agree, with the first ``finding`` that applies."""
     amount = F.col("quantity") * F.col("unit_price")

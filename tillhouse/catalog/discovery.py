@@ -9,7 +9,7 @@ from tillhouse.catalog.datasets import MAX_LAYOUTS, distinct_layouts, merged_sch
 from tillhouse.catalog.inference import vote_on_types
 from tillhouse.catalog.schemas import SchemaConflict
 from tillhouse.catalog.sniffing import with_formats
-from tillhouse.functions.text import source_file
+from tillhouse.functions.text import blank_to_null, source_file
 from tillhouse.operators.frames import collect_bounded, stack
 from tillhouse.operators.skew import lookup_join
 from tillhouse.scratch import materialize
@@ -30,41 +30,41 @@ def _ancestors(folder: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.size(folder)), lambda depth: F.slice(folder, 1, depth))
 
 
+def _uniform_trees(shapes: DataFrame) -> DataFrame:
+    """Each ``ancestor`` folder whose files all have one format and mostly the same columns, with its ``shapes``."""
+    trees = shapes.groupBy("ancestor").agg(F.count("*").alias("shapes"), F.count_distinct("format").alias("formats"))
+    holders = shapes.select("ancestor", F.explode("columns").alias("name")).groupBy("ancestor", "name").count()
+    return (
+        holders.join(trees.where("formats = 1"), "ancestor")
+        .groupBy("ancestor", "shapes")
+        .agg(F.avg((F.col("count") == F.col("shapes")).cast("int")).alias("common"))
+        .where(F.col("common") >= MIN_COMMON_COLUMNS)
+    )
+
+
+def _table_name(root: Column, fills_root: Column) -> Column:
+    """The root's path as a name. Where that alone might not be unique, the format and a hash are added."""
+    plain = F.regexp_replace(F.lower(F.array_join(root, "__")), "[^a-z0-9_]", "_")
+    is_unique = fills_root & F.array_join(root, "/").rlike(r"\A([a-z0-9]+[_/]?)++\z")
+    kind = F.when(~fills_root, F.concat_ws(",", "format", "columns"))
+    tag = F.substring(F.md5(F.concat_ws("/", root, kind)), 1, 8)
+    return F.when(is_unique, plain).otherwise(F.concat_ws("_", blank_to_null(plain), "format", tag))
+
+
 def group_into_tables(files: DataFrame) -> DataFrame:
-    """Add to sniffed files their ``table_name`` and ``table_root``, a list of folder names like ``folder``.
+    """Add to sniffed files their ``table_name``, and their ``folder`` and ``table_root`` as lists of folder names.
 
     A table is the largest tree of folders whose files are all alike, rooted at the deepest folder that still
     holds all of it and is no ``column=value`` partition. Where one folder mixes unlike files, each kind is a table.
     """
     files = files.withColumn("folder", F.regexp_extract_all("file_name", F.lit("([^/]*)/")))
     shapes = files.select(_SHAPE).distinct().withColumn("ancestor", F.explode(_ancestors(F.col("folder"))))
-    trees = shapes.groupBy("ancestor").agg(
-        F.count("*").alias("shapes"), (F.min("format") == F.max("format")).alias("pure")
-    )
-    alike = (
-        shapes.groupBy("ancestor", "columns")
-        .count()
-        .select("ancestor", "count", F.explode("columns").alias("name"))
-        .groupBy("ancestor", "name")
-        .agg(F.sum("count").alias("holders"))
-        .join(trees.where("pure"), "ancestor")
-        .groupBy("ancestor", "shapes")
-        .agg(F.avg((F.col("holders") == F.col("shapes")).cast("int")).alias("common"))
-        .where((F.col("common") >= MIN_COMMON_COLUMNS) & ~F.exists("ancestor", lambda name: name.contains("=")))
-    )
-    roots = (
-        shapes.join(alike, "ancestor")
-        .groupBy(_SHAPE)
-        .agg(F.max_by("ancestor", F.struct("shapes", F.size("ancestor"))).alias("tree"))
-    )
+    candidates = _uniform_trees(shapes).where(~F.exists("ancestor", lambda name: name.contains("=")))
+    largest_then_deepest = F.max_by("ancestor", F.struct("shapes", F.size("ancestor")))
+    trees = shapes.join(candidates, "ancestor").groupBy(_SHAPE).agg(largest_then_deepest.alias("tree"))
     root = F.coalesce("tree", "folder")
-    plain = F.regexp_replace(F.lower(F.array_join(root, "__")), "[^a-z0-9_]", "_")
-    is_telling = F.isnotnull("tree") & F.array_join(root, "/").rlike(r"\A([a-z0-9]+[_/]?)++\z")
-    kind = F.when(F.isnull("tree"), F.concat_ws(",", "format", "columns"))
-    tag = F.substring(F.md5(F.concat_ws("/", root, kind)), 1, 8)
-    name = F.when(is_telling, plain).otherwise(F.concat_ws("_", F.nullif(plain, F.lit("")), "format", tag))
-    placed = lookup_join(files, roots, _SHAPE, "left", spread_by="file_name")
-    return placed.withColumns({"table_root": root, "table_name": name}).drop("tree")
+    placed = lookup_join(files, trees, _SHAPE, "left", spread_by="file_name")
+    return placed.withColumns({"table_root": root, "table_name": _table_name(root, F.isnotnull("tree"))}).drop("tree")
 
 
 def _partition_cells(files: DataFrame) -> DataFrame:
@@ -80,6 +80,7 @@ def _partition_cells(files: DataFrame) -> DataFrame:
 
 
 def _csv_cells(files: DataFrame, root: str, separator: str, width: int) -> DataFrame:
+    """Every field of the files with this separator, under the name that its own file's header gives it."""
     files = files.where(F.col("separator") == separator)
     fields = [f"field_{index}" for index in range(width)]
     records = read_csv_records(files, root, fields, separator=separator).select(

@@ -19,6 +19,7 @@ from tillhouse.catalog.discovery import discover_tables
 from tillhouse.catalog.governance import create_role_views
 from tillhouse.catalog.registry import Layer, table_name
 from tillhouse.functions.times import utc_now
+from tillhouse.marts.gold import GOLD
 from tillhouse.plans.customer_marts import run_customer_marts, run_gold_crawl, run_gold_mart, run_pre_processing
 from tillhouse.plans.daily_report import run_daily_report
 from tillhouse.plans.incremental_marts import run_incremental_marts
@@ -28,11 +29,27 @@ from tillhouse.plans.steps import StepFailed
 from tillhouse.reporting.export import unload
 from tillhouse.reporting.results import ResultStore, resolve
 from tillhouse.session import build_session
-from tillhouse.streaming.runner import StreamOptions
+from tillhouse.sources.schemas import SCHEMAS
+from tillhouse.streaming.clicks import match_clicks_to_orders
+from tillhouse.streaming.orders import alert_on_card_velocity, keep_customer_totals
+from tillhouse.streaming.runner import StreamOptions, file_stream
 from tillhouse.streaming.sales import stream_sales_load
+from tillhouse.streaming.tickets import track_tickets
+from tillhouse.streaming.touches import count_hourly_engagement, store_touches
 
 log = logging.getLogger("tillhouse")
 
+# Each streaming job and the tables that it reads as streams.
+STREAMS = {
+    "touches": (store_touches, "campaign_touches"),
+    "engagement": (count_hourly_engagement, "campaign_touches"),
+    "velocity": (alert_on_card_velocity, "shop_orders"),
+    "totals": (keep_customer_totals, "shop_orders"),
+    "clicks": (match_clicks_to_orders, "campaign_touches", "shop_orders"),
+    "tickets": (track_tickets, "support_items"),
+}
+CHOICES = {"job": list(STREAMS), "mart": list(GOLD)}
+
 
 def sales_load(spark: SparkSession, stage: str, target: str, run_ts: str | None = None) -> None:
     """Load and archive the landed sales files. Repeat a stopped run with the same --run-ts (UTC)."""
@@ -95,6 +112,17 @@ def marts_incremental(
     run_incremental_marts(orders, lines, customers, products, Layer(silver_db, silver_path), Layer(gold_db, gold_path))
 
 
+def stream(
+    spark: SparkSession, job: str, inbox: str, location: str, bronze_db: str = "bronze", interval: str | None = None
+) -> None:
+    """Run the stream --job touches, engagement, velocity, totals, clicks or tickets on --inbox/<table> folders."""
+    run, *tables = STREAMS[job]
+    inputs = [file_stream(spark, f"{inbox}/{table}", SCHEMAS[table]) for table in tables]
+    if run is keep_customer_totals:
+        inputs.append(spark.table(table_name(bronze_db, "shop_customers")))
+    run(*inputs, location, StreamOptions(interval))
+
+
 def crawl_gold(spark: SparkSession, database: str, path: str) -> None:
     """Register new gold datasets and log the changes of the others."""
     log.info("%d differences logged", run_gold_crawl(spark, Layer(database, path)).count())
@@ -145,6 +173,7 @@ COMMANDS = [
     gold,
     marts,
     marts_incremental,
+    stream,
     crawl_gold,
     discover,
     compact,
@@ -165,8 +194,8 @@ def build_parser() -> argparse.ArgumentParser:
         )
         options.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            required = parameter.default is parameter.empty
-            options.add_argument(f"--{name.replace('_', '-')}", required=required, default=parameter.default)
+            flag, required = f"--{name.replace('_', '-')}", parameter.default is parameter.empty
+            options.add_argument(flag, required=required, default=parameter.default, choices=CHOICES.get(name))
     return parser
 
 

@@ -13,7 +13,7 @@ from tillhouse.operators.profile import column_counts
 from tillhouse.plans.steps import Job, Progress
 from tillhouse.scratch import scratch_path, unique_name
 from tillhouse.session import concurrently
-from tillhouse.sources.keyvalue import unreadable_items, unwrap_support_items
+from tillhouse.sources.keyvalue import read_support_items, unreadable_items, unwrap_support_items
 from tillhouse.sources.relational import open_source
 from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.tables import read_as_stored
@@ -67,7 +67,7 @@ def run_keyvalue_ingest(spark: SparkSession, source: str, bronze_root: str) -> N
 
     Items that are not complete JSON objects are kept, with their keys and text, under ``unreadable``.
     """
-    items, touches = (read_as_stored(spark, source, table) for table in KEYVALUE_SERVICES)
+    items, touches = read_support_items(spark, source), read_as_stored(spark, source, "campaign_touches")
     writes = [
         (bronze_copy(spark, bronze_root, "support_items"), unwrap_support_items(items)),
         (bronze_copy(spark, bronze_root, "campaign_touches"), touches),

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.items import attribute, is_whole_item, parse_item, scalar_text
 from tillhouse.operators.frames import use_all_cores
+from tillhouse.sources.files import exists, qualified
+from tillhouse.sources.tables import read_as_stored
 
-TICKET_KEYS = ["ticket_id", "customer_id", "export_date"]
+TICKET_KEYS = {"ticket_id": "bigint", "customer_id": "bigint", "export_date": "date"}
 TICKET_TEXT_ATTRIBUTES = ["opened_at", "resolved_at", "status", "issue_type", "description", "rating"]
 
 
@@ -24,6 +26,14 @@ def read_item_export(spark: SparkSession, path: str, keys: Mapping[str, str]) ->
     return items.withColumns(typed).drop("attributes")
 
 
+def read_support_items(spark: SparkSession, source: str) -> DataFrame:
+    """The export files in the folder ``<source>/support_items`` if there is one, else the Parquet table."""
+    export = qualified(spark, f"{source}/support_items")
+    if exists(export):
+        return read_item_export(spark, export, TICKET_KEYS).select(*TICKET_KEYS, "item")
+    return read_as_stored(spark, source, "support_items")
+
+
 def _parsed(items: DataFrame) -> DataFrame:
     # Behind a generator the text is parsed once; a plain projection would be copied into every filter.
     return use_all_cores(items).withColumn("attributes", F.explode(F.array(parse_item("item"))))

@@ -9,7 +9,7 @@ A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
 
@@ -24,6 +24,7 @@ from tillhouse.sources.files import children, qualified, read_text, write_file
 
 VERSIONS_FOLDER = "_versions"
 UNSLICED = ""
+FOLDERS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -104,18 +105,36 @@ class StoredTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add ``rows``. Like every write, this returns False and does nothing if ``label`` is there already."""
-        return self._write(rows, label, replaced=())
+        return self._write(rows, label, self.current())
 
     def replace(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> bool:
         """Make ``rows`` the whole table, optionally in ``column=value`` folders."""
-        return self._write(rows, label, replaced=self.current().slices, partition_by=partition_by)
+        return self._write(rows, label, Version(self.current().number), partition_by)
 
-    def replace_slices(self, rows: DataFrame, slices: Iterable[str], label: str | None = None) -> bool:
+    def replace_slices(self, rows: DataFrame, slices: Collection[str], label: str | None = None) -> bool:
         """Make ``rows`` the content of the named slices and keep all others."""
-        return self._write(rows, label, replaced=slices)
+        base = self.current()
+        others = {name: folders for name, folders in base.slices.items() if name not in slices}
+        return self._write(rows, label, Version(base.number, slices=others))
+
+    def consolidate(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge the newest folders of a table that grows by labelled appends; call it after each of them.
+
+        Folders merge like the digits of a counter, so their number, and how often a row is rewritten, grow only
+        with the logarithm of the number of appends. ``arrange`` lays out the rows of a merged folder.
+        """
+        appends, wanted = sum(map(bool, self.labels())), 0
+        while appends:
+            appends, digit = divmod(appends, FOLDERS_PER_MERGE)
+            wanted += digit
+        base = self.current()
+        if 0 < wanted < len(base.slices.get(UNSLICED, [])):
+            newest = self.spark.read.schema(base.schema).parquet(*self.folders(version=base)[wanted - 1 :])
+            older = {UNSLICED: base.slices[UNSLICED][: wanted - 1]}
+            self._write(arrange(newest), None, Version(base.number, slices=older))
 
     def obsolete_folders(self) -> list[str]:
-        """Data folders that were superseded or never finished. Ask only while no write is under way."""
+        """Data folders that were superseded or never finished. Ask only while no job is writing or unfinished."""
         needed = set(self.folders())
         written = [f"{self.path}/{entry.base_name}" for entry in children(self.path)]
         written = [folder for folder in written if folder.startswith(f"{self.path}/data_")]
@@ -127,54 +146,52 @@ class StoredTable:
     def _slice_folders(folder: str) -> list[str]:
         return [entry.base_name for entry in children(folder) if entry.base_name.startswith("slice=")]
 
-    def _write(
-        self, rows: DataFrame, label: str | None, replaced: Iterable[str], partition_by: Sequence[str] = ()
-    ) -> bool:
-        if label is not None and label in self.labels():
-            return False
-        base, folder, replaced = self.current(), unique_name("data"), set(replaced)
+    def _write_files(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> dict[str, str]:
+        """Write ``rows`` under the new ``folder``, and return where each slice went."""
         target = f"{self.path}/{folder}"
         if self._slice_by is None:
             rows.write.parquet(target, partitionBy=list(partition_by) or None)
-            added = {UNSLICED: folder}
-        else:
-            # Rebalancing joins small slices into one task and splits large ones, which keeps files well sized.
-            sliced = rows.withColumn("slice", self._slice_by).hint("rebalance", "slice")
-            sliced.write.partitionBy("slice").parquet(target)
-            added = {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in self._slice_folders(target)}
-        slices = {name: list(folders) for name, folders in base.slices.items() if name not in replaced}
-        for name, path in added.items():
-            slices.setdefault(name, []).append(path)
-        if self.current().number != base.number:
+            return {UNSLICED: folder}
+        # Rebalancing joins small slices into one task and splits large ones, which keeps files well sized.
+        rows.withColumn("slice", self._slice_by).hint("rebalance", "slice").write.partitionBy("slice").parquet(target)
+        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in self._slice_folders(target)}
+
+    def _write(self, rows: DataFrame, label: str | None, kept: Version, partition_by: Sequence[str] = ()) -> bool:
+        """Make the version after ``kept``: its folders and ``rows``."""
+        if label is not None and label in self.labels():
+            return False
+        folder, slices = unique_name("data"), dict(kept.slices)
+        for name, path in self._write_files(rows, folder, partition_by).items():
+            slices[name] = [*slices.get(name, []), path]
+        if self.current().number != kept.number:
             raise RuntimeError(f"Another writer changed {self.path} during this write")
-        version_file = f"{self.path}/{VERSIONS_FOLDER}/{base.number + 1:010d}-{quote(label or '', safe='')}.json"
         version = {"schema": rows.schema.jsonValue(), "slices": slices, "written": folder}
-        write_file(version_file, [json.dumps(version).encode()])
+        name = f"{kept.number + 1:010d}-{quote(label or '', safe='')}.json"
+        write_file(f"{self.path}/{VERSIONS_FOLDER}/{name}", [json.dumps(version).encode()])
         return True
 
 
 class KeyedTable:
     """A table with one current row per key, for frequent small upserts.
 
-    An upsert only appends the changed rows, and reading picks each key's newest. After ``max_pending``
-    upserts the next one rewrites the table in one piece, which keeps reads cheap.
+    An upsert only appends the changed rows, and reading picks each key's newest. Superseded rows are left out
+    whenever folders are consolidated, which keeps reads cheap.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_pending: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.changes = StoredTable(spark, path, f"{schema}, _version bigint")
         self._columns = StructType.fromDDL(schema).names
         self._keys = keys
-        self._max_pending = max_pending
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return keep_latest(changes, self._keys, ["_version"])
 
     def read(self) -> DataFrame:
-        return keep_latest(self.changes.read(), self._keys, ["_version"]).drop("_version")
+        return self._newest(self.changes.read()).drop("_version")
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Insert or replace ``rows``, which hold each key once."""
-        changed = rows.select(*self._columns, F.lit(self.changes.current().number).cast("long").alias("_version"))
-        if len(self.changes.folders()) < self._max_pending:
-            return self.changes.append(changed, label)
-        current = keep_latest(self.changes.read().union(changed), self._keys, ["_version"])
-        return self.changes.replace(current, label)
+        version = F.lit(self.changes.current().number).cast("long").alias("_version")
+        written = self.changes.append(rows.select(*self._columns, version), label)
+        self.changes.consolidate(self._newest)
+        return written

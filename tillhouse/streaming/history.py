@@ -32,8 +32,13 @@ class SlotHistory:
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path)
 
-    def add(self, rows: DataFrame, label: str) -> bool:
-        return self._table.append(rows.hint("rebalance", "slot").sortWithinPartitions("slot"), label)
+    @staticmethod
+    def _in_slot_order(rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", "slot").sortWithinPartitions("slot")
+
+    def add(self, rows: DataFrame, label: str) -> None:
+        self._table.append(self._in_slot_order(rows), label)
+        self._table.consolidate(self._in_slot_order)
 
     def added_by(self, label: str) -> DataFrame:
         return self._table.written_by(label)

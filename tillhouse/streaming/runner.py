@@ -1,5 +1,6 @@
 """Starting streams that write each batch exactly once."""
 
+import logging
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -9,9 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.stored import StoredTable
+
+log = logging.getLogger(__name__)
+
 # A file stream ignores files that are a week older than the newest unless it is told otherwise.
 ANY_FILE_AGE = "1000000d"
-POLL_SECONDS = 1
+POLL_SECONDS = 10
 
 _starting = threading.Lock()
 
@@ -46,6 +51,15 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def appending_to(table: StoredTable) -> BatchWriter:
+    def write(batch: DataFrame, label: str) -> bool:
+        written = table.append(batch, label)
+        table.consolidate(lambda rows: rows.hint("rebalance"))
+        return written
+
+    return write
+
+
 @contextmanager
 def _stream_settings(spark: SparkSession, options: StreamOptions) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so these apply to it alone."""
@@ -80,12 +94,26 @@ def start_stream(
         return writer.foreachBatch(handle).start()
 
 
+def _warn_of_disorder(stream: StreamingQuery, checked: int) -> int:
+    """Log the batches after number ``checked`` in which a watermark turned rows away; returns the last number."""
+    for progress in stream.recentProgress:
+        dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        if dropped and progress.batchId > checked:
+            log.warning("Batch %d held %d rows too far out of order to tell from copies", progress.batchId, dropped)
+            checked = progress.batchId
+    return checked
+
+
 def wait_for(*streams: StreamingQuery) -> None:
     """Block until all streams have ended. If one fails, the others are stopped and its error is raised."""
+    running = dict.fromkeys(streams, -1)
     try:
-        running = list(streams)
         while running:
-            running = [stream for stream in running if not stream.awaitTermination(POLL_SECONDS)]
+            for stream in list(running):
+                ended = stream.awaitTermination(POLL_SECONDS)
+                running[stream] = _warn_of_disorder(stream, running[stream])
+                if ended:
+                    del running[stream]
     finally:
         for stream in streams:
             stream.stop()

@@ -1,7 +1,7 @@
 """Jobs on the stream of campaign touches, which arrives in ``received_ts`` order and may repeat a touch.
 
 That order bounds the state. Batches may overlap by up to ``disorder``; a touch whose ``received_ts`` lies
-further behind the stream would be taken for a copy, so choose it generously.
+further behind the stream is taken for a copy, with a warning in the log, so choose it generously.
 """
 
 from datetime import timedelta
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import epoch_micros, from_epoch_micros
 from tillhouse.sources.stored import KeyedTable, StoredTable
-from tillhouse.streaming.runner import CATCH_UP, StreamOptions, start_stream, wait_for
+from tillhouse.streaming.runner import CATCH_UP, StreamOptions, appending_to, start_stream, wait_for
 
 LATE_AFTER = timedelta(hours=24)
 DISORDER = timedelta(days=7)
@@ -48,7 +48,7 @@ def store_touches(
     timeliness = F.when(F.isnull("touch_ts"), "undated").when(_delay() > LATE_AFTER, "late").otherwise("on_time")
     marked = without_copies(touches.select(TOUCH_COLUMNS), disorder).withColumn("timeliness", timeliness)
     table = StoredTable(touches.sparkSession, f"{location}/touches", marked.schema)
-    wait_for(start_stream(marked, f"{location}/checkpoint", table.append, options))
+    wait_for(start_stream(marked, f"{location}/checkpoint", appending_to(table), options))
     return table.read()
 
 
@@ -76,6 +76,6 @@ def count_hourly_engagement(
     set_aside = StoredTable(spark, f"{location}/set_aside", touches.schema)
     wait_for(
         start_stream(hourly, f"{location}/checkpoint/counts", counts.upsert, options, "update"),
-        start_stream(untimely, f"{location}/checkpoint/set_aside", set_aside.append, options),
+        start_stream(untimely, f"{location}/checkpoint/set_aside", appending_to(set_aside), options),
     )
     return counts.read()
