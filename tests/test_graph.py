@@ -33,7 +33,17 @@ def distances(memberships, start: int) -> dict[int, int]:
     return hops
 
 
-def test_connected_groups_follow_chains_of_any_length(spark, memberships):
+@pytest.fixture(params=[10_000, 3], ids=["large portions", "tiny portions"])
+def portion_size(request, spark, monkeypatch):
+    """With tiny portions a task can simplify next to nothing, as on a graph far larger than any task."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    monkeypatch.setattr(graph, "BATCHES_PER_PORTION", 1)
+    spark.conf.set(setting, request.param)
+    yield
+    spark.conf.unset(setting)
+
+
+def test_connected_groups_follow_chains_of_any_length(spark, memberships, portion_size):
     groups = {member: distances(memberships, member) for member in {member for member, _ in memberships}}
     assert_rows(
         graph.connected_groups(literal_frame(spark, memberships, SCHEMA)),

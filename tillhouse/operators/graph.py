@@ -1,14 +1,15 @@
 """Following chains of links between members that share a token, such as a phone number or a device.
 
-The input is rows of (``member``, ``token``). Members of a token are never paired with each other: links go
+The input is rows of a ``member`` id and a ``token``. Members of a token are never paired with each other: links go
 through the token, so one shared by millions costs only that many rows.
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import lookup_join
 from tillhouse.scratch import materialize, materialize_counted
 
+# A task simplifies this many Arrow batches of edges together: a million edges with Spark's default batch size.
+BATCHES_PER_PORTION = 100
 # After this many hops, the parts of the unreached graph that are no larger than this are finished in tasks.
 HOPS_PER_SWEEP = 6
 MAX_TASK_MEMBERSHIPS = 200_000
@@ -31,30 +34,44 @@ def shared_tokens(rows: DataFrame, member: str, columns: Sequence[str]) -> DataF
 def _leaders(arcs: DataFrame, step: int) -> DataFrame:
     """For each node, the first-ranked of itself and its neighbours.
 
-    The first step ranks by id, which merges every token's members at once. Later steps rank by a new hash
-    each, so that a chain shrinks by a constant factor per step however its ids are arranged.
+    Ranking by id merges a star around its lowest node at once. From the third step on, every other step ranks by
+    a new hash instead, so that a chain shrinks by a constant factor however its ids are arranged.
     """
 
     def rank(node: Column) -> Column:
-        return F.xxhash64(F.lit(step), node) if step else node
+        return F.xxhash64(F.lit(step), node) if step and step % 2 == 0 else node
 
     node, best = F.col("node"), F.min_by("other", rank(F.col("other")))
     return arcs.groupBy("node").agg(F.when(rank(best) < rank(node), best).otherwise(node).alias("leader"))
 
 
-def _both_ways(one: str, other: str) -> Column:
-    ends = [
-        F.struct(F.col(start).alias("node"), F.col(end).alias("other")) for start, end in ((one, other), (other, one))
-    ]
-    return F.inline(F.when(F.col(one) != F.col(other), F.array(*ends)))
+def _edges(links: DataFrame, one: str, other: str) -> DataFrame:
+    """Each link between two different nodes once, as ``node`` < ``other``."""
+    ends = [F.least(one, other).alias("node"), F.greatest(one, other).alias("other")]
+    return links.where(F.col(one) != F.col(other)).select(*ends).distinct()
 
 
-def _contract(arcs: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The arcs that remain between leaders."""
-    edges = arcs.where(F.col("node") < F.col("other"))
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a bounded portion of edges at a time by edges to the lowest node that the portion connects them to.
+
+    Like a partial aggregation this changes no result. It saves the many last steps on an almost finished graph.
+    """
+    while portion := list(itertools.islice(batches, BATCHES_PER_PORTION)):
+        nodes, ends = np.unique(np.concatenate(pa.Table.from_batches(portion).columns), return_inverse=True)
+        ends, lowest = ends.reshape(2, -1), np.arange(len(nodes))
+        while ((roots := lowest[ends])[0] != roots[1]).any():
+            np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+        attached = nodes[lowest] != nodes
+        yield pa.record_batch({"node": nodes[lowest][attached], "other": nodes[attached]})
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges that remain between leaders."""
     led = lookup_join(edges, leaders, "node", spread_by="other")
     led = lookup_join(led, leaders.toDF("other", "other_leader"), "other", spread_by="node", profile=edges)
-    return led.select(_both_ways("leader", "other_leader"))
+    return _edges(led, "leader", "other_leader").mapInArrow(_as_stars, "node bigint, other bigint")
 
 
 def connected_groups(memberships: DataFrame) -> DataFrame:
@@ -64,14 +81,13 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
     group (Bögeholz et al., "In-database connected component analysis", ICDE 2020).
     """
     hubs = memberships.groupBy("token").agg(F.min("member").alias("hub"), F.max("member").alias("last"))
-    hubs = hubs.where(F.col("hub") != F.col("last"))
-    arcs, levels = lookup_join(memberships, hubs, "token", spread_by="member").select(_both_ways("member", "hub")), []
+    spokes = lookup_join(memberships, hubs.where(F.col("hub") != F.col("last")), "token", spread_by="member")
+    edges, levels = materialize(_edges(spokes, "member", "hub"), "edges"), []
     for step in itertools.count():
-        arcs, remaining = materialize_counted(arcs.distinct(), "arcs")
-        if levels and not remaining:
+        levels.append(_leaders(edges.union(edges.select("other", "node")), step))
+        edges, remaining = materialize_counted(_contract(edges, levels[-1]), "edges")
+        if not remaining:
             break
-        levels.append(_leaders(arcs, step))
-        arcs = _contract(arcs, levels[-1])
 
     roots = levels.pop()
     for level in reversed(levels):
@@ -137,9 +153,8 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     )
     levels, finished = [frontier], []
     for hops in itertools.count(1):
-        tokens = lookup_join(links, frontier, "member", spread_by="token").groupBy("token").agg(
-            F.min("source").alias("source")
-        )
+        carried = lookup_join(links, frontier, "member", spread_by="token")
+        tokens = carried.groupBy("token").agg(F.min("source").alias("source"))
         neighbours = (
             lookup_join(links, tokens, "token", spread_by="member")
             .groupBy("member")
