@@ -16,7 +16,7 @@ def test_the_sales_load_runs_from_the_command_line(spark, tmp_path):
 
 def test_an_analysis_is_published_and_can_be_exported(spark, data_dir, tmp_path, capsys):
     database = unique_name("gold")
-    analysis = ["--analysis", "analytics.integrity.bronze_integrity_audit", "--data-dir", data_dir]
+    analysis = ["--analysis", "bronze_integrity_audit", "--data-dir", data_dir]
     assert main(["analyze", *analysis, "--database", database, "--path", f"{tmp_path}/gold"], spark) == 0
     statement = ["--sql", "SELECT * FROM bronze_integrity_audit", "--database", database]
     assert main(["export", *statement, "--location", str(tmp_path)], spark) == 0

@@ -7,13 +7,15 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+import tillhouse
 from tillhouse.catalog.compaction import compact_table
 from tillhouse.catalog.discovery import discover_tables
 from tillhouse.catalog.governance import create_role_views
@@ -48,11 +50,10 @@ STREAMS = {
     "clicks": (match_clicks_to_orders, "campaign_touches", "shop_orders"),
     "tickets": (track_tickets, "support_items"),
 }
-CHOICES = {"job": list(STREAMS), "mart": list(GOLD)}
 
 
 def sales_load(spark: SparkSession, stage: str, target: str, run_ts: str | None = None) -> None:
-    """Load and archive the landed sales files. Repeat a stopped run with the same --run-ts (UTC)."""
+    """Load and archive the landed sales files. --run-ts is in UTC; a stopped run is completed first."""
     moment = datetime.fromisoformat(run_ts) if run_ts else utc_now()
     log.info("run time %s", moment.isoformat())
     run_sales_load(spark, stage, target, moment)
@@ -158,10 +159,21 @@ def export(spark: SparkSession, sql: str, location: str, database: str = "defaul
     return unload(resolve(spark, sql, database), location, query_id)
 
 
+def analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The library's ready-made analyses by name: its documented functions of ``(spark, data_dir)``."""
+    modules = pkgutil.walk_packages(tillhouse.__path__, "tillhouse.")
+    return {
+        name: function
+        for module in modules
+        if module.name != "tillhouse.__main__"
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if function.__doc__ and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
 def analyze(spark: SparkSession, analysis: str, data_dir: str, database: str, path: str) -> None:
-    """Run an --analysis such as analytics.customers.rfm_scores on a folder of raw tables, and publish it."""
-    module, _, name = analysis.rpartition(".")
-    Layer(database, path).publish(name, getattr(import_module(f"tillhouse.{module}"), name)(spark, data_dir))
+    """Run an --analysis on a folder of raw tables and publish its result; 'analyze --help' lists them."""
+    Layer(database, path).publish(analysis, analyses()[analysis](spark, data_dir))
 
 
 COMMANDS = [
@@ -188,14 +200,21 @@ COMMANDS = [
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Jobs of the retail lake.")
     commands = parser.add_subparsers(required=True, metavar="job")
+    choices = {"job": STREAMS, "mart": GOLD, "analysis": analyses()}
     for command in COMMANDS:
-        options = commands.add_parser(
-            command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__
-        )
+        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
+        options.description, options.formatter_class = command.__doc__, argparse.RawDescriptionHelpFormatter
         options.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            flag, required = f"--{name.replace('_', '-')}", parameter.default is parameter.empty
-            options.add_argument(flag, required=required, default=parameter.default, choices=CHOICES.get(name))
+            options.add_argument(
+                f"--{name.replace('_', '-')}",
+                required=parameter.default is parameter.empty,
+                default=parameter.default,
+                choices=choices.get(name),
+                metavar=name.upper(),
+            )
+    summaries = (f"{name}: {function.__doc__.splitlines()[0]}" for name, function in choices["analysis"].items())
+    commands.choices["analyze"].epilog = "\n".join(summaries)
     return parser
 
 
