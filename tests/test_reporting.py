@@ -1,5 +1,6 @@
 from decimal import Decimal
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -13,7 +14,6 @@ from tillhouse.reporting import dashboards, duckdb_sql, export
 from tillhouse.reporting.pages import write_pages
 from tillhouse.reporting.results import ROW_ORDER, ResultStore
 from tillhouse.session import literal_frame
-from tillhouse.sources.files import read_text
 
 
 def test_results_keep_their_order_and_any_column_names(spark, tmp_path):
@@ -39,7 +39,7 @@ def test_a_failing_query_leaves_no_result(spark, tmp_path):
 def test_the_daily_report_is_one_document_with_the_returned_rows(spark, awkward_dir, tmp_path):
     report = run_daily_report(spark, register_as_bronze(spark, awkward_dir, ["shop_customers"]), str(tmp_path))
     rows = "".join(row.row_html for row in report.rows.orderBy("position").collect())
-    assert f"<h1>Sales Supplier Summary</h1><table>{rows}</table>" in read_text(report.path)
+    assert f"<h1>Sales Supplier Summary</h1><table>{rows}</table>" in Path(report.path).read_text("utf-8")
 
 
 def test_no_document_is_written_if_the_query_fails(spark, tmp_path):

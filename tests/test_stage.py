@@ -117,3 +117,15 @@ def test_moving_never_replaces_other_content(spark, tmp_path):
     with pytest.raises(PythonException, match="already archived"):
         move_files(list_files(spark, tmp_path, "in/"), tmp_path, "in/", "out/")
     assert files_under(tmp_path) == {"in/a": b"new", "out/a": b"old"}
+
+
+def test_a_file_that_changed_after_listing_stays_to_be_read_again(spark, tmp_path):
+    put_file(tmp_path, "in/growing", "1")
+    put_file(tmp_path, "in/resent", "old")
+    listing = materialize(list_files(spark, tmp_path), "listing")
+    move_files(listing.where("file_name = 'in/resent'"), tmp_path, "in/", "out/")
+    put_file(tmp_path, "in/growing", "12")
+    put_file(tmp_path, "in/resent", "new", "2025-02-01")
+    move_files(listing, tmp_path, "in/", "out/")
+    assert files_under(tmp_path / "in") == {"growing": b"12", "resent": b"new"}
+    assert files_under(tmp_path / "out") == {"growing": b"12", "resent": b"old"}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, rows_of
 from tillhouse import scratch
 from tillhouse.session import literal_frame
-from tillhouse.sources.files import qualified
+from tillhouse.sources.storage import qualified
 from tillhouse.sources.stored import KeyedTable, StoredTable
 
 
@@ -20,6 +20,13 @@ def test_a_labelled_write_happens_once(spark, tmp_path):
     assert_rows(table.written_by("run 2"), [(0,)])
 
 
+def test_a_table_can_lie_on_storage_that_only_spark_knows(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./lake", tmp_path.as_uri())
+    table = StoredTable(spark, "viewfs://test/lake/numbers", slice_by=F.col("id"))
+    table.replace(spark.range(2))
+    assert_rows(table.read(["1"]), [(1,)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     table.replace(spark.range(1))

@@ -23,7 +23,7 @@ from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.operators.frames import stack
 from tillhouse.operators.profile import column_counts
 from tillhouse.session import literal_frame
-from tillhouse.sources.files import qualified
+from tillhouse.sources.storage import qualified
 from tillhouse.sources.stored import StoredTable
 
 DEPRECATED = "tillhouse.deprecated"

@@ -15,8 +15,9 @@ from pyspark.sql.types import StringType, StructType
 from tillhouse.catalog.schemas import SchemaConflict, widen
 from tillhouse.functions.text import plain_name
 from tillhouse.operators.frames import collect_bounded
-from tillhouse.sources.files import children, is_hidden, locate, qualified, without_wildcards
+from tillhouse.sources.files import children, is_hidden, locate, without_wildcards
 from tillhouse.sources.stage import is_data_file, list_many
+from tillhouse.sources.storage import qualified
 from tillhouse.sources.stored import StoredTable
 
 MAX_LAYOUTS = 100_000

@@ -15,8 +15,9 @@ from tillhouse.operators.skew import lookup_join
 from tillhouse.scratch import materialize
 from tillhouse.session import literal_frame
 from tillhouse.sources.csv_records import read_csv_records
-from tillhouse.sources.files import qualified, without_wildcards
+from tillhouse.sources.files import without_wildcards
 from tillhouse.sources.stage import is_data_file, list_many
+from tillhouse.sources.storage import qualified
 
 # Files of one format belong together if this share of all their column names is common to every one of them.
 MIN_COMMON_COLUMNS = 0.5

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import quoted, sql_text
 from tillhouse.scratch import scratch_path, unique_name
-from tillhouse.sources.files import qualified
 from tillhouse.sources.schemas import SCHEMAS
+from tillhouse.sources.storage import qualified
 from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.tables import table_path
 

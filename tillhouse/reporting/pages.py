@@ -10,7 +10,8 @@ from tillhouse.functions.html import data_row, element, escaped, header_row
 from tillhouse.functions.text import cell_text, quoted
 from tillhouse.operators.running import number_rows
 from tillhouse.scratch import scratch_path
-from tillhouse.sources.files import qualified, write_file
+from tillhouse.sources.files import write_file
+from tillhouse.sources.storage import qualified
 from tillhouse.sources.tables import read_table
 
 PAGE_ROWS = 1000

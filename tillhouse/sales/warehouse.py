@@ -12,8 +12,8 @@ from tillhouse.functions.times import time_literal
 from tillhouse.operators.merge import upsert
 from tillhouse.sales import feed
 from tillhouse.sources.csv_records import read_csv_records
-from tillhouse.sources.files import exists, write_file
 from tillhouse.sources.stage import LISTING_SCHEMA
+from tillhouse.sources.storage import Folder
 from tillhouse.sources.stored import StoredTable
 
 
@@ -48,6 +48,7 @@ class SalesWarehouse:
         self.files = StoredTable(spark, f"{location}/files", f"{LISTING_SCHEMA}, run_ts timestamp_ntz")
         self.errors = StoredTable(spark, f"{location}/errors", _ddl(feed.ERROR_TYPES))
         self.processed = StoredTable(spark, f"{location}/processed", _ddl(feed.PROCESSED_TYPES), order_month())
+        self._archive_marks = Folder(spark, f"{location}/_archived")
 
     def claim_files(self, listing: DataFrame, run: str, run_ts: datetime) -> DataFrame:
         """Fix which files belong to a run and return them. A restart gets those of its first attempt."""
@@ -71,11 +72,8 @@ class SalesWarehouse:
         merged = upsert(self.processed.read(touched), incoming, feed.KEY, feed.OVERWRITTEN)
         self.processed.replace_slices(merged, touched, run)
 
-    def _archive_mark(self, run: str) -> str:
-        return f"{self.files.path}/_archived/{quote(run)}"
-
     def is_archived(self, run: str) -> bool:
-        return exists(self._archive_mark(run))
+        return self._archive_marks.exists(quote(run))
 
     def mark_archived(self, run: str) -> None:
-        write_file(self._archive_mark(run), [])
+        self._archive_marks.create_text(quote(run), "")

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.sources.storage import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -28,14 +30,10 @@ def shared_folder(spark: SparkSession) -> str:
 def _application_folder(spark: SparkSession) -> str:
     """A folder that this application creates for itself and that goes away when it exits."""
     with _lock:
-        context, parent = spark.sparkContext, shared_folder(spark)
-        key = (context.applicationId, parent)
+        parent = shared_folder(spark)
+        key = (spark.sparkContext.applicationId, parent)
         if key not in _application_folders:
-            folder = context._jvm.org.apache.hadoop.fs.Path(parent, f"tillhouse-{uuid.uuid4().hex}")
-            storage = folder.getFileSystem(context._jsc.hadoopConfiguration())
-            storage.mkdirs(folder)
-            storage.deleteOnExit(folder)
-            _application_folders[key] = storage.makeQualified(folder).toString()
+            _application_folders[key] = Folder(spark, parent).create_temporary("tillhouse")
         return _application_folders[key]
 
 

@@ -21,8 +21,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.functions.text import quoted
 from tillhouse.scratch import materialize
-from tillhouse.sources.files import locate, qualified
+from tillhouse.sources.files import locate
 from tillhouse.sources.stage import Workload, with_content_key
+from tillhouse.sources.storage import qualified
 
 BLOCK_BYTES = 16 << 20
 RECORDS_PER_ROW = 4096
@@ -137,22 +138,22 @@ def _byte_ranges(listing: DataFrame, stage: str, separator: str, block_bytes: in
     files = listing.select("file_name", "size_bytes", "modified_ts")
     workload = Workload.of(files)
     is_large = F.col("size_bytes") > block_bytes
-    ranges = files.where(~is_large).select(
+    whole_file = [
         "file_name",
         "modified_ts",
         F.lit(None).cast("string").alias("file_content_key"),
         F.lit(0).cast("long").alias("start"),
         F.col("size_bytes").alias("stop"),
         F.lit(0).cast("long").alias("records_before"),
-    )
+    ]
     if workload.largest_file <= block_bytes:
-        return ranges.repartition(workload.tasks)
+        return files.select(whole_file).repartition(workload.tasks)
     tasks = max(workload.tasks, files.sparkSession.sparkContext.defaultParallelism)
     pieces = _split_large_files(files.where(is_large), stage, separator, block_bytes, tasks)
     if whole_file_md5:
         keys = with_content_key(files.where(is_large), stage).select("file_name", "file_content_key")
         pieces = pieces.drop("file_content_key").join(keys, "file_name")
-    return ranges.unionByName(materialize(pieces, "ranges")).repartition(tasks)
+    return files.where(~is_large).select(whole_file).unionByName(materialize(pieces, "ranges")).repartition(tasks)
 
 
 def _record_batches(piece: dict, data: bytes, separator: str) -> Iterator[pa.RecordBatch]:

@@ -7,19 +7,11 @@ import uuid
 from collections.abc import Iterable
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
 
 # Hadoop schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme that Spark would give it, so that Spark and Arrow mean the same place."""
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(location).toString()
-
-
 def without_wildcards(path: str) -> str:
     """``path`` escaped so that a Spark reader takes brackets and stars in it literally."""
     return re.sub(r"[*?\[\]{}\\]", lambda found: "\\" + found[0], path)
@@ -35,11 +27,6 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return storage, posixpath.join(root, key).rstrip("/")
 
 
-def exists(path: str) -> bool:
-    storage, inner = locate(path)
-    return storage.get_file_info(inner).type != fs.FileType.NotFound
-
-
 def children(folder: str) -> list[fs.FileInfo]:
     """The direct entries of a folder by name; none if it does not exist."""
     storage, inner = locate(folder)
@@ -52,12 +39,6 @@ def is_hidden(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
 
-def read_text(path: str) -> str:
-    storage, inner = locate(path)
-    with storage.open_input_stream(inner, compression=None) as stream:
-        return stream.read().decode()
-
-
 def write_file(path: str, pieces: Iterable[bytes]) -> None:
     """Write under a hidden name and then rename, so that nobody sees the file half written."""
     storage, inner = locate(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.items import attribute, is_whole_item, parse_item, scalar_text
 from tillhouse.operators.frames import use_all_cores
-from tillhouse.sources.files import exists, qualified
+from tillhouse.sources.storage import Folder
 from tillhouse.sources.tables import read_as_stored
 
 TICKET_KEYS = {"ticket_id": "bigint", "customer_id": "bigint", "export_date": "date"}
@@ -28,9 +28,9 @@ def read_item_export(spark: SparkSession, path: str, keys: Mapping[str, str]) ->
 
 def read_support_items(spark: SparkSession, source: str) -> DataFrame:
     """The export files in the folder ``<source>/support_items`` if there is one, else the Parquet table."""
-    export = qualified(spark, f"{source}/support_items")
-    if exists(export):
-        return read_item_export(spark, export, TICKET_KEYS).select(*TICKET_KEYS, "item")
+    export = Folder(spark, f"{source}/support_items")
+    if export.exists():
+        return read_item_export(spark, export.path, TICKET_KEYS).select(*TICKET_KEYS, "item")
     return read_as_stored(spark, source, "support_items")
 
 

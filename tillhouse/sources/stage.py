@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import matches_fully, replace_prefix
+from tillhouse.functions.times import epoch_micros
 from tillhouse.operators.skew import lookup_join
 from tillhouse.scratch import materialize
 from tillhouse.session import literal_frame
-from tillhouse.sources.files import children, locate, qualified
+from tillhouse.sources.files import children, locate
+from tillhouse.sources.storage import qualified
 
 LISTING_SCHEMA = "file_name string, size_bytes bigint, modified_ts timestamp_ntz"
 BYTES_PER_TASK = 64 << 20
@@ -122,13 +124,18 @@ def describe_stage(spark: SparkSession, stage: str, prefix: str, pattern: str) -
     )
 
 
-def _move_once(storage: fs.FileSystem, source: str, target: str) -> None:
-    """Move a file unless an earlier attempt already has. Different bytes in the archive are never replaced."""
+def _move_once(storage: fs.FileSystem, source: str, target: str, listed: tuple[int, int]) -> None:
+    """Move a file with the ``listed`` size and time, unless an earlier attempt already has."""
+    found, archived = storage.get_file_info([source, target])
     try:
-        if storage.get_file_info(target).is_file and file_md5(storage, source) != file_md5(storage, target):
-            raise FileExistsError(f"{target} is already archived with other content")
         storage.create_dir(posixpath.dirname(target))
-        storage.move(source, target)
+        if found.is_file and (found.size, found.mtime_ns // 1000) != listed:
+            if not archived.is_file:
+                storage.copy_file(source, target)
+        elif archived.is_file and file_md5(storage, source) != file_md5(storage, target):
+            raise FileExistsError(f"{target} is already archived with other content")
+        else:
+            storage.move(source, target)
     except FileNotFoundError:
         if not storage.get_file_info(target).is_file:
             raise
@@ -137,8 +144,9 @@ def _move_once(storage: fs.FileSystem, source: str, target: str) -> None:
 def move_files(listing: DataFrame, stage: str, old_prefix: str, new_prefix: str) -> int:
     """Move the listed files from one prefix to another, keeping sub-paths, and return how many there were.
 
-    A file leaves its place only by being renamed, so its bytes exist at every moment. Repeating the call,
-    or any of its tasks, finishes the moves that are still open.
+    A file leaves its place only by being renamed, so its bytes exist at every moment, and other bytes under the
+    new name are never replaced. A file that has changed since it was listed is copied but stays, to be read again.
+    Repeating the call, or any of its tasks, finishes the moves that are still open.
     """
     stage = qualified(listing.sparkSession, stage)
 
@@ -146,10 +154,12 @@ def move_files(listing: DataFrame, stage: str, old_prefix: str, new_prefix: str)
         storage, root = locate(stage)
         for batch in batches:
             for entry in batch.to_pylist():
-                _move_once(storage, f"{root}/{entry['file_name']}", f"{root}/{entry['target']}")
+                listed = (entry["size_bytes"], entry["micros"])
+                _move_once(storage, f"{root}/{entry['file_name']}", f"{root}/{entry['target']}", listed)
             yield pa.record_batch({"moved": pa.array([batch.num_rows], pa.int64())})
 
-    target = replace_prefix("file_name", old_prefix, F.lit(new_prefix))
-    moves = listing.where(F.col("file_name").startswith(old_prefix)).select("file_name", target.alias("target"))
+    moves = listing.where(F.col("file_name").startswith(old_prefix)).withColumns(
+        {"target": replace_prefix("file_name", old_prefix, F.lit(new_prefix)), "micros": epoch_micros("modified_ts")}
+    )
     moves = moves.repartition(listing.sparkSession.sparkContext.defaultParallelism, "file_name")
     return moves.mapInArrow(move, "moved bigint").agg(F.sum("moved")).first()[0] or 0

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.dedup import keep_latest
 from tillhouse.scratch import unique_name
 from tillhouse.session import literal_frame
-from tillhouse.sources.files import children, qualified, read_text, write_file
+from tillhouse.sources.storage import Folder
 
 VERSIONS_FOLDER = "_versions"
 UNSLICED = ""
@@ -52,13 +52,13 @@ class StoredTable:
         slice_by: Column | None = None,
     ):
         self.spark = spark
-        self.path = qualified(spark, path)
+        self._root = Folder(spark, path)
+        self.path = self._root.path
         self._schema = schema
         self._slice_by = slice_by
 
     def _version_files(self) -> list[str]:
-        names = (entry.base_name for entry in children(f"{self.path}/{VERSIONS_FOLDER}"))
-        return [name for name in names if name.endswith(".json")]
+        return [name for name in self._root.names(VERSIONS_FOLDER) if name.endswith(".json")]
 
     def labels(self) -> list[str]:
         """The labels of all finished writes, oldest first."""
@@ -68,7 +68,7 @@ class StoredTable:
         return bool(self._version_files())
 
     def _version(self, file: str) -> Version:
-        stored = json.loads(read_text(f"{self.path}/{VERSIONS_FOLDER}/{file}"))
+        stored = json.loads(self._root.read_text(f"{VERSIONS_FOLDER}/{file}"))
         schema = StructType.fromJson(stored["schema"])
         return Version(int(file.partition("-")[0]), schema, stored["slices"], stored["written"])
 
@@ -83,7 +83,8 @@ class StoredTable:
 
     def location(self) -> str:
         """One path that covers exactly the current folders, as a catalog table needs it."""
-        folders = [folder.removeprefix(f"{self.path}/") for folder in self.folders()] or [self.current().written]
+        version = self.current()
+        folders = [folder for held in version.slices.values() for folder in held] or [version.written]
         return f"{self.path}/{folders[0]}" if len(folders) == 1 else f"{self.path}/{{{','.join(folders)}}}"
 
     def read(self, slices: Iterable[str] | None = None) -> DataFrame:
@@ -135,16 +136,13 @@ class StoredTable:
 
     def obsolete_folders(self) -> list[str]:
         """Data folders that were superseded or never finished. Ask only while no job is writing or unfinished."""
-        needed = set(self.folders())
-        written = [f"{self.path}/{entry.base_name}" for entry in children(self.path)]
-        written = [folder for folder in written if folder.startswith(f"{self.path}/data_")]
+        written = [name for name in self._root.names() if name.startswith("data_")]
         if self._slice_by is not None:
             written = [f"{folder}/{name}" for folder in written for name in self._slice_folders(folder)]
-        return [folder for folder in written if folder not in needed]
+        return sorted({f"{self.path}/{folder}" for folder in written}.difference(self.folders()))
 
-    @staticmethod
-    def _slice_folders(folder: str) -> list[str]:
-        return [entry.base_name for entry in children(folder) if entry.base_name.startswith("slice=")]
+    def _slice_folders(self, folder: str) -> list[str]:
+        return [name for name in self._root.names(folder) if name.startswith("slice=")]
 
     def _write_files(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> dict[str, str]:
         """Write ``rows`` under the new ``folder``, and return where each slice went."""
@@ -154,7 +152,7 @@ class StoredTable:
             return {UNSLICED: folder}
         # Rebalancing joins small slices into one task and splits large ones, which keeps files well sized.
         rows.withColumn("slice", self._slice_by).hint("rebalance", "slice").write.partitionBy("slice").parquet(target)
-        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in self._slice_folders(target)}
+        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in self._slice_folders(folder)}
 
     def _write(self, rows: DataFrame, label: str | None, kept: Version, partition_by: Sequence[str] = ()) -> bool:
         """Make the version after ``kept``: its folders and ``rows``."""
@@ -167,7 +165,7 @@ class StoredTable:
             raise RuntimeError(f"Another writer changed {self.path} during this write")
         version = {"schema": rows.schema.jsonValue(), "slices": slices, "written": folder}
         name = f"{kept.number + 1:010d}-{quote(label or '', safe='')}.json"
-        write_file(f"{self.path}/{VERSIONS_FOLDER}/{name}", [json.dumps(version).encode()])
+        self._root.create_text(f"{VERSIONS_FOLDER}/{name}", json.dumps(version))
         return True
 
 

@@ -10,8 +10,8 @@ from tillhouse.functions.text import replace_prefix
 from tillhouse.functions.times import utc_now
 from tillhouse.sales import feed
 from tillhouse.sales.warehouse import SalesWarehouse, typed_records
-from tillhouse.sources.files import qualified
 from tillhouse.sources.stage import list_files
+from tillhouse.sources.storage import qualified
 from tillhouse.streaming.runner import ANY_FILE_AGE, CATCH_UP, StreamOptions, start_stream, wait_for
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
