@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, at, rows_of
 from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.frames import collect_bounded
-from tillhouse.operators.merge import upsert
+from tillhouse.operators.merge import replay_upserts, upsert
 from tillhouse.operators.quality import Rule, invalid_rows, valid_rows
 from tillhouse.operators.quantiles import nearest_rank, order_statistics, upper_middle
 from tillhouse.operators.running import Fold, number_rows, running
@@ -164,6 +164,18 @@ def test_upsert_overwrites_with_nulls_and_never_matches_a_null_key(spark):
     )
 
 
+def test_replaying_upserts_equals_applying_them_and_can_be_done_in_parts(spark):
+    random, overwrite = Random(7), ["value", "batch"]
+    rows = [(key, random.choice([1, None]), n, n) for n in range(4) for key in random.sample([*"abcd", None], 3)]
+    changes = literal_frame(spark, rows, "key string, value int, origin int, batch int")
+    applied = changes.limit(0)
+    for batch in range(4):
+        applied = upsert(applied, changes.where(F.col("batch") == batch), ["key"], overwrite)
+    newest_part = replay_upserts(changes.where("batch > 1"), ["key"], overwrite, "batch")
+    for log in (changes, changes.where("batch <= 1").union(newest_part)):
+        assert_rows(replay_upserts(log, ["key"], overwrite, "batch"), rows_of(applied))
+
+
 def test_each_row_is_valid_or_has_its_first_broken_rule(spark):
     rows = literal_frame(spark, [(1,), (0,), (-1,), (None,)], "n int")
     rules = [Rule("isn't natural", "n >= 0"), Rule("not positive", "n > 0")]

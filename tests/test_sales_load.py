@@ -11,7 +11,7 @@ from tillhouse.plans.sales_load import backfill_month, run_sales_load
 from tillhouse.plans.steps import StepFailed
 from tillhouse.sales import duckdb_sql, landed, revenue
 from tillhouse.sales.feed import LANDING_PREFIX
-from tillhouse.sales.warehouse import SalesWarehouse
+from tillhouse.sales.warehouse import SalesWarehouse, StreamedSales
 from tillhouse.streaming.runner import StreamOptions
 from tillhouse.streaming.sales import stream_sales_load
 
@@ -53,7 +53,7 @@ def land(stage, files) -> None:
         put_file(stage, LANDING_PREFIX + name, "\n".join(["header", *records]), modified)
 
 
-def assert_both_runs_loaded(warehouse: SalesWarehouse) -> None:
+def assert_both_runs_loaded(warehouse: SalesWarehouse | StreamedSales) -> None:
     file = f"substr(file_name, {len(LANDING_PREFIX) + 1}, 1)"
     shown = ["sales_order_number", "int(quantity)", "isnull(tax)", file, "file_row_number", "created_ts", "modified_ts"]
     assert_rows(

@@ -25,3 +25,18 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], overwrite:
 
     same_key = F.expr(" AND ".join(f"old.{key} = new.{key}" for key in map(quoted, keys)))
     return old.join(new, same_key, "full_outer").selectExpr(*map(merged, target.columns))
+
+
+def replay_upserts(changes: DataFrame, keys: Sequence[str], overwrite: Sequence[str], batch: str) -> DataFrame:
+    """What ``upsert`` would give batch after batch, in ascending order of the column ``batch``, from one aggregation.
+
+    A key takes its ``overwrite`` columns from the last batch that has it and all others from the first.
+    """
+    kept = [name for name in changes.columns if name not in {*keys, *overwrite}]
+    unmatched = F.when(F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in keys)), F.col(batch))
+    return (
+        changes.groupBy(*keys, unmatched.alias("_unmatched"))
+        .agg(F.min_by(F.struct(*kept), batch).alias("_first"), F.max_by(F.struct(*overwrite), batch).alias("_last"))
+        .select(*keys, "_first.*", "_last.*")
+        .select(changes.columns)
+    )

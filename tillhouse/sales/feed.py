@@ -9,6 +9,7 @@ from tillhouse.functions.casts import try_date, try_number
 from tillhouse.functions.text import blank_to_null, replace_prefix
 from tillhouse.functions.times import run_label_of
 from tillhouse.operators.dedup import keep_latest
+from tillhouse.operators.merge import replay_upserts
 from tillhouse.operators.quality import Rule, invalid_rows, valid_rows
 
 # Where the feed lands in the stage, where it is archived, and which of its files are loaded.
@@ -111,18 +112,5 @@ def as_processed(latest: DataFrame, run_ts: Column) -> DataFrame:
 
 
 def replay_runs(latest_per_run: DataFrame) -> DataFrame:
-    """The processed table that merging run after run would give, from one aggregation over all runs.
-
-    A line keeps the lineage of the first run that brought it and the values of the last.
-    """
-    lines = as_processed(latest_per_run, F.col("run_ts"))
-    kept = [name for name in PROCESSED_TYPES if name not in {*KEY, *OVERWRITTEN}]
-    return (
-        lines.groupBy(*KEY, F.when(~can_match(), F.col("created_ts")).alias("unmatched_run"))
-        .agg(
-            F.min_by(F.struct(*kept), "created_ts").alias("first"),
-            F.max_by(F.struct(*OVERWRITTEN), "created_ts").alias("last"),
-        )
-        .select(*KEY, "first.*", "last.*")
-        .select(*PROCESSED_TYPES)
-    )
+    """The processed table after all runs: a line has the lineage of its first run and the values of its last."""
+    return replay_upserts(as_processed(latest_per_run, F.col("run_ts")), KEY, OVERWRITTEN, "created_ts")

@@ -14,7 +14,7 @@ from tillhouse.sales import feed
 from tillhouse.sources.csv_records import read_csv_records
 from tillhouse.sources.stage import LISTING_SCHEMA
 from tillhouse.sources.storage import Folder
-from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.stored import MergedTable, StoredTable
 
 
 def order_month() -> Column:
@@ -36,19 +36,20 @@ def typed_records(listing: DataFrame, stage: str) -> Iterator[DataFrame]:
         bronze.unpersist()
 
 
-class SalesWarehouse:
-    """The ``processed`` and ``errors`` tables under one location, and ``files``, the files of each run.
+def _incoming(bronze: DataFrame, run_ts: datetime) -> DataFrame:
+    return feed.as_processed(feed.latest_valid(bronze), time_literal(run_ts))
+
+
+class SalesTables:
+    """What every sales load keeps under its location: the ``files`` of each run, and the ``errors``.
 
     Each write is labelled with its run, so a run that is started again repeats none that it has finished.
-    A location is filled either by the batch load or by the stream, not by both.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.files = StoredTable(spark, f"{location}/files", f"{LISTING_SCHEMA}, run_ts timestamp_ntz")
         self.errors = StoredTable(spark, f"{location}/errors", _ddl(feed.ERROR_TYPES))
-        self.processed = StoredTable(spark, f"{location}/processed", _ddl(feed.PROCESSED_TYPES), order_month())
-        self._archive_marks = Folder(spark, f"{location}/_archived")
 
     def claim_files(self, listing: DataFrame, run: str, run_ts: datetime) -> DataFrame:
         """Fix which files belong to a run and return them. A restart gets those of its first attempt."""
@@ -58,6 +59,15 @@ class SalesWarehouse:
     def quarantine(self, bronze: DataFrame, run: str, run_ts: datetime) -> None:
         self.errors.append(feed.rejects(bronze, time_literal(run_ts)).hint("rebalance"), run)
 
+
+class SalesWarehouse(SalesTables):
+    """The tables of the batch load. Its runs are few and large, so ``processed`` is stored fully merged, by month."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self.processed = StoredTable(spark, f"{location}/processed", _ddl(feed.PROCESSED_TYPES), order_month())
+        self._archive_marks = Folder(spark, f"{location}/_archived")
+
     def is_merged(self, run: str) -> bool:
         return run in self.processed.labels()
 
@@ -68,8 +78,7 @@ class SalesWarehouse:
         read and rewritten.
         """
         touched = feed.valid_records(bronze).agg(F.collect_set(order_month())).first()[0]
-        incoming = feed.as_processed(feed.latest_valid(bronze), time_literal(run_ts))
-        merged = upsert(self.processed.read(touched), incoming, feed.KEY, feed.OVERWRITTEN)
+        merged = upsert(self.processed.read(touched), _incoming(bronze, run_ts), feed.KEY, feed.OVERWRITTEN)
         self.processed.replace_slices(merged, touched, run)
 
     def is_archived(self, run: str) -> bool:
@@ -77,3 +86,20 @@ class SalesWarehouse:
 
     def mark_archived(self, run: str) -> None:
         self._archive_marks.create_text(quote(run), "")
+
+
+class StreamedSales(SalesTables):
+    """The tables of the streaming load. Its batches are many and small, so each writes only its own lines."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        schema = _ddl(feed.PROCESSED_TYPES)
+        self.processed = MergedTable(spark, f"{location}/streamed", schema, feed.KEY, feed.OVERWRITTEN)
+
+    def is_merged(self, run: str) -> bool:
+        return run in self.processed.changes.labels()
+
+    def merge(self, bronze: DataFrame, run: str, run_ts: datetime) -> None:
+        self.processed.upsert(_incoming(bronze, run_ts), run)
+        self.files.consolidate()
+        self.errors.consolidate()

@@ -5,10 +5,12 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
 
 from tillhouse.sources.tables import read_as_stored
 
+# An unsigned 64-bit column arrives as decimal(20,0).
+INTEGER_TYPES = {"int", "bigint", "decimal(20,0)"}
+
 
 class TableSource(Protocol):
     def read(self, spark: SparkSession, service: str, table: str) -> DataFrame: ...
@@ -39,7 +41,7 @@ class JdbcSource:
     def read(self, spark: SparkSession, service: str, table: str) -> DataFrame:
         name, properties = f"{service}.{table}", {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
         whole = spark.read.jdbc(self.url, name, properties=properties)
-        split_by = next((column.name for column in whole.schema if isinstance(column.dataType, IntegralType)), None)
+        split_by = next((column for column, kind in whole.dtypes if kind in INTEGER_TYPES), None)
         if split_by is None:
             return whole
         bounds = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {name}) bounds"

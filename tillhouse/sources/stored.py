@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.dedup import keep_latest
+from tillhouse.operators.merge import replay_upserts
 from tillhouse.scratch import unique_name
 from tillhouse.session import literal_frame
 from tillhouse.sources.storage import Folder
@@ -37,6 +38,10 @@ class Version:
     written: str | None = None
 
 
+def _rebalanced(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance")
+
+
 class StoredTable:
     """A table under ``path``. ``schema`` lets it be read, as empty, before the first write.
 
@@ -118,7 +123,7 @@ class StoredTable:
         others = {name: folders for name, folders in base.slices.items() if name not in slices}
         return self._write(rows, label, Version(base.number, slices=others))
 
-    def consolidate(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
+    def consolidate(self, arrange: Callable[[DataFrame], DataFrame] = _rebalanced) -> None:
         """Merge the newest folders of a table that grows by labelled appends; call it after each of them.
 
         Folders merge like the digits of a counter, so their number, and how often a row is rewritten, grow only
@@ -193,3 +198,14 @@ class KeyedTable:
         written = self.changes.append(rows.select(*self._columns, version), label)
         self.changes.consolidate(self._newest)
         return written
+
+
+class MergedTable(KeyedTable):
+    """A ``KeyedTable`` with the rules of a SQL merge: only ``overwrite`` columns change, and nulls never match."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], overwrite: Sequence[str]):
+        super().__init__(spark, path, schema, keys)
+        self._overwrite = overwrite
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return replay_upserts(changes, self._keys, [*self._overwrite, "_version"], "_version")

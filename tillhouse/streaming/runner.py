@@ -54,7 +54,7 @@ def file_stream(
 def appending_to(table: StoredTable) -> BatchWriter:
     def write(batch: DataFrame, label: str) -> bool:
         written = table.append(batch, label)
-        table.consolidate(lambda rows: rows.hint("rebalance"))
+        table.consolidate()
         return written
 
     return write

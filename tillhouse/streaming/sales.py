@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import replace_prefix
 from tillhouse.functions.times import utc_now
 from tillhouse.sales import feed
-from tillhouse.sales.warehouse import SalesWarehouse, typed_records
+from tillhouse.sales.warehouse import StreamedSales, typed_records
 from tillhouse.sources.stage import list_files
 from tillhouse.sources.storage import qualified
 from tillhouse.streaming.runner import ANY_FILE_AGE, CATCH_UP, StreamOptions, start_stream, wait_for
@@ -28,7 +28,7 @@ def _landing_stream(spark: SparkSession, stage: str) -> DataFrame:
     )
 
 
-def _files_of_batch(landed: DataFrame, stage: str, warehouse: SalesWarehouse) -> DataFrame:
+def _files_of_batch(landed: DataFrame, stage: str, warehouse: StreamedSales) -> DataFrame:
     """The feed files that the stream reports, and any unread ones whose names it hides, such as ``_a.csv``."""
     listing = list_files(warehouse.spark, stage, feed.LANDING_PREFIX).where(feed.is_loaded())
     return (
@@ -45,12 +45,13 @@ def stream_sales_load(
     target: str,
     clock: Callable[[], datetime] = utc_now,
     options: StreamOptions = CATCH_UP,
-) -> SalesWarehouse:
+) -> StreamedSales:
     """Quarantine, deduplicate and upsert each new batch of CSV files by the rules of the batch load.
 
     ``clock`` gives a batch its run time. The time is stored with the batch's files, so a replay keeps it.
+    ``target`` must not be shared with a batch load.
     """
-    stage, warehouse = qualified(spark, stage), SalesWarehouse(spark, target)
+    stage, warehouse = qualified(spark, stage), StreamedSales(spark, target)
 
     def load(landed: DataFrame, run: str) -> bool:
         if warehouse.is_merged(run):
