@@ -1,7 +1,8 @@
 """Counting which items occur together in baskets. The input is distinct rows of (``basket``, ``item``).
 
-Items too rare to be in any result are removed first. Combinations exist only inside a task, on their way
-into its partial counts, and a long basket is cut into tiles that different tasks count.
+Three things keep a long basket from swamping a task, and none changes a count. Items too rare
+for any result are removed first. The very longest baskets are not combined at all, but only asked about sets
+found elsewhere. Other long baskets are cut into tiles that different tasks count.
 """
 
 from pyspark.sql import DataFrame
@@ -12,65 +13,79 @@ from tillhouse.operators.skew import lookup_join
 from tillhouse.scratch import materialize, materialize_counted
 
 TILE_ITEMS = 128
+# Each giant basket is one bit of a 64-bit number.
+MAX_GIANTS = 63
 
 
 def item_counts(contents: DataFrame) -> DataFrame:
     return contents.groupBy("item").agg(F.count("*").alias("baskets"))
 
 
-def _without_rare_items(contents: DataFrame, min_baskets: int) -> DataFrame:
+def _long_groups(contents: DataFrame, group: list[str]) -> DataFrame:
+    return contents.groupBy(group).agg(F.count("*").alias("size")).where(F.col("size") > TILE_ITEMS)
+
+
+def _prepare(contents: DataFrame, min_baskets: int) -> tuple[DataFrame, bool]:
+    """The common items of all but the giant baskets, and whether any long basket is left among them.
+
+    A frequent set must also occur outside any ``min_baskets - 1`` baskets, so up to that many, wholesale orders
+    for example, can be set aside. The bits of ``giants`` say which of them hold the item.
+    """
     common = item_counts(contents).where(F.col("baskets") >= min_baskets)
-    return lookup_join(contents, common, "item", "left_semi", spread_by="basket")
-
-
-def _sizes(contents: DataFrame, group: list[str]) -> DataFrame:
-    return contents.groupBy(group).agg(F.count("*").alias("size"))
-
-
-def _combinations(contents: DataFrame, group: list[str]) -> DataFrame:
-    """Items ``a`` < ``b`` of one ``group``. No row ever holds more than about two tiles of items."""
-    tile_counts = _sizes(contents, group).where(F.col("size") > TILE_ITEMS)
-    tile_counts = tile_counts.select(*group, F.ceil(F.col("size") / TILE_ITEMS).cast("int").alias("tiles"))
-    tile_counts, long_groups = materialize_counted(tile_counts, "long_baskets")
-    short = lookup_join(contents, tile_counts, group, "left_anti", spread_by="item") if long_groups else contents
-    blocks = short.groupBy(group).agg(F.collect_list("item").alias("left")).withColumn("right", F.col("left"))
-    if long_groups:
-        tiles = (
-            lookup_join(contents, tile_counts, group, spread_by="item")
-            .groupBy(*group, "tiles", F.pmod(F.hash("item"), "tiles").alias("own"))
-            .agg(F.collect_list("item").alias("items"))
-            .select(*group, "own", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("partner"), "items")
-        )
-        grid = [*group, "row", "column"]
-        left, right = tiles.toDF(*grid, "left"), tiles.toDF(*group, "column", "row", "right")
-        tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # The optimizer cannot see how the tiles multiply, so it must not choose to broadcast them.
-        blocks = stack([blocks, left.repartition(tasks, *grid).join(right.hint("merge"), grid)])
+    contents = lookup_join(contents, common, "item", "left_semi", spread_by="basket")
+    spare = min(min_baskets - 1, MAX_GIANTS)
+    longest = _long_groups(contents, ["basket"]).orderBy(F.desc("size"), "basket").take(spare + 1)
+    giants, has_long = [row.basket for row in longest[:spare]], len(longest) > spare
+    if not giants:
+        return contents.withColumn("giants", F.lit(0).cast("long")), has_long
+    is_giant = F.col("basket").isin(giants)
+    bit = F.coalesce(*(F.when(F.col("basket") == basket, 1 << index) for index, basket in enumerate(giants)))
+    held = contents.where(is_giant).groupBy("item").agg(F.bit_or(bit.cast("long")).alias("giants"))
+    marked = lookup_join(contents.where(~is_giant), held, "item", "left", spread_by="basket")
+    return marked.fillna(0, ["giants"]), has_long
+
+
+def _tile_grid(contents: DataFrame, group: list[str]) -> DataFrame:
+    """For groups of a known ``size``, every tile as ``left`` beside every tile as ``right``, spread over tasks."""
+    tiles = (
+        contents.withColumn("tiles", F.ceil(F.col("size") / TILE_ITEMS).cast("int"))
+        .groupBy(*group, "tiles", F.pmod(F.hash("item"), "tiles").alias("own"))
+        .agg(F.collect_list(F.struct("item", "giants")).alias("items"))
+        .select(*group, "own", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("partner"), "items")
+    )
+    grid = [*group, "row", "column"]
+    left, right = tiles.toDF(*grid, "left"), tiles.toDF(*group, "column", "row", "right")
+    tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The optimizer cannot see how the tiles multiply, so it must not choose to broadcast them.
+    return left.repartition(tasks, *grid).join(right.hint("merge"), grid)
+
+
+def _combinations(contents: DataFrame, group: list[str], has_long: bool) -> DataFrame:
+    """Items ``a`` < ``b`` of one ``group``, and the ``giants`` that hold both. No row holds over about two tiles."""
+    blocks = []
+    if has_long:
+        sizes = materialize(_long_groups(contents, group), "long_baskets")
+        blocks.append(_tile_grid(lookup_join(contents, sizes, group, spread_by="item"), group))
+        contents = lookup_join(contents, sizes, group, "left_anti", spread_by="item")
+    short = contents.groupBy(group).agg(F.collect_list(F.struct("item", "giants")).alias("left"))
     return (
-        blocks.select(*group, "right", F.explode("left").alias("a"))
-        .select(*group, "a", F.explode("right").alias("b"))
+        stack([short.withColumn("right", F.col("left")), *blocks])
+        .select(*group, "right", F.inline("left").alias("a", "giants_a"))
+        .select(*group, "a", "giants_a", F.inline("right").alias("b", "giants_b"))
         .where(F.col("a") < F.col("b"))
+        .select(*group, "a", "b", F.col("giants_a").bitwiseAND(F.col("giants_b")).alias("giants"))
     )
 
 
-def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
-    """Every pair ``a`` < ``b`` that shares at least ``min_baskets`` baskets, with its exact number of ``baskets``.
+def _frequent(candidates: DataFrame, keys: list[str], min_baskets: int) -> DataFrame:
+    baskets = F.count("*") + F.bit_count(F.max("giants"))
+    return candidates.groupBy(keys).agg(baskets.alias("baskets")).where(F.col("baskets") >= min_baskets)
 
-    Such a pair must also occur outside any ``min_baskets - 1`` baskets. So that many of the longest baskets,
-    a wholesale order for example, are not combined at all; the pairs found elsewhere are looked up in them.
-    """
-    contents = _without_rare_items(contents, min_baskets)
-    long_baskets = _sizes(contents, ["basket"]).where(F.col("size") > TILE_ITEMS)
-    giants = [row.basket for row in long_baskets.orderBy(F.desc("size"), "basket").take(min_baskets - 1)]
-    is_giant = F.col("basket").isin(giants)
-    pairs = _combinations(contents.where(~is_giant), ["basket"]).groupBy("a", "b").agg(F.count("*").alias("baskets"))
-    if giants:
-        holders = contents.where(is_giant).groupBy("item").agg(F.collect_list("basket"))
-        for side in ("a", "b"):
-            pairs = pairs.join(holders.toDF(side, f"giants_{side}"), side, "left")
-        shared = F.coalesce(F.array_size(F.array_intersect("giants_a", "giants_b")), F.lit(0))
-        pairs = pairs.select("a", "b", (F.col("baskets") + shared).alias("baskets"))
-    return pairs.where(F.col("baskets") >= min_baskets)
+
+def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
+    """Every pair ``a`` < ``b`` that shares at least ``min_baskets`` baskets, with its exact number of ``baskets``."""
+    contents, has_long = _prepare(contents, min_baskets)
+    return _frequent(_combinations(contents, ["basket"], has_long), ["a", "b"], min_baskets)
 
 
 def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
@@ -79,17 +94,17 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
     Sets grow by one item per pass. After a pass, a row of (basket, prefix, item) remains only if the prefix
     with that item is frequent, and two items under one prefix are a candidate for the next.
     """
-    no_prefix = F.slice(F.array("item"), 1, 0)
-    contents, found = _without_rare_items(contents, min_baskets).withColumn("prefix", no_prefix), []
+    contents, has_long = _prepare(contents, min_baskets)
+    contents, found = contents.withColumn("prefix", F.slice(F.array("item"), 1, 0)), []
     while True:
-        candidates = _combinations(contents, ["basket", "prefix"]).select(
-            "basket", F.array_append("prefix", F.col("a")).alias("prefix"), F.col("b").alias("item")
+        candidates = _combinations(contents, ["basket", "prefix"], has_long).select(
+            "basket", F.array_append("prefix", F.col("a")).alias("prefix"), F.col("b").alias("item"), "giants"
         )
-        counts = candidates.groupBy("prefix", "item").agg(F.count("*").alias("baskets"))
-        frequent, size = materialize_counted(counts.where(F.col("baskets") >= min_baskets), "itemsets")
+        frequent, count = materialize_counted(_frequent(candidates, ["prefix", "item"], min_baskets), "itemsets")
         found.append(frequent.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
-        # A larger set needs all of its subsets of this size, and it has more of them than this.
-        if size <= len(found) + 1:
+        # A set of n items is only frequent if all of its n subsets of one item less are.
+        next_size = len(found) + 2
+        if count < next_size:
             return stack(found)
         kept = lookup_join(candidates, frequent, ["prefix", "item"], "left_semi", spread_by="basket")
         contents = materialize(kept, "contents")
