@@ -34,9 +34,8 @@ def register_vanished(spark, layer: Layer, name: str) -> None:
 def test_publishing_again_replaces_rows_and_columns(spark, layer):
     layer.publish("t", spark.range(2))
     assert rows_of(layer.publish("t", spark.range(5, 6))) == [(5,)]
-    assert rows_of(
-        layer.publish("t", spark.range(2).selectExpr("id AS part", "'x' AS v"), ["part"])
-    ) == [("x", 0), ("x", 1)]
+    reshaped = spark.range(2).selectExpr("id AS part", "'x' AS v")
+    assert rows_of(layer.publish("t", reshaped, ["part"])) == [("x", 0), ("x", 1)]
     assert spark.sql(f"SHOW PARTITIONS {layer.name('t')}").count() == 2
 
 
@@ -149,7 +148,7 @@ def test_role_views_withhold_columns_and_follow_withdrawn_grants(spark, layer):
         {"role_name": role, "table_name": "PEOPLE", "column_name": column, "effect": effect}
         for role, column, effect in [("ops", "*", "allow"), ("ops", "SECRET", "deny"), ("Ops", "secret", "allow")]
     ]
-    view_db = Layer.scratch(spark, "views").database
+    view_db = unique_name("views")
     views = create_role_views(table(spark, "access_grants", *grants), layer.database, ["people"], view_db)
     assert {role: spark.table(name).columns for (role, _), name in views.items()} == {
         "ops": ["id", "age"],

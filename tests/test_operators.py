@@ -139,9 +139,8 @@ def test_salting_does_not_change_a_join(spark, no_broadcast, how):
 def test_lookup_join_spreads_a_hot_key_over_tasks(spark, no_broadcast):
     facts = spark.range(900_000).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 1, id) AS key")
     joined = lookup_join(facts, spark.range(900_000).toDF("key"), "key", spread_by="id")
-    tasks = joined.groupBy(F.spark_partition_id()).agg(
-        F.count_if(F.col("key") == 1).alias("hot"), F.max("id")
-    ).collect()
+    per_task = joined.groupBy(F.spark_partition_id())
+    tasks = per_task.agg(F.count_if(F.col("key") == 1).alias("hot"), F.max("id")).collect()
     assert sum(task.hot for task in tasks) == 300_001
     assert max(task.hot for task in tasks) < 200_000
 

@@ -132,6 +132,23 @@ def test_ticket_state_ignores_copies_and_unreadable_items(feed):
     )
 
 
+def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
+    inbox, location = str(tmp_path / "in"), str(tmp_path / "job")
+
+    def deliver(touch_id: int) -> None:
+        table(spark, "campaign_touches", touch(touch_id, NOW)).write.mode("append").parquet(inbox)
+
+    def deliver_then_stop(batch: int) -> None:
+        fail_at(1)(batch)
+        deliver(2)
+
+    deliver(1)
+    options = StreamOptions("1 second", state_partitions=2, after_batch=deliver_then_stop)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        store_touches(file_stream(spark, inbox, SCHEMAS["campaign_touches"]), location, options)
+    assert rows_of(StoredTable(spark, f"{location}/touches").read(), "touch_id") == [(1,), (2,)]
+
+
 def test_a_bookmark_belongs_to_one_job_and_a_failure_does_not_move_it(spark, tmp_path):
     def deliver(number: int) -> None:
         spark.range(number, number + 1, numPartitions=1).write.parquet(str(tmp_path / "in" / str(number)))

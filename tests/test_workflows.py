@@ -108,6 +108,14 @@ def test_incremental_runs_revise_old_months_and_survive_a_stop(spark, tmp_path):
     assert rows_of(spark.table(silver.name("silver_lines")), "line_id") == [(1,), (2,)]
 
 
+def test_incremental_runs_refuse_a_silver_layer_that_was_built_in_full(spark, awkward_dir, tmp_path):
+    silver, gold = Layer.scratch(spark, "silver"), Layer.scratch(spark, "gold")
+    silver.publish("silver_lines", load(spark, awkward_dir, "silver_lines"))
+    static = [load(spark, awkward_dir, name) for name in ("shop_customers", "products")]
+    with pytest.raises(ValueError, match="built in full"):
+        run_incremental_marts(str(tmp_path), str(tmp_path), *static, silver, gold)
+
+
 def test_cleaning_customers_twice_changes_nothing(spark, awkward_dir):
     once = load(spark, awkward_dir, "silver_customers")
     assert rows_of(clean_customers(once)) == rows_of(once)

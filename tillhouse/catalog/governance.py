@@ -63,6 +63,7 @@ def create_role_views(
     sources = {table.lower(): table_name(source_db, table) for table in tables}
     shapes = [(table, [name.lower() for name in spark.table(source).columns]) for table, source in sources.items()]
     permitted = permitted_columns(grants, literal_frame(spark, shapes, "table_name string, columns array<string>"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(view_db)}")
     earlier, views = definitions(spark, view_db), {}
     for role, table, columns in collect_bounded(permitted, MAX_VIEWS, "role views"):
         views[role, table] = table_name(view_db, view_name(role, table))

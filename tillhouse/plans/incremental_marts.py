@@ -29,6 +29,7 @@ def run_incremental_marts(
     An order's lines must be delivered with it, and a run must start after a delivery is complete. Each
     portion also leaves its totals per category and month, and gold is summed from those, so a late order
     revises an old month without silver being read again. Stopped at any point, the run can simply be repeated.
+    ``silver`` must be a layer of its own, not one that the full workflow writes.
     """
     spark, job = customers.sparkSession, Job("incremental marts", progress)
     sides = {"shop_orders": orders_folder, "order_lines": lines_folder}
@@ -44,6 +45,8 @@ def run_incremental_marts(
     no_lines = new_lines(literal_frame(spark, [], arrivals.schema))
     silver_lines = StoredTable(spark, f"{silver.path}/silver_lines", no_lines.schema)
     totals = StoredTable(spark, f"{silver.path}/_monthly_sales", monthly_sales(no_lines).schema)
+    if not all(silver_lines.labels()):
+        raise ValueError(f"{silver_lines.path} was built in full, and appending to it would double its lines")
 
     def add(portion: DataFrame, label: str) -> None:
         with job.step("silver"):

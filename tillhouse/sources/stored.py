@@ -66,7 +66,7 @@ class StoredTable:
         return [name for name in self._root.names(VERSIONS_FOLDER) if name.endswith(".json")]
 
     def labels(self) -> list[str]:
-        """The labels of all finished writes, oldest first."""
+        """The labels of all finished writes, oldest first; empty text for a write without one."""
         return [unquote(name.removesuffix(".json").partition("-")[2]) for name in self._version_files()]
 
     def exists(self) -> bool:
