@@ -4,7 +4,7 @@ from random import Random
 import pytest
 
 from tests.support import assert_rows
-from tillhouse.operators import graph
+from tillhouse.operators import components, graph
 from tillhouse.session import literal_frame
 
 SCHEMA = "member bigint, token string"
@@ -37,7 +37,7 @@ def distances(memberships, start: int) -> dict[int, int]:
 def portion_size(request, spark, monkeypatch):
     """With tiny portions a task can simplify next to nothing, as on a graph far larger than any task."""
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    monkeypatch.setattr(graph, "BATCHES_PER_PORTION", 1)
+    monkeypatch.setattr(components, "EDGES_PER_PORTION", request.param)
     spark.conf.set(setting, request.param)
     yield
     spark.conf.unset(setting)

@@ -5,21 +5,19 @@ through the token, so one shared by millions costs only that many rows.
 """
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import blank_to_null
+from tillhouse.operators.components import component_roots
 from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import lookup_join
 from tillhouse.scratch import materialize, materialize_counted
 
-# A task simplifies this many Arrow batches of edges together: a million edges with Spark's default batch size.
-BATCHES_PER_PORTION = 100
 # After this many hops, the parts of the unreached graph that are no larger than this are finished in tasks.
 HOPS_PER_SWEEP = 6
 MAX_TASK_MEMBERSHIPS = 200_000
@@ -31,69 +29,11 @@ def shared_tokens(rows: DataFrame, member: str, columns: Sequence[str]) -> DataF
     return rows.select(F.col(member).alias("member"), F.explode(F.array(*tokens)).alias("token")).dropna()
 
 
-def _leaders(arcs: DataFrame, step: int) -> DataFrame:
-    """For each node, the first-ranked of itself and its neighbours.
-
-    Ranking by id merges a star around its lowest node at once. From the third step on, every other step ranks by
-    a new hash instead, so that a chain shrinks by a constant factor however its ids are arranged.
-    """
-
-    def rank(node: Column) -> Column:
-        return F.xxhash64(F.lit(step), node) if step and step % 2 == 0 else node
-
-    node, best = F.col("node"), F.min_by("other", rank(F.col("other")))
-    return arcs.groupBy("node").agg(F.when(rank(best) < rank(node), best).otherwise(node).alias("leader"))
-
-
-def _edges(links: DataFrame, one: str, other: str) -> DataFrame:
-    """Each link between two different nodes once, as ``node`` < ``other``."""
-    ends = [F.least(one, other).alias("node"), F.greatest(one, other).alias("other")]
-    return links.where(F.col(one) != F.col(other)).select(*ends).distinct()
-
-
-def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a bounded portion of edges at a time by edges to the lowest node that the portion connects them to.
-
-    Like a partial aggregation this changes no result. It saves the many last steps on an almost finished graph.
-    """
-    while portion := list(itertools.islice(batches, BATCHES_PER_PORTION)):
-        nodes, ends = np.unique(np.concatenate(pa.Table.from_batches(portion).columns), return_inverse=True)
-        ends, lowest = ends.reshape(2, -1), np.arange(len(nodes))
-        while ((roots := lowest[ends])[0] != roots[1]).any():
-            np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
-            while (lowest != lowest[lowest]).any():
-                lowest = lowest[lowest]
-        attached = nodes[lowest] != nodes
-        yield pa.record_batch({"node": nodes[lowest][attached], "other": nodes[attached]})
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges that remain between leaders."""
-    led = lookup_join(edges, leaders, "node", spread_by="other")
-    led = lookup_join(led, leaders.toDF("other", "other_leader"), "other", spread_by="node", profile=edges)
-    return _edges(led, "leader", "other_leader").mapInArrow(_as_stars, "node bigint, other bigint")
-
-
 def connected_groups(memberships: DataFrame) -> DataFrame:
-    """Each member that is linked to another, with its ``group_id``, the lowest member, and ``group_size``.
-
-    The graph is contracted until no link is left, in a number of steps logarithmic in the size of its largest
-    group (Bögeholz et al., "In-database connected component analysis", ICDE 2020).
-    """
+    """Each member that is linked to another, with its ``group_id``, the lowest member, and ``group_size``."""
     hubs = memberships.groupBy("token").agg(F.min("member").alias("hub"), F.max("member").alias("last"))
     spokes = lookup_join(memberships, hubs.where(F.col("hub") != F.col("last")), "token", spread_by="member")
-    edges, levels = materialize(_edges(spokes, "member", "hub"), "edges"), []
-    for step in itertools.count():
-        levels.append(_leaders(edges.union(edges.select("other", "node")), step))
-        edges, remaining = materialize_counted(_contract(edges, levels[-1]), "edges")
-        if not remaining:
-            break
-
-    roots = levels.pop()
-    for level in reversed(levels):
-        above = lookup_join(level, roots.toDF("leader", "root"), "leader", "left", spread_by="node")
-        roots = above.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = materialize(roots.toDF("member", "root"), "roots")
+    roots = component_roots(spokes.select("member", "hub")).toDF("member", "root")
     groups = roots.groupBy("root").agg(F.min("member").alias("group_id"), F.count("*").alias("group_size"))
     return lookup_join(roots, groups, "root", spread_by="member").drop("root")
 

@@ -3,15 +3,20 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.storage import Folder
+from tillhouse.session import setting
+from tillhouse.sources.storage import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_materialized: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -27,13 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     """A folder that this application creates for itself and that goes away when it exits."""
     with _lock:
         parent = shared_folder(spark)
         key = (spark.sparkContext.applicationId, parent)
         if key not in _application_folders:
-            _application_folders[key] = Folder(spark, parent).create_temporary("tillhouse")
+            _application_folders[key] = TemporaryFolder(spark, parent, "tillhouse")
         return _application_folders[key]
 
 
@@ -43,7 +48,7 @@ def unique_name(purpose: str) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_application_folder(spark)}/{unique_name(purpose)}"
+    return f"{_application_folder(spark).path}/{unique_name(purpose)}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -52,9 +57,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Later reads prune columns, and the
     optimizer sees the true size when it decides whether a broadcast is safe.
     """
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder, name = _application_folder(rows.sparkSession), unique_name(purpose)
+    rows.write.parquet(f"{folder.path}/{name}")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+    _materialized[stored] = folder, name
+    return stored
 
 
 def materialize_counted(rows: DataFrame, purpose: str, where: Column | None = None) -> tuple[DataFrame, int]:
@@ -62,3 +69,18 @@ def materialize_counted(rows: DataFrame, purpose: str, where: Column | None = No
     seen = Observation()
     counted = rows.observe(seen, F.count_if(F.lit(True) if where is None else where).alias("rows"))
     return materialize(counted, purpose), seen.get["rows"]
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the space of frames that ``materialize`` returned and that nothing will read again. Others are ignored."""
+    for frame in frames:
+        if frame in _materialized:
+            folder, name = _materialized.pop(frame)
+            folder.discard(name)
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a job's shuffle files when it ends, for a chain of jobs that each materialize their result."""
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        yield

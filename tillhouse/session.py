@@ -1,7 +1,8 @@
 """The Spark session that the command line uses, and helpers for working with any session."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -38,6 +39,17 @@ def build_session(app_name: str = "tillhouse") -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run an independent Spark action per item side by side, so small jobs don't leave executors idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

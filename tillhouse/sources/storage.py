@@ -51,12 +51,17 @@ class Folder:
         if not self._storage.rename(draft, target):
             raise OSError(f"Could not create {self.path}/{name}")
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new sub-folder that goes away when the application exits, and return its path."""
-        location = self._at(f"{prefix}-{uuid.uuid4().hex}")
-        self._storage.mkdirs(location)
-        self._storage.deleteOnExit(location)
-        return location.toString()
+
+class TemporaryFolder(Folder):
+    """A new folder inside ``parent`` that this application makes for itself, and that goes away when it exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._storage.mkdirs(self._at(""))
+        self._storage.deleteOnExit(self._at(""))
+
+    def discard(self, name: str) -> None:
+        self._storage.delete(self._at(name), True)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
