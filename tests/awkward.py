@@ -225,7 +225,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         }
         for _ in range(60)
     ]
-    return _sales_feed(random) | {
+    tables = _sales_feed(random) | {
         "shop_customers": customers,
         "shop_orders": orders,
         "order_lines": _with_copies(random, lines),
@@ -236,3 +236,18 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "price_changes": price_changes,
         "access_grants": grants,
     }
+    arrivals = [{"line_id": pick(lines)["line_id"] + pick([0, 0, 1]), "arrived_ts": _moment(random)} for _ in lines]
+    return tables | {
+        "line_arrivals": _with_copies(random, arrivals),
+        "shop_customers_later": _dumped_later(random, customers, "customer_id", ["email", "country", "segment"]),
+        "shop_orders_later": _dumped_later(random, orders, "order_id", ["customer_id", "order_ts", "total_amount"]),
+    }
+
+
+def _dumped_later(random: Random, rows: list[dict], key: str, changing: list[str]) -> list[dict]:
+    """The rows with a few deleted, one inserted, and some given another row's value."""
+    later = [dict(row) for row in rows if random.random() < 0.95] + [rows[0] | {key: 987_654}]
+    for row in random.sample(later, len(later) // 4):
+        column = random.choice(changing)
+        row[column] = random.choice(rows).get(column)
+    return later

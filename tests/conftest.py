@@ -17,6 +17,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -40,12 +42,15 @@ def comparisons(request, spark, data_dir, awkward_dir, empty_dir) -> Iterator[di
     """For each selected ``query`` of the module, its comparisons with the module's ``STATEMENTS``.
 
     They cover the sample tables, tables full of ties and nulls, and empty ones. Small jobs mostly wait for
-    each other, so several run at a time.
+    each other, so several run at a time. SQL cannot state the content keys of the ``FINGERPRINTED`` queries.
     """
 
     def compare(query: Callable[[SparkSession, str], DataFrame], folder: str) -> None:
         result = query(spark, folder)
         assert_plan_is_distributed(result)
+        if query in request.module.FINGERPRINTED:
+            assert result.where("file_content_key IS NULL").isEmpty()
+            result = result.drop("file_content_key")
         assert_matches_sql(result, request.module.STATEMENTS[query], folder)
 
     selected = [item for item in request.session.items if item.module is request.module]

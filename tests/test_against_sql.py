@@ -8,7 +8,7 @@ from tillhouse.catalog import duckdb_sql as catalog_sql
 from tillhouse.catalog import governance, item_schema
 from tillhouse.marts import duckdb_sql as marts_sql
 from tillhouse.marts import queries as marts
-from tillhouse.plans import daily_report, ingestion
+from tillhouse.plans import daily_report, ingestion, lake
 from tillhouse.plans import duckdb_sql as plans_sql
 from tillhouse.reporting import duckdb_sql as reporting_sql
 from tillhouse.reporting import pages, results
@@ -43,6 +43,8 @@ STATEMENTS = {
     ingestion.relational_ingest: plans_sql.RELATIONAL_COLUMN_COUNTS,
     ingestion.keyvalue_ingest: plans_sql.UNWRAPPED_ITEMS,
     ingestion.bronze_ingest: plans_sql.BRONZE_TABLE_COUNTS,
+    lake.lake_refresh: plans_sql.REVISED_FIGURES,
+    lake.bronze_snapshot_changes: plans_sql.CHANGED_VALUES,
     item_schema.schema_discovery: catalog_sql.ATTRIBUTE_USAGE,
     item_schema.item_schema_drift: catalog_sql.MONTHLY_DRIFT,
     governance.governed_view: catalog_sql.PERMITTED_COLUMNS,
@@ -84,6 +86,7 @@ STATEMENTS = {
     identity.customer_identity: analytics_sql.PERSONS,
     identity.near_duplicate_customers: analytics_sql.SIMILAR_NAMES,
 }
+FINGERPRINTED = {diagnostics.last_merge, diagnostics.last_updates, diagnostics.last_inserts}
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)

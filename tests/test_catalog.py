@@ -1,4 +1,6 @@
 import json
+from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,7 +17,6 @@ from tillhouse.catalog.governance import create_role_views
 from tillhouse.catalog.registry import Layer, refresh_partitions, register
 from tillhouse.catalog.schemas import SchemaConflict, widen
 from tillhouse.scratch import unique_name
-from tillhouse.sources.stored import StoredTable
 
 
 @pytest.fixture
@@ -82,7 +83,7 @@ def test_gold_policy_logs_changes_and_applies_none(spark, layer):
     register_vanished(spark, layer, "lost")
     crawl(spark, [layer.path], layer.database, Policy.LOG, f"{layer.path}/_log")
     assert_rows(
-        StoredTable(spark, f"{layer.path}/_log").read().drop("crawled_ts"),
+        spark.read.parquet(f"{layer.path}/_log").drop("file_name", "reason", "crawled_ts"),
         [
             ("changed", "n", "column_retyped", "int", "bigint", 2),
             ("changed", "added", "column_added", None, "boolean", 2),
@@ -124,6 +125,47 @@ def test_compaction_sizes_files_by_partition_and_changes_no_row(spark, fragmente
     assert rows_of(spark.table(fragmented)) == rows
 
 
+def test_a_crawl_keeps_compacted_files_and_the_rows_added_to_them(spark, layer, fragmented):
+    compaction.compact_table(spark, fragmented)
+    spark.sql(f"INSERT INTO {fragmented} VALUES (7, 'a b/c%'), (8, NULL)")
+    rows, files = rows_of(spark.table(fragmented)), set(spark.table(fragmented).inputFiles())
+    assert crawl(spark, [layer.path], layer.database, Policy.UPDATE).isEmpty()
+    assert rows_of(spark.table(fragmented)) == rows
+
+    add_file(spark, layer, "t/part=new", "9L AS value", "true AS added")
+    log = crawl(spark, [layer.path], layer.database, Policy.UPDATE)
+    assert rows_of(log, "column_name", "row_count") == [("added", len(rows) + 1)]
+    assert_rows(spark.table(fragmented).drop("added"), [*rows, (9, "new")])
+    assert files < set(spark.table(fragmented).inputFiles())
+
+
+def test_a_crawl_registers_text_datasets_and_reports_strays(spark, layer):
+    # Made-up files, with a line that is cut off on purpose.
+    root = Path(layer.path)
+    put_file(root, "c/year=2024/a.csv", 'n;code;note\n1;007;"x\ny"\n')
+    put_file(root, "c/year=2025/b.csv", "N;Code;Note;seen\n2;8; z ;2024-01-02\n")
+    put_file(root, "c/year=2025/readme.txt", "Nothing tabular here.\nOr here.\n")
+    put_file(root, "j/a.json", '{"id":\n{"id":1,"geo":{"Lat":2.5}}\n{"id":2,"tags":["a"]}\n')
+    add_file(spark, layer, "p/day=1", "id")
+    put_file(root, "p/day=1/stray.csv", "a,b\n1,2\n")
+    add_file(spark, layer, "torn", "id")
+    put_file(root, "torn/half.parquet", "PAR1")
+    flaws = [
+        ("c", "file_skipped", "year=2025/readme.txt"),
+        ("j", "lines_skipped", "a.json"),
+        ("p", "file_skipped", "day=1/stray.csv"),
+        ("torn", "file_skipped", "half.parquet"),
+        ("torn", "table_unreadable", None),
+    ]
+    for added in ("cjp", ""):
+        log = crawl(spark, [layer.path], layer.database, Policy.UPDATE).select("table_name", "change", "file_name")
+        assert_rows(log, [*flaws, *((name, "table_added", None) for name in added)])
+        typed = [(1, "007", "x\ny", None, 2024), (2, "8", " z ", date(2024, 1, 2), 2025)]
+        assert_rows(spark.table(layer.name("c")), typed)
+        assert_rows(spark.table(layer.name("j")).select("id", "geo.Lat", "tags"), [(1, 2.5, None), (2, None, ["a"])])
+        assert [spark.table(layer.name(name)).count() for name in "jp"] == [2, 1]
+
+
 def test_a_stop_between_partitions_loses_and_doubles_nothing(spark, fragmented, monkeypatch):
     rows, run_sql, switched = rows_of(spark.table(fragmented)), spark.sql, []
 
@@ -180,6 +222,8 @@ def test_unknown_folders_become_tables_partitions_and_types(spark, tmp_path):
     put_file(tmp_path, "mixed/x.csv", "left,right\ntrue,1e5\n")
     pq.write_table(pa.table({"k": [1.5]}), tmp_path / "mixed" / "y.csv")
     found = discover_tables(spark, tmp_path)
+    assert rows_of(found.where("skipped IS NOT NULL"), "location") == [("logs/readme.txt",)]
+    found = found.where("skipped IS NULL")
     assert_rows(
         found.select("location", "format", "file_count", "column_name", "data_type", "is_partition"),
         [
@@ -201,3 +245,22 @@ def test_unknown_folders_become_tables_partitions_and_types(spark, tmp_path):
     )
     names = {name for (name,) in rows_of(found, "table_name")}
     assert len(names) == 4 and {"feed", "logs__web"} < names
+
+
+def test_a_file_is_judged_by_all_its_lines_whatever_its_name(spark, tmp_path):
+    # The first line of the first file is cut off on purpose, made up for this test.
+    put_file(tmp_path, "damaged/_a.json", 'd":1}\n' + '{"id":2}\n' * 100)
+    lines = ['{"a":1}\n', '{"b":2,"c":3}\n']
+    put_file(tmp_path, "shuffled/one.json", "".join(lines))
+    put_file(tmp_path, "shuffled/two.json", "".join(lines[::-1]))
+    for name in ("uploads/a.csv", "uploads/_b.csv", "uploads/_temporary/c.csv"):
+        put_file(tmp_path, name, "x,y\n1,2\n")
+    found = discover_tables(spark, tmp_path).select("location", "file_count", "column_name", "skipped")
+    expected = [
+        ("damaged", 1, "id", None),
+        ("damaged/_a.json", None, None, "1 of its lines are no JSON objects"),
+        *(("shuffled", 2, name, None) for name in "abc"),
+        *(("uploads", 2, name, None) for name in "xy"),
+        ("uploads/_temporary/c.csv", None, None, "in a hidden folder"),
+    ]
+    assert_rows(found, expected)

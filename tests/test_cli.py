@@ -2,16 +2,16 @@ import pytest
 
 from tests.support import put_file, rows_of
 from tillhouse.cli import main
-from tillhouse.sales.warehouse import SalesWarehouse
 from tillhouse.scratch import unique_name
 
 
 def test_the_sales_load_runs_from_the_command_line(spark, tmp_path):
-    put_file(tmp_path, "supply_sales/raw-data/a.csv", "header\nSO1,1,2024-01-05,,,bolt,1,2")
+    put_file(tmp_path, "drop/a.txt", "header\nSO1,1,2024-01-05,,,bolt,1,2")
+    database, feed = unique_name("sales"), ["--prefix", "drop/", "--pattern", r".*\.txt", "--archive-prefix", "old/"]
     arguments = ["sales-load", "--stage", str(tmp_path), "--target", f"{tmp_path}/out", "--run-ts", "2024-02-01T02:00"]
-    assert main(arguments, spark) == 0
-    assert rows_of(SalesWarehouse(spark, tmp_path / "out").processed.read(), "item") == [("bolt",)]
-    assert (tmp_path / "supply_sales/archive/20240201_020000/a.csv").is_file()
+    assert main([*arguments, "--database", database, *feed], spark) == 0
+    assert rows_of(spark.table(f"{database}.sales_processed"), "item") == [("bolt",)]
+    assert (tmp_path / "old/20240201_020000/a.txt").is_file()
 
 
 def test_an_analysis_is_published_and_can_be_exported(spark, data_dir, tmp_path, capsys):

@@ -7,14 +7,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, assert_rows, at, fail_at, files_under, put_file, rows_of, write_tables
+from tillhouse.catalog.registry import Layer
 from tillhouse.plans.sales_load import backfill_month, run_sales_load
 from tillhouse.plans.steps import StepFailed
-from tillhouse.sales import duckdb_sql, landed, revenue
-from tillhouse.sales.feed import LANDING_PREFIX
-from tillhouse.sales.warehouse import SalesWarehouse, StreamedSales
+from tillhouse.sales import diagnostics, duckdb_sql, landed, revenue
+from tillhouse.sales.feed import ERROR_TYPES, FIELDS, PROCESSED_TYPES, SUPPLY_SALES, content_key
+from tillhouse.sales.warehouse import SalesWarehouse
+from tillhouse.scratch import unique_name
+from tillhouse.sources.csv_records import read_csv_records
+from tillhouse.sources.stage import list_files
 from tillhouse.streaming.runner import StreamOptions
 from tillhouse.streaming.sales import stream_sales_load
 
+LANDING_PREFIX = SUPPLY_SALES.prefix
 FIRST_RUN, SECOND_RUN = at("2024-04-01 02:00"), at("2024-05-01 02:00")
 FIRST_FILES = {
     ("a.csv", "2024-03-01 10:00"): [
@@ -53,7 +58,7 @@ def land(stage, files) -> None:
         put_file(stage, LANDING_PREFIX + name, "\n".join(["header", *records]), modified)
 
 
-def assert_both_runs_loaded(warehouse: SalesWarehouse | StreamedSales) -> None:
+def assert_both_runs_loaded(warehouse: SalesWarehouse) -> None:
     file = f"substr(file_name, {len(LANDING_PREFIX) + 1}, 1)"
     shown = ["sales_order_number", "int(quantity)", "isnull(tax)", file, "file_row_number", "created_ts", "modified_ts"]
     assert_rows(
@@ -85,12 +90,12 @@ def assert_both_runs_loaded(warehouse: SalesWarehouse | StreamedSales) -> None:
 @pytest.fixture
 def places(tmp_path):
     land(tmp_path / "stage", FIRST_FILES)
-    return tmp_path / "stage", tmp_path / "target"
+    return tmp_path / "stage", Layer(unique_name("sales"), f"{tmp_path}/target")
 
 
 def test_two_runs_then_a_lost_month_is_rebuilt(spark, places):
     stage, target = places
-    february = run_sales_load(spark, stage, target, FIRST_RUN).processed.folders(["2024-02"])
+    february = run_sales_load(spark, stage, target, FIRST_RUN).processed.folders(["2024-02-29"])
     land(stage, SECOND_FILES)
     warehouse = run_sales_load(spark, stage, target, SECOND_RUN)
     assert_both_runs_loaded(warehouse)
@@ -101,11 +106,11 @@ def test_two_runs_then_a_lost_month_is_rebuilt(spark, places):
     }
 
     complete = rows_of(warehouse.processed.read())
-    warehouse.processed.replace_slices(warehouse.processed.read([]), ["2024-01"])
+    warehouse.processed.write(warehouse.processed.read([]), "loss", warehouse.processed.slices()[:-1])
     for _ in range(2):
         backfill_month(spark, stage, target, date(2024, 1, 1))
         assert rows_of(warehouse.processed.read()) == complete
-    assert warehouse.processed.folders(["2024-02"]) == february
+    assert warehouse.processed.folders(["2024-02-29"]) == february
     assert files_under(stage) == archive
 
 
@@ -135,7 +140,7 @@ def test_a_new_run_first_completes_a_stopped_one(spark, places):
 
 
 def test_a_run_without_files_changes_nothing(spark, tmp_path):
-    warehouse = run_sales_load(spark, tmp_path / "stage", tmp_path / "target", FIRST_RUN)
+    warehouse = run_sales_load(spark, tmp_path / "stage", Layer.scratch(spark, "sales"), FIRST_RUN)
     assert warehouse.processed.read().isEmpty() and warehouse.errors.read().isEmpty()
 
 
@@ -148,6 +153,49 @@ def test_the_stream_equals_the_batch_load_and_a_replay_adds_nothing(spark, place
     assert len(files_under(stage / LANDING_PREFIX)) == 5
 
 
+def test_the_stream_loads_a_batch_of_hidden_names_at_its_own_time(spark, places):
+    stage, target = places
+    stream_sales_load(spark, stage, target, lambda: FIRST_RUN)
+    land(stage, {("_b.csv", "2024-04-02"): ["SO20,1,2024-01-11,Lu,lu@example.com,pin,1,1,0,NEW"]})
+    for run_ts in (SECOND_RUN, at("2024-06-01")):
+        processed = stream_sales_load(spark, stage, target, lambda: run_ts).processed.read()
+        assert rows_of(processed.where("sales_order_number = 'SO20'"), "created_ts") == [(SECOND_RUN,)]
+
+
+def test_one_late_line_rewrites_one_day_and_inserts_rewrite_none(spark, places):
+    stage, target = places
+    before = run_sales_load(spark, stage, target, FIRST_RUN).processed.folders(["2024-01-05"])
+    land(stage, SECOND_FILES)
+    without_catalog = Layer(unique_name("sales"), target.path)
+    warehouse = run_sales_load(spark, stage, without_catalog, SECOND_RUN)
+    assert_both_runs_loaded(warehouse)
+    assert warehouse.processed.obsolete_folders() == before
+    for table, types in {"sales_processed": PROCESSED_TYPES, "sales_errors": ERROR_TYPES}.items():
+        assert spark.table(without_catalog.name(table)).dtypes == list(types.items())
+    assert (spark.table("sales_bronze").count(), spark.table("sales_latest").count()) == (4, 3)
+
+
+def test_a_file_with_an_unclosed_quote_is_named_and_not_loaded(spark, tmp_path):
+    line = "SO{},1,2024-01-05,Ada,ada@example.com,bolt,1,10.00,0.80,{}NEW".format
+    # The first file is broken on purpose, made up for this test.
+    files = {("bad.csv", "2024-03-01"): [line(1, '"'), line(2, "")], ("good.csv", "2024-03-01"): [line(3, "")]}
+    land(tmp_path, files)
+    warehouse = run_sales_load(spark, tmp_path, Layer.scratch(spark, "sales"), FIRST_RUN)
+    assert rows_of(warehouse.processed.read(), "sales_order_number") == [("SO3",)]
+    errors = rows_of(warehouse.errors.read(), "file_name", "error_reason")
+    assert errors == [(f"{LANDING_PREFIX}bad.csv", "Unclosed Quote")]
+
+
+def test_the_content_key_depends_on_neither_line_ends_quoting_nor_blocks(spark, tmp_path):
+    records = [f"SO{number},1" for number in range(20)]
+    put_file(tmp_path, "lf", "\n".join(["h", *records]))
+    put_file(tmp_path, "crlf", "\r\n".join(["H", *records, ""]).replace(",1", ',"1",'))
+    put_file(tmp_path, "reversed", "\n".join(["h", *records[::-1]]))
+    scans = [read_csv_records(list_files(spark, tmp_path), tmp_path, FIELDS, block_bytes=size) for size in (30, 9999)]
+    split, whole = (dict(rows_of(scan.groupBy("file_name").agg(content_key()))) for scan in scans)
+    assert split == whole and whole["lf"] == whole["crlf"] != whole["reversed"]
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize(
     "query, sql",
@@ -185,6 +233,13 @@ def test_content_keys_depend_on_records_and_order_but_not_on_line_numbers(spark,
     assert keys["one.csv"] == keys["same.csv"] and len(set(keys.values()) - {None}) == 3
 
 
+def test_an_update_keeps_the_content_key_of_the_first_file(spark, tmp_path):
+    line = {"line_no": 2, "sales_order_number": "SO1", "order_date": "2024-01-05", "email": "e", "item": "i"}
+    folder = landing_log(tmp_path, {f"{n}.csv": [line | {"quantity": n, "unitprice": "1"}] for n in "12"})
+    keys = dict(rows_of(landed.sales_bronze_view(spark, folder), "quantity", "file_content_key"))
+    assert rows_of(diagnostics.last_updates(spark, folder), "quantity", "file_content_key") == [(2, keys[1])]
+
+
 def test_revenue_is_null_only_while_it_is_too_large(spark, tmp_path):
     line = {"line_no": 2, "sales_order_number": "SO1", "order_date": "2024-01-05", "email": "e", "item": "i"}
     prices = {"1.csv": "9e33", "2.csv": "1.5", "3.csv": "2"}

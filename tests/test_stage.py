@@ -9,16 +9,22 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, files_under, put_file, rows_of
-from tillhouse.scratch import materialize
-from tillhouse.sources.csv_records import find_records, read_csv_records
+from tillhouse.functions.text import replace_prefix
+from tillhouse.sources import stage
+from tillhouse.sources.csv_records import find_records, read_csv_records, read_lines, scan_csv_files
 from tillhouse.sources.stage import describe_stage, list_files, move_files
 
 FIELDS = ["a", "b", "c"]
 ODD_NAMES = ["in/_hidden.csv", "in/.dot/x.csv", "in/week 1 +5%20.csv", "in/[a]*{b}:é.csv", "in/in/again.csv.gz"]
 
 
+def archived_name():
+    return replace_prefix("file_name", "in/", F.lit("out/"))
+
+
 def parsed(text: str) -> list[list[str]]:
     return [record for record in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if record]
 
@@ -36,7 +42,7 @@ def md5(text: str) -> str:
 @given(st.lists(st.sampled_from(['"', '"', ",", "\n", "\r\n", "a", "é"]), max_size=14).map("".join))
 def test_records_are_cut_where_a_csv_parser_cuts_them(text):
     data = text.encode()
-    starts, ends, _ = find_records(data, ",")
+    starts, ends, *_ = find_records(data, ",")
     assert [parsed(data[start:end].decode()) for start, end in zip(starts, ends)] == [[r] for r in parsed(text)]
 
 
@@ -46,7 +52,7 @@ def test_dialects_and_ragged_records(spark, tmp_path):
     put_file(tmp_path, "in/empty.csv", "")
     put_file(tmp_path, "in/header.csv", "a,b,c")
     assert_rows(
-        read_csv_records(list_files(spark, tmp_path, "in/"), tmp_path, FIELDS),
+        scan_csv_files(list_files(spark, tmp_path, "in/"), tmp_path, FIELDS),
         [(*record, md5(text), "in/a.csv", at("2024-03-10 02:30:00.000007")) for record in expected_records(text)],
     )
 
@@ -68,20 +74,45 @@ def test_a_file_split_into_blocks_reads_the_same(spark, tmp_path, block_bytes):
     text = "\ufeff" + "".join(lines) + "end"
     for name, content in {"one": text, "same": text, "other": text + "!"}.items():
         put_file(tmp_path, name, content)
-    records = read_csv_records(list_files(spark, tmp_path), tmp_path, FIELDS, block_bytes=block_bytes)
+    records = scan_csv_files(list_files(spark, tmp_path), tmp_path, FIELDS, block_bytes=block_bytes)
     assert_rows(records.where("file_name = 'one'").select(*FIELDS, "file_row_number"), expected_records(text))
     keys = dict(rows_of(records.select("file_name", "file_content_key").distinct()))
     assert keys["one"] == keys["same"] != keys["other"]
 
 
-def test_a_split_file_can_have_its_true_md5(spark, tmp_path):
+def test_a_split_file_has_its_true_md5(spark, tmp_path):
     text = "h\n" + "1;2\n" * 50
     put_file(tmp_path, "a", text)
-    options = {"separator": ";", "block_bytes": 64, "whole_file_md5": True}
-    records = read_csv_records(list_files(spark, tmp_path), tmp_path, FIELDS, **options)
+    options = {"separator": ";", "block_bytes": 64}
+    records = scan_csv_files(list_files(spark, tmp_path), tmp_path, FIELDS, **options)
     assert rows_of(records, "b", "file_content_key") == [("2", md5(text))] * 50
 
 
+@pytest.mark.parametrize("block_bytes", [16, 1000])
+def test_an_unclosed_quote_is_marked_wherever_it_ends(spark, tmp_path, block_bytes):
+    start = 'h\n1,"open\n' + "2,plain\n" * 9
+    files = {"to_the_end": start, "to_a_later_field": start + '3,"a, b"\n4,x\n', "sound": start + '3",5" nail\n'}
+    for name, text in files.items():
+        put_file(tmp_path, name, text)
+    records = read_csv_records(list_files(spark, tmp_path), tmp_path, FIELDS, block_bytes=block_bytes)
+    assert rows_of(records.where("file_row_number IS NULL"), "file_name") == [("to_a_later_field",), ("to_the_end",)]
+
+
+def test_lines_are_the_same_in_blocks(spark, tmp_path):
+    lines = [f"{'é' * number}|" for number in range(30)]
+    put_file(tmp_path, "_a", "\ufeff" + "\n\n".join(lines))
+    assert_rows(read_lines(list_files(spark, tmp_path), tmp_path, 11), [("_a", line) for line in lines])
+
+
+def test_a_tree_too_large_for_one_task_is_listed_in_several_jobs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stage, "FOLDERS_PER_WALK", 2)
+    monkeypatch.setattr(stage, "ENTRIES_PER_BATCH", 3)
+    names = ["top", *(f"{a}/{b}/{c}/_f" for a in range(3) for b in range(3) for c in range(2))]
+    for name in names:
+        put_file(tmp_path, name, "")
+    assert rows_of(list_files(spark, tmp_path), "file_name", "size_bytes") == [(name, 0) for name in sorted(names)]
+
+
 def test_the_oldest_selected_copy_is_the_original(spark, tmp_path):
     files = {"z.csv": "2025-01-01", "y.csv": "2025-01-01", "a.csv": "2025-02-01", "old.CSV": "2024-01-01"}
     for name, modified in files.items():
@@ -102,11 +133,11 @@ def test_the_oldest_selected_copy_is_the_original(spark, tmp_path):
 def test_moving_keeps_sub_paths_and_can_be_repeated(spark, tmp_path):
     for name in [*ODD_NAMES, "inside/stays"]:
         put_file(tmp_path, name, name)
-    listing = materialize(list_files(spark, tmp_path), "listing")
+    listing = list_files(spark, tmp_path)
     # An object store renames by copying, so a stop can leave a file in both places.
     put_file(tmp_path, "out/_hidden.csv", "in/_hidden.csv")
-    move_files(listing.where("file_name LIKE '%week%'"), tmp_path, "in/", "out/")
-    assert move_files(listing, tmp_path, "in/", "out/") == len(ODD_NAMES)
+    move_files(listing.where("file_name LIKE '%week%'"), tmp_path, archived_name())
+    assert move_files(listing, tmp_path, archived_name()) == len(ODD_NAMES)
     archived = {"out" + name[2:]: name.encode() for name in ODD_NAMES}
     assert files_under(tmp_path) == archived | {"inside/stays": b"inside/stays"}
 
@@ -115,17 +146,17 @@ def test_moving_never_replaces_other_content(spark, tmp_path):
     put_file(tmp_path, "in/a", "new")
     put_file(tmp_path, "out/a", "old")
     with pytest.raises(PythonException, match="already archived"):
-        move_files(list_files(spark, tmp_path, "in/"), tmp_path, "in/", "out/")
+        move_files(list_files(spark, tmp_path, "in/"), tmp_path, archived_name())
     assert files_under(tmp_path) == {"in/a": b"new", "out/a": b"old"}
 
 
 def test_a_file_that_changed_after_listing_stays_to_be_read_again(spark, tmp_path):
     put_file(tmp_path, "in/growing", "1")
     put_file(tmp_path, "in/resent", "old")
-    listing = materialize(list_files(spark, tmp_path), "listing")
-    move_files(listing.where("file_name = 'in/resent'"), tmp_path, "in/", "out/")
+    listing = list_files(spark, tmp_path)
+    move_files(listing.where("file_name = 'in/resent'"), tmp_path, archived_name())
     put_file(tmp_path, "in/growing", "12")
     put_file(tmp_path, "in/resent", "new", "2025-02-01")
-    move_files(listing, tmp_path, "in/", "out/")
+    move_files(listing, tmp_path, archived_name())
     assert files_under(tmp_path / "in") == {"growing": b"12", "resent": b"new"}
     assert files_under(tmp_path / "out") == {"growing": b"12", "resent": b"old"}

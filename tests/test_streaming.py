@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_rows, at, fail_at, rows_of, table
+from tillhouse.catalog.batches import BatchTable
+from tillhouse.catalog.registry import Layer
 from tillhouse.sources.schemas import SCHEMAS
-from tillhouse.sources.stored import StoredTable
-from tillhouse.streaming import history
 from tillhouse.streaming.bookmarks import process_unseen
 from tillhouse.streaming.clicks import match_clicks_to_orders
 from tillhouse.streaming.orders import alert_on_card_velocity, keep_customer_totals
@@ -24,13 +24,18 @@ MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 
 
 @pytest.fixture
-def feed(spark, tmp_path):
+def target(spark) -> Layer:
+    return Layer.scratch(spark, "stream")
+
+
+@pytest.fixture
+def feed(spark, tmp_path, target):
     def run(job, **batches: tuple[list[dict], ...]):
         def drain(index: int, options: StreamOptions):
             for name, rows in batches.items():
                 table(spark, name, *rows[index]).coalesce(1).write.parquet(str(tmp_path / name / str(index)))
             streams = [file_stream(spark, str(tmp_path / name), SCHEMAS[name]) for name in batches]
-            return job(*streams, location=str(tmp_path / "job"), options=options)
+            return job(*streams, target=target, options=options)
 
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             drain(0, StreamOptions(state_partitions=2, after_batch=fail_at(0)))
@@ -60,20 +65,26 @@ def test_copies_of_a_touch_in_different_batches_are_stored_once(feed):
     ]
 
 
-def test_input_beyond_the_allowed_disorder_is_reported(feed, caplog):
-    old = touch(1, None, NOW - 30 * DAY)
-    feed(store_touches, campaign_touches=([old, touch(2, None)], [touch(3, None)], [old]))
-    assert "Batch 2 held 1 rows too far out of order" in caplog.text
+def test_a_new_touch_far_behind_the_stream_is_stored_once(feed):
+    old, new_but_late = (touch(number, NOW - 30 * DAY, NOW - 30 * DAY) for number in (1, 4))
+    batches = [old, touch(2, None)], [touch(3, None, NOW + 9000 * DAY)], [old, new_but_late, new_but_late]
+    assert rows_of(feed(store_touches, campaign_touches=batches), "touch_id") == [(1,), (2,), (3,), (4,)]
+
 
+def test_a_new_touch_far_behind_the_stream_is_counted_once(feed):
+    old, new_but_late = (touch(number, NOW - 30 * DAY, NOW - 30 * DAY) for number in (1, 4))
+    batches = [old, touch(2, NOW)], [touch(3, NOW)], [old, new_but_late, new_but_late]
+    assert rows_of(feed(count_hourly_engagement, campaign_touches=batches), "touches") == [(2,), (2,)]
 
-def test_hourly_counts_are_revised_and_untimely_touches_set_aside(spark, feed, tmp_path):
+
+def test_hourly_counts_are_revised_and_untimely_touches_set_aside(spark, feed, target):
     first = [touch(1, NOW - DAY, touch_type="sent"), touch(2, NOW + DAY, channel="sms"), touch(3, None)]
     second = [*first, touch(4, NOW - DAY, touch_type="clicked"), touch(5, NOW + DAY + MINUTE)]
     assert_rows(
         feed(count_hourly_engagement, campaign_touches=(first, second)),
         [(at("2024-03-09 02:00"), None, 2, 1, 0, 1), (at("2024-03-11 02:00"), "sms", 1, 0, 0, 0)],
     )
-    assert rows_of(StoredTable(spark, tmp_path / "job" / "set_aside").read(), "touch_id") == [(3,), (5,)]
+    assert rows_of(spark.table(target.name("touches_set_aside")), "touch_id") == [(3,), (5,)]
 
 
 def test_a_very_late_order_raises_a_card_alert(feed):
@@ -132,8 +143,8 @@ def test_ticket_state_ignores_copies_and_unreadable_items(feed):
     )
 
 
-def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
-    inbox, location = str(tmp_path / "in"), str(tmp_path / "job")
+def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path, target):
+    inbox = str(tmp_path / "in")
 
     def deliver(touch_id: int) -> None:
         table(spark, "campaign_touches", touch(touch_id, NOW)).write.mode("append").parquet(inbox)
@@ -145,8 +156,8 @@ def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
     deliver(1)
     options = StreamOptions("1 second", state_partitions=2, after_batch=deliver_then_stop)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        store_touches(file_stream(spark, inbox, SCHEMAS["campaign_touches"]), location, options)
-    assert rows_of(StoredTable(spark, f"{location}/touches").read(), "touch_id") == [(1,), (2,)]
+        store_touches(file_stream(spark, inbox, SCHEMAS["campaign_touches"]), target, options)
+    assert rows_of(spark.table(target.name("touches")), "touch_id") == [(1,), (2,)]
 
 
 def test_a_bookmark_belongs_to_one_job_and_a_failure_does_not_move_it(spark, tmp_path):
@@ -172,9 +183,17 @@ def test_a_bookmark_belongs_to_one_job_and_a_failure_does_not_move_it(spark, tmp
     assert (run("a"), run("a"), run("b")) == ([2, 3], [], [1, 2, 3])
 
 
-def test_merged_periods_are_few_and_cover_every_day():
-    day = 86_400_000_000
-    days = [day * number**2 for number in range(-3, 200)]
-    periods = history.merge_periods(days, 5)
-    assert len(periods) == history.MAX_PERIODS and history.merge_periods([], 5) == []
-    assert all(any(start <= one - 5 and one + day + 5 <= stop for start, stop in periods) for one in days)
+@pytest.mark.parametrize("job", [alert_on_card_velocity, match_clicks_to_orders])
+def test_one_late_order_reads_a_small_part_of_the_history(feed, monkeypatch, job):
+    opened, folders = [], BatchTable.folders
+
+    def noting(table: BatchTable, slices=None) -> list[str]:
+        if opened or table.has("batch_1"):
+            opened.extend(folders(table, slices))
+        return folders(table, slices)
+
+    monkeypatch.setattr(BatchTable, "folders", noting)
+    history = [order(n, NOW + n % 9 * DAY, customer_id=n, card_token=str(n)) for n in range(90)]
+    batches = {"shop_orders": (history, [history[4] | {"order_id": 99}])}
+    feed(job, **({"campaign_touches": ([], [])} if job is match_clicks_to_orders else {}), **batches)
+    assert 0 < len(set(opened)) <= 4

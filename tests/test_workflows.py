@@ -6,21 +6,20 @@ from decimal import Decimal
 from unittest.mock import Mock
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, fail_at, put_file, rows_of, table, write_tables
 from tillhouse.catalog.registry import Layer
-from tillhouse.marts.gold import suspicious_orders
-from tillhouse.marts.silver import clean_customers, load
+from tillhouse.marts.gold import GOLD, suspicious_orders
+from tillhouse.marts.silver import SILVER, clean_customers, current_tickets, load
 from tillhouse.plans import ingestion
 from tillhouse.plans.customer_marts import run_customer_marts, run_gold_crawl
-from tillhouse.plans.incremental_marts import run_incremental_marts
+from tillhouse.plans.incremental_marts import line_outcomes, run_incremental_marts
 from tillhouse.plans.steps import StepFailed
 from tillhouse.scratch import unique_name
-from tillhouse.session import literal_frame
+from tillhouse.session import concurrently, literal_frame
 from tillhouse.sources.keyvalue import read_support_items
 from tillhouse.sources.relational import open_source
-from tillhouse.sources.stored import StoredTable
 
 
 def table_names(spark, layer: Layer) -> set[str]:
@@ -33,8 +32,9 @@ def test_ingested_bronze_feeds_the_customer_workflow(spark, awkward_dir, tmp_pat
         ingestion.run_bronze_ingest(
             spark, "qa", awkward_dir, awkward_dir, Layer(database + "_{env}", f"{tmp_path}/{{env}}")
         )
-    assert (tmp_path / "qa/mysql-data/OrderService/order_lines").is_dir()
-    assert rows_of(spark.table(f"{database}_qa.order_lines")) == rows_of(load(spark, awkward_dir, "order_lines"))
+    source = rows_of(load(spark, awkward_dir, "order_lines"))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/qa/mysql-data/OrderService/order_lines")) == source
+    assert rows_of(spark.table(f"{database}_qa.order_lines")) == source
 
     silver, gold = Layer.scratch(spark, "silver"), Layer.scratch(spark, "gold")
     with pytest.raises(StepFailed) as failure:
@@ -59,9 +59,15 @@ def test_unlisted_attributes_and_unreadable_items_are_kept(spark, tmp_path):
     # The second item is cut off on purpose, made up for this test.
     items = [keys | {"item": json.dumps(kept | {"status": {"S": "open"}})}, keys | {"item": '{"status":{"S'}]
     ingestion.run_keyvalue_ingest(spark, write_tables(tmp_path, support_items=items), tmp_path / "bronze")
-    (stored,) = ingestion.bronze_copy(spark, tmp_path / "bronze", "support_items").read().collect()
+    (stored,) = spark.read.parquet(ingestion.bronze_folder(tmp_path / "bronze", "support_items")).collect()
     assert (stored.status, stored.item) == ("open", items[0]["item"])
-    assert_rows(StoredTable(spark, tmp_path / "bronze/unreadable/support_items").read(), [items[1].values()])
+    assert_rows(spark.read.parquet(f"{tmp_path}/bronze/unreadable/support_items"), [items[1].values()])
+
+
+def test_an_item_that_repeats_a_key_is_read(spark):
+    item = '{"note":{"S":"a"},"note":{"S":"b"},"status":{"S":"open"},"status":{"S":"pending"}}'
+    tickets = current_tickets(table(spark, "support_items", {"ticket_id": 1, "item": item}))
+    assert rows_of(tickets, "ticket_id", "status") == [(1, "pending")]
 
 
 def test_item_export_files_give_typed_keys(spark, tmp_path):
@@ -85,35 +91,55 @@ def test_a_database_table_is_read_over_key_ranges(spark, bounds, split):
     assert "not-a-secret" not in repr(source)
 
 
-def test_incremental_runs_revise_old_months_and_survive_a_stop(spark, tmp_path):
-    customers, products = table(spark, "shop_customers", {"customer_id": 1}), table(
-        spark, "products", {"product_id": 1}
-    )
-    silver, gold = Layer.scratch(spark, "silver"), Layer.scratch(spark, "gold")
-    arguments = (str(tmp_path / "orders"), str(tmp_path / "lines"), customers, products, silver, gold)
-
-    def deliver(order_id: int, price: str) -> None:
-        order = {"order_id": order_id, "customer_id": 1, "order_ts": at("2024-01-31"), "total_amount": Decimal(price)}
-        line = {"line_id": order_id, "order_id": order_id, "product_id": 1, "quantity": 1, "unit_price": Decimal(price)}
-        table(spark, "shop_orders", order).write.mode("append").parquet(arguments[0])
-        table(spark, "order_lines", line, line).write.mode("append").parquet(arguments[1])
-
-    deliver(1, "1.00")
-    assert rows_of(run_incremental_marts(*arguments), "units", "avg_price") == [(1, 1.0)]
-    deliver(2, "2.00")
-    with pytest.raises(StreamingQueryException, match="'totals'"):
-        run_incremental_marts(*arguments, progress=fail_at("totals"))
-    for _ in range(2):
-        assert rows_of(run_incremental_marts(*arguments), "units", "avg_price") == [(2, 1.5)]
-    assert rows_of(spark.table(silver.name("silver_lines")), "line_id") == [(1,), (2,)]
-
-
-def test_incremental_runs_refuse_a_silver_layer_that_was_built_in_full(spark, awkward_dir, tmp_path):
-    silver, gold = Layer.scratch(spark, "silver"), Layer.scratch(spark, "gold")
-    silver.publish("silver_lines", load(spark, awkward_dir, "silver_lines"))
-    static = [load(spark, awkward_dir, name) for name in ("shop_customers", "products")]
-    with pytest.raises(ValueError, match="built in full"):
-        run_incremental_marts(str(tmp_path), str(tmp_path), *static, silver, gold)
+def test_lines_reach_silver_whichever_run_brings_their_order(spark):
+    bronze, silver, gold = (Layer.scratch(spark, name) for name in ("bronze", "silver", "gold"))
+    start = {"shop_customers": [{"customer_id": 1}], "products": [{"product_id": 1}]}
+    for name in ("shop_customers", "products", "shop_orders", "order_lines"):
+        bronze.publish(name, table(spark, name, *start.get(name, [])))
+
+    def run(order_ids: list[int], line_ids: list[int], progress=None) -> list[tuple]:
+        order = {"customer_id": 1, "order_ts": at("2024-01-31"), "total_amount": Decimal(1)}
+        orders = [order | {"order_id": n} for n in order_ids]
+        line = {"product_id": 1, "quantity": 1}
+        lines = [line | {"line_id": n, "order_id": n // 10, "unit_price": Decimal(n)} for n in line_ids]
+        table(spark, "shop_orders", *orders).write.insertInto(bronze.name("shop_orders"))
+        table(spark, "order_lines", *lines).write.insertInto(bronze.name("order_lines"))
+        run_incremental_marts(spark, bronze.database, silver, gold, ["pricing_trends"], progress)
+        return rows_of(spark.table(gold.name("pricing_trends")), "units", "avg_price")
+
+    assert run([1], [10, 10, 21, 90]) == [(1, 10.0)]
+    with pytest.raises(StepFailed, match="'bookmark'"):
+        run([2], [10, 11, 21], fail_at("bookmark"))
+    assert run([], []) == [(3, 14.0)]
+    outcomes = rows_of(line_outcomes(spark, silver), "line_id", "state", "arrived_run", "settled_run")
+    assert outcomes == [(10, "loaded", 1, 1), (11, "loaded", 2, 2), (21, "loaded", 1, 2), (90, "waiting", 1, None)]
+
+    bronze.publish("shop_orders", table(spark, "shop_orders"))
+    with pytest.raises(ValueError, match="shop_orders did not just grow"):
+        run([], [])
+
+
+def test_incremental_runs_continue_from_a_full_run_and_equal_a_rebuild(spark, awkward_dir):
+    bronze, silver, gold = (Layer.scratch(spark, name) for name in ("bronze", "silver", "gold"))
+    sources = {name: load(spark, awkward_dir, name) for recipe in SILVER.values() for name in recipe.sources()}
+
+    def delivery(name: str, number: int):
+        return sources[name].where(F.pmod(F.hash("*"), F.lit(2 if name == "support_items" else 3)) == number)
+
+    def assert_equals_rebuild(name: str) -> None:
+        def rebuilt(table: str):
+            return (SILVER | GOLD)[table].build(rebuilt) if table not in sources else spark.table(bronze.name(table))
+
+        assert_rows(spark.table((silver if name in SILVER else gold).name(name)), rows_of(rebuilt(name)))
+
+    concurrently(spark, lambda name: bronze.publish(name, delivery(name, 0)), sources)
+    run_customer_marts(spark, bronze.database, silver, gold)
+    for number, step in [(1, "silver_lines"), (2, "fraud_detection")]:
+        concurrently(spark, lambda name: delivery(name, number).write.insertInto(bronze.name(name)), sources)
+        with pytest.raises(StepFailed, match=step):
+            run_incremental_marts(spark, bronze.database, silver, gold, progress=fail_at(step))
+        run_incremental_marts(spark, bronze.database, silver, gold)
+        concurrently(spark, assert_equals_rebuild, SILVER | GOLD)
 
 
 def test_cleaning_customers_twice_changes_nothing(spark, awkward_dir):

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.catalog.registry import Layer
 from tillhouse.functions.text import blank_to_null, cleaned
 from tillhouse.functions.times import month_of
-from tillhouse.scratch import scratch_path
-from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.tables import read_table
 
 # 2**14 registers: at most 16 KB per sketch, with a standard error below 1%.
@@ -68,9 +67,8 @@ def heavy_values(rows: DataFrame, fields: list[str]) -> DataFrame:
 
 def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers reached, from stored sketches that also give the totals without the touches."""
-    sketches = StoredTable(spark, scratch_path(spark, "reach"))
-    sketches.replace(reach_sketches(read_table(spark, data_dir, "campaign_touches")))
-    return reach_from_sketches(sketches.read())
+    sketches = reach_sketches(read_table(spark, data_dir, "campaign_touches"))
+    return reach_from_sketches(Layer.scratch(spark, "gold").publish("reach_sketches", sketches))
 
 
 def approx_order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

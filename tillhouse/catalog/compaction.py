@@ -1,18 +1,15 @@
 """Rewriting the many small files of a partitioned catalog table into few large ones."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.catalog.partitions import COMPACTED_FOLDER, partition_clause, partition_folders
 from tillhouse.catalog.registry import describe
-from tillhouse.functions.text import quoted, source_file, sql_text
-from tillhouse.operators.frames import collect_bounded
+from tillhouse.functions.text import quoted, sql_text
 from tillhouse.operators.skew import lookup_join
 from tillhouse.scratch import materialize, unique_name
 
 TARGET_FILE_BYTES = 128 << 20
-MAX_PARTITIONS = 1_000_000
 
 
 def partition_files(spark: SparkSession, name: str) -> DataFrame:
@@ -22,18 +19,6 @@ def partition_files(spark: SparkSession, name: str) -> DataFrame:
     return files.groupBy(partition).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
-def _repoint(spark: SparkSession, name: str, partition: Sequence[str], folder: str) -> None:
-    """Switch each partition that was written under ``folder`` to its new files."""
-    written = spark.read.schema(spark.table(name).schema).parquet(folder)
-    values = [F.col(quoted(column)).cast("string") for column in partition]
-    places = written.select(F.regexp_replace(source_file(), "/[^/]*$", ""), *values).distinct()
-    for location, *texts in collect_bounded(places, MAX_PARTITIONS, "partitions"):
-        spec = (
-            f"{quoted(column)} = {'null' if text is None else sql_text(text)}" for column, text in zip(partition, texts)
-        )
-        spark.sql(f"ALTER TABLE {name} PARTITION ({', '.join(spec)}) SET LOCATION {sql_text(location)}")
-
-
 def compact_table(spark: SparkSession, name: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the partitions that have more files than their size calls for; returns ``partition_files`` before.
 
@@ -61,7 +46,8 @@ def compact_table(spark: SparkSession, name: str, target_bytes: int = TARGET_FIL
     # With more tasks than files, two shares of one partition rarely meet in a task and double a file's size.
     rows = rows.repartition(8 * total, "_partition", F.pmod("_place", "_files")).drop("_partition", "_place", "_files")
     # The leading underscore hides the folder from anyone who lists the table's root in place of asking the catalog.
-    folder = f"{definition.location}/_compacted/{unique_name('files')}"
+    folder = f"{definition.location}/{COMPACTED_FOLDER}/{unique_name('files')}"
     rows.write.partitionBy(partition).parquet(folder)
-    _repoint(spark, name, partition, folder)
+    for sub_path, location in partition_folders(spark, folder, partition).items():
+        spark.sql(f"ALTER TABLE {name} {partition_clause(sub_path)} SET LOCATION {sql_text(location)}")
     return before

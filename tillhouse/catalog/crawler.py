@@ -1,13 +1,17 @@
 """Bringing a catalog database in line with the files of a layer."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from enum import Enum
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.catalog.datasets import Dataset, find_datasets
+from tillhouse.catalog.datasets import Dataset, data_files, dataset_folders, distinct_layouts, parquet_dataset
+from tillhouse.catalog.mixed import mixed_dataset
+from tillhouse.catalog.partitions import compacted_partitions
 from tillhouse.catalog.registry import (
     Definition,
     describe,
@@ -22,13 +26,19 @@ from tillhouse.functions.text import quoted
 from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.operators.frames import stack
 from tillhouse.operators.profile import column_counts
-from tillhouse.session import literal_frame
+from tillhouse.session import concurrently, literal_frame
 from tillhouse.sources.storage import qualified
-from tillhouse.sources.stored import StoredTable
 
 DEPRECATED = "tillhouse.deprecated"
 LOG_FOLDER = "_crawl_log"
-LOG_SCHEMA = "table_name string, column_name string, change string, old_type string, new_type string, row_count bigint"
+LOG_SCHEMA = (
+    "table_name string, column_name string, change string, old_type string, new_type string, row_count bigint, "
+    "file_name string, reason string"
+)
+PROFILE_SCHEMA = (
+    "table_name string, column_name string, format string, data_type string, is_partition boolean, "
+    "row_count bigint, non_null_count bigint, distinct_count bigint"
+)
 
 
 class Policy(Enum):
@@ -51,6 +61,21 @@ def is_deprecated(definition: Definition) -> bool:
     return definition.properties.get(DEPRECATED) == "true"
 
 
+def _find_datasets(spark: SparkSession, locations: Mapping[str, str], relocated: Mapping[str, str]) -> list[Dataset]:
+    """One dataset for each of the locations that holds data. The footers tell all about those of Parquet alone."""
+    files, layouts = data_files(spark, locations.values(), relocated), defaultdict(list)
+    for layout in distinct_layouts(files, "root", "partition_columns"):
+        layouts[layout.root].append(layout)
+
+    def dataset(name: str) -> Dataset:
+        location = locations[name]
+        if all(layout.layout is not None for layout in layouts[location]):
+            return parquet_dataset(spark, name, location, layouts[location])
+        return mixed_dataset(files.where(F.col("root") == location), name, location)
+
+    return concurrently(spark, dataset, sorted(name for name in locations if locations[name] in layouts))
+
+
 def _revisit(spark: SparkSession, name: str, known: Definition, found: Dataset, policy: Policy) -> list[tuple]:
     """The differences between a registered table and its files, applied as far as the policy allows."""
     # Folder names carry no type, so a partition column keeps the one that the catalog gives it.
@@ -58,9 +83,11 @@ def _revisit(spark: SparkSession, name: str, known: Definition, found: Dataset,
     in_files = StructType([known.schema[field.name] if field.name in inherited else field for field in found.schema])
     changes = list(column_changes(known.schema, in_files))
     moved = (known.location, known.partition_columns) != (found.location, found.partition_columns)
+    moved |= known.file_format != found.file_format
     if policy is Policy.UPDATE and (moved or any(change != "column_removed" for _, change, _, _ in changes)):
         columns = {field.name.lower(): field for field in [*known.schema, *in_files]}
-        register(spark, name, found.location, StructType(list(columns.values())), found.partition_columns)
+        schema = StructType(list(columns.values()))
+        register(spark, name, found.location, schema, found.partition_columns, found.file_format)
     elif known.partition_columns and not moved:
         refresh_partitions(spark, name)
     if policy is Policy.UPDATE and is_deprecated(known):
@@ -72,32 +99,42 @@ def _revisit(spark: SparkSession, name: str, known: Definition, found: Dataset,
 def crawl(
     spark: SparkSession, roots: Sequence[str], database: str, policy: Policy, log_path: str | None = None
 ) -> DataFrame:
-    """Rescan every dataset under ``roots`` and return one row per difference from the catalog.
+    """Rescan every Parquet, CSV or JSON dataset under ``roots`` and return one row per difference from the catalog.
 
     A dataset whose files contradict each other is reported as ``table_unreadable`` and left as it is.
+    Stray files and damaged lines are reported as ``file_skipped`` and ``lines_skipped``, with a reason.
     With ``log_path`` the rows are also appended to the table there, along with the time of the crawl.
     """
     roots = [qualified(spark, root) for root in roots]
     ensure_database(spark, database, roots[0])
     registered, log = definitions(spark, database), []
-    for found in find_datasets(spark, roots):
+    locations, relocated = dataset_folders(spark, roots), {}
+    for table, location in list(locations.items()):
+        if registered.pop(f"{table}_batches", None):
+            # A table that changes batch by batch keeps the catalog current itself.
+            del locations[table]
+        elif table in registered and registered[table].partition_columns:
+            compacted = compacted_partitions(spark, table_name(database, table), location)
+            relocated |= {f"{location}/{sub_path}": folder for sub_path, folder in compacted.items()}
+    for found in _find_datasets(spark, locations, relocated):
         name, known = table_name(database, found.name), registered.pop(found.name, None)
         if found.schema is None:
             changes = [(None, "table_unreadable", None, None)]
         elif known is None:
-            register(spark, name, found.location, found.schema, found.partition_columns)
+            register(spark, name, found.location, found.schema, found.partition_columns, found.file_format)
             changes = [(None, "table_added", None, None)]
         else:
             changes = _revisit(spark, name, known, found, policy)
-        log += [(found.name, *change, found.row_count) for change in changes]
+        log += [(found.name, *change, found.row_count, None, None) for change in changes]
+        log += [(found.name, None, change, None, None, found.row_count, *file) for change, *file in found.problems]
     for table, vanished in registered.items():
         if (vanished.location or "").startswith(tuple(f"{root}/" for root in roots)):
-            log.append((table, None, "table_removed", None, None, None))
+            log.append((table, None, "table_removed", None, None, None, None, None))
             if policy is Policy.UPDATE:
                 set_properties(spark, table_name(database, table), {DEPRECATED: "true"})
     differences = literal_frame(spark, log, LOG_SCHEMA)
     if log_path:
-        StoredTable(spark, log_path).append(differences.withColumn("crawled_ts", time_literal(utc_now())).coalesce(1))
+        differences.withColumn("crawled_ts", time_literal(utc_now())).coalesce(1).write.mode("append").parquet(log_path)
     return differences
 
 
@@ -121,3 +158,23 @@ def catalog_columns(spark: SparkSession, database: str) -> DataFrame:
     if not counts:
         return columns.withColumn("non_null_count", F.lit(None).cast("long"))
     return columns.join(stack(counts), ["table_name", "column_name"], "left").select(*columns.columns, "non_null_count")
+
+
+def catalog_profile(spark: SparkSession, database: str) -> DataFrame:
+    """Every column of a database with its format and type, and its numbers of rows, values and different values."""
+
+    def profile(table: str, definition: Definition) -> DataFrame:
+        columns = [
+            F.struct(
+                *map(F.lit, [table, field.name, definition.file_format.name, field.dataType.simpleString()]),
+                F.lit(field.name in definition.partition_columns),
+                F.count("*"),
+                F.count(quoted(field.name)),
+                F.count_distinct(quoted(field.name)),
+            )
+            for field in definition.schema
+        ]
+        return spark.table(table_name(database, table)).agg(F.array(*columns).alias("all")).select(F.inline("all"))
+
+    profiles = [profile(table, definition) for table, definition in definitions(spark, database).items()]
+    return reduce(lambda upper, lower: upper.union(lower), profiles, literal_frame(spark, [], PROFILE_SCHEMA))

@@ -1,10 +1,10 @@
-"""Finding the Parquet datasets under a folder. Tasks read the footer of every file; no rows are scanned."""
+"""The datasets under a folder, and the schema of Parquet files. Tasks read footers; no rows are scanned."""
 
 import json
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,41 +12,58 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tillhouse.catalog.registry import PARQUET, FileFormat
 from tillhouse.catalog.schemas import SchemaConflict, widen
 from tillhouse.functions.text import plain_name
 from tillhouse.operators.frames import collect_bounded
 from tillhouse.sources.files import children, is_hidden, locate, without_wildcards
 from tillhouse.sources.stage import is_data_file, list_many
 from tillhouse.sources.storage import qualified
-from tillhouse.sources.stored import StoredTable
 
 MAX_LAYOUTS = 100_000
 _SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 
 
+class Problem(NamedTuple):
+    """A file of which all or some lines are not part of its table."""
+
+    change: str
+    file_name: str
+    reason: str
+
+
 @dataclass(frozen=True)
 class Dataset:
-    """A folder of Parquet files. ``schema`` is None if its files disagree beyond what widening can bridge."""
+    """A folder of data files. ``schema`` is None if they cannot be read as one table."""
 
     name: str
     location: str
     schema: StructType | None
     partition_columns: tuple[str, ...]
-    row_count: int
+    row_count: int | None
+    file_format: FileFormat = PARQUET
+    problems: tuple[Problem, ...] = ()
+
+
+def _footer(root: str, file_name: str) -> tuple[int | None, str | None, bytes | None]:
+    storage, folder = locate(root)
+    try:
+        footer = pq.read_metadata(f"{folder}/{file_name}", filesystem=storage)
+    except pa.ArrowInvalid:
+        return None, None, None
+    layout = footer.schema.to_arrow_schema().to_string(show_schema_metadata=False)
+    return footer.num_rows, layout, (footer.metadata or {}).get(_SPARK_SCHEMA_KEY)
 
 
 def with_footers(listing: DataFrame) -> DataFrame:
-    """Add to a ``list_many`` listing each file's ``rows``, its ``layout`` and, if Spark wrote it, its ``schema``."""
+    """Add to a ``list_many`` listing each file's ``rows``, its ``layout`` and, if Spark wrote it, its ``schema``.
+
+    All three are null for a file that is not Parquet.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, layouts, schemas = [], [], []
-            for file in batch.select(["root", "file_name"]).to_pylist():
-                storage, root = locate(file["root"])
-                footer = pq.read_metadata(f"{root}/{file['file_name']}", filesystem=storage)
-                rows.append(footer.num_rows)
-                layouts.append(footer.schema.to_arrow_schema().to_string(show_schema_metadata=False))
-                schemas.append((footer.metadata or {}).get(_SPARK_SCHEMA_KEY))
+            rows, layouts, schemas = zip(*map(_footer, *batch.select(["root", "file_name"]).to_pydict().values()))
             batch = batch.append_column("rows", pa.array(rows, pa.int64()))
             batch = batch.append_column("layout", pa.array(layouts, pa.string()))
             yield batch.append_column("schema", pa.array(schemas, pa.string()))
@@ -76,7 +93,7 @@ def merged_schema(spark: SparkSession, layouts: Iterable[Row]) -> StructType:
     return reduce(widen, map(schema_of, layouts))
 
 
-def _dataset(spark: SparkSession, name: str, location: str, layouts: Sequence[Row]) -> Dataset:
+def parquet_dataset(spark: SparkSession, name: str, location: str, layouts: Sequence[Row]) -> Dataset:
     partition_columns, rows = tuple(layouts[0].partition_columns), sum(layout.rows for layout in layouts)
     try:
         if any(tuple(layout.partition_columns) != partition_columns for layout in layouts):
@@ -90,24 +107,26 @@ def _dataset(spark: SparkSession, name: str, location: str, layouts: Sequence[Ro
     return Dataset(name, location, schema, partition_columns, rows)
 
 
-def find_datasets(spark: SparkSession, roots: Sequence[str]) -> list[Dataset]:
-    """One dataset per sub-folder of the roots that holds data. Of a ``StoredTable`` only the current files count."""
-    owners, locations = {}, {}
-    for root in roots:
-        for entry in children(qualified(spark, root)):
-            if entry.is_file or is_hidden(entry.base_name):
-                continue
-            name, table = plain_name(entry.base_name), StoredTable(spark, f"{root}/{entry.base_name}")
-            if name in locations:
-                raise ValueError(f"Both {locations[name]} and {table.path} would be the table {name}")
-            versioned = table.exists()
-            locations[name] = table.location() if versioned else table.path
-            owners.update(dict.fromkeys(table.folders() if versioned else [table.path], name))
-
-    partition_columns = F.regexp_extract_all("file_name", F.lit("([^/=]+)=[^/]*/"))
-    files = list_many(spark, owners).where(is_data_file() & (F.col("size_bytes") > 0))
-    files = files.withColumn("partition_columns", partition_columns)
-    layouts = defaultdict(list)
-    for layout in distinct_layouts(files, "root", "partition_columns"):
-        layouts[owners[layout.root]].append(layout)
-    return [_dataset(spark, name, locations[name], layouts[name]) for name in sorted(layouts)]
+def dataset_folders(spark: SparkSession, roots: Sequence[str]) -> dict[str, str]:
+    """The sub-folders of the roots by the names that their tables have."""
+    locations = {}
+    for root in (qualified(spark, root) for root in roots):
+        for entry in children(root):
+            if not entry.is_file and not is_hidden(entry.base_name):
+                name, location = plain_name(entry.base_name), f"{root}/{entry.base_name}"
+                if locations.setdefault(name, location) != location:
+                    raise ValueError(f"Both {locations[name]} and {location} would be the table {name}")
+    return locations
+
+
+def data_files(spark: SparkSession, locations: Iterable[str], relocated: Mapping[str, str]) -> DataFrame:
+    """The files that a table at each location reads, with their ``partition_columns``.
+
+    ``relocated`` maps the folders of partitions to the other folders at which the catalog has pointed them.
+    """
+    folder = F.regexp_replace(F.concat_ws("/", "root", "file_name"), "/[^/]*$", "")
+    files = list_many(spark, locations).withColumn("base_name", F.substring_index("file_name", "/", -1))
+    in_place = is_data_file() & ~folder.isin(list(relocated))
+    moved = is_data_file("base_name") & folder.isin(list(relocated.values()))
+    files = files.where((in_place | moved) & (F.col("size_bytes") > 0)).drop("base_name")
+    return files.withColumn("partition_columns", F.regexp_extract_all("file_name", F.lit("([^/=]+)=[^/]*/")))

@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog.datasets import MAX_LAYOUTS, distinct_layouts, merged_schema
 from tillhouse.catalog.inference import vote_on_types
+from tillhouse.catalog.partitions import NULL_PARTITION
 from tillhouse.catalog.schemas import SchemaConflict
-from tillhouse.catalog.sniffing import with_formats
-from tillhouse.functions.text import blank_to_null, source_file
+from tillhouse.catalog.sniffing import identify_files, json_objects
+from tillhouse.functions.text import blank_to_null
 from tillhouse.operators.frames import collect_bounded, stack
 from tillhouse.operators.skew import lookup_join
 from tillhouse.scratch import materialize
 from tillhouse.session import literal_frame
 from tillhouse.sources.csv_records import read_csv_records
-from tillhouse.sources.files import without_wildcards
-from tillhouse.sources.stage import is_data_file, list_many
+from tillhouse.sources.stage import list_many
 from tillhouse.sources.storage import qualified
 
 # Files of one format belong together if this share of all their column names is common to every one of them.
 MIN_COMMON_COLUMNS = 0.5
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Markers and checksums that writers leave beside the data, and the folders in which they keep unfinished work.
+MARKER_FILE = r"(^|/)(_SUCCESS|_metadata|_common_metadata|\.[^/]*\.crc)\z"
+HIDDEN_FOLDER = r"(^|/)(\.[^/]*|_[^/=]*)/"
 _SHAPE = ["folder", "format", "columns"]
 _COLUMN = ["table_name", "column_name"]
 _TYPES_SCHEMA = "table_name string, column_name string, data_type string, fit double"
@@ -94,17 +96,11 @@ def _csv_cells(files: DataFrame, root: str, separator: str, width: int) -> DataF
     )
 
 
-def _json_types(files: DataFrame, root: str, folders: list[str]) -> DataFrame:
+def _json_types(files: DataFrame, root: str) -> DataFrame:
     """Numbers, objects and lists keep their JSON type. Strings vote, since JSON has no dates or times."""
-    paths = [without_wildcards(f"{root}/{folder}") for folder in folders]
-    lines = files.sparkSession.read.text(paths, recursiveFileLookup=True).select("value", source_file().alias("path"))
-    owners = files.where(F.col("format") == "json").select(
-        F.concat_ws("/", "root", "file_name").alias("path"), "table_name"
-    )
-    members = F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>")
-    values = lookup_join(lines, owners, "path", spread_by="value").select(
-        "table_name", F.explode(members).alias("column_name", "member")
-    )
+    objects = json_objects(files, root)
+    owned = objects.join(files.select("file_name", "table_name"), "file_name")
+    values = owned.select("table_name", F.explode("members").alias("column_name", "member"))
     merged = F.replace(F.lower(F.schema_of_variant_agg("member")), F.lit("object<"), F.lit("struct<"))
     declared = values.groupBy(_COLUMN).agg(F.regexp_replace(merged, "([:,]) ", "$1").alias("declared"))
     strings = values.where(F.schema_of_variant("member") == "STRING")
@@ -137,21 +133,27 @@ def _parquet_types(files: DataFrame) -> DataFrame:
 def discover_tables(spark: SparkSession, root: str) -> DataFrame:
     """One row per column of each table found under ``root``, in Parquet, JSON lines or headed CSV files.
 
-    Formats are told by content, and other files are passed over. Types of text are inferred from all values;
-    ``fit`` is the share of a column's values that have its type.
+    Formats are told by content. Types of text are inferred from all values; ``fit`` is the share of a column's values
+    that have its type. A file that is left out, wholly or in part, gets a row with only ``location`` and ``skipped``.
     """
     root = qualified(spark, root)
-    sniffed = with_formats(list_many(spark, [root]).where(is_data_file())).where(F.isnotnull("format"))
-    files = materialize(group_into_tables(materialize(sniffed, "sniffed")), "tables")
-    location = F.array_join("table_root", "/").alias("location")
-    kinds = files.groupBy("format", "separator", F.when(F.col("format") == "json", location).alias("folder"))
+    listing = list_many(spark, [root]).where(~F.col("file_name").rlike(MARKER_FILE))
+    is_hidden = F.col("file_name").rlike(HIDDEN_FOLDER)
+    identified = identify_files(listing.where(~is_hidden), root)
+    damage = F.format_string("%d of its lines are no JSON objects", "damaged_lines")
+    reasons = [
+        identified.select("file_name", F.coalesce("reason", F.when(F.col("damaged_lines") > 0, damage))),
+        listing.where(is_hidden).select("file_name", F.lit("in a hidden folder")),
+    ]
+    files = materialize(group_into_tables(identified.where(F.isnotnull("format"))), "tables")
+    location, kinds = F.array_join("table_root", "/").alias("location"), files.groupBy("format", "separator")
     kinds = collect_bounded(kinds.agg(F.max(F.size("columns")).alias("width")), MAX_LAYOUTS, "kinds of files")
 
     types = [_parquet_types(files)]
     if cells := [_csv_cells(files, root, kind.separator, kind.width) for kind in kinds if kind.format == "csv"]:
         types.append(vote_on_types(stack(cells), _COLUMN))
-    if folders := [kind.folder for kind in kinds if kind.format == "json"]:
-        types.append(_json_types(files, root, folders))
+    if any(kind.format == "json" for kind in kinds):
+        types.append(_json_types(files, root))
     columns = stack(
         [
             stack(types).withColumn("is_partition", F.lit(False)),
@@ -161,4 +163,4 @@ def discover_tables(spark: SparkSession, root: str) -> DataFrame:
     tables = files.groupBy("table_name", location, "format").agg(
         F.count("*").alias("file_count"), F.sum("size_bytes").alias("size_bytes")
     )
-    return tables.join(columns, "table_name")
+    return stack([tables.join(columns, "table_name"), *(rows.toDF("location", "skipped").dropna() for rows in reasons)])

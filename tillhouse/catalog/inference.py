@@ -13,28 +13,32 @@ AGREEMENT = 0.9
 MAX_DECIMAL_PLACES = 9
 
 
-def vote_on_types(cells: DataFrame, column: Sequence[str]) -> DataFrame:
+def vote_on_types(cells: DataFrame, column: Sequence[str], exact: bool = False) -> DataFrame:
     """Per ``column``, the narrowest ``data_type`` that enough of its ``text`` values have, and its ``fit``.
 
     ``fit`` is the share of the non-empty values that have that type. Whole numbers with a leading zero are
-    codes and count as text.
+    codes and count as text. To be ``exact``, all values must have the type in a form that Spark's readers take.
     """
-    text = trimmed("text")
-    number = ~text.rlike(r"\A0[0-9]")
+    text = F.col("text") if exact else trimmed("text")
+    number = ~text.rlike(r"\A(0[0-9]|\+)" if exact else r"\A0[0-9]")
     places = f"[+-]?(?:[0-9]{{1,28}}|[0-9]{{0,28}}\\.[0-9]{{1,{MAX_DECIMAL_PLACES}}})"
     tests = {
-        "boolean": F.lower(text).isin("true", "false"),
+        "boolean": (text if exact else F.lower(text)).isin("true", "false"),
         "bigint": number & matches_fully(text, "[+-]?[0-9]+") & F.isnotnull(text.try_cast("long")),
         "decimal": number & matches_fully(text, places),
         "double": number & matches_fully(text, f"{MANTISSA}(?:[eE][+-]?[0-9]+)?"),
         "date": F.isnotnull(try_date(text)),
         "timestamp_ntz": matches_fully(text, rf"{ISO_DATE}(?:[T ]{CLOCK_TIME}(?:\.[0-9]+)?Z?)?"),
     }
+    if exact:
+        precise = matches_fully(text, rf"{ISO_DATE}[T ]{CLOCK_TIME}(?:\.[0-9]{{1,6}})?")
+        tests["timestamp_ntz"] = precise & F.isnotnull(text.try_cast("timestamp_ntz"))
+        tests["double"] &= ~matches_fully(text, "-?[0-9]{16,}")
     scale = F.max(F.when(tests["decimal"], F.length(F.split_part(text, F.lit("."), F.lit(2)))))
     shares = [F.try_divide(F.count_if(test), F.count(text)).alias(name) for name, test in tests.items()]
 
     def verdict(data_type: Column, fit: Column) -> Column:
-        return F.when(fit >= AGREEMENT, F.struct(data_type.alias("data_type"), fit.alias("fit")))
+        return F.when(fit >= (1 if exact else AGREEMENT), F.struct(data_type.alias("data_type"), fit.alias("fit")))
 
     spelled = {name: F.lit(name) for name in tests} | {"decimal": F.format_string("decimal(38,%d)", "scale")}
     winner = F.coalesce(*(verdict(spelled[name], F.col(name)) for name in tests), verdict(F.lit("string"), F.lit(1.0)))

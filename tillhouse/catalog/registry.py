@@ -2,16 +2,18 @@
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import nullcontext
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.catalog.partitions import add_partitions, add_unknown_partitions, compacted_partitions
 from tillhouse.functions.text import quoted, sql_text
 from tillhouse.scratch import scratch_path, unique_name
+from tillhouse.session import setting
 from tillhouse.sources.schemas import SCHEMAS
-from tillhouse.sources.storage import qualified
-from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.storage import qualified, replace_dataset
 from tillhouse.sources.tables import table_path
 
 
@@ -23,6 +25,22 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_text(location)}")
 
 
+@dataclass(frozen=True)
+class FileFormat:
+    """One of Spark's file sources, with the options to read by."""
+
+    name: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def filters_files(self) -> bool:
+        """Spark applies such a filter only if it finds the partitions itself, so the catalog does not track them."""
+        return "pathGlobFilter" in self.options
+
+
+PARQUET = FileFormat()
+
+
 @dataclass(frozen=True)
 class Definition:
     """What the catalog holds about a table. Partition columns come last in ``schema``."""
@@ -32,6 +50,7 @@ class Definition:
     location: str | None
     properties: Mapping[str, str]
     external: bool
+    file_format: FileFormat
 
 
 def describe(spark: SparkSession, name: str) -> Definition:
@@ -42,13 +61,24 @@ def describe(spark: SparkSession, name: str) -> Definition:
         details.get("location"),
         details.get("table_properties", {}),
         details["type"] == "EXTERNAL",
+        FileFormat(details.get("provider", ""), details.get("storage_properties", {})),
     )
 
 
+def _external_table(spark: SparkSession, name: str) -> Definition | None:
+    table = describe(spark, name) if spark.catalog.tableExists(name) else None
+    if table and not table.external:
+        raise ValueError(f"{name} is not an external table, and replacing it could delete its files")
+    return table
+
+
+def _pairs(values: Mapping[str, str]) -> str:
+    return ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in values.items())
+
+
 def set_properties(spark: SparkSession, name: str, properties: Mapping[str, str]) -> None:
     if properties:
-        pairs = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items())
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_pairs(properties)})")
 
 
 def refresh_partitions(spark: SparkSession, name: str) -> None:
@@ -56,32 +86,44 @@ def refresh_partitions(spark: SparkSession, name: str) -> None:
 
     They take the table's schema by column name: a column that their files lack is null, and others are not shown.
     """
-    spark.catalog.recoverPartitions(name)
+    table = describe(spark, name)
+    if table.partition_columns and not table.file_format.filters_files:
+        add_unknown_partitions(spark, name, table.location, table.partition_columns)
 
 
 def register(
-    spark: SparkSession, name: str, location: str, schema: StructType, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    name: str,
+    location: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    file_format: FileFormat = PARQUET,
 ) -> None:
-    """Make ``name`` the Parquet table at ``location``.
+    """Make ``name`` the external table at ``location``.
 
-    If only the location changes, readers switch over in one step. Other changes define the table anew,
-    keeping its properties.
+    A table that changes is defined anew. It keeps its properties, and compacted partitions keep their files.
     """
     ordered = [column for column in schema if column.name not in partition_by] + [schema[c] for c in partition_by]
-    schema, properties = StructType(ordered).toNullable(), {}
-    if spark.catalog.tableExists(name):
-        old = describe(spark, name)
-        if not old.external:
-            raise ValueError(f"{name} is not an external table, and replacing it could delete its files")
-        if old.schema.simpleString() == schema.simpleString() and not (partition_by or old.partition_columns):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
+    schema, location, properties, compacted = StructType(ordered).toNullable(), qualified(spark, location), {}, {}
+    if old := _external_table(spark, name):
+        same_layout = (old.location, old.partition_columns) == (location, tuple(partition_by))
+        same_rows = (old.schema.simpleString(), old.file_format) == (schema.simpleString(), file_format)
+        if same_layout and same_rows and not partition_by:
+            spark.catalog.refreshTable(name)
             return
-        properties = old.properties
+        properties, compacted = old.properties, compacted_partitions(spark, name, location) if same_layout else {}
+        if compacted and file_format.filters_files:
+            raise ValueError(f"{name} has compacted partitions, so the stray files in it cannot be filtered out")
         spark.sql(f"DROP TABLE {name}")
-    partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {sql_text(location)}")
+    clauses = [f"OPTIONS ({_pairs(file_format.options)})"] if file_format.options else []
+    clauses += [f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})"] if partition_by else []
+    clauses += [f"LOCATION {sql_text(location)}"]
+    untracked = setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false")
+    with untracked if partition_by and file_format.filters_files else nullcontext():
+        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING {file_format.name} {' '.join(clauses)}")
     set_properties(spark, name, properties)
     if partition_by:
+        add_partitions(spark, name, compacted)
         refresh_partitions(spark, name)
 
 
@@ -99,19 +141,27 @@ class Layer:
         ensure_database(spark, layer.database, layer.path)
         return layer
 
+    def for_environment(self, env: str) -> "Layer":
+        """The layer with ``{env}`` in its name and path filled in."""
+        return Layer(self.database.replace("{env}", env), self.path.replace("{env}", env))
+
     def name(self, table: str) -> str:
         return table_name(self.database, table)
 
+    def checkpoint(self, job: str) -> str:
+        """Where a job that writes to this layer keeps its progress."""
+        return f"{self.path}/_checkpoints/{job}"
+
     def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as the new content of ``table`` and return it as read by name.
 
-        The name is switched only when all files are written, so a failed job leaves the previous content.
+        The table changes only when all files are written, so a failed job leaves the previous content.
         """
         spark = rows.sparkSession
-        stored = StoredTable(spark, f"{self.path}/{table}")
-        stored.replace(rows, partition_by=partition_by)
+        _external_table(spark, self.name(table))
+        replace_dataset(rows, f"{self.path}/{table}", partition_by)
         ensure_database(spark, self.database, self.path)
-        register(spark, self.name(table), stored.location(), rows.schema, partition_by)
+        register(spark, self.name(table), f"{self.path}/{table}", rows.schema, partition_by)
         return spark.table(self.name(table))
 
 

@@ -1,20 +1,22 @@
 """Telling a file's format and column names from its content, whatever it is called."""
 
-import csv
-import io
-import json
 import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.items import allow_repeated_keys
+from tillhouse.scratch import materialize
+from tillhouse.sources.csv_records import read_lines
 from tillhouse.sources.files import locate
 
 PARQUET_MAGIC = b"PAR1"
 SEPARATORS = ",\t;|"
 FIRST_READ_BYTES = 64 << 10
+_OBJECT_LINE = re.compile(rb'\s*\{\s*"')
 _COLUMN_NAME = re.compile(r"[^\W\d][\w .()/#%-]*")
 
 
@@ -32,27 +34,30 @@ def _first_line(file: pa.NativeFile) -> bytes:
 def _header(line: str) -> tuple[str, list[str]] | None:
     """The separator and names, if the line reads as two or more different column names."""
     separator = max(SEPARATORS, key=line.count)
-    names = [name.strip().lower() for name in next(csv.reader(io.StringIO(line), delimiter=separator), [])]
+    names = [name.strip().strip('"').lower() for name in line.split(separator)]
     plausible = len(set(names)) == len(names) > 1 and all(map(_COLUMN_NAME.fullmatch, names))
     return (separator, names) if plausible else None
 
 
 def sniff(file: pa.NativeFile) -> tuple[str | None, str | None, list[str] | None]:
-    """(format, field separator, column names) of a Parquet, JSON lines or headed CSV file; else all None."""
+    """(format, field separator, column names) of a Parquet or headed CSV file.
+
+    Any other text may be JSON lines, which only all of its lines can tell. The rest gives all None.
+    """
     try:
         if file.read_at(len(PARQUET_MAGIC), 0) == PARQUET_MAGIC:
             return "parquet", None, pq.read_schema(file).names
-        line = _first_line(file).decode()
-        if line.lstrip().startswith("{"):
-            return "json", None, sorted(json.loads(line))
-        if header := _header(line):
-            return "csv", *header
-    except (ValueError, csv.Error):
+        line = _first_line(file)
+        if b"\0" not in line:
+            header = _header(line.decode(errors="replace"))
+            objects_follow = _OBJECT_LINE.match(file.read_at(FIRST_READ_BYTES, len(line)))
+            return ("csv", *header) if header and not objects_follow else ("json", None, None)
+    except pa.ArrowInvalid:
         pass
     return None, None, None
 
 
-def with_formats(listing: DataFrame) -> DataFrame:
+def _with_formats(listing: DataFrame) -> DataFrame:
     """Add ``format``, ``separator`` and ``columns`` to a ``list_many`` listing; tasks open the files."""
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,3 +75,34 @@ def with_formats(listing: DataFrame) -> DataFrame:
     spread = listing.repartition(listing.sparkSession.sparkContext.defaultParallelism, "file_name")
     schema = f"{listing.schema.toNullable().toDDL()}, format string, separator string, columns array<string>"
     return spread.mapInArrow(inspect, schema)
+
+
+def json_objects(files: DataFrame, root: str) -> DataFrame:
+    """For each line of the JSON files its ``file_name`` and its ``members``, which are null unless it is an object."""
+    allow_repeated_keys(files.sparkSession)
+    members = F.try_variant_get(F.try_parse_json("line"), "$", "map<string,variant>")
+    lines = read_lines(files.where(F.col("format") == "json"), root)
+    # Behind a generator the text is parsed once; a plain projection would be copied into every use.
+    return lines.select("file_name", F.explode(F.array(members)).alias("members"))
+
+
+def identify_files(listing: DataFrame, root: str) -> DataFrame:
+    """Add each file's ``format``, ``separator``, ``columns`` and ``damaged_lines``, or a ``reason`` why it has none.
+
+    A file is JSON if at least half of its lines are objects, and its columns are those of all lines.
+    """
+    sniffed = materialize(_with_formats(listing), "sniffed")
+    lines = json_objects(sniffed, root).groupBy("file_name", F.map_keys("members").alias("keys")).count()
+    census = lines.groupBy("file_name").agg(
+        F.sum(F.when(F.isnull("keys"), F.col("count")).otherwise(0)).alias("damaged_lines"),
+        F.sum("count").alias("lines"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("keys")))).alias("keys"),
+    )
+    is_json = (2 * F.col("damaged_lines") <= F.col("lines")) & (F.size("keys") > 0)
+    known = F.when((F.col("format") != "json") | is_json, F.col("format"))
+    findings = {
+        "format": known,
+        "columns": F.coalesce("columns", "keys"),
+        "reason": F.when(known.isNull(), "neither Parquet, JSON lines nor CSV with a header"),
+    }
+    return materialize(sniffed.join(census, "file_name", "left").withColumns(findings).drop("lines", "keys"), "files")

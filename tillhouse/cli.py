@@ -15,21 +15,24 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tillhouse
 from tillhouse.catalog.compaction import compact_table
+from tillhouse.catalog.crawler import LOG_FOLDER, Policy, crawl
 from tillhouse.catalog.discovery import discover_tables
 from tillhouse.catalog.governance import create_role_views
 from tillhouse.catalog.registry import Layer, table_name
 from tillhouse.functions.times import utc_now
 from tillhouse.marts.gold import GOLD
-from tillhouse.plans.customer_marts import run_customer_marts, run_gold_crawl, run_gold_mart, run_pre_processing
+from tillhouse.operators.snapshots import snapshot_changes
+from tillhouse.plans.customer_marts import rebuild_silver, run_customer_marts, run_gold_crawl, run_gold_mart
 from tillhouse.plans.daily_report import run_daily_report
 from tillhouse.plans.incremental_marts import run_incremental_marts
 from tillhouse.plans.ingestion import run_bronze_ingest
+from tillhouse.plans.lake import run_lake
 from tillhouse.plans.sales_load import backfill_month, run_sales_load
 from tillhouse.plans.steps import StepFailed
 from tillhouse.reporting.export import unload
 from tillhouse.reporting.results import ResultStore, resolve
+from tillhouse.sales.feed import SUPPLY_SALES, Feed
 from tillhouse.session import build_session
 from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.streaming.clicks import match_clicks_to_orders
@@ -41,6 +44,7 @@ from tillhouse.streaming.touches import count_hourly_engagement, store_touches
 
 log = logging.getLogger("tillhouse")
 
+ANALYSIS_PACKAGES = ["analytics", "catalog", "marts", "models", "plans", "reporting", "sales"]
 # Each streaming job and the tables that it reads as streams.
 STREAMS = {
     "touches": (store_touches, "campaign_touches"),
@@ -52,21 +56,43 @@ STREAMS = {
 }
 
 
-def sales_load(spark: SparkSession, stage: str, target: str, run_ts: str | None = None) -> None:
-    """Load and archive the landed sales files. --run-ts is in UTC; a stopped run is completed first."""
+def sales_load(
+    spark: SparkSession,
+    stage: str,
+    target: str,
+    database: str = "sales",
+    run_ts: str | None = None,
+    prefix: str = SUPPLY_SALES.prefix,
+    pattern: str = SUPPLY_SALES.pattern,
+    archive_prefix: str = SUPPLY_SALES.archive_prefix,
+) -> None:
+    """Load and archive a feed's landed sales files. --run-ts is in UTC; a stopped run is completed first."""
     moment = datetime.fromisoformat(run_ts) if run_ts else utc_now()
     log.info("run time %s", moment.isoformat())
-    run_sales_load(spark, stage, target, moment)
+    run_sales_load(spark, stage, Layer(database, target), moment, source=Feed(prefix, pattern, archive_prefix))
 
 
-def sales_stream(spark: SparkSession, stage: str, target: str, interval: str | None = None) -> None:
+def sales_stream(
+    spark: SparkSession,
+    stage: str,
+    target: str,
+    database: str = "sales",
+    interval: str | None = None,
+    prefix: str = SUPPLY_SALES.prefix,
+    pattern: str = SUPPLY_SALES.pattern,
+) -> None:
     """Load sales files as they land: every --interval, such as '1 minute', or once until caught up."""
-    stream_sales_load(spark, stage, target, options=StreamOptions(interval))
+    layer, source = Layer(database, target), Feed(prefix, pattern)
+    stream_sales_load(spark, stage, layer, options=StreamOptions(interval), source=source)
 
 
-def sales_backfill(spark: SparkSession, stage: str, target: str, month: str) -> None:
+def sales_backfill(spark: SparkSession, stage: str, target: str, month: str, database: str = "sales") -> None:
     """Rebuild one --month (yyyy-MM) of the processed sales table from the archive."""
-    backfill_month(spark, stage, target, date.fromisoformat(f"{month}-01"))
+    backfill_month(spark, stage, Layer(database, target), date.fromisoformat(f"{month}-01"))
+
+
+def _jdbc_properties(file: str | None) -> dict[str, str] | None:
+    return json.loads(Path(file).read_text("utf-8")) if file else None
 
 
 def ingest(
@@ -79,13 +105,27 @@ def ingest(
     connection: str | None = None,
 ) -> None:
     """Copy both sources to bronze and catalogue them. --connection is a JSON file of JDBC properties."""
-    properties = json.loads(Path(connection).read_text("utf-8")) if connection else None
-    run_bronze_ingest(spark, env, relational, keyvalue, Layer(database, path), properties)
+    run_bronze_ingest(spark, env, relational, keyvalue, Layer(database, path), _jdbc_properties(connection))
+
+
+def lake(
+    spark: SparkSession, env: str, relational: str, keyvalue: str, path: str, connection: str | None = None
+) -> None:
+    """Rebuild the databases bronze_<env>, silver_<env> and gold_<env> under --path from both sources."""
+    layers = tuple(Layer(f"{name}_{env}", f"{path}/{name}") for name in ("bronze", "silver", "gold"))
+    revised = run_lake(spark, env, relational, keyvalue, layers, _jdbc_properties(connection))
+    log.info("%d gold figures revised", revised.count())
+
+
+def changes(spark: SparkSession, earlier: str, later: str, keys: str, database: str, path: str) -> None:
+    """Publish, as 'snapshot_changes', what differs between two Parquet copies with the comma-separated --keys."""
+    found = snapshot_changes(spark.read.parquet(earlier), spark.read.parquet(later), keys.split(","))
+    Layer(database, path).publish("snapshot_changes", found)
 
 
 def silver(spark: SparkSession, input_db: str, output_db: str, target_path: str) -> None:
     """Build the silver tables from bronze."""
-    run_pre_processing(spark, input_db, output_db, target_path)
+    rebuild_silver(spark, input_db, Layer(output_db, target_path))
 
 
 def gold(spark: SparkSession, mart: str, input_db: str, output_db: str, target_path: str) -> None:
@@ -99,29 +139,32 @@ def marts(spark: SparkSession, bronze_db: str, silver_db: str, silver_path: str,
 
 
 def marts_incremental(
-    spark: SparkSession,
-    orders: str,
-    lines: str,
-    bronze_db: str,
-    silver_db: str,
-    silver_path: str,
-    gold_db: str,
-    gold_path: str,
+    spark: SparkSession, bronze_db: str, silver_db: str, silver_path: str, gold_db: str, gold_path: str
 ) -> None:
-    """Add the unseen files of the --orders and --lines folders to silver, and refresh the pricing mart."""
-    customers, products = (spark.table(table_name(bronze_db, name)) for name in ("shop_customers", "products"))
-    run_incremental_marts(orders, lines, customers, products, Layer(silver_db, silver_path), Layer(gold_db, gold_path))
+    """Add the unseen bronze files to silver, and bring all five gold marts up to date."""
+    run_incremental_marts(spark, bronze_db, Layer(silver_db, silver_path), Layer(gold_db, gold_path))
 
 
 def stream(
-    spark: SparkSession, job: str, inbox: str, location: str, bronze_db: str = "bronze", interval: str | None = None
+    spark: SparkSession,
+    job: str,
+    inbox: str,
+    location: str,
+    database: str = "streams",
+    bronze_db: str = "bronze",
+    interval: str | None = None,
 ) -> None:
     """Run the stream --job touches, engagement, velocity, totals, clicks or tickets on --inbox/<table> folders."""
     run, *tables = STREAMS[job]
     inputs = [file_stream(spark, f"{inbox}/{table}", SCHEMAS[table]) for table in tables]
     if run is keep_customer_totals:
         inputs.append(spark.table(table_name(bronze_db, "shop_customers")))
-    run(*inputs, location, StreamOptions(interval))
+    run(*inputs, Layer(database, location), StreamOptions(interval))
+
+
+def crawl_bronze(spark: SparkSession, database: str, path: str) -> None:
+    """Register each Parquet, CSV or JSON dataset under --path, apply schema changes, and log skipped files."""
+    log.info("%d findings logged", crawl(spark, [path], database, Policy.UPDATE, f"{path}/{LOG_FOLDER}").count())
 
 
 def crawl_gold(spark: SparkSession, database: str, path: str) -> None:
@@ -161,11 +204,11 @@ def export(spark: SparkSession, sql: str, location: str, database: str = "defaul
 
 def analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The library's ready-made analyses by name: its documented functions of ``(spark, data_dir)``."""
-    modules = pkgutil.walk_packages(tillhouse.__path__, "tillhouse.")
+    packages = [import_module(f"tillhouse.{name}") for name in ANALYSIS_PACKAGES]
     return {
         name: function
-        for module in modules
-        if module.name != "tillhouse.__main__"
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
         if function.__doc__ and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }
@@ -181,11 +224,14 @@ COMMANDS = [
     sales_stream,
     sales_backfill,
     ingest,
+    lake,
+    changes,
     silver,
     gold,
     marts,
     marts_incremental,
     stream,
+    crawl_bronze,
     crawl_gold,
     discover,
     compact,

@@ -1,6 +1,6 @@
 """Reading key-value items: JSON objects whose attributes are type-tagged, like ``{"rating":{"N":"4"}}``."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _END_MARK = "tillhouse_end_of_item"
@@ -8,6 +8,11 @@ _MEMBERS = "map<string,variant>"
 _ITEM = "$[0]"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """JSON lets an object repeat a key. Spark reads this setting only when a plan runs, so it stays on."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_item(text: Column | str) -> Column:
     """The text as a variant for the functions below. Ask ``is_whole_item`` before trusting it.
 

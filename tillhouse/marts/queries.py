@@ -15,7 +15,7 @@ PROFILE_MARTS = ["purchase_behavior", "churn_prediction", "omni_channel_engageme
 
 def _with_inputs(*tables: str) -> set[str]:
     """The tables and all silver and bronze tables that they are built from."""
-    return set(tables).union(*(_with_inputs(*SILVER[table].inputs) for table in tables if table in SILVER))
+    return set(tables).union(*(SILVER[table].with_inputs() for table in tables if table in SILVER))
 
 
 def _publish_silver(spark: SparkSession, data_dir: str, *tables: str) -> Layer:

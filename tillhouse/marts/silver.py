@@ -16,6 +16,8 @@ from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.keyvalue import TICKET_KEYS, readable_items
 from tillhouse.sources.tables import read_table
 
+REQUIRED_OF_ORDERS = ["customer_id", "order_ts", "total_amount"]
+REQUIRED_OF_LINES = ["product_id", "quantity", "unit_price"]
 RATINGS = ["1", "2", "3", "4", "5"]
 
 
@@ -33,11 +35,10 @@ def clean_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The orders that have a time, an amount and a known customer, of any status, refunds included."""
-    complete = orders.dropna(subset=["customer_id", "order_ts", "total_amount"])
+def standardized_orders(orders: DataFrame, customers: DataFrame, how: str = "left") -> DataFrame:
+    """Orders with cleaned labels and their customer's segment and country. ``how`` is the join to the customers."""
     buyers = clean_customers(customers).select("customer_id", "segment", "country")
-    return lookup_join(complete, buyers, "customer_id", spread_by="order_id").select(
+    return lookup_join(orders, buyers, "customer_id", how, spread_by="order_id").select(
         "order_id",
         "customer_id",
         "order_ts",
@@ -52,9 +53,14 @@ def clean_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def clean_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The orders that have a time, an amount and a known customer, of any status, refunds included."""
+    return standardized_orders(orders.dropna(subset=REQUIRED_OF_ORDERS), customers, "inner")
+
+
 def clean_lines(lines: DataFrame, silver_orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each complete line of a silver order and a known product, once, with the labels to report it by."""
-    complete = lines.dropna(subset=["product_id", "quantity", "unit_price"])
+    complete = lines.dropna(subset=REQUIRED_OF_LINES)
     labels = ["order_date", "channel", "status", "segment", "country"]
     headers = silver_orders.select("order_id", "customer_id", *labels)
     categories = products.select("product_id", cleaned("category").alias("category"))
@@ -111,6 +117,14 @@ class Recipe:
     def build(self, read: Callable[[str], DataFrame]) -> DataFrame:
         return self.function(*map(read, self.inputs))
 
+    def with_inputs(self) -> set[str]:
+        """All silver and bronze tables that the table is built from, directly or not."""
+        return set(self.inputs).union(*(SILVER[table].with_inputs() for table in self.inputs if table in SILVER))
+
+    def sources(self) -> set[str]:
+        """The bronze tables among them."""
+        return self.with_inputs().difference(SILVER)
+
 
 SILVER = {
     "silver_customers": Recipe(clean_customers, ("shop_customers",)),

@@ -2,19 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import quoted
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], overwrite: Sequence[str]) -> DataFrame:
-    """The target after a SQL-style merge, from a single join.
+def same_key(keys: Sequence[str]) -> Column:
+    """Whether a row ``old`` matches a row ``new``. As in SQL, a null key matches nothing."""
+    return F.expr(" AND ".join(f"old.{key} = new.{key}" for key in map(quoted, keys)))
 
-    A source row that matches replaces the ``overwrite`` columns, even with nulls, and leaves the others.
-    Any other source row is inserted, and no target row is lost. As in SQL, a null key matches nothing.
-    ``source`` needs the target's columns and at most one row per non-null key.
-    """
+
+def _joined(target: DataFrame, source: DataFrame, keys: Sequence[str], overwrite: Sequence[str], how: str) -> DataFrame:
     old = target.selectExpr("*", "true AS _present").alias("old")
     new = source.selectExpr("*", "true AS _present").alias("new")
 
@@ -23,8 +22,27 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], overwrite:
         name = quoted(column)
         return f"if({first}._present, {first}.{name}, {second}.{name}) AS {name}"
 
-    same_key = F.expr(" AND ".join(f"old.{key} = new.{key}" for key in map(quoted, keys)))
-    return old.join(new, same_key, "full_outer").selectExpr(*map(merged, target.columns))
+    return old.join(new, same_key(keys), how).selectExpr(*map(merged, target.columns))
+
+
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], overwrite: Sequence[str]) -> DataFrame:
+    """The target after a SQL-style merge, from a single join.
+
+    A source row that matches replaces the ``overwrite`` columns, even with nulls, and leaves the others.
+    Any other source row is inserted, and no target row is lost.
+    ``source`` needs the target's columns and at most one row per non-null key.
+    """
+    return _joined(target, source, keys, overwrite, "full_outer")
+
+
+def updated_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], overwrite: Sequence[str]) -> DataFrame:
+    """Only the rows that ``upsert`` would overwrite, as they would be afterwards."""
+    return _joined(target, source, keys, overwrite, "inner")
+
+
+def inserted_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Only the rows that ``upsert`` would insert."""
+    return source.join(target, list(keys), "left_anti").select(target.columns)
 
 
 def replay_upserts(changes: DataFrame, keys: Sequence[str], overwrite: Sequence[str], batch: str) -> DataFrame:

@@ -3,11 +3,14 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.catalog.crawler import LOG_FOLDER, Policy, crawl
 from tillhouse.catalog.registry import Layer, ensure_database, table_name
 from tillhouse.marts.gold import GOLD
+from tillhouse.marts.pending import LOADED, line_states, order_states
 from tillhouse.marts.silver import SILVER
+from tillhouse.plans.bookmarks import TableBookmark
 from tillhouse.plans.steps import Job, Progress
 from tillhouse.session import concurrently
 
@@ -15,6 +18,20 @@ from tillhouse.session import concurrently
 _CHAINS = [("silver_orders", "silver_lines"), ("silver_touches",), ("silver_tickets",), ("silver_customers",)]
 
 
+def pending_layer(silver: Layer) -> Layer:
+    """Where ``waiting_orders``, ``waiting_lines``, ``rejected_orders`` and ``settled_lines`` of a silver layer are."""
+    return Layer(f"{silver.database}_pending", f"{silver.path}/_pending")
+
+
+def silver_bookmark(spark: SparkSession, bronze_db: str, silver: Layer, tables: Collection[str]) -> TableBookmark:
+    sources = {source for table in tables for source in SILVER[table].sources()}
+    return TableBookmark(spark, silver.checkpoint("pre_processing"), bronze_db, sources)
+
+
+def gold_bookmark(spark: SparkSession, mart: str, silver: Layer, gold: Layer) -> TableBookmark:
+    return TableBookmark(spark, gold.checkpoint(mart), silver.database, GOLD[mart].inputs)
+
+
 def run_pre_processing(
     spark: SparkSession, input_db: str, output_db: str, target_path: str, tables: Collection[str] = tuple(SILVER)
 ) -> None:
@@ -33,6 +50,28 @@ def run_pre_processing(
     concurrently(spark, publish, _CHAINS)
 
 
+def rebuild_silver(spark: SparkSession, bronze_db: str, silver: Layer) -> None:
+    """Build all of silver, and leave the bookmark and the waiting rows from which incremental runs continue."""
+    mark, pending = silver_bookmark(spark, bronze_db, silver, SILVER), pending_layer(silver)
+    orders, lines, products = (
+        spark.table(table_name(bronze_db, table)) for table in ("shop_orders", "order_lines", "products")
+    )
+    run_pre_processing(spark, bronze_db, silver.database, silver.path)
+    customers, loaded = (spark.table(silver.name(table)) for table in ("silver_customers", "silver_orders"))
+    lines = lines.withColumn("arrived_run", F.lit(mark.run))
+    judged = {
+        "waiting_orders": order_states(orders, customers),
+        "waiting_lines": line_states(lines, loaded, loaded.limit(0), products),
+    }
+    left = {table: rows.where(F.col("state") != LOADED).drop("state") for table, rows in judged.items()}
+    ensure_database(spark, pending.database, pending.path)
+    for table in ("rejected_orders", "settled_lines"):
+        if spark.catalog.tableExists(pending.name(table)):
+            left[table] = spark.table(pending.name(table)).limit(0)
+    concurrently(spark, lambda table: pending.publish(table, left[table]), left)
+    mark.advance()
+
+
 def run_gold_mart(spark: SparkSession, mart: str, input_db: str, output_db: str, target_path: str) -> DataFrame:
     """Build one mart of ``GOLD`` from the silver database ``input_db``, publish it in ``output_db`` and return it."""
     rows = GOLD[mart].build(lambda table: spark.table(table_name(input_db, table)))
@@ -45,10 +84,12 @@ def run_customer_marts(
     """Publish all of silver and then each gold mart. A failed job is named and stops those after it."""
     job = Job("customer marts", progress)
     with job.step("pre_processing"):
-        run_pre_processing(spark, bronze_db, silver.database, silver.path)
+        rebuild_silver(spark, bronze_db, silver)
     for mart in GOLD:
         with job.step(mart):
+            mark = gold_bookmark(spark, mart, silver, gold)
             run_gold_mart(spark, mart, silver.database, gold.database, gold.path)
+            mark.advance()
 
 
 def run_gold_crawl(spark: SparkSession, gold: Layer) -> DataFrame:

@@ -1,5 +1,6 @@
 """The ingestion and the daily report stated plainly in DuckDB SQL, which the tests compare the Spark jobs with."""
 
+from tillhouse.marts.duckdb_sql import PUBLISHED_TABLES
 from tillhouse.reporting.duckdb_sql import CUSTOMER_HEADER, CUSTOMER_ROWS
 from tillhouse.sources.duckdb_sql import READABLE_ITEMS
 
@@ -40,3 +41,42 @@ BRONZE_TABLE_COUNTS = " UNION ALL ".join(
 REPORT_TABLE_ROWS = f"""
 SELECT 0 AS position, {CUSTOMER_HEADER} AS row_html
 UNION ALL SELECT position::INT, row_html FROM ({CUSTOMER_ROWS}) WHERE position <= 10"""
+
+_GOLD_FIGURES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, ({key})::VARCHAR AS row_key, {figure}::DECIMAL(38,2) AS figure
+    FROM ({PUBLISHED_TABLES[table]})"""
+    for table, key, figure in [
+        ("purchase_behavior", "customer_id", "total_spend"),
+        ("churn_prediction", "customer_id", "days_since_last"),
+        ("omni_channel_engagement", "customer_id", "order_touches"),
+        ("fraud_detection", "order_id", "total_amount"),
+        ("pricing_trends", "concat(month, '|', category)", "revenue"),
+    ]
+)
+
+REVISED_FIGURES = f"""
+SELECT table_name, row_key, earlier.figure AS old_value, later.figure AS new_value
+FROM ({_GOLD_FIGURES}) AS earlier FULL JOIN (
+    WITH shop_customers AS (FROM shop_customers_later), shop_orders AS (FROM shop_orders_later) {_GOLD_FIGURES}
+) AS later USING (table_name, row_key)
+WHERE old_value IS DISTINCT FROM new_value"""
+
+_cells = """
+SELECT * FROM (SELECT {1} AS row_key, COLUMNS(*)::VARCHAR FROM (SELECT * {2} FROM {0}))
+UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE row_key)))""".format
+_FULL_TIMES = ", ".join(f"strftime({time}, '%Y-%m-%d %H:%M:%S.%f') AS {time}" for time in ("order_ts", "recorded_ts"))
+
+CHANGED_VALUES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, row_key, column_name,
+           CASE WHEN a.row_key IS NULL THEN 'insert' WHEN b.row_key IS NULL THEN 'delete' ELSE 'update' END AS change,
+           a.value AS old_value, b.value AS new_value
+    FROM ({_cells(table, key, texts)}) AS a
+    FULL JOIN ({_cells(f"{table}_later", key, texts)}) AS b USING (row_key, column_name)
+    WHERE change <> 'update' OR old_value IS DISTINCT FROM new_value"""
+    for table, key, texts in [
+        ("shop_customers", "customer_id", ""),
+        ("shop_orders", "order_id", f"REPLACE ({_FULL_TIMES})"),
+    ]
+)

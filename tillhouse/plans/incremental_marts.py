@@ -1,62 +1,158 @@
-"""Keeping the silver lines and the pricing mart current while bronze grows, at the cost of the new data only."""
+"""Keeping silver and gold equal to a full rebuild while bronze grows, reading only its unseen files.
 
-from pyspark.sql import DataFrame
+Silver only ever takes keys that it lacks, and the waiting rows are replaced last, so every step can be repeated.
+A run that stops anywhere is therefore simply started again; only a job's success moves its bookmark.
+"""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.catalog.registry import Layer, ensure_database, register
-from tillhouse.marts.gold import monthly_sales, price_trends_from
-from tillhouse.marts.silver import clean_lines, clean_orders
+from tillhouse.catalog.registry import Layer, table_name
+from tillhouse.functions.times import month_of
+from tillhouse.marts.gold import GOLD, monthly_sales, price_trends_from
+from tillhouse.marts.pending import LOADED, REJECTED, WAITING, line_states, order_states
+from tillhouse.marts.silver import SILVER, clean_customers, clean_lines, clean_orders, current_tickets, flat_touches
+from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.frames import stack
+from tillhouse.plans.bookmarks import TableBookmark
+from tillhouse.plans.customer_marts import gold_bookmark, pending_layer, silver_bookmark
 from tillhouse.plans.steps import Job, Progress
-from tillhouse.session import literal_frame
-from tillhouse.sources.schemas import SCHEMAS
-from tillhouse.sources.stored import StoredTable
-from tillhouse.streaming.bookmarks import process_unseen
-from tillhouse.streaming.runner import file_stream
+from tillhouse.scratch import materialize, temporary_results
 
+# The marts in which a customer's rows depend on no other customer's.
+PER_CUSTOMER = ("purchase_behavior", "omni_channel_engagement", "fraud_detection")
 
-def run_incremental_marts(
-    orders_folder: str,
-    lines_folder: str,
-    customers: DataFrame,
-    products: DataFrame,
+
+def _stored(layer: Layer, table: str, like: DataFrame) -> DataFrame:
+    """The table, or before its first write no rows with the columns of ``like``."""
+    spark = like.sparkSession
+    return spark.table(layer.name(table)) if spark.catalog.tableExists(layer.name(table)) else like.limit(0)
+
+
+def _without_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is new. Stored row groups outside the range of their keys are skipped."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    return rows.join(known.where(F.col(key).between(low, high)), key, "left_anti").select(rows.columns)
+
+
+def _add(layer: Layer, table: str, rows: DataFrame, key: str) -> None:
+    if not rows.sparkSession.catalog.tableExists(layer.name(table)):
+        layer.publish(table, rows)
+        return
+    stored = rows.sparkSession.table(layer.name(table))
+    _without_known(materialize(rows, table), stored, key).select(stored.columns).write.insertInto(layer.name(table))
+
+
+class _SilverUpdate:
+    """One method per silver table, each adding what the unseen bronze files bring."""
+
+    def __init__(
+        self, spark: SparkSession, bronze_db: str, silver: Layer, mark: TableBookmark, complete: Collection[str]
+    ):
+        self._spark, self._silver, self._mark, self._complete = spark, silver, mark, complete
+        self._pending, self._bronze_db = pending_layer(silver), bronze_db
+
+    def silver_customers(self) -> None:
+        _add(self._silver, "silver_customers", clean_customers(self._mark.unseen("shop_customers")), "customer_id")
+
+    def silver_orders(self) -> None:
+        new, customers = self._mark.unseen("shop_orders"), self._spark.table(self._silver.name("silver_customers"))
+        candidates = new.unionByName(_stored(self._pending, "waiting_orders", new)).distinct()
+        orders, state = materialize(order_states(candidates, customers, self._complete), "orders"), F.col("state")
+        _add(self._silver, "silver_orders", clean_orders(orders.where(state == LOADED), customers), "order_id")
+        _add(self._pending, "rejected_orders", orders.where(state == REJECTED).select("order_id"), "order_id")
+        self._pending.publish("waiting_orders", orders.where(state == WAITING).drop("state"))
+
+    def silver_lines(self) -> None:
+        orders, run = self._spark.table(self._silver.name("silver_orders")), F.lit(self._mark.run)
+        products = self._spark.table(table_name(self._bronze_db, "products"))
+        delivered = self._mark.unseen("order_lines")
+        new = delivered.withColumn("arrived_run", run)
+        candidates = new.unionByName(_stored(self._pending, "waiting_lines", new))
+        candidates = candidates.groupBy(delivered.columns).agg(F.min("arrived_run").alias("arrived_run"))
+        rejected = _stored(self._pending, "rejected_orders", orders)
+        lines = materialize(line_states(candidates, orders, rejected, products, self._complete), "lines")
+        state = F.col("state")
+        settled = lines.where(state != WAITING).select("line_id", "order_id", state, "arrived_run")
+        _add(self._silver, "silver_lines", clean_lines(lines.where(state == LOADED), orders, products), "line_id")
+        _add(self._pending, "settled_lines", settled.withColumn("settled_run", run), "line_id")
+        self._pending.publish("waiting_lines", lines.where(state == WAITING).drop("state"))
+
+    def silver_tickets(self) -> None:
+        new = current_tickets(self._mark.unseen("support_items"))
+        versions = new.unionByName(_stored(self._silver, "silver_tickets", new))
+        self._silver.publish("silver_tickets", keep_latest(versions, ["ticket_id"], ["export_date"]))
+
+    def silver_touches(self) -> None:
+        _add(self._silver, "silver_touches", flat_touches(self._mark.unseen("campaign_touches")), "touch_id")
+
+
+def update_silver(
+    spark: SparkSession,
+    bronze_db: str,
     silver: Layer,
-    gold: Layer,
+    tables: Collection[str] = tuple(SILVER),
+    complete: Collection[str] = (),
     progress: Progress | None = None,
-) -> DataFrame:
-    """Append the unseen bronze orders' lines to ``silver_lines``, then republish ``pricing_trends`` and return it.
+) -> None:
+    """Add the unseen bronze files to ``silver_customers`` and the ``tables``, which are the same in every run.
 
-    An order's lines must be delivered with it, and a run must start after a delivery is complete. Each
-    portion also leaves its totals per category and month, and gold is summed from those, so a late order
-    revises an old month without silver being read again. Stopped at any point, the run can simply be repeated.
-    ``silver`` must be a layer of its own, not one that the full workflow writes.
+    An order waits for its customer, and a line for its order and product, however long; ``pending_layer`` names the
+    tables that show them. Nothing waits for a row of the bronze tables that are declared ``complete``.
     """
-    spark, job = customers.sparkSession, Job("incremental marts", progress)
-    sides = {"shop_orders": orders_folder, "order_lines": lines_folder}
-    arrivals = stack(
-        file_stream(spark, folder, SCHEMAS[name]).select(F.struct("*").alias(name))
-        for name, folder in sides.items()
-    )
-
-    def new_lines(portion: DataFrame) -> DataFrame:
-        orders, lines = (portion.where(F.isnotnull(name)).select(f"{name}.*") for name in sides)
-        return clean_lines(lines, clean_orders(orders, customers), products)
-
-    no_lines = new_lines(literal_frame(spark, [], arrivals.schema))
-    silver_lines = StoredTable(spark, f"{silver.path}/silver_lines", no_lines.schema)
-    totals = StoredTable(spark, f"{silver.path}/_monthly_sales", monthly_sales(no_lines).schema)
-    if not all(silver_lines.labels()):
-        raise ValueError(f"{silver_lines.path} was built in full, and appending to it would double its lines")
-
-    def add(portion: DataFrame, label: str) -> None:
-        with job.step("silver"):
-            silver_lines.append(new_lines(portion), label)
-        with job.step("totals"):
-            totals.append(monthly_sales(silver_lines.written_by(label)), label)
-
-    process_unseen(arrivals, f"{silver.path}/_bookmarks", "pre_processing", add)
-    with job.step("publish"):
-        if silver_lines.exists():
-            ensure_database(spark, silver.database, silver.path)
-            register(spark, silver.name("silver_lines"), silver_lines.location(), no_lines.schema)
-        return gold.publish("pricing_trends", price_trends_from(totals.read()))
+    job, mark = Job("incremental silver", progress), silver_bookmark(spark, bronze_db, silver, tables)
+    if mark.replaced():
+        raise ValueError(f"{', '.join(mark.replaced())} did not just grow, so silver needs a full run")
+    update = _SilverUpdate(spark, bronze_db, silver, mark, complete)
+    for table in (table for table in SILVER if table in {*tables, "silver_customers"}):
+        with job.step(table), temporary_results():
+            if mark.has_unseen(*SILVER[table].sources()):
+                getattr(update, table)()
+    with job.step("bookmark"):
+        mark.advance()
+
+
+def line_outcomes(spark: SparkSession, silver: Layer) -> DataFrame:
+    """Each line that an incremental run has seen: its ``state``, when it arrived and settled, and its silver values."""
+    states = [spark.table(pending_layer(silver).name(table)) for table in ("settled_lines", "waiting_lines")]
+    known = stack([states[0], states[1].withColumn("state", F.lit(WAITING))]).select(states[0].columns)
+    lines = spark.table(silver.name("silver_lines"))
+    return known.join(lines.select("line_id", "customer_id", "order_date", "category", "amount"), "line_id", "left")
+
+
+def _revised_mart(spark: SparkSession, mart: str, silver: Layer, gold: Layer, mark: TableBookmark) -> DataFrame:
+    """The mart with only the customers or months recomputed that have new silver rows, where that is possible."""
+    inputs = {table: spark.table(silver.name(table)) for table in GOLD[mart].inputs}
+    if mark.run > 1 and not mark.replaced() and spark.catalog.tableExists(gold.name(mart)):
+        published = spark.table(gold.name(mart))
+        if mart in PER_CUSTOMER:
+            touched = stack(mark.unseen(table).select("customer_id") for table in inputs)
+            touched = materialize(touched.distinct(), "touched")
+            revised = GOLD[mart].build(lambda table: inputs[table].join(touched, "customer_id", "left_semi"))
+            return revised.unionByName(published.join(touched, "customer_id", "left_anti"))
+        if mart == "pricing_trends":
+            months = mark.unseen("silver_lines").agg(F.collect_set(month_of("order_date"))).first()[0]
+            revised = monthly_sales(inputs["silver_lines"].where(month_of("order_date").isin(months)))
+            return price_trends_from(stack([revised, published.where(~F.col("month").isin(months))]))
+    return GOLD[mart].build(inputs.get)
+
+
+def run_incremental_marts(
+    spark: SparkSession,
+    bronze_db: str,
+    silver: Layer,
+    gold: Layer,
+    marts: Collection[str] = tuple(GOLD),
+    progress: Progress | None = None,
+) -> None:
+    """Bring the gold ``marts`` and the silver tables behind them up to date, from empty or fully built layers."""
+    job, needed = Job("incremental marts", progress), {table for mart in marts for table in GOLD[mart].with_inputs()}
+    update_silver(spark, bronze_db, silver, needed.intersection(SILVER), progress=progress)
+    for mart in marts:
+        with job.step(mart), temporary_results():
+            mark = gold_bookmark(spark, mart, silver, gold)
+            if mark.has_unseen():
+                gold.publish(mart, _revised_mart(spark, mart, silver, gold, mark))
+                mark.advance()

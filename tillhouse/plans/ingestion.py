@@ -1,7 +1,6 @@
 """Copying the relational and key-value sources to the bronze layer, unchanged, and cataloguing them."""
 
 from collections.abc import Mapping
-from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +10,11 @@ from tillhouse.catalog.registry import Layer
 from tillhouse.operators.frames import stack
 from tillhouse.operators.profile import column_counts
 from tillhouse.plans.steps import Job, Progress
-from tillhouse.scratch import scratch_path, unique_name
+from tillhouse.scratch import materialize, release, scratch_path, unique_name
 from tillhouse.session import concurrently
-from tillhouse.sources.keyvalue import read_support_items, unreadable_items, unwrap_support_items
-from tillhouse.sources.relational import open_source
-from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.keyvalue import TICKET_KEYS, read_support_items, unwrap_support_items
+from tillhouse.sources.relational import TableSource, open_source
+from tillhouse.sources.storage import replace_dataset
 from tillhouse.sources.tables import read_as_stored
 
 # The bronze folder of each source, and the service that owns each of its tables.
@@ -32,14 +31,15 @@ KEYVALUE_FOLDER = "dynamodb-data"
 KEYVALUE_SERVICES = {"support_items": "CustomerSupport", "campaign_touches": "EnterpriseCampaigns"}
 SERVICES = RELATIONAL_SERVICES | KEYVALUE_SERVICES
 UNREADABLE_FOLDER = "unreadable"
+MAX_CONNECTIONS = 24
 
 
 def service_folder(bronze_root: str, table: str) -> str:
     return f"{bronze_root}/{RELATIONAL_FOLDER if table in RELATIONAL_SERVICES else KEYVALUE_FOLDER}/{SERVICES[table]}"
 
 
-def bronze_copy(spark: SparkSession, bronze_root: str, table: str) -> StoredTable:
-    return StoredTable(spark, f"{service_folder(bronze_root, table)}/{table}")
+def bronze_folder(bronze_root: str, table: str) -> str:
+    return f"{service_folder(bronze_root, table)}/{table}"
 
 
 def for_environment(setting: str, env: str) -> str:
@@ -48,16 +48,23 @@ def for_environment(setting: str, env: str) -> str:
 
 
 def run_relational_ingest(
-    spark: SparkSession, env: str, source: str, bronze_root: str, connection: Mapping[str, str] | None = None
+    spark: SparkSession,
+    env: str,
+    source: str | TableSource,
+    bronze_root: str,
+    connection: Mapping[str, str] | None = None,
 ) -> None:
     """Copy each relational table whole into its service's folder, replacing the earlier copy.
 
-    ``source`` is a ``jdbc:`` URL, with ``connection`` as its properties, or a folder of Parquet tables.
+    ``source`` is a ``jdbc:`` URL, with ``connection`` as its properties, or a folder of Parquet tables. The tables
+    are copied side by side and share ``MAX_CONNECTIONS``.
     """
-    tables, bronze_root = open_source(for_environment(source, env), connection), for_environment(bronze_root, env)
+    if isinstance(source, str):
+        source = open_source(for_environment(source, env), connection, MAX_CONNECTIONS // len(RELATIONAL_SERVICES))
 
     def copy(table: str) -> None:
-        bronze_copy(spark, bronze_root, table).replace(tables.read(spark, RELATIONAL_SERVICES[table], table))
+        folder = bronze_folder(for_environment(bronze_root, env), table)
+        replace_dataset(source.read(spark, RELATIONAL_SERVICES[table], table), folder)
 
     concurrently(spark, copy, RELATIONAL_SERVICES)
 
@@ -67,13 +74,22 @@ def run_keyvalue_ingest(spark: SparkSession, source: str, bronze_root: str) -> N
 
     Items that are not complete JSON objects are kept, with their keys and text, under ``unreadable``.
     """
-    items, touches = read_support_items(spark, source), read_as_stored(spark, source, "campaign_touches")
-    writes = [
-        (bronze_copy(spark, bronze_root, "support_items"), unwrap_support_items(items)),
-        (bronze_copy(spark, bronze_root, "campaign_touches"), touches),
-        (StoredTable(spark, f"{bronze_root}/{UNREADABLE_FOLDER}/support_items"), unreadable_items(items)),
-    ]
-    concurrently(spark, lambda write: StoredTable.replace(*write), writes)
+
+    def copy_touches() -> None:
+        touches = read_as_stored(spark, source, "campaign_touches")
+        replace_dataset(touches, bronze_folder(bronze_root, "campaign_touches"))
+
+    def copy_items() -> None:
+        items = materialize(unwrap_support_items(read_support_items(spark, source)), "items")
+        unreadable = items.where("NOT readable").select(*TICKET_KEYS, "item")
+        writes = [
+            (items.where("readable").drop("readable"), bronze_folder(bronze_root, "support_items")),
+            (unreadable, f"{bronze_root}/{UNREADABLE_FOLDER}/support_items"),
+        ]
+        concurrently(spark, lambda write: replace_dataset(*write), writes)
+        release(items)
+
+    concurrently(spark, lambda copy: copy(), [copy_items, copy_touches])
 
 
 def run_bronze_crawl(spark: SparkSession, bronze: Layer) -> DataFrame:
@@ -85,14 +101,14 @@ def run_bronze_crawl(spark: SparkSession, bronze: Layer) -> DataFrame:
 def run_bronze_ingest(
     spark: SparkSession,
     env: str,
-    relational_source: str,
+    relational_source: str | TableSource,
     keyvalue_source: str,
     bronze: Layer,
     connection: Mapping[str, str] | None = None,
     progress: Progress | None = None,
 ) -> None:
     """The whole ingestion: the relational copy, then the key-value copy, then the crawl."""
-    job, bronze = Job("bronze ingest", progress), Layer(*(for_environment(part, env) for part in astuple(bronze)))
+    job, bronze = Job("bronze ingest", progress), bronze.for_environment(env)
     with job.step("relational"):
         run_relational_ingest(spark, env, relational_source, bronze.path, connection)
     with job.step("keyvalue"):
@@ -110,7 +126,7 @@ def relational_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _scratch_bronze(spark).path
     run_relational_ingest(spark, "dev", data_dir, root)
     counts = stack(
-        column_counts(bronze_copy(spark, root, table).read(), service=service, table_name=table)
+        column_counts(spark.read.parquet(bronze_folder(root, table)), service=service, table_name=table)
         for table, service in RELATIONAL_SERVICES.items()
     )
     return counts.withColumn("null_count", F.col("row_count") - F.col("non_null_count")).drop("non_null_count")
@@ -120,7 +136,7 @@ def keyvalue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the two key-value tables to bronze, and return the stored support items with their known attributes."""
     root = _scratch_bronze(spark).path
     run_keyvalue_ingest(spark, data_dir, root)
-    return bronze_copy(spark, root, "support_items").read().drop("item")
+    return spark.read.parquet(bronze_folder(root, "support_items")).drop("item")
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

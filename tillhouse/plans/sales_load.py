@@ -1,83 +1,94 @@
 """The sales load: landed CSV files become rejects and current sales lines, and are then archived."""
 
-from contextlib import ExitStack
 from datetime import date, datetime
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import run_label
+from tillhouse.catalog.registry import Layer
+from tillhouse.functions.times import time_literal
 from tillhouse.operators.skew import lookup_join
 from tillhouse.plans.steps import Job, Progress
 from tillhouse.sales import feed
-from tillhouse.sales.warehouse import SalesWarehouse, typed_records
-from tillhouse.scratch import materialize
-from tillhouse.sources.csv_records import read_csv_records
+from tillhouse.sales.feed import SUPPLY_SALES, Feed
+from tillhouse.sales.warehouse import Delivery, SalesWarehouse
+from tillhouse.scratch import release, unique_name
 from tillhouse.sources.stage import list_files, move_files
+from tillhouse.sources.storage import Folder
 
 
-def archive_prefix(run_ts: datetime) -> str:
-    return f"{feed.ARCHIVE_PREFIX}{run_label(run_ts)}/"
+def _landed(spark: SparkSession, stage: str, source: Feed, run_ts: datetime) -> DataFrame:
+    """The files under the feed's prefix, with whether each is ``selected`` and its ``archive_name``."""
+    listing = list_files(spark, stage, source.prefix).withColumn("run_ts", time_literal(run_ts))
+    return listing.withColumns({"selected": source.is_loaded(), "archive_name": source.archive_name()})
 
 
-def _carry_out(job: Job, stage: str, warehouse: SalesWarehouse, run_ts: datetime) -> None:
+def _carry_out(job: Job, stage: str, warehouse: SalesWarehouse, source: Feed, run_ts: datetime) -> None:
     run = run_ts.isoformat()
     with job.step("list"):
-        files = warehouse.claim_files(list_files(warehouse.spark, stage, feed.LANDING_PREFIX), run, run_ts)
-    if not warehouse.is_merged(run):
-        with ExitStack() as cleanup:
-            with job.step("read"):
-                bronze = cleanup.enter_context(typed_records(files, stage))
-            with job.step("quarantine"):
-                warehouse.quarantine(bronze, run, run_ts)
-            with job.step("merge"):
-                warehouse.merge(bronze, run, run_ts)
+        files = warehouse.claim_files(_landed(warehouse.spark, stage, source, run_ts), run)
+    if not warehouse.processed.has(run):
+        with job.step("read"):
+            delivery = Delivery(files.where("selected"), stage)
+            feed.define_views(delivery.typed.withColumn("run_ts", time_literal(run_ts)))
+        with job.step("quarantine"):
+            warehouse.quarantine(delivery, run, run_ts)
+        with job.step("merge"):
+            warehouse.merge(delivery, run, run_ts)
     with job.step("archive"):
-        move_files(files, stage, feed.LANDING_PREFIX, archive_prefix(run_ts))
-        warehouse.mark_archived(run)
+        move_files(files, stage, F.col("archive_name"))
 
 
 def run_sales_load(
-    spark: SparkSession, stage: str, target: str, run_ts: datetime, progress: Progress | None = None
+    spark: SparkSession,
+    stage: str,
+    target: Layer,
+    run_ts: datetime,
+    progress: Progress | None = None,
+    source: Feed = SUPPLY_SALES,
 ) -> SalesWarehouse:
-    """Load the files that have landed in ``stage`` into the tables under ``target``, then archive them.
+    """Load the files of the feed ``source`` that have landed in ``stage`` into ``target``, then archive them.
 
     The run first fixes its list of files, so one that lands meanwhile waits for the next run and is never
-    archived unread. After a stop, call this again: finished steps are not repeated, and a call with a later
-    ``run_ts`` first completes the stopped run, whose files it would otherwise load a second time.
+    archived unread. After a stop, call this again: finished steps are not repeated, and a call with another
+    ``run_ts`` first completes the stopped run, whose files it would otherwise load a second time. Several feeds may
+    fill one target, each run with a time of its own.
     """
     job, warehouse = Job("sales load", progress), SalesWarehouse(spark, target)
-    for run in [*warehouse.files.labels()[-1:], run_ts.isoformat()]:
-        if not warehouse.is_archived(run):
-            _carry_out(job, stage, warehouse, datetime.fromisoformat(run))
+    runs, this_run = Folder(spark, f"{target.path}/_sales_runs"), quote(run_ts.isoformat())
+    if not runs.exists(f"started/{this_run}"):
+        runs.create_text(f"started/{this_run}", source.prefix)
+    if runs.read_text(f"started/{this_run}") != source.prefix:
+        raise ValueError(f"Another feed has been loaded with the run time {run_ts}")
+    unfinished = set(runs.names("started")).difference(runs.names("finished"))
+    for run in sorted(unfinished, key=lambda name: (name == this_run, name)):
+        if run == this_run or warehouse.files.has(unquote(run)):
+            _carry_out(job, stage, warehouse, source, datetime.fromisoformat(unquote(run)))
+            runs.create_text(f"finished/{run}", "")
     return warehouse
 
 
-def archive_landing(spark: SparkSession, stage: str, run_ts: datetime) -> int:
-    """Move whatever lies under the landing prefix to the archive folder of ``run_ts``; returns the file count."""
-    listing = materialize(list_files(spark, stage, feed.LANDING_PREFIX), "landing")
-    return move_files(listing, stage, feed.LANDING_PREFIX, archive_prefix(run_ts))
+def archive_landing(spark: SparkSession, stage: str, run_ts: datetime, source: Feed = SUPPLY_SALES) -> int:
+    """Move whatever lies under the feed's prefix to the archive folder of ``run_ts``; returns the file count."""
+    return move_files(_landed(spark, stage, source, run_ts), stage, F.col("archive_name"))
 
 
-def _archived_records(warehouse: SalesWarehouse, stage: str, month: str) -> DataFrame:
-    """A month's raw records from every file ever loaded, read from the archive but under their original lineage."""
-    files = warehouse.files.read().where(feed.is_loaded())
-    files = files.withColumns({"landed_as": F.col("file_name"), "file_name": feed.archive_name()})
-    records = read_csv_records(files, stage, feed.FIELDS)
-    records = materialize(records.where(F.col("order_date").startswith(f"{month}-")), "archived")
-    origins = files.select("file_name", "landed_as", "run_ts")
-    traced = lookup_join(records, origins, "file_name", spread_by="file_row_number")
-    return traced.withColumn("file_name", F.col("landed_as"))
-
-
-def backfill_month(spark: SparkSession, stage: str, target: str, month: date) -> DataFrame:
+def backfill_month(spark: SparkSession, stage: str, target: Layer, month: date) -> DataFrame:
     """Rebuild one order month of the processed table from the archive, and return its rows.
 
     All runs are replayed with their original file names and times. Other months, the error table and the
     archive are left alone.
     """
-    warehouse, name = SalesWarehouse(spark, target), month.isoformat()[:7]
-    records = _archived_records(warehouse, stage, name)
-    rebuilt = feed.replay_runs(feed.latest_valid(feed.type_records(records), "run_ts"))
-    warehouse.processed.replace_slices(rebuilt, [name])
-    return warehouse.processed.read([name])
+    warehouse, prefix = SalesWarehouse(spark, target), month.isoformat()[:8]
+    files = warehouse.files.read().where("selected")
+    files = files.withColumns({"landed_as": F.col("file_name"), "file_name": F.col("archive_name")})
+    archived = Delivery(files, stage)
+    of_month = F.col("order_date").cast("string").startswith(prefix)
+    origins = files.select("file_name", "landed_as", "run_ts")
+    traced = lookup_join(archived.typed.where(of_month), origins, "file_name", spread_by="file_row_number")
+    rebuilt = feed.replay_runs(feed.latest_valid(traced.withColumn("file_name", F.col("landed_as")), "run_ts"))
+    days = [day for day in warehouse.processed.slices() if day.startswith(prefix)]
+    warehouse.processed.write(rebuilt, unique_name("backfill"), days)
+    release(archived.stored)
+    return warehouse.processed.read().where(of_month)

@@ -2,14 +2,16 @@
 
 import threading
 import uuid
+from contextlib import suppress
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog.registry import Layer, register_as_bronze, table_name
 from tillhouse.functions.text import cell_text
 from tillhouse.scratch import scratch_path
-from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.storage import Folder, replace_dataset
 
 ROW_ORDER = "_row_order"
 
@@ -17,8 +19,19 @@ ROW_ORDER = "_row_order"
 _resolving = threading.Lock()
 
 
+def _require_query(spark: SparkSession, sql: str) -> None:
+    """Spark runs a command as soon as it is given one, so its parser is asked first what kind of statement this is."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    statement = parser.parsePlan(sql)
+    with suppress(ParseException):
+        if parser.parseQuery(sql.rstrip("; \t\r\n")).nodeName() == statement.nodeName():
+            return
+    raise ValueError(f"Only queries are accepted, not {statement.nodeName()}")
+
+
 def resolve(spark: SparkSession, sql: str, default_database: str) -> DataFrame:
-    """The statement with its unqualified names looked up in ``default_database``."""
+    """The query with its unqualified names looked up in ``default_database``. Other statements are refused."""
+    _require_query(spark, sql)
     with _resolving:
         previous = spark.catalog.currentDatabase()
         spark.catalog.setCurrentDatabase(default_database)
@@ -35,8 +48,14 @@ class ResultStore:
         self._spark = spark
         self._location = location
 
-    def _result(self, execution_id: str) -> StoredTable:
-        return StoredTable(self._spark, f"{self._location}/{uuid.UUID(execution_id)}")
+    def _folder(self, execution_id: str) -> Folder:
+        return Folder(self._spark, f"{self._location}/{uuid.UUID(execution_id)}")
+
+    def _result(self, execution_id: str) -> DataFrame:
+        folder = self._folder(execution_id)
+        if not folder.exists():
+            raise FileNotFoundError(f"There is no result {execution_id}")
+        return self._spark.read.parquet(folder.path)
 
     def execute(self, sql: str, default_database: str) -> str:
         """Run ``sql``, store all of its result and return the new id. A failure raises and leaves no result."""
@@ -45,20 +64,20 @@ class ResultStore:
         stored = [f"column_{index}" for index in range(len(rows.columns))]
         titled = [F.col(name).alias(name, metadata={"title": title}) for name, title in zip(stored, rows.columns)]
         ordered = rows.toDF(*stored).select(*titled, F.monotonically_increasing_id().alias(ROW_ORDER))
-        self._result(execution_id).replace(ordered)
+        replace_dataset(ordered, self._folder(execution_id).path)
         return execution_id
 
     def titles(self, execution_id: str) -> list[str]:
-        return [field.metadata["title"] for field in self._result(execution_id).read().drop(ROW_ORDER).schema]
+        return [field.metadata["title"] for field in self._result(execution_id).drop(ROW_ORDER).schema]
 
     def fetch(self, execution_id: str) -> DataFrame:
         """The result with every cell as text and null as empty text, in no particular order."""
-        rows = self._result(execution_id).read().drop(ROW_ORDER)
+        rows = self._result(execution_id).drop(ROW_ORDER)
         return rows.select(*map(cell_text, rows.columns)).toDF(*self.titles(execution_id))
 
     def fetch_rows(self, execution_id: str) -> DataFrame:
         """The result as a list of text ``cells`` per row, and a ``ROW_ORDER`` that sorts as the query did."""
-        rows = self._result(execution_id).read()
+        rows = self._result(execution_id)
         return rows.select(ROW_ORDER, F.array(*map(cell_text, rows.drop(ROW_ORDER).columns)).alias("cells"))
 
 

@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.catalog.registry import Layer
 from tillhouse.sales import feed
 from tillhouse.sales.feed import KEY
 from tillhouse.sales.landed import latest_per_run, loaded_rows
-from tillhouse.scratch import scratch_path
-from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.tables import read_table
 
 VERSIONED = ["quantity", "unitprice", "tax", "status"]
@@ -121,9 +120,7 @@ def sales_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the versions that the upsert overwrites, so that sales can be read as of any run."""
-    history = StoredTable(spark, scratch_path(spark, "sales_history"))
-    history.replace(line_history(latest_per_run(spark, data_dir)))
-    return history.read()
+    return Layer.scratch(spark, "sales").publish("sales_history", line_history(latest_per_run(spark, data_dir)))
 
 
 def sales_stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:

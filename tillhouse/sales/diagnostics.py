@@ -1,11 +1,11 @@
 """The sales load one step at a time, for tracing what became of a file or a record."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import blank_to_null, matches_fully
+from tillhouse.functions.text import blank_to_null
 from tillhouse.functions.times import epoch_micros, time_literal
-from tillhouse.operators.merge import upsert
+from tillhouse.operators.merge import inserted_rows, updated_rows, upsert
 from tillhouse.operators.quality import first_broken, invalid_rows
 from tillhouse.operators.running import Fold, running
 from tillhouse.operators.skew import lookup_join
@@ -20,8 +20,8 @@ def stage_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     name = F.col("file_name")
     fate = (
         F.when(name.endswith("/"), "folder")
-        .when(~name.startswith(feed.LANDING_PREFIX), "left_alone")
-        .when(matches_fully(name, feed.FILE_PATTERN), "loaded")
+        .when(~name.startswith(feed.SUPPLY_SALES.prefix), "left_alone")
+        .when(feed.SUPPLY_SALES.is_loaded(), "loaded")
         .otherwise("archived_only")
     )
     return read_table(spark, data_dir, "landing_files").withColumn("fate", fate)
@@ -30,7 +30,7 @@ def stage_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each landed file lies once its run has archived it."""
     archived = stage_objects(spark, data_dir).where(F.col("fate").isin("loaded", "archived_only"))
-    return archived.select("file_name", feed.archive_name().alias("archive_name"))
+    return archived.select("file_name", feed.SUPPLY_SALES.archive_name().alias("archive_name"))
 
 
 def record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,22 +102,29 @@ def ranked_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def last_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last run upserted into the table as it stood before, with each line's ``outcome`` in that merge."""
+def _last_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Column]:
+    """The processed table before the last run, the lines that this run brought, and its time."""
     last_run = run_times(spark, data_dir).agg(F.max("run_ts")).first()[0]
     now = time_literal(last_run) if last_run else F.lit(None).cast("timestamp_ntz")
-    latest = materialize(latest_per_run(spark, data_dir), "latest")
+    latest = materialize(latest_per_run(spark, data_dir, fingerprint=True), "latest")
     before = feed.replay_runs(latest.where(F.col("run_ts") < now))
-    merged = upsert(before, feed.as_processed(latest.where(F.col("run_ts") == now), now), feed.KEY, feed.OVERWRITTEN)
+    return before, feed.as_processed(latest.where(F.col("run_ts") == now), now), now
+
+
+def last_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last run upserted into the table as it stood before, with each line's ``outcome`` in that merge."""
+    before, incoming, now = _last_run(spark, data_dir)
     outcome = F.when(F.col("created_ts") == now, "inserted").when(F.col("modified_ts") == now, "updated")
-    return merged.withColumn("outcome", outcome.otherwise("kept")).drop("file_content_key")
+    return upsert(before, incoming, feed.KEY, feed.OVERWRITTEN).withColumn("outcome", outcome.otherwise("kept"))
 
 
 def last_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lines that the last run matched and overwrote."""
-    return last_merge(spark, data_dir).where("outcome = 'updated'").drop("outcome")
+    before, incoming, _ = _last_run(spark, data_dir)
+    return updated_rows(before, incoming, feed.KEY, feed.OVERWRITTEN)
 
 
 def last_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the last run that matched nothing and were inserted."""
-    return last_merge(spark, data_dir).where("outcome = 'inserted'").drop("outcome")
+    before, incoming, _ = _last_run(spark, data_dir)
+    return inserted_rows(before, incoming, feed.KEY)

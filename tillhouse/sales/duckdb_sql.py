@@ -4,7 +4,7 @@
 """
 
 _KEY = "sales_order_number, order_date, email, item"
-_LOADED = "(starts_with(file_name, 'supply_sales/raw-data/') AND ends_with(file_name, '.csv'))"
+IS_LOADED = "(starts_with(file_name, 'supply_sales/raw-data/') AND ends_with(file_name, '.csv'))"
 _NUMBER = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
 _WHOLE = f"CASE WHEN regexp_full_match({{0}}, {_NUMBER}) THEN try_cast(trim({{0}}) AS DECIMAL(10,0)) END"
 _AMOUNT = f"CASE WHEN regexp_full_match({{0}}, {_NUMBER}) THEN try_cast(trim({{0}}) AS DECIMAL(38,4)) END"
@@ -28,7 +28,7 @@ WITH typed AS (
            row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS file_row_number,
            file_name, modified_ts AS stg_modified_ts, run_ts
     FROM landing_rows JOIN landing_files USING (file_name)
-    WHERE {_LOADED}
+    WHERE {IS_LOADED}
 ), judged AS (
     SELECT *, CASE WHEN sales_order_number IS NULL THEN 'Missing Sales Order Number'
                    WHEN order_date IS NULL THEN 'Invalid Order Date'
@@ -116,7 +116,7 @@ SELECT file_name, {_KEY}, count(*) AS line_count, arg_max(quantity, file_row_num
 FROM numbered GROUP BY file_name, {_KEY} HAVING count(*) > 1"""
 
 LOAD_AUDIT = f"""{SALES_STEPS}
-SELECT file_name, run_ts, {_LOADED} AS loaded,
+SELECT file_name, run_ts, {IS_LOADED} AS loaded,
        (SELECT count(*) FROM landing_rows WHERE file_name = f.file_name) AS records,
        (SELECT count(error_reason) FROM judged WHERE file_name = f.file_name) AS rejected,
        (SELECT count(*) FROM valid WHERE file_name = f.file_name)
@@ -129,7 +129,7 @@ FROM landing_files AS f WHERE NOT ends_with(file_name, '/')"""
 FIELD_PROFILE = f"""
 WITH cells AS (
     SELECT run_ts, field_name, nullif(text, '') AS text
-    FROM (SELECT * FROM landing_rows JOIN landing_files USING (file_name) WHERE {_LOADED})
+    FROM (SELECT * FROM landing_rows JOIN landing_files USING (file_name) WHERE {IS_LOADED})
     UNPIVOT INCLUDE NULLS (text FOR field_name IN ({FIELDS}))
 )
 SELECT run_ts, field_name, count(*) AS records, count(*) - count(text) AS empty_count,
@@ -182,7 +182,7 @@ FROM buyers AS b LEFT JOIN shop_customers AS c ON lower(trim(c.email, ' ')) = b.
 GROUP BY b.email, line_count, revenue"""
 
 STAGE_OBJECTS = f"""
-SELECT *, CASE WHEN {_LOADED} THEN 'loaded' WHEN ends_with(file_name, '/') THEN 'folder'
+SELECT *, CASE WHEN {IS_LOADED} THEN 'loaded' WHEN ends_with(file_name, '/') THEN 'folder'
                WHEN starts_with(file_name, 'supply_sales/raw-data/') THEN 'archived_only' ELSE 'left_alone' END AS fate
 FROM landing_files"""
 
@@ -193,7 +193,7 @@ FROM ({STAGE_OBJECTS}) WHERE fate IN ('loaded', 'archived_only')"""
 RECORD_LINES = f"""
 SELECT file_name, modified_ts AS stg_modified_ts,
        row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS file_row_number, line_no
-FROM landing_rows JOIN landing_files USING (file_name) WHERE {_LOADED}"""
+FROM landing_rows JOIN landing_files USING (file_name) WHERE {IS_LOADED}"""
 
 REDELIVERED_FILES = f"""
 SELECT file_name, run_ts, records,
@@ -201,12 +201,12 @@ SELECT file_name, run_ts, records,
 FROM landing_files JOIN (
     SELECT file_name, count(*) AS records,
            list(list_transform([{FIELDS}], lambda field: coalesce(field, '')) ORDER BY line_no) AS content
-    FROM landing_rows WHERE {_LOADED} GROUP BY file_name
+    FROM landing_rows WHERE {IS_LOADED} GROUP BY file_name
 ) USING (file_name) QUALIFY duplicate_of <> file_name"""
 
 _reading = f"""
 SELECT '{{0}}' AS field_name, {{0}} AS text, count(*) AS records, {{1}} AS value
-FROM landing_rows WHERE {_LOADED} AND {{0}} <> '' GROUP BY {{0}}""".format
+FROM landing_rows WHERE {IS_LOADED} AND {{0}} <> '' GROUP BY {{0}}""".format
 
 NUMBER_READINGS = " UNION ALL ".join(
     _reading(field, parser.format(field))

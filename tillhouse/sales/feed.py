@@ -1,21 +1,20 @@
 """The rules of the sales feed: which files count, how fields are typed, what is valid and which version wins."""
 
+from dataclasses import dataclass
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.casts import try_date, try_number
-from tillhouse.functions.text import blank_to_null, replace_prefix
+from tillhouse.functions.text import blank_to_null, cell_text, matches_fully, replace_prefix
 from tillhouse.functions.times import run_label_of
 from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.merge import replay_upserts
 from tillhouse.operators.quality import Rule, invalid_rows, valid_rows
 
-# Where the feed lands in the stage, where it is archived, and which of its files are loaded.
-LANDING_PREFIX = "supply_sales/raw-data/"
-ARCHIVE_PREFIX = "supply_sales/archive/"
-FILE_PATTERN = r".*supply_sales.*\.csv"
+BRONZE_VIEW = "sales_bronze"
+LATEST_VIEW = "sales_latest"
 
 # The fields of a record in file order, then the lineage that the load adds.
 FIELD_TYPES = {
@@ -61,18 +60,45 @@ VALUES = [name for name in FIELDS if name not in KEY]
 OVERWRITTEN = [*VALUES, "file_name", "modified_ts"]
 
 
+@dataclass(frozen=True)
+class Feed:
+    """The stage's folder in which a feed lands, the pattern of the file names to load, and the archive's folder."""
+
+    prefix: str = "supply_sales/raw-data/"
+    pattern: str = r".*supply_sales.*\.csv"
+    archive_prefix: str = "supply_sales/archive/"
+
+    def __post_init__(self) -> None:
+        if not (self.prefix.endswith("/") and self.archive_prefix.endswith("/")) or self.prefix.startswith("/"):
+            raise ValueError("A prefix is relative to the stage and ends in '/'")
+        if self.archive_prefix.startswith(self.prefix):
+            raise ValueError("An archive inside the landing folder would be loaded again")
+
+    def is_loaded(self) -> Column:
+        """Whether the load reads the file ``file_name``. Other files under the prefix are only archived."""
+        return F.col("file_name").startswith(self.prefix) & matches_fully("file_name", self.pattern)
+
+    def archive_name(self) -> Column:
+        """Where the run at ``run_ts`` archives the file ``file_name``."""
+        folder = F.concat(F.lit(self.archive_prefix), run_label_of("run_ts"), F.lit("/"))
+        return replace_prefix("file_name", self.prefix, folder)
+
+
+SUPPLY_SALES = Feed()
+
+
 def is_loaded() -> Column:
-    """Whether the load reads the file ``file_name``. Other files under the prefix are only archived.
+    """``SUPPLY_SALES.is_loaded`` without a pattern, to be cheap per record: the prefix has the word asked for."""
+    return F.col("file_name").startswith(SUPPLY_SALES.prefix) & F.col("file_name").endswith(".csv")
 
-    The prefix itself supplies the word that ``FILE_PATTERN`` asks for, so only the ending is left to test.
-    """
-    return F.col("file_name").startswith(LANDING_PREFIX) & F.col("file_name").endswith(".csv")
 
+def content_key() -> Column:
+    """An aggregate of a file's untyped records that is equal just for the same records in the same order.
 
-def archive_name() -> Column:
-    """Where the run at ``run_ts`` archives the file ``file_name``."""
-    folder = F.concat(F.lit(ARCHIVE_PREFIX), run_label_of("run_ts"), F.lit("/"))
-    return replace_prefix("file_name", LANDING_PREFIX, folder)
+    Line ends, quoting and the size of the file play no part, and tasks can each take a share of the records.
+    """
+    record = ["file_row_number", *map(cell_text, FIELDS)]
+    return F.md5(F.concat_ws(":", *[F.bit_xor(F.xxhash64(F.lit(half), *record)) for half in (1, 2)]))
 
 
 @cache
@@ -106,6 +132,13 @@ def latest_valid(bronze: DataFrame, *within: str) -> DataFrame:
     return keep_latest(valid_records(bronze), [*KEY, *within], RECENCY)
 
 
+def define_views(bronze: DataFrame) -> None:
+    """Let the session's SQL read typed records as ``sales_bronze``, and each run's newest as ``sales_latest``."""
+    bronze.createOrReplaceTempView(BRONZE_VIEW)
+    latest = latest_valid(bronze.sparkSession.table(BRONZE_VIEW), "run_ts")
+    latest.select("run_ts", *BRONZE_COLUMNS, F.lit(1).cast("long").alias("rn")).createOrReplaceTempView(LATEST_VIEW)
+
+
 def as_processed(latest: DataFrame, run_ts: Column) -> DataFrame:
     """Lines as the run at ``run_ts`` would insert them into the processed table."""
     return latest.withColumns({"created_ts": run_ts, "modified_ts": run_ts}).select(*PROCESSED_TYPES)

@@ -7,18 +7,13 @@ records as untyped text.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import cell_text
-from tillhouse.functions.times import time_literal
+from tillhouse.catalog.registry import Layer
 from tillhouse.operators.dedup import keep_latest
-from tillhouse.operators.frames import collect_bounded
 from tillhouse.sales import feed
-from tillhouse.sales.warehouse import SalesWarehouse
-from tillhouse.scratch import materialize, scratch_path
+from tillhouse.sales.warehouse import error_table
+from tillhouse.scratch import materialize
 from tillhouse.sources.tables import read_table
 
-BRONZE_VIEW = "sales_bronze"
-LATEST_VIEW = "sales_latest"
-MAX_RUNS = 1_000_000
 # A file is handled in blocks of 2**16 lines, so that a huge backlog file is spread over many tasks.
 BLOCK_BITS = 16
 _BLOCK = ["file_name", "block"]
@@ -54,9 +49,7 @@ def with_lineage(rows: DataFrame, files: DataFrame, fingerprint: bool) -> DataFr
         .withColumn("file_row_number", F.col("before") + F.col("in_block"))
     )
     if fingerprint:
-        record = ["file_row_number", *map(cell_text, feed.FIELDS)]
-        halves = [F.bit_xor(F.xxhash64(F.lit(half), *record)) for half in (1, 2)]
-        keys = numbered.groupBy("file_name").agg(F.md5(F.concat_ws(":", *halves)).alias("file_content_key"))
+        keys = numbered.groupBy("file_name").agg(feed.content_key().alias("file_content_key"))
         numbered = numbered.join(blocks.select(_BLOCK).join(keys, "file_name"), _BLOCK)
     else:
         numbered = numbered.withColumn("file_content_key", F.lit(None).cast("string"))
@@ -72,9 +65,9 @@ def bronze_records(spark: SparkSession, data_dir: str, fingerprint: bool = False
     return feed.type_records(raw_records(spark, data_dir, fingerprint).drop("line_no"))
 
 
-def latest_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_per_run(spark: SparkSession, data_dir: str, fingerprint: bool = False) -> DataFrame:
     """What each run hands to the merge. A key has one row per run at most, so windows over a key are small."""
-    return feed.latest_valid(bronze_records(spark, data_dir), "run_ts")
+    return feed.latest_valid(bronze_records(spark, data_dir, fingerprint), "run_ts")
 
 
 def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,25 +79,18 @@ def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_bronze_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the view ``sales_bronze``: all landed records typed, with lineage. No bad value fails it."""
-    bronze_records(spark, data_dir, fingerprint=True).createOrReplaceTempView(BRONZE_VIEW)
-    return spark.table(BRONZE_VIEW).select(feed.BRONZE_COLUMNS)
+    feed.define_views(bronze_records(spark, data_dir, fingerprint=True))
+    return spark.table(feed.BRONZE_VIEW).select(feed.BRONZE_COLUMNS)
 
 
 def sales_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the view ``sales_latest`` over ``sales_bronze``: each run's newest valid version of each line."""
     sales_bronze_view(spark, data_dir)
-    latest = feed.latest_valid(spark.table(BRONZE_VIEW), "run_ts")
-    ranked = latest.select("run_ts", *feed.BRONZE_COLUMNS, F.lit(1).cast("long").alias("rn"))
-    ranked.createOrReplaceTempView(LATEST_VIEW)
-    return spark.table(LATEST_VIEW)
+    return spark.table(feed.LATEST_VIEW)
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each run's invalid records to a stored error table with their first failed rule, and return it."""
-    warehouse = SalesWarehouse(spark, scratch_path(spark, "sales"))
-    bronze = bronze_records(spark, data_dir, fingerprint=True)
-    rejected = materialize(feed.rejects(bronze, F.col("run_ts")).hint("rebalance", "created_ts"), "rejects")
-    for (run_ts,) in sorted(collect_bounded(run_times(spark, data_dir), MAX_RUNS, "load runs")):
-        of_run = rejected.where(F.col("created_ts") == time_literal(run_ts))
-        warehouse.errors.append(of_run, run_ts.isoformat())
-    return warehouse.errors.read()
+    errors = error_table(spark, Layer.scratch(spark, "sales"))
+    errors.write(feed.rejects(bronze_records(spark, data_dir, fingerprint=True), F.col("run_ts")), "landed")
+    return errors.read()

@@ -1,105 +1,79 @@
-"""The stored tables of the sales load, and the writes that batch and streaming loads share."""
+"""The tables of the sales load, and the steps that batch and streaming loads share."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import logging
 from datetime import datetime
-from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.catalog.batches import BatchTable, Slicing
+from tillhouse.catalog.registry import Layer
 from tillhouse.functions.times import time_literal
-from tillhouse.operators.merge import upsert
+from tillhouse.operators.frames import stack
+from tillhouse.operators.merge import same_key, upsert
+from tillhouse.operators.skew import lookup_join
 from tillhouse.sales import feed
+from tillhouse.scratch import materialize, materialize_counted
 from tillhouse.sources.csv_records import read_csv_records
 from tillhouse.sources.stage import LISTING_SCHEMA
-from tillhouse.sources.storage import Folder
-from tillhouse.sources.stored import MergedTable, StoredTable
 
+log = logging.getLogger(__name__)
 
-def order_month() -> Column:
-    """The slice of the processed table that a line belongs to, like 2025-03."""
-    return F.substring(F.col("order_date").cast("string"), 1, 7)
+FILES_SCHEMA = f"{LISTING_SCHEMA}, selected boolean, archive_name string, run string, run_ts timestamp_ntz"
+UNCLOSED_QUOTE = "Unclosed Quote"
 
 
 def _ddl(types: dict[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
 
 
-@contextmanager
-def typed_records(listing: DataFrame, stage: str) -> Iterator[DataFrame]:
-    """The typed records of the listed feed files, cached so that quarantine and merge parse them once."""
-    bronze = feed.type_records(read_csv_records(listing.where(feed.is_loaded()), stage, feed.FIELDS)).persist()
-    try:
-        yield bronze
-    finally:
-        bronze.unpersist()
+def error_table(spark: SparkSession, layer: Layer) -> BatchTable:
+    return BatchTable(spark, layer, "sales_errors", _ddl(feed.ERROR_TYPES), Slicing.by_days("created_ts"))
 
 
-def _incoming(bronze: DataFrame, run_ts: datetime) -> DataFrame:
-    return feed.as_processed(feed.latest_valid(bronze), time_literal(run_ts))
+class Delivery:
+    """The listed files, read once: their ``typed`` records with lineage, and the files that are ``malformed``.
 
-
-class SalesTables:
-    """What every sales load keeps under its location: the ``files`` of each run, and the ``errors``.
-
-    Each write is labelled with its run, so a run that is started again repeats none that it has finished.
+    After an unclosed quote nobody can tell where records begin, so no record of such a file is loaded.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.files = StoredTable(spark, f"{location}/files", f"{LISTING_SCHEMA}, run_ts timestamp_ntz")
-        self.errors = StoredTable(spark, f"{location}/errors", _ddl(feed.ERROR_TYPES))
-
-    def claim_files(self, listing: DataFrame, run: str, run_ts: datetime) -> DataFrame:
-        """Fix which files belong to a run and return them. A restart gets those of its first attempt."""
-        self.files.append(listing.withColumn("run_ts", time_literal(run_ts)), run)
-        return self.files.written_by(run)
-
-    def quarantine(self, bronze: DataFrame, run: str, run_ts: datetime) -> None:
-        self.errors.append(feed.rejects(bronze, time_literal(run_ts)).hint("rebalance"), run)
-
-
-class SalesWarehouse(SalesTables):
-    """The tables of the batch load. Its runs are few and large, so ``processed`` is stored fully merged, by month."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        self.processed = StoredTable(spark, f"{location}/processed", _ddl(feed.PROCESSED_TYPES), order_month())
-        self._archive_marks = Folder(spark, f"{location}/_archived")
+    def __init__(self, listing: DataFrame, stage: str):
+        self.stored = materialize(read_csv_records(listing, stage, feed.FIELDS), "records")
+        is_malformed = F.bool_or(F.isnull("file_row_number")).alias("malformed")
+        files = self.stored.groupBy("file_name").agg(feed.content_key().alias("file_content_key"), is_malformed)
+        files, malformed = materialize_counted(files, "files", F.col("malformed"))
+        if malformed:
+            log.warning("%d files have an unclosed quote; the error table names them", malformed)
+        self.malformed = files.where("malformed").select("file_name")
+        sound = files.where("NOT malformed").drop("malformed")
+        keyed = lookup_join(self.stored, sound, "file_name", spread_by="file_row_number")
+        self.typed = feed.type_records(keyed.select(feed.BRONZE_COLUMNS))
 
-    def is_merged(self, run: str) -> bool:
-        return run in self.processed.labels()
 
-    def merge(self, bronze: DataFrame, run: str, run_ts: datetime) -> None:
-        """Upsert a run's latest valid lines.
+class SalesWarehouse:
+    """The tables ``sales_files``, ``sales_errors`` and ``sales_processed`` of a layer.
 
-        The order date is part of the key and never changes, so only the months that the run mentions are
-        read and rewritten.
-        """
-        touched = feed.valid_records(bronze).agg(F.collect_set(order_month())).first()[0]
-        merged = upsert(self.processed.read(touched), _incoming(bronze, run_ts), feed.KEY, feed.OVERWRITTEN)
-        self.processed.replace_slices(merged, touched, run)
-
-    def is_archived(self, run: str) -> bool:
-        return self._archive_marks.exists(quote(run))
-
-    def mark_archived(self, run: str) -> None:
-        self._archive_marks.create_text(quote(run), "")
-
-
-class StreamedSales(SalesTables):
-    """The tables of the streaming load. Its batches are many and small, so each writes only its own lines."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        schema = _ddl(feed.PROCESSED_TYPES)
-        self.processed = MergedTable(spark, f"{location}/streamed", schema, feed.KEY, feed.OVERWRITTEN)
+    Each write is named after its run, so a run that is started again repeats none that it has finished.
+    """
 
-    def is_merged(self, run: str) -> bool:
-        return run in self.processed.changes.labels()
+    def __init__(self, spark: SparkSession, layer: Layer):
+        self.spark, by_order_date = spark, Slicing("order_date", F.col("order_date"))
+        self.files = BatchTable(spark, layer, "sales_files", FILES_SCHEMA, Slicing.by_days("run_ts"))
+        self.errors = error_table(spark, layer)
+        self.processed = BatchTable(spark, layer, "sales_processed", _ddl(feed.PROCESSED_TYPES), by_order_date)
 
-    def merge(self, bronze: DataFrame, run: str, run_ts: datetime) -> None:
-        self.processed.upsert(_incoming(bronze, run_ts), run)
-        self.files.consolidate()
-        self.errors.consolidate()
+    def claim_files(self, listing: DataFrame, run: str) -> DataFrame:
+        """Fix which files belong to a run and return them. A restart gets those of its first attempt."""
+        self.files.write(listing.withColumn("run", F.lit(run)), run)
+        return self.files.read().where(F.col("run") == run)
+
+    def quarantine(self, delivery: Delivery, run: str, run_ts: datetime) -> None:
+        """Append the invalid records, and one row that names each malformed file."""
+        now = time_literal(run_ts)
+        files = delivery.malformed.withColumns({"error_reason": F.lit(UNCLOSED_QUOTE), "created_ts": now})
+        self.errors.write(stack([feed.rejects(delivery.typed, now), files]), run)
+
+    def merge(self, delivery: Delivery, run: str, run_ts: datetime) -> None:
+        """Upsert a run's latest valid lines. Only order dates with a real match are rewritten."""
+        lines = feed.as_processed(feed.latest_valid(delivery.typed), time_literal(run_ts))
+        self.processed.merge(lines, run, same_key(feed.KEY), lambda *sides: upsert(*sides, feed.KEY, feed.OVERWRITTEN))

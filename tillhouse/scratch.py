@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _materialized: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("temporary_results")
 _lock = threading.Lock()
 
 
@@ -61,6 +63,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     rows.write.parquet(f"{folder.path}/{name}")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
     _materialized[stored] = folder, name
+    _scope.get([]).append(stored)
     return stored
 
 
@@ -79,6 +82,17 @@ def release(*frames: DataFrame) -> None:
             folder.discard(name)
 
 
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Release whatever this thread materializes inside the block once it ends, as a long-running stream must."""
+    token = _scope.set([])
+    try:
+        yield
+    finally:
+        release(*_scope.get())
+        _scope.reset(token)
+
+
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop a job's shuffle files when it ends, for a chain of jobs that each materialize their result."""

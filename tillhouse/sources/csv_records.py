@@ -9,9 +9,9 @@ first sums up each block for both cases, starting inside or outside quotes. A wi
 settles which case holds, and the second pass reads ranges that begin at a record whose number is known.
 """
 
-import hashlib
 from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.functions.text import quoted
+from tillhouse.operators.skew import lookup_join
 from tillhouse.scratch import materialize
 from tillhouse.sources.files import locate
 from tillhouse.sources.stage import Workload, with_content_key
 from tillhouse.sources.storage import qualified
 
 BLOCK_BYTES = 16 << 20
+# A quote that is still open after this many bytes counts as unclosed.
+MAX_RECORD_BYTES = 1 << 30
 RECORDS_PER_ROW = 4096
 LINE_SEARCH_BYTES = 64 << 10
 QUOTE, LF, CR = b'"\n\r'
@@ -37,38 +40,54 @@ _BLOCK_SCHEMA = pa.schema(
         "size_bytes": pa.int64(),
         "modified_ts": pa.timestamp("us"),
         "block": pa.int64(),
-        "digest": pa.string(),
         "outside": _OUTCOME,
         "inside": _OUTCOME,
     }
 )
-_RECORDS_SCHEMA = (
-    "file_name string, modified_ts timestamp_ntz, file_content_key string, records_before bigint, "
-    "records array<binary>"
+_RECORDS_SCHEMA = pa.schema(
+    {
+        "file_name": pa.string(),
+        "modified_ts": pa.timestamp("us"),
+        "records_before": pa.int64(),
+        "records": pa.list_(pa.binary()),
+    }
 )
 
 
-def find_records(data: bytes, separator: str, in_quotes: bool = False) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Start and end offsets of the non-empty records that begin in ``data``, and whether it ends in quotes.
+class Records(NamedTuple):
+    """``runaway`` tells that a quoted field ran over a line end, and was then closed in the middle of another."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    ends_quoted: bool
+    runaway: bool
+
+
+def find_records(data: bytes, separator: str, in_quotes: bool = False) -> Records:
+    """Start and end offsets of the non-empty records that begin in ``data``, and the state of its quoting.
 
     ``data`` starts at the start of a line, and ``in_quotes`` tells whether that lies inside a quoted field.
     """
     text = np.frombuffer(data, np.uint8)
     quotes = np.flatnonzero(text == QUOTE)
     run_starts = np.flatnonzero(np.diff(quotes, prepend=-2) != 1)
-    odd_runs = quotes[run_starts[np.diff(run_starts, append=len(quotes)) % 2 == 1]]
+    run_lengths = np.diff(run_starts, append=len(quotes))
+    odd_runs, odd_lengths = (values[run_lengths % 2 == 1] for values in (quotes[run_starts], run_lengths))
     # An odd run of quotes after a separator opens or closes a field. Anywhere else it leaves us outside
     # quotes: it either closes a field or is a stray inch mark, which must not swallow the lines after it.
     toggles = (odd_runs == 0) | np.isin(text[odd_runs - 1], (ord(separator), LF))
     toggled = np.cumsum(toggles) + in_quotes
     inside = np.concatenate(([in_quotes], (toggled - np.maximum.accumulate(np.where(toggles, 0, toggled))) % 2))
     line_ends = np.flatnonzero(text == LF)
-    breaks = line_ends[inside[np.searchsorted(odd_runs, line_ends)] == 0]
+    next_runs = np.searchsorted(odd_runs, line_ends)
+    breaks, closing_runs = line_ends[inside[next_runs] == 0], next_runs[inside[next_runs] == 1]
+    after_closing = np.append(odd_runs + odd_lengths, len(text))[closing_runs]
+    runaway = not np.isin(text[after_closing[after_closing < len(text)]], (ord(separator), CR, LF)).all()
     starts, ends = np.concatenate(([0], breaks + 1)), np.concatenate((breaks, [len(text)]))
     ends[:-1] -= (breaks > 0) & (text[breaks - 1] == CR)
     keep = ends > starts
     keep[0] &= not in_quotes
-    return starts[keep], ends[keep], bool(inside[-1])
+    return Records(starts[keep], ends[keep], bool(inside[-1]), runaway)
 
 
 def _line_start(file: pa.NativeFile, offset: int, size: int) -> int:
@@ -85,16 +104,21 @@ def _line_start(file: pa.NativeFile, offset: int, size: int) -> int:
 def _summarize_block(file: pa.NativeFile, offset: int, length: int, size: int, separator: str) -> dict:
     start, stop = _line_start(file, offset, size), _line_start(file, offset + length, size)
     lines = file.read_at(stop - start, start)
-    summary = {"digest": hashlib.md5(file.read_at(length, offset), usedforsecurity=False).hexdigest()}
+    summary = {}
     for case, in_quotes in (("outside", False), ("inside", True)):
-        starts, _, ends_quoted = find_records(lines, separator, in_quotes)
+        starts, _, ends_quoted, _ = find_records(lines, separator, in_quotes)
         first = start + int(starts[0]) if len(starts) else stop
         summary[case] = {"ends_quoted": int(ends_quoted), "records": len(starts), "first_record": first}
     return summary
 
 
+def _in_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
+    offsets = F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(block_bytes).cast("long"))
+    return files.where("size_bytes > 0").withColumn("block", F.explode(offsets))
+
+
 def _split_large_files(files: DataFrame, stage: str, separator: str, block_bytes: int, tasks: int) -> DataFrame:
-    """Byte ranges that hold whole records, with the number of records before each and a key per file."""
+    """Byte ranges that hold whole records, with the number of records before each."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = locate(stage)
@@ -104,28 +128,23 @@ def _split_large_files(files: DataFrame, stage: str, separator: str, block_bytes
                     summary = _summarize_block(file, block["block"], block_bytes, block["size_bytes"], separator)
                 yield pa.RecordBatch.from_pylist([block | summary], _BLOCK_SCHEMA)
 
-    offsets = F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(block_bytes).cast("long"))
-    blocks = files.withColumn("block", F.explode(offsets)).repartition(tasks)
-    blocks = blocks.mapInArrow(summarize, from_arrow_schema(_BLOCK_SCHEMA, prefer_timestamp_ntz=True))
+    schema = from_arrow_schema(_BLOCK_SCHEMA, prefer_timestamp_ntz=True)
+    blocks = _in_blocks(files, block_bytes).repartition(tasks).mapInArrow(summarize, schema)
 
     in_file = Window.partitionBy("file_name").orderBy("block")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     from_outside, from_inside = F.col("outside.ends_quoted"), F.col("inside.ends_quoted")
     # A block either keeps the quoting state, flips it, or ends in one state whichever it started in.
     flips = (from_outside > from_inside).cast("int")
     settled = F.when(from_outside == from_inside, from_outside + F.col("flips_before"))
     starts_quoted = (F.col("flips_before") + F.coalesce(F.last(settled, True).over(earlier), F.lit(0))) % 2 == 1
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "block", "digest")).over(whole_file) for half in (1, 2)]
     return (
         blocks.withColumn("flips_before", F.sum(flips).over(in_file) - flips)
-        .withColumn("file_content_key", F.md5(F.concat_ws(":", *halves)))
         .withColumn("actual", F.when(starts_quoted, F.col("inside")).otherwise(F.col("outside")))
         .where(F.col("actual.records") > 0)
         .select(
             "file_name",
             "modified_ts",
-            "file_content_key",
             F.col("actual.first_record").alias("start"),
             F.coalesce(F.lead("actual.first_record").over(in_file), "size_bytes").alias("stop"),
             F.coalesce(F.sum("actual.records").over(earlier), F.lit(0)).alias("records_before"),
@@ -133,15 +152,14 @@ def _split_large_files(files: DataFrame, stage: str, separator: str, block_bytes
     )
 
 
-def _byte_ranges(listing: DataFrame, stage: str, separator: str, block_bytes: int, whole_file_md5: bool) -> DataFrame:
-    """The units of work, spread over enough tasks. A small file is one range, fingerprinted as it is read."""
+def _byte_ranges(listing: DataFrame, stage: str, separator: str, block_bytes: int) -> DataFrame:
+    """The units of work, spread over enough tasks. A small file is one range."""
     files = listing.select("file_name", "size_bytes", "modified_ts")
     workload = Workload.of(files)
     is_large = F.col("size_bytes") > block_bytes
     whole_file = [
         "file_name",
         "modified_ts",
-        F.lit(None).cast("string").alias("file_content_key"),
         F.lit(0).cast("long").alias("start"),
         F.col("size_bytes").alias("stop"),
         F.lit(0).cast("long").alias("records_before"),
@@ -150,48 +168,35 @@ def _byte_ranges(listing: DataFrame, stage: str, separator: str, block_bytes: in
         return files.select(whole_file).repartition(workload.tasks)
     tasks = max(workload.tasks, files.sparkSession.sparkContext.defaultParallelism)
     pieces = _split_large_files(files.where(is_large), stage, separator, block_bytes, tasks)
-    if whole_file_md5:
-        keys = with_content_key(files.where(is_large), stage).select("file_name", "file_content_key")
-        pieces = pieces.drop("file_content_key").join(keys, "file_name")
     return files.where(~is_large).select(whole_file).unionByName(materialize(pieces, "ranges")).repartition(tasks)
 
 
-def _record_batches(piece: dict, data: bytes, separator: str) -> Iterator[pa.RecordBatch]:
+def _record_batches(file: pa.NativeFile, piece: dict, separator: str) -> Iterator[pa.RecordBatch]:
     """The records of one range, a few thousand to a row, so that the lineage is not repeated for each."""
-    key = piece["file_content_key"] or hashlib.md5(data, usedforsecurity=False).hexdigest()
+    lineage, length = [[piece["file_name"]], [piece["modified_ts"]]], piece["stop"] - piece["start"]
+    data = file.read_at(length, piece["start"]) if length <= MAX_RECORD_BYTES else b'"'
     if piece["start"] == 0:
         data = data.removeprefix(BOM_UTF8)
-    starts, ends, _ = find_records(data, separator)
-    for first in range(0, len(starts), RECORDS_PER_ROW):
+    found = find_records(data, separator)
+    if found.ends_quoted or found.runaway:
+        yield pa.record_batch([*lineage, [None], [[None]]], _RECORDS_SCHEMA)
+        return
+    for first in range(0, len(found.starts), RECORDS_PER_ROW):
         chosen = slice(first, first + RECORDS_PER_ROW)
-        bounds = np.column_stack((starts[chosen], ends[chosen])).ravel().astype(np.int32)
+        bounds = np.column_stack((found.starts[chosen], found.ends[chosen])).ravel().astype(np.int32)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         records = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)[::2]
-        yield pa.record_batch(
-            {
-                "file_name": [piece["file_name"]],
-                "modified_ts": [piece["modified_ts"]],
-                "file_content_key": [key],
-                "records_before": [piece["records_before"] + first],
-                "records": pa.ListArray.from_arrays([0, len(records)], records),
-            }
-        )
+        records = pa.ListArray.from_arrays([0, len(records)], records)
+        yield pa.record_batch([*lineage, [piece["records_before"] + first], records], _RECORDS_SCHEMA)
 
 
 def read_csv_records(
-    listing: DataFrame,
-    stage: str,
-    fields: Sequence[str],
-    *,
-    separator: str = ",",
-    whole_file_md5: bool = False,
-    block_bytes: int = BLOCK_BYTES,
+    listing: DataFrame, stage: str, fields: Sequence[str], *, separator: str = ",", block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The records after the header of each listed UTF-8 file, as text ``fields`` and four lineage columns.
+    """The records after the header of each listed UTF-8 file, as text ``fields`` and three lineage columns.
 
-    Missing and empty fields are null, extra fields are ignored, and empty lines are not records.
-    ``file_content_key`` is the MD5 of the file's bytes. MD5 cannot be split over tasks, so a file of several
-    blocks gets a digest of its blocks' digests instead, unless ``whole_file_md5`` is set.
+    Missing and empty fields are null, extra fields are ignored, and empty lines are not records. In place of the
+    records around an unclosed quote there is one row whose fields and ``file_row_number`` are null.
     """
     stage = qualified(listing.sparkSession, stage)
 
@@ -200,23 +205,45 @@ def read_csv_records(
         for batch in batches:
             for piece in batch.to_pylist():
                 with storage.open_input_file(f"{root}/{piece['file_name']}") as file:
-                    data = file.read_at(piece["stop"] - piece["start"], piece["start"])
-                yield from _record_batches(piece, data, separator)
+                    yield from _record_batches(file, piece, separator)
 
     text_schema = ", ".join(f"{quoted(field)} string" for field in fields)
     dialect = {"sep": separator, "escape": '"', "charToEscapeQuoteEscaping": '"'}
     return (
-        _byte_ranges(listing, stage, separator, block_bytes, whole_file_md5)
-        .mapInArrow(read, _RECORDS_SCHEMA)
+        _byte_ranges(listing, stage, separator, block_bytes)
+        .mapInArrow(read, from_arrow_schema(_RECORDS_SCHEMA, prefer_timestamp_ntz=True))
         .select("*", F.posexplode("records").alias("position", "record"))
         .withColumn("file_row_number", F.col("records_before") + F.col("position"))
-        .where("file_row_number > 0")
+        .where("file_row_number IS DISTINCT FROM 0")
         .select(
             # Behind a generator a record is split once; a plain projection would be copied into every filter.
             F.inline(F.array(F.from_csv(F.col("record").cast("string"), text_schema, dialect))),
             "file_row_number",
-            "file_content_key",
             "file_name",
             F.col("modified_ts").alias("stg_modified_ts"),
         )
     )
+
+
+def scan_csv_files(listing: DataFrame, stage: str, fields: Sequence[str], **options) -> DataFrame:
+    """``read_csv_records`` with ``file_content_key``, the MD5 of each file's bytes, whatever its size."""
+    keys = materialize(with_content_key(listing, stage).select("file_name", "file_content_key"), "content_keys")
+    records = read_csv_records(listing, stage, fields, **options)
+    keyed = lookup_join(records, keys, "file_name", spread_by="file_row_number")
+    return keyed.select(*map(quoted, fields), "file_row_number", "file_content_key", "file_name", "stg_modified_ts")
+
+
+def read_lines(listing: DataFrame, stage: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The ``file_name`` and text of each ``line`` that is not blank, also of files whose names Spark would skip."""
+    stage = qualified(listing.sparkSession, stage)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = locate(stage)
+        for name, size, offset in (row.values() for batch in batches for row in batch.to_pylist()):
+            with storage.open_input_file(f"{root}/{name}") as file:
+                start, stop = _line_start(file, offset, size), _line_start(file, offset + block_bytes, size)
+                lines = [line for line in file.read_at(stop - start, start).split(b"\n") if line.strip()]
+            yield pa.record_batch([pa.repeat(name, len(lines)), pa.array(lines, pa.binary())], ["file_name", "line"])
+
+    blocks = _in_blocks(listing.select("file_name", "size_bytes"), block_bytes).repartition(Workload.of(listing).tasks)
+    return blocks.mapInArrow(read, "file_name string, line binary").withColumn("line", F.col("line").cast("string"))

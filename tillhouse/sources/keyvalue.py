@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.items import attribute, is_whole_item, parse_item, scalar_text
+from tillhouse.functions.items import allow_repeated_keys, attribute, is_whole_item, parse_item, scalar_text
 from tillhouse.operators.frames import use_all_cores
 from tillhouse.sources.storage import Folder
 from tillhouse.sources.tables import read_as_stored
@@ -19,9 +19,9 @@ def read_item_export(spark: SparkSession, path: str, keys: Mapping[str, str]) ->
 
     ``keys`` maps attribute names to types. A damaged line keeps its text, with null keys.
     """
-    lines = spark.read.text(path).where(F.trim("value") != "")
     item = F.to_json(F.try_variant_get(F.try_parse_json("value"), "$.Item", "variant"))
-    items = _parsed(lines.withColumn("item", F.coalesce(item, "value")).drop("value"))
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    items = parsed_items(lines.select(F.coalesce(item, "value").alias("item")))
     typed = {name: scalar_text("attributes", name).try_cast(data_type) for name, data_type in keys.items()}
     return items.withColumns(typed).drop("attributes")
 
@@ -34,30 +34,29 @@ def read_support_items(spark: SparkSession, source: str) -> DataFrame:
     return read_as_stored(spark, source, "support_items")
 
 
-def _parsed(items: DataFrame) -> DataFrame:
+def parsed_items(items: DataFrame) -> DataFrame:
+    """The rows with their ``item`` as the variant ``attributes``. Of a key that an object repeats, the last counts."""
+    allow_repeated_keys(items.sparkSession)
     # Behind a generator the text is parsed once; a plain projection would be copied into every filter.
     return use_all_cores(items).withColumn("attributes", F.explode(F.array(parse_item("item"))))
 
 
 def readable_items(items: DataFrame) -> DataFrame:
     """The rows whose ``item`` is a complete JSON object, with that object as the variant ``attributes``."""
-    return _parsed(items).where(is_whole_item("attributes"))
-
-
-def unreadable_items(items: DataFrame) -> DataFrame:
-    return _parsed(items).where(~is_whole_item("attributes")).drop("attributes")
+    return parsed_items(items).where(is_whole_item("attributes"))
 
 
 def unwrap_support_items(items: DataFrame) -> DataFrame:
-    """The readable support items with their known attributes as columns, untyped and uncleaned.
+    """The support items with their known attributes as columns, untyped and uncleaned, and whether ``readable``.
 
     The ``item`` stays beside them: it keeps all other attributes, and the type tags that silver relies on.
     """
-    return readable_items(items).select(
+    return parsed_items(items).select(
         *TICKET_KEYS,
         *(scalar_text("attributes", name).alias(name) for name in TICKET_TEXT_ATTRIBUTES),
         attribute("attributes", "escalated", "BOOL", "boolean").alias("escalated"),
         attribute("attributes", "tags", "SS", "array<string>").alias("tags"),
         attribute("attributes", "contact.channel").alias("contact_channel"),
         "item",
+        is_whole_item("attributes").alias("readable"),
     )

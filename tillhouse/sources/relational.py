@@ -18,12 +18,13 @@ class TableSource(Protocol):
 
 @dataclass(frozen=True)
 class ParquetSource:
-    """Tables that have been dumped to ``<data_dir>/<table>.parquet``."""
+    """Tables that have been dumped to ``<data_dir>/<table>.parquet``, or under the name that ``dumps`` gives."""
 
     data_dir: str
+    dumps: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, service: str, table: str) -> DataFrame:
-        return read_as_stored(spark, self.data_dir, table)
+        return read_as_stored(spark, self.data_dir, self.dumps.get(table, table))
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,6 @@ class JdbcSource:
         return spark.read.jdbc(self.url, name, split_by, low, high, self.connections, properties=properties)
 
 
-def open_source(setting: str, properties: Mapping[str, str] | None = None) -> TableSource:
+def open_source(setting: str, properties: Mapping[str, str] | None = None, connections: int = 16) -> TableSource:
     """The source that a setting names: a ``jdbc:`` URL or a folder of Parquet tables."""
-    return JdbcSource(setting, properties or {}) if setting.startswith("jdbc:") else ParquetSource(setting)
+    return JdbcSource(setting, properties or {}, connections) if setting.startswith("jdbc:") else ParquetSource(setting)

@@ -31,4 +31,6 @@ SCHEMAS = {
         "context struct<device: string, variant: string, url: string>, tags array<string>"
     ),
     "access_grants": "role_name string, table_name string, column_name string, effect string",
+    "line_arrivals": "line_id bigint, arrived_ts timestamp_ntz",
 }
+SCHEMAS |= {f"{table}_later": SCHEMAS[table] for table in ("shop_customers", "shop_orders")}

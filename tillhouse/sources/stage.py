@@ -5,7 +5,9 @@ for, so the listing is made here. File names are relative to the stage and never
 """
 
 import hashlib
+import itertools
 import math
+import os
 import posixpath
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -15,15 +17,19 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import matches_fully, replace_prefix
+from tillhouse.functions.text import matches_fully
 from tillhouse.functions.times import epoch_micros
+from tillhouse.operators.frames import stack
 from tillhouse.operators.skew import lookup_join
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, materialize_counted
 from tillhouse.session import literal_frame
-from tillhouse.sources.files import children, locate
+from tillhouse.sources.files import locate
 from tillhouse.sources.storage import qualified
 
 LISTING_SCHEMA = "file_name string, size_bytes bigint, modified_ts timestamp_ntz"
+# A task lists a folder and up to this many below it, and hands those it has not reached to the tasks of the next job.
+FOLDERS_PER_WALK = 64
+ENTRIES_PER_BATCH = 10_000
 BYTES_PER_TASK = 64 << 20
 # Opening a file takes about as long as reading this many bytes.
 OPEN_COST_BYTES = 256 << 10
@@ -45,37 +51,60 @@ class Workload:
         return cls(max(1, min(files, cores), math.ceil((total or 0) / BYTES_PER_TASK)), largest or 0)
 
 
+def _entries(storage: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None, int | None]]:
+    """The name, size and time in microseconds of what lies directly in a folder; a sub-folder has only a name.
+
+    Mounted storage is streamed. For other storage Arrow gives one folder's entries all at once.
+    """
+    if not isinstance(storage, fs.LocalFileSystem):
+        for info in storage.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            yield (info.base_name, info.size, info.mtime_ns // 1000) if info.is_file else (info.base_name, None, None)
+    elif os.path.isdir(folder):
+        for entry in os.scandir(folder):
+            if entry.is_dir():
+                yield entry.name, None, None
+            elif (info := storage.get_file_info(entry.path)).is_file:
+                yield entry.name, info.size, info.mtime_ns // 1000
+
+
+def _walk(root: str, start: str) -> Iterator[tuple]:
+    """The files under ``start``, and the folders that are left for other tasks."""
+    storage, base = locate(root)
+    folders = [start]
+    for folder in folders:
+        for name, size, micros in _entries(storage, posixpath.join(base, folder).rstrip("/")):
+            if size is None and len(folders) < FOLDERS_PER_WALK:
+                folders.append(posixpath.join(folder, name))
+            else:
+                yield root, posixpath.join(folder, name), size, micros
+
+
+def _walk_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    starts = (start for batch in batches for start in batch.to_pylist())
+    found = (entry for start in starts for entry in _walk(start["root"], start["file_name"]))
+    while entries := list(itertools.islice(found, ENTRIES_PER_BATCH)):
+        roots, names, sizes, times = zip(*entries)
+        columns = [pa.array(roots), pa.array(names), pa.array(sizes, pa.int64()), pa.array(times, pa.timestamp("us"))]
+        yield pa.record_batch(columns, names=["root", "file_name", "size_bytes", "modified_ts"])
+
+
 def list_many(spark: SparkSession, roots: Iterable[str], prefix: str = "") -> DataFrame:
-    """``list_files`` for several folders in one job; ``root`` tells which of them a file is named relative to."""
-    top, work = prefix.strip("/"), []
-    for root in (qualified(spark, root) for root in roots):
-        folders = [entry.base_name for entry in children(f"{root}/{top}") if not entry.is_file]
-        work += [(root, top, False), *((root, posixpath.join(top, folder), True) for folder in folders)]
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task in (task for batch in batches for task in batch.to_pylist()):
-            storage, base = locate(task["root"])
-            folder = posixpath.join(base, task["folder"]).rstrip("/")
-            selector = fs.FileSelector(folder, recursive=task["deep"], allow_not_found=True)
-            if found := [entry for entry in storage.get_file_info(selector) if entry.is_file]:
-                yield pa.record_batch(
-                    {
-                        "root": [task["root"]] * len(found),
-                        "file_name": [entry.path[len(base) + 1 :] for entry in found],
-                        "size_bytes": [entry.size for entry in found],
-                        "modified_ts": pa.array([entry.mtime_ns // 1000 for entry in found], pa.timestamp("us")),
-                    }
-                )
-
-    tasks = literal_frame(spark, work, "root string, folder string, deep boolean")
-    return tasks.mapInArrow(walk, f"root string, {LISTING_SCHEMA}")
+    """``list_files`` for several folders at once; ``root`` tells which of them a file is named relative to."""
+    starts = [(qualified(spark, root), prefix.strip("/")) for root in roots]
+    folders, levels = literal_frame(spark, starts, "root string, file_name string"), []
+    is_folder = F.isnull("size_bytes")
+    while True:
+        entries = folders.mapInArrow(_walk_in_task, f"root string, {LISTING_SCHEMA}")
+        entries, unvisited = materialize_counted(entries, "listing", is_folder)
+        levels.append(entries.where(~is_folder))
+        if not unvisited:
+            return stack(levels)
+        tasks = min(unvisited, spark.sparkContext.defaultParallelism)
+        folders = entries.where(is_folder).select("root", "file_name").repartition(tasks)
 
 
 def list_files(spark: SparkSession, stage: str, prefix: str = "") -> DataFrame:
-    """Every file at any depth under the folder ``prefix``. Its sub-folders are listed side by side.
-
-    The listing is lazy: store it if several actions have to agree on the same files.
-    """
+    """Every file that is now at any depth under the folder ``prefix``. Tasks list sub-folders side by side."""
     return list_many(spark, [stage], prefix).drop("root")
 
 
@@ -141,8 +170,8 @@ def _move_once(storage: fs.FileSystem, source: str, target: str, listed: tuple[i
             raise
 
 
-def move_files(listing: DataFrame, stage: str, old_prefix: str, new_prefix: str) -> int:
-    """Move the listed files from one prefix to another, keeping sub-paths, and return how many there were.
+def move_files(listing: DataFrame, stage: str, new_name: Column) -> int:
+    """Move each listed file to its ``new_name`` in the stage, and return how many there were.
 
     A file leaves its place only by being renamed, so its bytes exist at every moment, and other bytes under the
     new name are never replaced. A file that has changed since it was listed is copied but stays, to be read again.
@@ -158,8 +187,7 @@ def move_files(listing: DataFrame, stage: str, old_prefix: str, new_prefix: str)
                 _move_once(storage, f"{root}/{entry['file_name']}", f"{root}/{entry['target']}", listed)
             yield pa.record_batch({"moved": pa.array([batch.num_rows], pa.int64())})
 
-    moves = listing.where(F.col("file_name").startswith(old_prefix)).withColumns(
-        {"target": replace_prefix("file_name", old_prefix, F.lit(new_prefix)), "micros": epoch_micros("modified_ts")}
-    )
-    moves = moves.repartition(listing.sparkSession.sparkContext.defaultParallelism, "file_name")
+    moves = listing.withColumns({"target": new_name, "micros": epoch_micros("modified_ts")})
+    tasks = listing.sparkSession.sparkContext.defaultParallelism
+    moves = moves.where("target <> file_name").repartition(tasks, "file_name")
     return moves.mapInArrow(move, "moved bigint").agg(F.sum("moved")).first()[0] or 0

@@ -1,8 +1,11 @@
 """Looking at folders and small files from the application, through Spark's own storage client and credentials."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+SUPERSEDED_FOLDER = "_superseded"
 
 
 class Folder:
@@ -32,6 +35,14 @@ class Folder:
         joined = getattr(self._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
+    def create_folder(self, name: str) -> None:
+        self._storage.mkdirs(self._at(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        self._storage.mkdirs(self._at(new_name).getParent())
+        if self.exists(new_name) or not self._storage.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Could not rename {self.path}/{name} to {new_name}")
+
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._at(name))
         try:
@@ -57,7 +68,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
-        self._storage.mkdirs(self._at(""))
+        self.create_folder("")
         self._storage.deleteOnExit(self._at(""))
 
     def discard(self, name: str) -> None:
@@ -67,3 +78,17 @@ class TemporaryFolder(Folder):
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme that Spark would give it, so that Spark and tasks mean the same place."""
     return Folder(spark, path).path
+
+
+def replace_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Make ``path`` a plain Parquet folder of exactly ``rows``, which may be derived from its present content.
+
+    The new files are complete before they take the folder's name, so a failed job leaves the earlier copy in place.
+    That copy is then kept beside it, under ``_superseded``.
+    """
+    location, _, name = qualified(rows.sparkSession, path).rpartition("/")
+    parent, copy = Folder(rows.sparkSession, location), f"{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{location}/_incoming/{copy}", partitionBy=list(partition_by) or None)
+    if parent.exists(name):
+        parent.rename(name, f"{SUPERSEDED_FOLDER}/{copy}")
+    parent.rename(f"_incoming/{copy}", name)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-Each job keeps its checkpoint and its tables under one location. Calling it again with that location resumes
+Each job keeps its checkpoint and its tables in a layer, where SQL reads them by name. Calling it again resumes
 it, and a batch that is replayed after a stop changes no table twice.
 """

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillhouse.streaming.runner import CATCH_UP, start_stream, wait_for
+from tillhouse.streaming.runner import CATCH_UP, run_stream
 
 
 def process_unseen(files: DataFrame, bookmarks: str, job: str, process: Callable[[DataFrame, str], object]) -> None:
@@ -18,4 +18,4 @@ def process_unseen(files: DataFrame, bookmarks: str, job: str, process: Callable
         process(portion, label)
         return True
 
-    wait_for(start_stream(files, f"{bookmarks}/{job}", write, CATCH_UP))
+    run_stream(files, f"{bookmarks}/{job}", write, CATCH_UP)

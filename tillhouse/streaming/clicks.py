@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import micros, time_slot
+from tillhouse.catalog.batches import BatchTable
+from tillhouse.catalog.registry import Layer
+from tillhouse.functions.times import from_epoch_micros, micros, time_slot
 from tillhouse.operators.frames import stack
 from tillhouse.operators.timeline import asof_join
-from tillhouse.sources.stored import KeyedTable
-from tillhouse.streaming.history import SlotHistory
-from tillhouse.streaming.runner import CATCH_UP, StreamOptions, start_stream, wait_for
+from tillhouse.scratch import materialize
+from tillhouse.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 RESPONSE_TIME = timedelta(minutes=60)
 MATCH_SCHEMA = (
@@ -31,15 +32,18 @@ def _events(touches: DataFrame, orders: DataFrame) -> DataFrame:
     ).dropna(subset=["customer_id", "slot"])
 
 
-def _revised_matches(new: DataFrame, known: DataFrame) -> DataFrame:
+def _revised_matches(new: DataFrame, history: BatchTable) -> DataFrame:
     """The match of every click that is new or that a new order might answer."""
-    slot = F.col("slot")
-    click_slots = F.array(slot, F.when(F.isnotnull("order_id"), slot - micros(RESPONSE_TIME)))
-    touched = new.select("customer_id", F.explode(click_slots).alias("slot")).distinct()
+    slot, hour = F.col("slot"), micros(RESPONSE_TIME)
+    click_slots = F.array_compact(F.array(slot, F.when(F.isnotnull("order_id"), slot - hour)))
+    touched = materialize(new.select("customer_id", F.explode(click_slots).alias("slot")).distinct(), "touched")
+    answering = touched.withColumn("slot", F.explode(F.array(slot, slot + hour)))
+    known = history.read(history.slices_of(answering))
     clicks = known.where(F.isnotnull("touch_id")).join(touched, ["customer_id", "slot"], "left_semi")
+    orders = known.where(F.isnotnull("order_id")).join(answering, ["customer_id", "slot"], "left_semi")
     matched = asof_join(
         clicks.select(_CLICK).distinct(),
-        known.where(F.isnotnull("order_id")).select(_ORDER),
+        orders.select(_ORDER),
         ["customer_id"],
         row_time="touch_ts",
         event_time="order_ts",
@@ -51,19 +55,22 @@ def _revised_matches(new: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def match_clicks_to_orders(
-    touches: DataFrame, orders: DataFrame, location: str, options: StreamOptions = CATCH_UP
+    touches: DataFrame, orders: DataFrame, target: Layer, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Keep one row per click with the customer's earliest order in the hour after it, and return them.
+    """Keep one row per click with the customer's earliest order in the hour after it, in ``click_matches``.
 
     Either side may arrive first, however late. A stream-to-stream join would have to hold both streams in
-    its state for ever and would pair each click with every order, so the events go to a stored history.
+    its state for ever and would pair each click with every order, so the events go to ``click_events``.
     """
-    history = SlotHistory(touches.sparkSession, f"{location}/events")
-    matches = KeyedTable(touches.sparkSession, f"{location}/matches", MATCH_SCHEMA, ["touch_id"])
+    spark, events = touches.sparkSession, _events(touches, orders)
+    by_slot = options.by_time_and_key(from_epoch_micros(F.col("slot")), "customer_id")
+    history = BatchTable(spark, target, "click_events", events.schema, by_slot)
+    by_click = options.by_time_and_key("touch_ts", "customer_id")
+    matches = BatchTable(spark, target, "click_matches", MATCH_SCHEMA, by_click)
 
     def write(batch: DataFrame, label: str) -> bool:
-        history.add(batch.distinct(), label)
-        return matches.upsert(_revised_matches(history.added_by(label), history.around(label, RESPONSE_TIME)), label)
+        history.write(batch.distinct(), label)
+        return matches.upsert(_revised_matches(batch, history), label, ["touch_id"])
 
-    wait_for(start_stream(_events(touches, orders), f"{location}/checkpoint", write, options))
+    run_stream(events, target.checkpoint("click_matches"), write, options)
     return matches.read()

@@ -5,17 +5,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.catalog.batches import BatchTable
+from tillhouse.catalog.registry import Layer
 from tillhouse.functions.money import money_or_zero, money_sum
 from tillhouse.functions.text import cleaned
 from tillhouse.functions.times import from_epoch_micros, micros, time_slot
-from tillhouse.sources.stored import KeyedTable
-from tillhouse.streaming.history import SlotHistory
-from tillhouse.streaming.runner import CATCH_UP, StreamOptions, start_stream, wait_for
+from tillhouse.scratch import materialize
+from tillhouse.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 TOTALS_SCHEMA = (
     "customer_id bigint, segment string, order_count bigint, total_spend decimal(38,2), "
     "first_order_ts timestamp_ntz, last_order_ts timestamp_ntz, last_order_id bigint"
 )
+SLOT_SCHEMA = "card_token string, slot bigint, orders bigint, amount decimal(38,2)"
 ALERT_SCHEMA = "card_token string, window_start timestamp_ntz, order_count bigint, total_amount decimal(38,2)"
 
 # A card raises an alert with this many orders in a window of a day; a window starts every six hours.
@@ -25,9 +27,9 @@ STEPS_PER_WINDOW = 4
 
 
 def keep_customer_totals(
-    orders: DataFrame, customers: DataFrame, location: str, options: StreamOptions = CATCH_UP
+    orders: DataFrame, customers: DataFrame, target: Layer, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Keep each known customer's order count, spend and first and latest order current, and return them.
+    """Keep each known customer's order count, spend and first and latest order current in ``customer_totals``.
 
     The state is one small row per customer. Segments are joined to the changed totals, not to the orders,
     so a customer with very many orders costs no more than any other.
@@ -46,12 +48,12 @@ def keep_customer_totals(
     segments = customers.select("customer_id", cleaned("segment").alias("segment"), F.lit(True).alias("known"))
     # An inner join may stop reading early, but the state only advances if the whole batch is computed.
     changed = totals.join(segments, "customer_id", "left")
-    table = KeyedTable(orders.sparkSession, f"{location}/totals", TOTALS_SCHEMA, ["customer_id"])
+    table = BatchTable(orders.sparkSession, target, "customer_totals", TOTALS_SCHEMA, options.by_key("customer_id"))
 
     def write(batch: DataFrame, label: str) -> bool:
-        return table.upsert(batch.where("known"), label)
+        return table.upsert(batch.where("known"), label, ["customer_id"])
 
-    wait_for(start_stream(changed, f"{location}/checkpoint", write, options, "update"))
+    run_stream(changed, target.checkpoint("customer_totals"), write, options, "update")
     return table.read()
 
 
@@ -61,32 +63,37 @@ def _per_window(slots: DataFrame) -> DataFrame:
     return slots.withColumn("window", F.explode(starts))
 
 
-def alert_on_card_velocity(orders: DataFrame, location: str, options: StreamOptions = CATCH_UP) -> DataFrame:
-    """Keep a table of the cards that paid for three or more orders within a day, and return it.
+def alert_on_card_velocity(orders: DataFrame, target: Layer, options: StreamOptions = CATCH_UP) -> DataFrame:
+    """Keep the table ``card_alerts`` of the cards that paid for three or more orders within a day, and return it.
 
-    No window ever closes, so the counts are kept in a stored history in place of stream state, which would
-    grow for ever. A batch recounts just the windows that it touches.
+    No window ever closes, so the counts are kept in ``card_slots`` in place of stream state, which would
+    grow for ever. A batch recounts just the windows that it touches, from the slices of their cards and days.
     """
-    spark = orders.sparkSession
-    history = SlotHistory(spark, f"{location}/card_slots")
-    alerts = KeyedTable(spark, f"{location}/alerts", ALERT_SCHEMA, ["card_token", "window_start"])
+    spark, step = orders.sparkSession, micros(WINDOW_STEP)
+    by_slot = options.by_time_and_key(from_epoch_micros(F.col("slot")), "card_token")
+    history = BatchTable(spark, target, "card_slots", SLOT_SCHEMA, by_slot)
+    alerts = BatchTable(spark, target, "card_alerts", ALERT_SCHEMA, options.by_time("window_start"))
 
     def write(batch: DataFrame, label: str) -> bool:
         slots = batch.groupBy("card_token", time_slot("order_ts", WINDOW_STEP).alias("slot")).agg(
-            F.count("*").alias("orders"), F.sum("total_amount").alias("amount")
+            F.count("*").alias("orders"), money_sum("total_amount").alias("amount")
         )
-        history.add(slots, label)
-        touched = _per_window(history.added_by(label)).select("card_token", "window")
+        slots = materialize(slots, "slots")
+        history.write(slots, label)
+        touched = _per_window(slots).select("card_token", "window")
+        in_window = F.sequence("window", F.col("window") + (STEPS_PER_WINDOW - 1) * step, F.lit(step))
+        needed = touched.select("card_token", F.explode(in_window).alias("slot"))
         revised = (
-            _per_window(history.around(label, (STEPS_PER_WINDOW - 1) * WINDOW_STEP))
+            _per_window(history.read(history.slices_of(needed)).join(slots, "card_token", "left_semi"))
             .join(touched, ["card_token", "window"], "left_semi")
             .groupBy("card_token", "window")
             .agg(F.sum("orders").alias("order_count"), money_or_zero(F.sum("amount")).alias("total_amount"))
             .where(F.col("order_count") >= ALERT_ORDERS)
+            .withColumn("window_start", from_epoch_micros(F.col("window")))
         )
-        return alerts.upsert(revised.withColumn("window_start", from_epoch_micros(F.col("window"))), label)
+        return alerts.upsert(revised, label, ["card_token", "window_start"])
 
     paid_by_card = orders.where(F.isnotnull("order_ts") & (F.col("card_token") != ""))
     columns = paid_by_card.select("card_token", "order_ts", "total_amount")
-    wait_for(start_stream(columns, f"{location}/checkpoint", write, options))
+    run_stream(columns, target.checkpoint("card_alerts"), write, options)
     return alerts.read()

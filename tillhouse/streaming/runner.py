@@ -1,22 +1,18 @@
 """Starting streams that write each batch exactly once."""
 
-import logging
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.stored import StoredTable
-
-log = logging.getLogger(__name__)
+from tillhouse.catalog.batches import Slicing
+from tillhouse.scratch import temporary_results
+from tillhouse.session import setting
 
 # A file stream ignores files that are a week older than the newest unless it is told otherwise.
 ANY_FILE_AGE = "1000000d"
-POLL_SECONDS = 10
 
 _starting = threading.Lock()
 
@@ -31,11 +27,25 @@ class StreamOptions:
     interval: a trigger interval such as "1 minute" to keep running; by default it stops once it has caught up.
     state_partitions: how many tasks share the state. The first start fixes it; by default, as for shuffles.
     after_batch: told each batch number once its writes are done; by raising an error it stops the stream.
+    slice_days, key_buckets: how finely the stream's tables are cut by time and by key. A batch reads and rewrites
+        only the slices that it concerns, but writes a file to each. The first start fixes both.
     """
 
     interval: str | None = None
     state_partitions: int | None = None
     after_batch: Callable[[int], None] | None = None
+    slice_days: int = 1
+    key_buckets: int = 16
+
+    def by_time(self, time: Column | str) -> Slicing:
+        return Slicing.by_days(time, self.slice_days)
+
+    def by_key(self, key: str) -> Slicing:
+        """For tables without a time, which get as many slices as two levels of buckets."""
+        return Slicing.by_hash(key, self.key_buckets**2)
+
+    def by_time_and_key(self, time: Column | str, key: str) -> Slicing:
+        return self.by_time(time).then(Slicing.by_hash(key, self.key_buckets))
 
 
 CATCH_UP = StreamOptions()
@@ -51,69 +61,26 @@ def file_stream(
     return reader.parquet(folder)
 
 
-def appending_to(table: StoredTable) -> BatchWriter:
-    def write(batch: DataFrame, label: str) -> bool:
-        written = table.append(batch, label)
-        table.consolidate()
-        return written
-
-    return write
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession, options: StreamOptions) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so these apply to it alone."""
-    # No job here waits for a watermark to emit rows, so a batch without input would only write empty files.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if options.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    with _starting:
-        before = {key: spark.conf.get(key) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
-
-
-def start_stream(
+def run_stream(
     rows: DataFrame, checkpoint: str, write: BatchWriter, options: StreamOptions, mode: str = "append"
-) -> StreamingQuery:
+) -> None:
+    """Hand each batch to ``write`` until the stream has caught up or, with an interval, until it is stopped."""
+
     def handle(batch: DataFrame, number: int) -> None:
-        if not write(batch, f"batch_{number}"):
-            # The rows are stored already, but the state only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
+        with temporary_results():
+            if not write(batch, f"batch_{number}") and mode == "update":
+                # The rows are stored already, but the state only advances if the batch is computed.
+                batch.write.format("noop").mode("append").save()
         if options.after_batch:
             options.after_batch(number)
 
+    spark, partitions = rows.sparkSession, "spark.sql.shuffle.partitions"
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-    with _stream_settings(rows.sparkSession, options):
-        return writer.foreachBatch(handle).start()
-
-
-def _warn_of_disorder(stream: StreamingQuery, checked: int) -> int:
-    """Log the batches after number ``checked`` in which a watermark turned rows away; returns the last number."""
-    for progress in stream.recentProgress:
-        dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-        if dropped and progress.batchId > checked:
-            log.warning("Batch %d held %d rows too far out of order to tell from copies", progress.batchId, dropped)
-            checked = progress.batchId
-    return checked
-
-
-def wait_for(*streams: StreamingQuery) -> None:
-    """Block until all streams have ended. If one fails, the others are stopped and its error is raised."""
-    running = dict.fromkeys(streams, -1)
+    # A stream copies the session's settings as it starts, so this one applies to it alone.
+    with _starting, setting(spark, partitions, str(options.state_partitions or spark.conf.get(partitions))):
+        stream = writer.foreachBatch(handle).start()
     try:
-        while running:
-            for stream in list(running):
-                ended = stream.awaitTermination(POLL_SECONDS)
-                running[stream] = _warn_of_disorder(stream, running[stream])
-                if ended:
-                    del running[stream]
+        stream.awaitTermination()
     finally:
-        for stream in streams:
-            stream.stop()
+        stream.stop()

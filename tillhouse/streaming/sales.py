@@ -6,62 +6,46 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import replace_prefix
-from tillhouse.functions.times import utc_now
-from tillhouse.sales import feed
-from tillhouse.sales.warehouse import StreamedSales, typed_records
+from tillhouse.catalog.registry import Layer
+from tillhouse.functions.times import time_literal, utc_now
+from tillhouse.sales.feed import SUPPLY_SALES, Feed
+from tillhouse.sales.warehouse import Delivery, SalesWarehouse
 from tillhouse.sources.stage import list_files
-from tillhouse.sources.storage import qualified
-from tillhouse.streaming.runner import ANY_FILE_AGE, CATCH_UP, StreamOptions, start_stream, wait_for
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _landing_stream(spark: SparkSession, stage: str) -> DataFrame:
-    """The name of each file as it lands."""
-    return (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-        .load(f"{stage}/{feed.LANDING_PREFIX}")
-        .select(replace_prefix("path", f"{stage}/", F.lit("")).alias("file_name"))
-    )
-
-
-def _files_of_batch(landed: DataFrame, stage: str, warehouse: StreamedSales) -> DataFrame:
-    """The feed files that the stream reports, and any unread ones whose names it hides, such as ``_a.csv``."""
-    listing = list_files(warehouse.spark, stage, feed.LANDING_PREFIX).where(feed.is_loaded())
-    return (
-        listing.join(landed.withColumn("reported", F.lit(True)), "file_name", "left")
-        .where(F.col("reported") | F.col("file_name").rlike("/[_.]"))
-        .join(warehouse.files.read(), "file_name", "left_anti")
-        .select(listing.columns)
-    )
+from tillhouse.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 
 def stream_sales_load(
     spark: SparkSession,
     stage: str,
-    target: str,
+    target: Layer,
     clock: Callable[[], datetime] = utc_now,
     options: StreamOptions = CATCH_UP,
-) -> StreamedSales:
+    source: Feed = SUPPLY_SALES,
+) -> SalesWarehouse:
     """Quarantine, deduplicate and upsert each new batch of CSV files by the rules of the batch load.
 
-    ``clock`` gives a batch its run time. The time is stored with the batch's files, so a replay keeps it.
-    ``target`` must not be shared with a batch load.
+    Spark's file source lists on one machine and never reports a name like ``_a.csv``. So every trigger lists the
+    folder once, in tasks, and its batch is the files that ``sales_files`` lacks. ``clock`` gives a batch its run
+    time, which is stored with its files, so a replay keeps it. ``target`` must not be shared with another load.
     """
-    stage, warehouse = qualified(spark, stage), StreamedSales(spark, target)
+    warehouse = SalesWarehouse(spark, target)
+
+    def unread_files() -> DataFrame:
+        listing = list_files(spark, stage, source.prefix).where(source.is_loaded())
+        claim = {"selected": F.lit(True), "archive_name": F.col("file_name"), "run_ts": time_literal(clock())}
+        return listing.join(warehouse.files.read(), "file_name", "left_anti").withColumns(claim)
 
-    def load(landed: DataFrame, run: str) -> bool:
-        if warehouse.is_merged(run):
+    def load(_: DataFrame, run: str) -> bool:
+        if warehouse.processed.has(run):
             return False
-        files = warehouse.claim_files(_files_of_batch(landed, stage, warehouse), run, clock())
-        if any_file := files.first():
-            with typed_records(files, stage) as bronze:
-                warehouse.quarantine(bronze, run, any_file.run_ts)
-                warehouse.merge(bronze, run, any_file.run_ts)
+        unread = unread_files()
+        if warehouse.files.has(run) or not unread.isEmpty():
+            files = warehouse.claim_files(unread, run)
+            delivery, run_ts = Delivery(files, stage), files.first().run_ts
+            warehouse.quarantine(delivery, run, run_ts)
+            warehouse.merge(delivery, run, run_ts)
         return True
 
-    wait_for(start_stream(_landing_stream(spark, stage), f"{target}/checkpoint", load, options))
+    triggers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    run_stream(triggers, target.checkpoint("sales_processed"), load, options)
     return warehouse

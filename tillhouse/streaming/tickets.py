@@ -1,20 +1,23 @@
 """Each support ticket's status history, from the stream of exported items."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.catalog.batches import BatchTable
+from tillhouse.catalog.registry import Layer
 from tillhouse.functions.items import attribute
 from tillhouse.sources.keyvalue import readable_items
-from tillhouse.sources.stored import KeyedTable
-from tillhouse.streaming.runner import CATCH_UP, StreamOptions, start_stream, wait_for
+from tillhouse.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 STATE_SCHEMA = (
     "ticket_id bigint, status string, status_since date, versions bigint, status_changes bigint, reopened boolean"
 )
 
 
-def track_tickets(items: DataFrame, location: str, options: StreamOptions = CATCH_UP) -> DataFrame:
-    """Keep each ticket's current status, since when it holds, and how often it changed, and return them.
+def track_tickets(items: DataFrame, target: Layer, options: StreamOptions = CATCH_UP) -> DataFrame:
+    """Keep each ticket's current status, since when it holds, and how often it changed, in ``ticket_states``.
 
     The state is a ticket's set of (export date, status): one entry per day at most, and the same whatever
     copies arrive and in whichever order. Items without a readable status are passed over.
@@ -38,6 +41,6 @@ def track_tickets(items: DataFrame, location: str, options: StreamOptions = CATC
             F.array_contains(F.slice("turns.status", 1, changes), "resolved").alias("reopened"),
         )
     )
-    table = KeyedTable(items.sparkSession, f"{location}/tickets", STATE_SCHEMA, ["ticket_id"])
-    wait_for(start_stream(states, f"{location}/checkpoint", table.upsert, options, "update"))
+    table = BatchTable(items.sparkSession, target, "ticket_states", STATE_SCHEMA, options.by_key("ticket_id"))
+    run_stream(states, target.checkpoint("ticket_states"), partial(table.upsert, keys=["ticket_id"]), options, "update")
     return table.read()

@@ -1,7 +1,7 @@
-"""Jobs on the stream of campaign touches, which arrives in ``received_ts`` order and may repeat a touch.
+"""Jobs on the stream of campaign touches, which may repeat a touch and may deliver one however late.
 
-That order bounds the state. Batches may overlap by up to ``disorder``; a touch whose ``received_ts`` lies
-further behind the stream is taken for a copy, with a warning in the log, so choose it generously.
+There is no watermark, since it would turn late touches away. Copies are found in the stored table instead: they
+share their times, so only the days that a batch mentions are read.
 """
 
 from datetime import timedelta
@@ -9,73 +9,59 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import epoch_micros, from_epoch_micros
-from tillhouse.sources.stored import KeyedTable, StoredTable
-from tillhouse.streaming.runner import CATCH_UP, StreamOptions, appending_to, start_stream, wait_for
+from tillhouse.catalog.batches import BatchTable
+from tillhouse.catalog.registry import Layer
+from tillhouse.functions.times import from_epoch_micros, time_slot
+from tillhouse.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 LATE_AFTER = timedelta(hours=24)
-DISORDER = timedelta(days=7)
 TOUCH_COLUMNS = ["touch_id", "customer_id", "campaign", "channel", "touch_type", "touch_ts", "received_ts"]
 COUNTED_TYPES = ["sent", "opened", "clicked"]
 HOURLY_SCHEMA = "hour_start timestamp_ntz, channel string, touches bigint, sent bigint, opened bigint, clicked bigint"
 
-# A watermark starts at 1970 and drops what lies before, so event times are moved ahead by this many whole days.
-_EVENT_TIME_SHIFT_MICROS = 720_000 * 86_400 * 1_000_000
-
-
-def _with_watermark(touches: DataFrame, time: str, delay: timedelta) -> DataFrame:
-    event_time = F.timestamp_micros(epoch_micros(time) + _EVENT_TIME_SHIFT_MICROS)
-    return touches.withColumn("event_time", event_time).withWatermark("event_time", f"{delay.total_seconds()} seconds")
-
-
-def _each_once(touches: DataFrame, time: str, delay: timedelta) -> DataFrame:
-    """Copies share their times, so an id can be forgotten once the stream is ``delay`` past it."""
-    return _with_watermark(touches, time, delay).dropDuplicates(["touch_id", "event_time"])
-
-
-def without_copies(touches: DataFrame, disorder: timedelta = DISORDER) -> DataFrame:
-    return _each_once(touches, "received_ts", disorder).drop("event_time")
-
 
 def _delay() -> Column:
     return F.col("received_ts") - F.col("touch_ts")
 
 
-def store_touches(
-    touches: DataFrame, location: str, options: StreamOptions = CATCH_UP, disorder: timedelta = DISORDER
-) -> DataFrame:
-    """Append each touch to a lake table exactly once, marked ``on_time``, ``late`` or ``undated``."""
+def store_touches(touches: DataFrame, target: Layer, options: StreamOptions = CATCH_UP) -> DataFrame:
+    """Append each touch to the table ``touches`` exactly once, marked ``on_time``, ``late`` or ``undated``."""
     timeliness = F.when(F.isnull("touch_ts"), "undated").when(_delay() > LATE_AFTER, "late").otherwise("on_time")
-    marked = without_copies(touches.select(TOUCH_COLUMNS), disorder).withColumn("timeliness", timeliness)
-    table = StoredTable(touches.sparkSession, f"{location}/touches", marked.schema)
-    wait_for(start_stream(marked, f"{location}/checkpoint", appending_to(table), options))
+    marked = touches.select(*TOUCH_COLUMNS, timeliness.alias("timeliness"))
+    table = BatchTable(touches.sparkSession, target, "touches", marked.schema, options.by_time("received_ts"))
+
+    def write(batch: DataFrame, label: str) -> bool:
+        return table.append_unseen(batch, label, "touch_id")
+
+    run_stream(marked, target.checkpoint("touches"), write, options)
     return table.read()
 
 
-def count_hourly_engagement(
-    touches: DataFrame, location: str, options: StreamOptions = CATCH_UP, disorder: timedelta = DISORDER
-) -> DataFrame:
-    """Keep the touches per hour and channel current, and return the counts.
+def count_hourly_engagement(touches: DataFrame, target: Layer, options: StreamOptions = CATCH_UP) -> DataFrame:
+    """Keep the touches per hour and channel current in ``hourly_engagement``, and return the counts.
 
-    A touch without a time, or received more than a day from it, goes to the table ``set_aside`` instead.
-    Counted touches are thus at most two days out of order, and older hours can leave the state.
+    A touch without a time, or received more than a day from it, goes to ``touches_set_aside``. The others go to
+    ``touches_counted``, from which a batch recounts the hours that it mentions.
     """
     spark, touches = touches.sparkSession, touches.select(TOUCH_COLUMNS)
-    timely = F.coalesce(F.abs(_delay()) <= LATE_AFTER, F.lit(False))
-    hourly = (
-        _each_once(touches.where(timely), "touch_ts", 2 * LATE_AFTER + disorder)
-        .groupBy(F.window("event_time", "1 hour"), "channel")
-        .agg(
-            F.count("*").alias("touches"),
-            *(F.count_if(F.col("touch_type") == kind).alias(kind) for kind in COUNTED_TYPES),
+    set_aside = BatchTable(spark, target, "touches_set_aside", touches.schema, options.by_time("received_ts"))
+    counted = BatchTable(spark, target, "touches_counted", touches.schema, options.by_time("touch_ts"))
+    counts = BatchTable(spark, target, "hourly_engagement", HOURLY_SCHEMA, options.by_time("hour_start"))
+    is_timely = F.coalesce(F.abs(_delay()) <= LATE_AFTER, F.lit(False))
+    hour = from_epoch_micros(time_slot("touch_ts", timedelta(hours=1))).alias("hour_start")
+    by_type = [F.count_if(F.col("touch_type") == kind).alias(kind) for kind in COUNTED_TYPES]
+
+    def write(batch: DataFrame, label: str) -> bool:
+        timely = batch.where(is_timely)
+        set_aside.append_unseen(batch.where(~is_timely), label, "touch_id")
+        counted.append_unseen(timely, label, "touch_id")
+        recounted = (
+            counted.read(counted.slices_of(timely))
+            .groupBy(hour, "channel")
+            .agg(F.count("*").alias("touches"), *by_type)
+            .join(timely.select(hour).distinct(), "hour_start", "left_semi")
         )
-        .withColumn("hour_start", from_epoch_micros(F.unix_micros("window.start") - _EVENT_TIME_SHIFT_MICROS))
-    )
-    untimely = without_copies(touches.where(~timely), disorder)
-    counts = KeyedTable(spark, f"{location}/counts", HOURLY_SCHEMA, ["hour_start", "channel"])
-    set_aside = StoredTable(spark, f"{location}/set_aside", touches.schema)
-    wait_for(
-        start_stream(hourly, f"{location}/checkpoint/counts", counts.upsert, options, "update"),
-        start_stream(untimely, f"{location}/checkpoint/set_aside", appending_to(set_aside), options),
-    )
+        return counts.upsert(recounted, label, ["hour_start", "channel"])
+
+    run_stream(touches, target.checkpoint("hourly_engagement"), write, options)
     return counts.read()
