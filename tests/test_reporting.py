@@ -33,7 +33,33 @@ def test_a_failing_query_leaves_no_result(spark, tmp_path):
         ResultStore(spark, tmp_path).execute(
             "SELECT if(id < 9, id, raise_error('no answer')) FROM range(10)", "default"
         )
-    assert not list(tmp_path.glob("*/_versions/*"))
+    assert not [path for path in tmp_path.iterdir() if not path.name.startswith("_")]
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "INSERT INTO t VALUES (9)",
+        "DROP TABLE t",
+        "WITH n AS (SELECT 9) INSERT OVERWRITE t SELECT * FROM n",
+        "FROM t INSERT INTO t SELECT id",
+        "BEGIN DROP TABLE t; END",
+        "EXECUTE IMMEDIATE 'DROP TABLE t'",
+    ],
+)
+def test_only_queries_are_run(spark, tmp_path, statement):
+    results, layer = ResultStore(spark, tmp_path), Layer.scratch(spark, "test")
+    layer.publish("t", spark.range(1))
+    with pytest.raises(ValueError, match="Only queries"):
+        results.execute(statement, layer.database)
+    assert rows_of(results.fetch(results.execute("WITH n AS (TABLE t) SELECT * FROM n;", layer.database))) == [("0",)]
+
+
+@pytest.mark.parametrize("kind, values", [("string", ["a", None, "", " ", "\\N", "\\\\N", "N"]), ("int", [None, 1])])
+def test_an_export_of_one_column_keeps_its_nulls(spark, tmp_path, kind, values):
+    frame = literal_frame(spark, [(value,) for value in values], f"only {kind}")
+    export.unload(frame, tmp_path, "q")
+    assert_rows(export.read_exports(spark, str(tmp_path), frame.schema), [("q", value) for value in values])
 
 
 def test_the_daily_report_is_one_document_with_the_returned_rows(spark, awkward_dir, tmp_path):

@@ -1,6 +1,8 @@
-"""Exporting a query as CSV files that read back to exactly the same values.
+r"""Exporting a query as CSV files that read back to exactly the same values.
 
 A null is an empty field and empty text is ``""``. Each export has its own ``query_id=<id>`` folder.
+With a single column a null would be an empty line, which readers skip. There it is ``\N``, and a text that consists
+of backslashes and an N gets one more backslash.
 """
 
 import re
@@ -8,13 +10,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from tillhouse.functions.text import quoted
 from tillhouse.scratch import scratch_path
 from tillhouse.sources.tables import read_as_stored
 
 # Files with quoted line breaks are each read by one task, so none may grow large.
 ROWS_PER_FILE = 1_000_000
+LONE_NULL = r"\N"
 DIALECT = {
     "header": True,
     "escape": '"',
@@ -27,12 +31,22 @@ DIALECT = {
 }
 
 
+def _with_lone_text_replaced(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    field = rows.schema[-1]
+    if not isinstance(field.dataType, StringType):
+        return rows
+    return rows.withColumn(field.name, F.regexp_replace(quoted(field.name), pattern, replacement))
+
+
 def unload(rows: DataFrame, location: str, query_id: str | None = None, compression: str = "none") -> str:
     """Write ``rows`` under a query id, new by default, and return it. An id that was used before is an error."""
     query_id = query_id or str(uuid.uuid4())
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", query_id):
         raise ValueError(f"A query id must be usable as a folder name: {query_id!r}")
-    writer = rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE, compression=compression)
+    null = LONE_NULL if len(rows.columns) == 1 else ""
+    if null:
+        rows = _with_lone_text_replaced(rows, r"\A\\+N\z", r"\\$0")
+    writer = rows.write.options(**DIALECT, nullValue=null, maxRecordsPerFile=ROWS_PER_FILE, compression=compression)
     writer.mode("errorifexists").csv(f"{location}/query_id={query_id}")
     return query_id
 
@@ -40,9 +54,11 @@ def unload(rows: DataFrame, location: str, query_id: str | None = None, compress
 def read_exports(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """All exports under ``location``, with the ``query_id`` that each file's path carries."""
     # Spark reads both kinds of empty field as null unless the null marker is a text that never occurs.
-    reader = spark.read.schema(schema).options(**DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    null = LONE_NULL if len(schema) == 1 else uuid.uuid4().hex
+    reader = spark.read.schema(schema).options(**DIALECT, multiLine=True, nullValue=null)
     query_id = F.regexp_extract("_metadata.file_path", "/query_id=([^/]+)/[^/]+$", 1)
-    return reader.csv(location, recursiveFileLookup=True).select(query_id.alias("query_id"), "*")
+    rows = reader.csv(location, recursiveFileLookup=True).select(query_id.alias("query_id"), "*")
+    return _with_lone_text_replaced(rows, r"\A\\(\\+N)\z", "$1") if len(schema) == 1 else rows
 
 
 def unload_export(spark: SparkSession, data_dir: str) -> DataFrame:
