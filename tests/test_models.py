@@ -58,7 +58,8 @@ def test_chargebacks_are_ranked_well(spark, data_dir):
 
 def test_anomaly_scores_find_chargebacks_that_they_never_saw(spark, data_dir):
     scored = order_anomaly_scores(spark, data_dir).toPandas()
-    labelled = scored.merge(pd.read_parquet(f"{data_dir}/shop_orders.parquet"), on="order_id", validate="1:1")
+    labelled = scored.merge(pd.read_parquet(f"{data_dir}/shop_orders.parquet"), "outer", "order_id", validate="1:1")
+    assert labelled.anomaly_score.notna().all()
     assert metrics.area_under_roc(labelled.anomaly_score, labelled.chargeback) >= 0.85
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import time_literal
-from tillhouse.marts.silver import load
+from tillhouse.marts.silver import load, standardized_orders
 from tillhouse.models.order_signals import TOKEN_FLAGS, order_signals
 from tillhouse.models.training import CUTOFF, train_classifier, with_probability
 from tillhouse.scratch import materialize, scratch_path
@@ -89,15 +89,14 @@ def anomaly_scores(signals: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_signals(*(load(spark, data_dir, name) for name in ("silver_orders", "logins", "silver_customers")))
-
-
 def fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each order from the cutoff on is to end in a chargeback, beside whether it did."""
-    return predict_chargebacks(_signals(spark, data_dir), CUTOFF, scratch_path(spark, "fraud_model"))
+    signals = order_signals(*(load(spark, data_dir, name) for name in ("silver_orders", "logins", "silver_customers")))
+    return predict_chargebacks(signals, CUTOFF, scratch_path(spark, "fraud_model"))
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every silver order scored by how unusual its amount, time, basket, device and destination are together."""
-    return anomaly_scores(_signals(spark, data_dir), load(spark, data_dir, "order_lines"))
+    """Every order, a guest's too, scored by how unusual its amount, time, basket, device and destination are."""
+    orders = standardized_orders(load(spark, data_dir, "shop_orders"), load(spark, data_dir, "shop_customers"))
+    signals = order_signals(orders, load(spark, data_dir, "logins"), load(spark, data_dir, "silver_customers"))
+    return anomaly_scores(signals, load(spark, data_dir, "order_lines"))

@@ -74,7 +74,10 @@ def _token_novelty(orders: DataFrame) -> DataFrame:
 
 
 def order_signals(orders: DataFrame, logins: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per silver order with its amount, hour, destination, device, card and the logins before it."""
+    """One row per order with its amount, hour, destination, device, card and the logins before it.
+
+    An order without customer or time has no history, so nothing about it counts as new or surprising.
+    """
     own = orders.select(
         "order_id",
         "customer_id",
@@ -87,9 +90,11 @@ def order_signals(orders: DataFrame, logins: DataFrame, customers: DataFrame) ->
         (F.col("ship_country") != F.col("country")).alias("ships_abroad"),
     )
     own = materialize(own, "orders")
-    timed = _with_recent_logins(_against_own_history(own.drop(*TOKENS.values())), logins, customers)
+    has_history = F.isnotnull("customer_id") & F.isnotnull("order_ts")
+    plain = own.drop(*TOKENS.values())
+    timed = _with_recent_logins(_against_own_history(plain.where(has_history)), logins, customers)
     return (
-        timed.join(_token_novelty(own), "order_id", "left")
-        .fillna(0, TOKEN_FLAGS)
+        stack([timed.join(_token_novelty(own.where(has_history)), "order_id", "left"), plain.where(~has_history)])
+        .fillna(0, [*TOKEN_FLAGS, "earlier_orders", "amount_surprise", "failed_logins", "foreign_logins"])
         .withColumns({"log_amount": F.log1p(F.abs("total_amount")), "hour": F.hour("order_ts")})
     )
