@@ -2,10 +2,11 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from tillhouse.operators import similarity
-from tillhouse.session import literal_frame
+from tillhouse.session import literal_frame, setting
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -27,9 +28,18 @@ def mistyped(random: Random, text: str) -> str:
 @pytest.mark.parametrize("max_partners", [1000, 3], ids=["direct", "refined"])
 def test_every_close_pair_is_found_once(spark, monkeypatch, max_partners):
     monkeypatch.setattr(similarity, "MAX_PARTNERS", max_partners)
+    monkeypatch.setattr(similarity, "TILE_RECORDS", max_partners)
     random = Random(1)
     names = ["a", "an", "anna", "anna lane", "hannah annan"]
     records = [(index, random.choice("xxxy"), mistyped(random, random.choice(names))) for index in range(350)]
     pairs = [(a[0], b[0], a[1], edit_distance(a[2], b[2])) for a, b in combinations(records, 2) if a[1] == b[1]]
     found = similarity.similar_records(literal_frame(spark, records, "id bigint, block string, text string"), 2)
     assert_rows(found, [pair for pair in pairs if pair[3] <= 2])
+
+
+def test_many_tasks_share_the_pairs_of_a_placeholder_name(spark, no_broadcast):
+    records = spark.range(2000).selectExpr("id", "'x' AS block", "'unknown' AS text")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        tasks = similarity.similar_records(records, 2).groupBy(F.spark_partition_id()).count().collect()
+    sizes = [task["count"] for task in tasks]
+    assert sum(sizes) == 2000 * 1999 // 2 and max(sizes) < sum(sizes) / 3

@@ -1,6 +1,5 @@
 """Connected components of a graph given as edges between 64-bit node ids."""
 
-import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import blank_to_null
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.frames import stack
-from tillhouse.operators.skew import lookup_join
-from tillhouse.scratch import materialize, materialize_counted
+from tillhouse.operators.skew import hot_keys_of, lookup_join
+from tillhouse.scratch import materialize, materialize_counted, release
 
 # After this many hops, the parts of the unreached graph that are no larger than this are finished in tasks.
 HOPS_PER_SWEEP = 6
@@ -38,23 +38,39 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
     return lookup_join(roots, groups, "root", spread_by="member").drop("root")
 
 
+class _Links:
+    """Links from numbered nodes to numbered targets, each of which can be reached once."""
+
+    def __init__(self, nodes: np.ndarray, targets: np.ndarray, n_targets: int):
+        self._counts = np.bincount(nodes)
+        self._ends, self._targets = np.cumsum(self._counts), targets[nodes.argsort()]
+        self.reached = np.zeros(n_targets, bool)
+
+    def advance(self, frontier: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The new targets of the frontier's nodes, each with the lowest source that leads to it."""
+        frontier, firsts = np.unique(frontier, return_index=True)
+        order = sources[firsts].argsort()
+        frontier, sources = frontier[order], sources[firsts][order]
+        counts = self._counts[frontier]
+        places = np.repeat(self._ends[frontier] - np.cumsum(counts), counts) + np.arange(counts.sum())
+        targets, firsts = np.unique(self._targets[places], return_index=True)
+        is_new = ~self.reached[targets]
+        self.reached[targets] = True
+        return targets[is_new], np.repeat(sources, counts)[firsts[is_new]]
+
+
 def _walk_in_task(part: pd.DataFrame) -> pd.DataFrame:
     """Breadth-first search over bounded parts of the graph, from the rows marked ``is_start``."""
-    members, tokens = part["member"].to_numpy(), pd.factorize(part["token"])[0]
-    rows_of_member, rows_of_token = part.groupby(members).indices, part.groupby(tokens).indices
-    starts = part[part["is_start"]].sort_values("source")
-    # The queue starts in source order and stays so within each distance, so the lowest source arrives first.
-    found = {member: (0, source) for member, source in zip(starts["member"], starts["source"])}
-    queue = list(found)
-    for member in queue:
-        hops, source = found[member]
-        for token in tokens[rows_of_member[member]]:
-            for neighbour in members[rows_of_token.pop(token, [])]:
-                if neighbour not in found:
-                    found[neighbour] = (hops + 1, source)
-                    queue.append(neighbour)
-    reached = np.array([(member, *way) for member, way in found.items() if way[0]], np.int64).reshape(-1, 3)
-    return pd.DataFrame(reached, columns=["member", "hops", "source"])
+    (members, member_ids), (tokens, token_ids) = (pd.factorize(part[name]) for name in ("member", "token"))
+    starts = part["is_start"].to_numpy()
+    frontier, sources = members[starts], part["source"].to_numpy()[starts]
+    to_tokens, to_members = _Links(members, tokens, len(token_ids)), _Links(tokens, members, len(member_ids))
+    to_members.reached[frontier] = True
+    levels = []
+    while not levels or len(frontier):
+        frontier, sources = to_members.advance(*to_tokens.advance(frontier, sources))
+        levels.append([member_ids.to_numpy()[frontier], np.full(len(frontier), len(levels) + 1), sources])
+    return pd.DataFrame(np.hstack(levels).T, columns=["member", "hops", "source"])
 
 
 def _finish_small_parts(memberships: DataFrame, frontier: DataFrame, hops: int) -> tuple[DataFrame, DataFrame]:
@@ -83,7 +99,8 @@ def _finish_small_parts(memberships: DataFrame, frontier: DataFrame, hops: int)
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each member reachable from one of ``sources``, with the least ``hops`` and the lowest ``source`` that near.
 
-    The search advances one hop per job. Long thin chains would take as many jobs as they have links, so after
+    The search advances one hop per job, and drops the links of each token once it has been crossed.
+    Long thin chains would take as many jobs as they have links, so after
     a few hops the small parts of what is left are finished inside tasks, while large parts go on hop by hop.
     """
     shared = memberships.groupBy("token").agg((F.min("member") != F.max("member")).alias("shared")).where("shared")
@@ -92,21 +109,22 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source")).distinct(), "reached"
     )
     levels, finished = [frontier], []
+    hot = {key: hot_keys_of(links, [key]) for key in ("member", "token")}
+    stored = links
     for hops in itertools.count(1):
-        carried = lookup_join(links, frontier, "member", spread_by="token")
+        carried = lookup_join(links, frontier, "member", spread_by="token", profile=hot["member"])
         tokens = carried.groupBy("token").agg(F.min("source").alias("source"))
-        neighbours = (
-            lookup_join(links, tokens, "token", spread_by="member")
-            .groupBy("member")
-            .agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
-        )
-        # Links go both ways, so a neighbour that was reached before is in one of the last two levels.
-        frontier, size = materialize_counted(neighbours.join(stack(levels[-2:]), "member", "left_anti"), "reached")
+        crossed = lookup_join(links, tokens, "token", "left", spread_by="member", profile=hot["token"])
+        spent, stored = stored, materialize(crossed, "links")
+        release(spent)
+        links = stored.where(F.isnull("source")).drop("source")
+        neighbours = stored.dropna().groupBy("member").agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
+        # Earlier levels have no uncrossed token left, so a neighbour that was reached before is in the last one.
+        frontier, size = materialize_counted(neighbours.join(frontier, "member", "left_anti"), "reached")
         if not size:
             return stack(levels + finished)
         if hops % HOPS_PER_SWEEP == 0:
             levels = [materialize(stack(levels), "reached")]
-            ahead = materialize(lookup_join(links, levels[0], "member", "left_anti", spread_by="token"), "links")
-            walked, links = _finish_small_parts(ahead, frontier, hops)
+            walked, links = _finish_small_parts(links, frontier, hops)
             finished.append(walked)
         levels.append(frontier)

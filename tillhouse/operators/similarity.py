@@ -14,6 +14,8 @@ from tillhouse.scratch import materialize, materialize_counted
 
 # A bucket is compared directly once one of its two sides has no more texts than this.
 MAX_PARTNERS = 48
+# Records with the same text are paired in tiles of about this many, so that many tasks share a placeholder name.
+TILE_RECORDS = 64
 
 
 def _seed(texts: DataFrame, edits: int) -> DataFrame:
@@ -66,22 +68,28 @@ def _compare(entries: DataFrame, edits: int) -> DataFrame:
     )
 
 
+def _in_tiles(entries: DataFrame) -> DataFrame:
+    """Deal a bucket's stored texts to its number of ``tiles``, and lend every probe to each of them."""
+    own_tile = F.array(F.pmod(F.xxhash64("text"), F.col("tiles")))
+    tile = F.explode(F.when(F.col("is_probe"), F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(own_tile))
+    return entries.withColumn("tile", tile).withColumn("bucket", F.xxhash64("bucket", "tile"))
+
+
 def similar_texts(texts: DataFrame, edits: int) -> DataFrame:
     """From distinct (``block``, ``text``) rows, each pair of a block's texts 1 to ``edits`` edits apart, once."""
     entries, settled = _seed(texts, edits), []
+    stored, probes = F.count_if(~F.col("is_probe")), F.count_if("is_probe")
+    # Where too little text is left to cut into segments, a crowded bucket is tiled instead.
+    tiles = F.when(F.max(_stored_length()) <= edits, F.ceil(stored / MAX_PARTNERS))
     while True:
         entries = _refine(entries, edits)
-        crowded = (
-            entries.where(_stored_length() > edits)
-            .groupBy("bucket")
-            .agg(F.least(F.count_if("is_probe"), F.count_if(~F.col("is_probe"))).alias("partners"))
-            .where(F.col("partners") > MAX_PARTNERS)
-        )
-        crowded, count = materialize_counted(crowded, "crowded")
+        sizes = entries.groupBy("bucket").agg(F.least(stored, probes).alias("partners"), tiles.alias("tiles"))
+        crowded, count = materialize_counted(sizes.where(F.col("partners") > MAX_PARTNERS), "crowded")
         if not count:
             return _compare(stack([*settled, entries]), edits)
-        settled.append(lookup_join(entries, crowded, "bucket", "left_anti", spread_by="text"))
-        entries = materialize(lookup_join(entries, crowded, "bucket", "left_semi", spread_by="text"), "entries")
+        marked = materialize(lookup_join(entries, crowded, "bucket", "left", spread_by="text"), "entries")
+        settled += [marked.where(F.isnull("partners")), _in_tiles(marked.where(F.isnotnull("tiles")))]
+        entries = marked.where(F.isnotnull("partners") & F.isnull("tiles")).drop("partners", "tiles")
 
 
 def similar_records(records: DataFrame, edits: int) -> DataFrame:
@@ -92,10 +100,15 @@ def similar_records(records: DataFrame, edits: int) -> DataFrame:
     texts = materialize(records.groupBy("block", "text").count(), "texts")
     repeated = texts.where(F.col("count") > 1).selectExpr("block", "text AS text_a", "text AS text_b", "0 AS distance")
     pairs = stack([similar_texts(texts, edits), repeated])
-    for side in ("a", "b"):
-        pairs = pairs.join(
-            records.selectExpr("block", f"text AS text_{side}", f"id AS id_{side}"), ["block", f"text_{side}"]
-        )
+    tiles = F.ceil(F.coalesce("count", F.lit(1)) / TILE_RECORDS)
+    crowds = materialize(texts.where(F.col("count") > TILE_RECORDS), "crowds")
+    tiled = lookup_join(records, crowds, ["block", "text"], "left", spread_by="id")
+    tiled = tiled.select("block", "text", F.pmod(F.xxhash64("id"), tiles), "id")
+    for side, other in ("ab", "ba"):
+        place = ["block", f"text_{side}", f"tile_{side}"]
+        sized = lookup_join(pairs, crowds.toDF(*place[:2], "count"), place[:2], "left", spread_by=f"text_{other}")
+        pairs = sized.withColumn(place[2], F.explode(F.sequence(F.lit(0), tiles - 1))).drop("count")
+        pairs = pairs.join(tiled.toDF(*place, f"id_{side}").hint("merge"), place)
     return pairs.where((F.col("distance") > 0) | (F.col("id_a") < F.col("id_b"))).select(
         F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "block", "distance"
     )

@@ -38,6 +38,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_
     return HotKeys(tuple(hot), 2 * math.ceil(max(hot.values()) / fair_share)) if hot else HotKeys()
 
 
+def hot_keys_of(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """``find_hot_keys``, except that rows small enough for a broadcast are not scanned."""
+    return HotKeys() if fits_broadcast(rows) else find_hot_keys(rows, keys)
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str], hot: HotKeys
 ) -> DataFrame:
@@ -61,14 +66,14 @@ def lookup_join(
     how: str = "inner",
     *,
     spread_by: str | Sequence[str],
-    profile: DataFrame | None = None,
+    profile: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup``, which has one row or a few per key. ``how`` may be inner or any left join.
 
     The lookup side is broadcast only if it is within the session's threshold. Beyond that size the hot keys are
     found, and their facts are salted by ``spread_by``, columns that vary within a key. If ``facts`` is costly to
-    compute, pass as ``profile`` a cheap frame with about the same keys; it only steers the salting and cannot
-    change the result.
+    compute, pass as ``profile`` a cheap frame with about the same keys, or the hot keys if they are known. It only
+    steers the salting and cannot change the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be {how!r}")
@@ -76,5 +81,5 @@ def lookup_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     profile = facts if profile is None else profile
-    hot = HotKeys() if fits_broadcast(profile) else find_hot_keys(profile, keys)
+    hot = profile if isinstance(profile, HotKeys) else hot_keys_of(profile, keys)
     return salted_join(facts, lookup, keys, how, spread_by, hot)
