@@ -14,6 +14,9 @@ from tillhouse.operators.frames import use_all_cores
 from tillhouse.scratch import materialize, prompt_shuffle_cleanup, release
 from tillhouse.sources.tables import read_as_stored
 
+# Fifty words of ordinary prose take some 250 to 400 bytes, and a passage that long is to go.
+MIN_PASSAGE_BYTES = 250
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that a model of the folder's labelled documents does not reject. Each is judged on its own."""
@@ -28,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without their long repeated strings, and with ``n_chars`` to match. A row goes if nothing else is left."""
-    return substrings.drop_repeated_passages(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
+    return substrings.drop_repeated_passages(docs, MIN_PASSAGE_BYTES, "n_chars" if "n_chars" in docs.columns else None)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
