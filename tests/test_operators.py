@@ -1,6 +1,7 @@
 """The ordered and joining operators against brute force, on rows where one key dominates."""
 
 from datetime import timedelta
+from functools import partial
 from random import Random
 
 import pytest
@@ -38,7 +39,24 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def test_running_totals_carry_across_buckets(spark):
+@pytest.fixture(params=[100, 10_000], ids=["one hot key", "none"])
+def hot_keys(request, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.running.hot_keys_of", partial(find_hot_keys, min_rows=request.param))
+
+
+def test_only_hot_keys_are_bucketed_and_a_table_is_profiled_once(spark, no_broadcast, monkeypatch):
+    def numbered(rows):
+        return running(rows, ["key"], F.shiftright("id", 12), ["id"], number=Fold(F.sum, F.lit(1)))
+
+    even, skewed = (spark.range(600_000).selectExpr("id", f"{key} AS key") for key in ("id", "if(id % 3 = 0, 0, id)"))
+    assert plan_of(numbered(even)).count("Range") == 1
+    tasks = numbered(skewed).groupBy(F.spark_partition_id()).agg(F.count_if(F.col("number") > 1)).collect()
+    assert sum(hot for _, hot in tasks) == 199_999 and max(hot for _, hot in tasks) < 150_000
+    monkeypatch.setattr("tillhouse.operators.skew.find_hot_keys", None)
+    numbered(skewed)
+
+
+def test_running_totals_carry_across_buckets(spark, hot_keys):
     rows = events(1, 300)
     result = running(
         literal_frame(spark, rows, EVENT_SCHEMA),
@@ -68,7 +86,7 @@ def test_rows_are_numbered_across_sorted_ranges(spark):
 
 
 @pytest.mark.parametrize("direction", ["backward", "forward"])
-def test_asof_join_takes_the_nearest_event_within_reach(spark, direction):
+def test_asof_join_takes_the_nearest_event_within_reach(spark, direction, hot_keys):
     probes, known = events(2, 200), events(3, 80)
     matched = asof_join(
         literal_frame(spark, [*probes, (-1, "hot", None)], EVENT_SCHEMA),

@@ -14,6 +14,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The estimated size of all that ``rows`` reads. A join's own estimate is the product of its sides."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread input that is too small to give each core a split, ahead of work that is costly per row.
 

@@ -1,6 +1,6 @@
-"""Running aggregates per key that never put a whole key into one task.
+"""Running aggregates per key that never put a huge key into one task.
 
-A plain window sends all rows of a key to a single task. Here the rows of a key are cut into consecutive
+A plain window sends all rows of a key to a single task. Here the rows of a hot key are cut into consecutive
 buckets. Each bucket is summarized, the summaries are accumulated, and the total of everything before a
 bucket enters that bucket as one extra leading row. The window then only ever spans one bucket.
 """
@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
+from tillhouse.operators.skew import hot_keys_of
 from tillhouse.scratch import materialize
 from tillhouse.session import literal_frame
 
@@ -34,25 +35,29 @@ def running(
 ) -> DataFrame:
     """Add one column per fold: its aggregate over the key's rows so far, null where there are none.
 
-    ``bucket`` must never fall along ``order``. ``rows`` is read twice, once for a narrow summary.
+    ``bucket`` must never fall along ``order``. Other keys than the hot ones go through a plain window.
     """
-    marked = rows.withColumns({"_bucket": bucket, **{name: fold.value for name, fold in folds.items()}})
+
+    def so_far(window: WindowSpec) -> dict[str, Column]:
+        frames = {own: window.rowsBetween(Window.unboundedPreceding, 0 if own else -1) for own in (True, False)}
+        return {name: fold.combine(F.col(name)).over(frames[fold.include_current]) for name, fold in folds.items()}
+
+    hot, valued = hot_keys_of(rows, keys), rows.withColumns({name: fold.value for name, fold in folds.items()})
+    if not hot.hashes:
+        return valued.withColumns(so_far(Window.partitionBy(*keys).orderBy(*order)))
+
+    marked = valued.withColumn("_bucket", F.when(hot.marks(keys), bucket))
     earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        marked.groupBy(*keys, "_bucket")
+        marked.where(hot.marks(keys))
+        .groupBy(*keys, "_bucket")
         .agg(*(fold.combine(F.col(name)).alias(name) for name, fold in folds.items()))
         .withColumns({name: fold.combine(F.col(name)).over(earlier_buckets) for name, fold in folds.items()})
         .dropna(how="all", subset=list(folds))
     )
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_is_row", *order)
-
-    def so_far(name: str, fold: Fold) -> Column:
-        last = Window.currentRow if fold.include_current else -1
-        return fold.combine(F.col(name)).over(in_bucket.rowsBetween(Window.unboundedPreceding, last))
-
     return (
         stack([marked.withColumn("_is_row", F.lit(True)), carried.withColumn("_is_row", F.lit(False))])
-        .withColumns({name: so_far(name, fold) for name, fold in folds.items()})
+        .withColumns(so_far(Window.partitionBy(*keys, "_bucket").orderBy("_is_row", *order)))
         .where("_is_row")
         .drop("_bucket", "_is_row")
     )

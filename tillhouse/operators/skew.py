@@ -4,12 +4,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import estimated_bytes
+from tillhouse.operators.frames import estimated_bytes, source_bytes
 
 MAX_HOT_KEYS = 1000
+MAX_SKETCH_ITEMS = 1_000_000
+REMEMBERED_PROFILES = 256
 MIN_HOT_ROWS = 50_000
 
 
@@ -20,18 +22,28 @@ class HotKeys:
     hashes: tuple[int, ...] = ()
     spread: int = 1
 
+    def marks(self, keys: Sequence[str]) -> Column:
+        return F.xxhash64(*keys).isin(*self.hashes)
+
+
+_profiles: dict[tuple, HotKeys] = {}
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's own broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= _broadcast_threshold(rows)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> HotKeys:
     """Find the keys that fill over half a shuffle partition, in one pass with a fixed-size sketch."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashes = rows.select(F.xxhash64(*keys).alias("key"))
-    sketch = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})")
+    tracked = min(max(4 * MAX_HOT_KEYS, 16 * partitions), MAX_SKETCH_ITEMS)
+    sketch = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {tracked})")
     total, largest = hashes.agg(F.count("*"), sketch).first()
     fair_share = max(total / partitions / 2, min_rows)
     hot = {entry["item"]: entry["count"] for entry in largest if entry["count"] > fair_share}
@@ -39,8 +51,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_
 
 
 def hot_keys_of(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """``find_hot_keys``, except that rows small enough for a broadcast are not scanned."""
-    return HotKeys() if fits_broadcast(rows) else find_hot_keys(rows, keys)
+    """``find_hot_keys`` without a scan for rows that come from little data, or that were profiled before.
+
+    Hot keys only steer how work is dealt out, so an outdated answer cannot change a result.
+    """
+    size = source_bytes(rows)
+    if min(size, estimated_bytes(rows)) <= _broadcast_threshold(rows):
+        return HotKeys()
+    identity = rows.semanticHash(), size, tuple(keys), rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    hot = _profiles.get(identity) or find_hot_keys(rows, keys)
+    if len(_profiles) >= REMEMBERED_PROFILES:
+        _profiles.clear()
+    return _profiles.setdefault(identity, hot)
 
 
 def salted_join(
@@ -49,7 +71,7 @@ def salted_join(
     """Join with the facts of hot keys spread over several tasks, and only their lookup rows repeated."""
     if not hot.hashes:
         return facts.join(lookup, list(keys), how)
-    is_hot = F.xxhash64(*keys).isin(*hot.hashes)
+    is_hot = hot.marks(keys)
     # The salt comes from the row itself, so a recomputed task sends each row where it went before.
     salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(hot.spread))).otherwise(0)
     salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, hot.spread - 1).otherwise(0)))
