@@ -73,6 +73,12 @@ def test_boundaries_and_odd_rows(spark):
     assert substrings.cut_repeats(documents(spark, [])).count() == 0
 
 
+def test_a_very_long_periodic_text_costs_little(spark):
+    rows = [(1, f"<{'-' * 3_000_000}>"), (2, f"({'-' * 400})"), (3, f"[{'ab' * 200}]")]
+    found = substrings.cut_repeats(documents(spark, rows)).selectExpr("row.doc_id", "string(kept)")
+    assert_rows(found, [(1, "<>"), (2, "()"), rows[2]])
+
+
 def test_shortened_texts_stay_valid_and_others_stay_as_they_are(spark):
     passage, untouched = prose(1, 90), [(4, None), (5, ""), (None, prose(2, 90))]
     rows = [(1, f"one é{passage}è end"), (2, f"two ©{passage}ê stop"), (3, f" {passage}\n"), *untouched]

@@ -11,6 +11,7 @@ It depends on the window's bytes alone, and consecutive windows mostly share it:
 """
 
 import hashlib
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,6 +33,8 @@ COLLECTION_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _POSITION_BITS = 18
+_BLOCKS_PER_BATCH = 16
+_STRINGS_PER_BATCH = 10_000
 # A text is known by its id and hash, so that null and repeated ids do no harm. A piece is a stretch of a text.
 _TEXT = ["id", "text_hash"]
 _PIECE = [*_TEXT, "origin"]
@@ -61,7 +64,20 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _segments(texts: Iterable[bytes], length: int, anchor_bytes: int) -> Iterator[list[np.ndarray]]:
+def _fold_periods(segments: np.ndarray) -> np.ndarray:
+    """Periodic text has a segment per period, all identical. Of such a run the second takes in the later ones.
+
+    That leaves two copies, so the whole run still counts as repeated, and the first still stands for its content.
+    """
+    identity = segments[[0, -2, -1]]
+    repeats = np.concatenate([[False], (identity[:, 1:] == identity[:, :-1]).all(axis=0)])[: segments.shape[1]]
+    kept = np.flatnonzero(~(repeats & np.roll(repeats, 1)))
+    folded = segments[:, kept]
+    folded[2] = segments[2, np.roll(kept, -1) - 1]
+    return folded
+
+
+def _segments(texts: Iterable[bytes], length: int, anchor_bytes: int) -> Iterator[np.ndarray]:
     """Block by block each segment's row, start, end, the phase and hash of its anchor, and two halves of its digest."""
     rising, falling = (_powers(base, 2 * BLOCK_SIZE + length) for base in (_BASE, pow(_BASE, -1, 2**64)))
     position_mask = np.uint64(2**_POSITION_BITS - 1)
@@ -86,18 +102,20 @@ def _segments(texts: Iterable[bytes], length: int, anchor_bytes: int) -> Iterato
         digests = b"".join([hashlib.sha256(block[a:b]).digest() for a, b in zip(starts.tolist(), ends.tolist())])
         digests, shift = np.frombuffer(digests, np.int64), offsets[piece] - bounds[piece]
         variant = hashes[anchors].view(np.int64), digests[::4], digests[1::4]
-        yield [rows[piece], starts + shift, ends + shift, (anchors - starts) % SYMBOL_BYTES, *variant]
+        phases = (anchors - starts) % SYMBOL_BYTES
+        yield _fold_periods(np.stack([rows[piece], starts + shift, ends + shift, phases, *variant]))
 
 
 def _cut_into_segments(pieces: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = [np.empty((7, 0), np.int64), *_segments(utf8(batch["content"]), length, anchor_bytes)]
-            rows, starts, ends, phases, *variant = np.hstack(blocks)
-            origins = batch["origin"].to_numpy()[rows]
-            places = [values.astype(np.int32) for values in (starts + origins, ends + origins, phases)]
-            columns = [*batch.select(_PIECE).take(rows).columns, *places, *variant]
-            yield pa.record_batch(columns, names=[*_PIECE, "start", "end", "phase", *_VARIANT])
+            blocks = _segments(utf8(batch["content"]), length, anchor_bytes)
+            while portion := list(itertools.islice(blocks, _BLOCKS_PER_BATCH)):
+                rows, starts, ends, phases, *variant = np.hstack(portion)
+                origins = batch["origin"].to_numpy()[rows]
+                places = [values.astype(np.int32) for values in (starts + origins, ends + origins, phases)]
+                columns = [*batch.select(_PIECE).take(rows).columns, *places, *variant]
+                yield pa.record_batch(columns, names=[*_PIECE, "start", "end", "phase", *_VARIANT])
 
     return pieces.mapInArrow(cut, _SEGMENTS)
 
@@ -107,13 +125,15 @@ def _with_content(segments: DataFrame, pieces: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, wanted = batch["wanted"].value_parent_indices().to_numpy(), batch["wanted"].flatten()
-            columns = pa.RecordBatch.from_struct_array(wanted)
-            origins, texts = batch["origin"].to_numpy()[rows], list(utf8(batch["content"]))
-            starts, ends = ((columns[name].to_numpy() - origins).tolist() for name in ("start", "end"))
-            contents = pa.array([texts[row][a:b] for row, a, b in zip(rows.tolist(), starts, ends)], pa.binary())
-            values = [*batch.select(_TEXT).take(rows).columns, *columns.drop_columns("end").columns, contents]
-            yield pa.record_batch(values, names=[*_PIECE, "phase", "anchor", "crowded", "content"])
+            texts, owners = list(utf8(batch["content"])), batch["wanted"].value_parent_indices().to_numpy()
+            for first in range(0, len(owners), _STRINGS_PER_BATCH):
+                rows = owners[first : first + _STRINGS_PER_BATCH]
+                columns = pa.RecordBatch.from_struct_array(batch["wanted"].flatten()).slice(first, len(rows))
+                origins = batch["origin"].to_numpy()[rows]
+                starts, ends = ((columns[name].to_numpy() - origins).tolist() for name in ("start", "end"))
+                contents = pa.array([texts[row][a:b] for row, a, b in zip(rows.tolist(), starts, ends)], pa.binary())
+                values = [*batch.select(_TEXT).take(rows).columns, *columns.drop_columns("end").columns, contents]
+                yield pa.record_batch(values, names=[*_PIECE, "phase", "anchor", "crowded", "content"])
 
     segment = F.struct("start", "end", "phase", "anchor", "crowded")
     wanted = segments.groupBy(*_PIECE).agg(F.collect_list(segment).alias("wanted"))
