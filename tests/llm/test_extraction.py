@@ -32,6 +32,7 @@ def pages(spark, rows):
         (f"<form><div class='has-sidebar'><h1>T</h1><p>{LONG}</div><div class=sidebar>no</div></form>", f"T {LONG}"),
         (f"<div>short</div><div>{LONG}</div><div><a href=x>{LONG} {LONG}</a></div>", LONG),
         (f"<div class=x>short</div><div class=part1>{LONG}</div><div class=part2>more</div>", f"{LONG} more"),
+        ("<article><p class=notice><b>no<p>yes</article>", "yes"),
         ("</div></p><ARTICLE><DIV>unclosed <i>tags", "unclosed tags"),
     ],
 )

@@ -52,10 +52,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class Element:
-    """An element with the range ``start`` to ``end`` of its page's text runs."""
+    """An element with the range ``start`` to ``end`` of its page's text runs, inside a block ``block_tag``."""
 
-    def __init__(self, tag: str, attributes: str, parent: "Element | None", start: int):
-        self.tag, self.parent, self.start, self.end = tag, parent, start, None
+    def __init__(self, tag: str, block_tag: str, attributes: str, parent: "Element | None", start: int):
+        self.tag, self.block_tag, self.parent, self.start, self.end = tag, block_tag, parent, start, None
         self.step, self.is_furniture, self.holds_title = tag, tag in FURNITURE_TAGS, tag in ("h1", "main")
         self.in_article = tag == "article" or (parent is not None and parent.in_article)
         self.is_suspect = tag in ("form", "header")
@@ -110,7 +110,7 @@ class Page:
     """The text runs of a page in order, where a block boundary is a space and furniture has been blanked."""
 
     def __init__(self, markup: str):
-        self._root = Element("body", "", None, 0)
+        self._root = Element("body", "body", "", None, 0)
         self._elements, self._runs = [self._root], []
         self._prose: dict[int, Element] = {}
         self._read(markup)
@@ -139,12 +139,13 @@ class Page:
                 while open_tags.get(tag) and close().tag != tag:
                     pass
             elif tag not in INLINE_TAGS and tag not in VOID_TAGS:
-                while opened[-1].tag == "p" or opened[-1].tag in IMPLIED_ENDS.get(tag, ()):
+                while opened[-1].block_tag == "p" or opened[-1].block_tag in IMPLIED_ENDS.get(tag, ()):
                     close()
             if tag not in INLINE_TAGS:
                 runs.append(" ")
             if not closing and tag not in VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
-                opened.append(Element(tag, attributes, container, len(runs)))
+                block_tag = opened[-1].block_tag if tag in INLINE_TAGS else tag
+                opened.append(Element(tag, block_tag, attributes, container, len(runs)))
                 self._elements.append(opened[-1])
                 open_tags[tag] = open_tags.get(tag, 0) + 1
                 container = opened[-1] if tag in CONTAINER_TAGS else container
