@@ -11,7 +11,7 @@ from tillhouse.catalog.registry import Layer
 from tillhouse.plans.sales_load import backfill_month, run_sales_load
 from tillhouse.plans.steps import StepFailed
 from tillhouse.sales import diagnostics, duckdb_sql, landed, revenue
-from tillhouse.sales.feed import ERROR_TYPES, FIELDS, PROCESSED_TYPES, SUPPLY_SALES, content_key
+from tillhouse.sales.feed import ERROR_TYPES, FIELDS, PROCESSED_TYPES, SUPPLY_SALES, content_key, record_hash
 from tillhouse.sales.warehouse import SalesWarehouse
 from tillhouse.scratch import unique_name
 from tillhouse.sources.csv_records import read_csv_records
@@ -192,7 +192,7 @@ def test_the_content_key_depends_on_neither_line_ends_quoting_nor_blocks(spark,
     put_file(tmp_path, "crlf", "\r\n".join(["H", *records, ""]).replace(",1", ',"1",'))
     put_file(tmp_path, "reversed", "\n".join(["h", *records[::-1]]))
     scans = [read_csv_records(list_files(spark, tmp_path), tmp_path, FIELDS, block_bytes=size) for size in (30, 9999)]
-    split, whole = (dict(rows_of(scan.groupBy("file_name").agg(content_key()))) for scan in scans)
+    split, whole = (dict(rows_of(scan.groupBy("file_name").agg(content_key(record_hash())))) for scan in scans)
     assert split == whole and whole["lf"] == whole["crlf"] != whole["reversed"]
 
 

@@ -19,12 +19,13 @@ from tillhouse.functions.text import plain_name, quoted, sql_text
 from tillhouse.functions.times import day_of, floor_to
 from tillhouse.operators.frames import collect_bounded
 from tillhouse.scratch import materialize, release, unique_name
-from tillhouse.session import literal_frame
+from tillhouse.session import literal_frame, setting
 from tillhouse.sources.files import without_wildcards
 from tillhouse.sources.storage import Folder
 
 # A slice that has grown by this many batches is rewritten with the next one, so that reads open few files.
 MAX_BATCHES_PER_SLICE = 64
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -134,32 +135,51 @@ class BatchTable:
 
     def read(self, slices: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all slices or the named ones. Later batches do not change the DataFrame."""
-        if slices is None:
-            return self.spark.table(self.name)
-        if folders := self.folders(slices):
-            reader = self.spark.read.schema(self._schema).option("basePath", self._root.path)
-            return reader.parquet(*map(without_wildcards, folders)).select(self._schema.names)
-        return literal_frame(self.spark, [], self._schema)
+        return self.spark.table(self.name) if slices is None else self._scan(slices).select(self._schema.names)
+
+    def _scan(self, slices: Iterable[str]) -> DataFrame:
+        """The named slices with their partition column, straight from their folders."""
+        schema = StructType(list(self._schema))
+        if self._slicing.name not in schema.names:
+            schema.add(self._slicing.name, "string")
+        if not (folders := self.folders(slices)):
+            return literal_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._root.path)
+        # By default Spark would start a task for each folder that it lists.
+        with setting(self.spark, LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
+            return reader.parquet(*map(without_wildcards, folders))
 
     def write(self, rows: DataFrame, label: str, replacing: Collection[str] = ()) -> bool:
         """Add ``rows``, emptying the slices ``replacing`` first. Returns False, and does nothing, for a known label."""
         if self.has(label):
             return False
-        crowded = {name for name, held in self._current.items() if len(held) >= MAX_BATCHES_PER_SLICE}
-        rows = rows.select(self._schema.names).union(self.read(crowded.difference(replacing)))
-        replacing, value = sorted(crowded.union(replacing)), self._slicing.value.cast("string")
-        number = int(self._batches[-1].split("-")[0]) + 1 if self._batches else 1
-        batch = f"{number:010d}-{plain_name(label)}-{unique_name('try')}"
-        self._batches.append(batch)
+        batch = self._start_batch(label)
+        # A slice that gets no new rows still needs a folder to show that it was emptied.
         for name in replacing:
             self._root.create_folder(self._sub_path(Partition(batch, "true", name)))
+        self._finish_batch(batch, rows, replacing)
+        return True
+
+    def _start_batch(self, label: str) -> str:
+        number = int(self._batches[-1].split("-")[0]) + 1 if self._batches else 1
+        self._batches.append(f"{number:010d}-{plain_name(label)}-{unique_name('try')}")
+        return self._batches[-1]
+
+    def _is_among(self, slices: Collection[str]) -> Column:
+        return F.expr(f"{self._slicing.name} IN ({', '.join(map(sql_text, slices))})" if slices else "false")
+
+    def _finish_batch(self, batch: str, rows: DataFrame, replacing: Collection[str]) -> None:
+        crowded = {name for name, held in self._current.items() if len(held) >= MAX_BATCHES_PER_SLICE}
+        rows = rows.select(self._schema.names)
+        if carried := crowded.difference(replacing):
+            rows = rows.union(self.read(carried))
+        sliced = rows.withColumn(self._slicing.name, self._slicing.value.cast("string"))
+        sliced = sliced.withColumn("replaces", self._is_among(crowded.union(replacing)))
         # Rebalancing joins small slices into one task and splits large ones, which keeps files well sized.
-        sliced = rows.withColumns({"replaces": value.isin(replacing), self._slicing.name: value})
         writer = sliced.hint("rebalance", self._slicing.name).write.partitionBy(self._columns[1:])
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("append").parquet(f"{self._root.path}/batch={batch}")
         self._publish([batch])
-        return True
 
     def merge(
         self, rows: DataFrame, label: str, matches: Column, merged: Callable[[DataFrame, DataFrame], DataFrame]
@@ -171,9 +191,10 @@ class BatchTable:
         if self.has(label) or not self._current:
             return self.write(rows, label)
         new = materialize(rows.select(self._schema.names), "changes")
-        candidates = self.read(self.slices_of(new)).alias("old")
-        changed = self.slices_of(candidates.join(new.alias("new"), matches, "left_semi"))
-        self.write(merged(self.read(changed), new), label, changed)
+        candidates = self._scan(self.slices_of(new))
+        changed = self.slices_of(candidates.alias("old").join(new.alias("new"), matches, "left_semi"))
+        old = candidates.where(self._is_among(changed)).select(self._schema.names)
+        self._finish_batch(self._start_batch(label), merged(old, new), changed)
         release(new)
         return True
 

@@ -92,13 +92,19 @@ def is_loaded() -> Column:
     return F.col("file_name").startswith(SUPPLY_SALES.prefix) & F.col("file_name").endswith(".csv")
 
 
-def content_key() -> Column:
-    """An aggregate of a file's untyped records that is equal just for the same records in the same order.
+@cache
+def record_hash() -> Column:
+    """Two hashes of an untyped record and its number."""
+    record = ["file_row_number", *map(cell_text, FIELDS)]
+    return F.struct(*[F.xxhash64(F.lit(half), *record).alias(half) for half in ("high", "low")])
+
+
+def content_key(hashes: Column) -> Column:
+    """An aggregate of a file's ``record_hash`` values that is equal just for the same records in the same order.
 
     Line ends, quoting and the size of the file play no part, and tasks can each take a share of the records.
     """
-    record = ["file_row_number", *map(cell_text, FIELDS)]
-    return F.md5(F.concat_ws(":", *[F.bit_xor(F.xxhash64(F.lit(half), *record)) for half in (1, 2)]))
+    return F.md5(F.concat_ws(":", F.bit_xor(hashes["high"]), F.bit_xor(hashes["low"]))).alias("file_content_key")
 
 
 @cache

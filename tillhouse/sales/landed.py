@@ -49,7 +49,7 @@ def with_lineage(rows: DataFrame, files: DataFrame, fingerprint: bool) -> DataFr
         .withColumn("file_row_number", F.col("before") + F.col("in_block"))
     )
     if fingerprint:
-        keys = numbered.groupBy("file_name").agg(feed.content_key().alias("file_content_key"))
+        keys = numbered.groupBy("file_name").agg(feed.content_key(feed.record_hash()))
         numbered = numbered.join(blocks.select(_BLOCK).join(keys, "file_name"), _BLOCK)
     else:
         numbered = numbered.withColumn("file_content_key", F.lit(None).cast("string"))

@@ -38,16 +38,17 @@ class Delivery:
     """
 
     def __init__(self, listing: DataFrame, stage: str):
-        self.stored = materialize(read_csv_records(listing, stage, feed.FIELDS), "records")
+        records = read_csv_records(listing, stage, feed.FIELDS).withColumn("hashes", feed.record_hash())
+        self.stored = materialize(feed.type_records(records), "records")
         is_malformed = F.bool_or(F.isnull("file_row_number")).alias("malformed")
-        files = self.stored.groupBy("file_name").agg(feed.content_key().alias("file_content_key"), is_malformed)
+        files = self.stored.groupBy("file_name").agg(feed.content_key(F.col("hashes")), is_malformed)
         files, malformed = materialize_counted(files, "files", F.col("malformed"))
         if malformed:
             log.warning("%d files have an unclosed quote; the error table names them", malformed)
         self.malformed = files.where("malformed").select("file_name")
         sound = files.where("NOT malformed").drop("malformed")
         keyed = lookup_join(self.stored, sound, "file_name", spread_by="file_row_number")
-        self.typed = feed.type_records(keyed.select(feed.BRONZE_COLUMNS))
+        self.typed = keyed.select(feed.BRONZE_COLUMNS)
 
 
 class SalesWarehouse:
