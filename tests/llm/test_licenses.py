@@ -30,6 +30,7 @@ def test_notices_in_prose_and_odd_rows(spark):
     rows = [
         (1, f"{prose(1, 200_000)}\n\n# SPDX-License-Identifier: GPL-2.0-only\nLICENCED under CC-BY-SA 4.0"),
         (2, "This is not released under the MIT License."),
+        (5, "Some prose. Released under the MIT License. More prose."),
         (3, None),
         (4, ""),
         (None, "All rights reserved"),
@@ -37,6 +38,7 @@ def test_notices_in_prose_and_odd_rows(spark):
     ]
     expected = [
         (1, ["CC-BY-SA-4.0", "GPL-2.0-only"], False, 3),
+        (5, ["MIT"], False, 1),
         *[(n, [], False, None) for n in (2, 3, 4)],
         (None, ["LicenseRef-All-Rights-Reserved"], True, 1),
     ]
@@ -60,7 +62,7 @@ def test_no_built_in_text_is_ambiguous(spark):
 def test_sample_documents_with_a_notice_are_found(spark, data_dir):
     found = queries.document_licenses(spark, data_dir)
     assert_plan_is_distributed(found)
-    notice = r"(?m)^(Licensed under|Released under|This work is licensed|All rights reserved)"
+    notice = r"(?m)(^|\. )(Licensed under|Released under|This work is licensed|All rights reserved)"
     rows = spark.read.parquet(f"{data_dir}/documents.parquet")
     expected = rows_of(rows.where(rows.text.rlike(notice)), "doc_id")
     assert expected and rows_of(found.where("size(licenses) > 0"), "doc_id") == expected

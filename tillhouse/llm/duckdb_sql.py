@@ -6,7 +6,7 @@ WITH stripped AS (
     SELECT page_id, url,
            coalesce(html, '').regexp_extract('(?s)<article>(.*)</article>', 1)
                .regexp_replace('</?b>', '', 'g').regexp_replace('<[^>]*>', ' ', 'g')
-               .replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"').replace('&amp;', '&')
+               .replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"').regexp_replace('&amp;?', '&', 'g')
                .regexp_replace('\s+', ' ', 'g').trim() AS text
     FROM pages
 )

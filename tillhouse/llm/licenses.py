@@ -2,8 +2,8 @@
 
 The canonical form drops case, copyright lines, list numbers, punctuation and white space, and unifies equivalent
 spellings, much as the SPDX matching guidelines describe. An entire text must equal a known one, so a licence with one
-changed word is not taken for the original. Besides a document as a whole, each of its lines is such a text, which
-finds the one-line notices in prose.
+changed word is not taken for the original. Besides a document as a whole, each line and each sentence is such
+a text, which finds the short notices in prose.
 """
 
 from functools import reduce
@@ -40,16 +40,17 @@ MAX_BROADCAST_DIGESTS = 200_000
 
 
 def _canonical_lines(text: Column | str) -> Column:
-    """The letters and digits of each line, with a line feed before every line."""
+    """The letters and digits of a text, with a line feed before every line and a form feed between sentences."""
     lines = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    wanted = F.regexp_replace(F.concat(F.lit("\n"), F.lower(lines)), _IGNORED, "\n")
     # Spaces are by far the most common thing to drop, and a plain replacement is much cheaper than a pattern.
-    squeezed = F.replace(F.regexp_replace(F.concat(F.lit("\n"), F.lower(lines)), _IGNORED, "\n"), F.lit(" "))
-    return F.regexp_replace(squeezed, r"[^a-z\n&\p{L}\p{N}]++", "")
+    squeezed = F.replace(F.replace(wanted, F.lit(". "), F.lit("\f")), F.lit(" "))
+    return F.regexp_replace(squeezed, r"[^a-z\n\f&\p{L}\p{N}]++", "")
 
 
 def _whole(lines: Column) -> Column:
     """Canonical lines as one text. A reservation of rights before a licence belongs to the copyright line."""
-    return F.regexp_replace(F.replace(lines, F.lit("\n")), "^allrightsreserved(?=.)", "")
+    return F.regexp_replace(F.replace(F.replace(lines, F.lit("\n")), F.lit("\f")), "^allrightsreserved(?=.)", "")
 
 
 def _digest(unit: str) -> Column:
@@ -78,11 +79,13 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
     """
     known = known_licenses(documents.sparkSession) if known is None else known
     digests, count = materialize_counted(license_digests(known), "licenses")
-    lines = F.col("lines")
+    lines, sentences = F.col("lines"), F.col("sentences")
+    line_and_sentences = F.array_union(F.array(F.replace(sentences, F.lit("\f"))), F.split(sentences, "\f"))
     units = (
         use_all_cores(documents)
         .select("doc_id", _canonical_lines(F.coalesce("text", F.lit(""))).alias("lines"))
-        .select("doc_id", F.posexplode(F.split(F.concat(_whole(lines), lines), "\n")).alias("line", "unit"))
+        .select("doc_id", F.posexplode(F.split(F.concat(_whole(lines), lines), "\n")).alias("line", "sentences"))
+        .select("doc_id", "line", F.explode(line_and_sentences).alias("unit"))
         .where("line = 0 OR unit <> ''")
         .select("doc_id", "line", _digest("unit"))
     )
