@@ -5,13 +5,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, fail_at, rows_of
 from tillhouse import scratch
 from tillhouse.catalog import batches
 from tillhouse.catalog.batches import BatchTable, Slicing
+from tillhouse.catalog.crawler import Policy, crawl
 from tillhouse.catalog.registry import Layer
 from tillhouse.session import literal_frame
-from tillhouse.sources.storage import qualified, replace_dataset
+from tillhouse.sources.storage import Folder, finish_replacements, qualified, replace_dataset
 
 
 def new_layer(path) -> Layer:
@@ -86,6 +87,28 @@ def test_a_replaced_dataset_is_one_copy_to_a_plain_reader(spark, tmp_path):
     assert_rows(spark.read.parquet(path, recursiveFileLookup=True), [(5,), (6,)])
 
 
+def test_a_stop_between_the_renames_of_a_replacement_loses_nothing(spark, tmp_path, monkeypatch):
+    path, rename = f"{tmp_path}/numbers", Folder.rename
+    replace_dataset(spark.range(1), path)
+
+    def stop_before_the_last(folder: Folder, name: str, new_name: str) -> None:
+        fail_at("numbers")(new_name)
+        rename(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(Folder, "rename", stop_before_the_last)
+        replace_dataset(spark.range(7, 8), path)
+    finish_replacements(spark, tmp_path)
+    assert_rows(spark.read.parquet(path), [(7,)])
+
+
+def test_a_crawl_leaves_a_batch_table_alone(spark, tmp_path):
+    layer = new_layer(tmp_path)
+    table = numbers(spark, layer)
+    table.write(spark.range(1), "first")
+    assert crawl(spark, [layer.path], layer.database, Policy.UPDATE).isEmpty() and rows_of(table.read()) == [(0,)]
+
+
 def test_temporary_results_free_their_space_and_nothing_else(spark):
     lasting = scratch.materialize(spark.range(1), "numbers")
     with scratch.temporary_results():

@@ -117,6 +117,11 @@ class BatchTable:
     def slices(self) -> list[str]:
         return sorted(self._current)
 
+    def slices_since(self, label: str) -> list[str]:
+        """The slices that the batch of this name, or any later one, has written to."""
+        first = next(batch for batch in self._batches if batch.split("-")[1] == plain_name(label))
+        return [name for name in self.slices() if self._current[name][-1].batch >= first]
+
     def slices_of(self, rows: DataFrame) -> list[str]:
         """The stored slices to which any of ``rows`` belongs."""
         if not self._current:

@@ -55,13 +55,15 @@ class Definition:
 
 def describe(spark: SparkSession, name: str) -> Definition:
     details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    # A metastore adds storage properties of its own, which unlike the readers' options have a dot in their names.
+    options = {key: value for key, value in details.get("storage_properties", {}).items() if "." not in key}
     return Definition(
         spark.table(name).schema,
         tuple(details.get("partition_columns", ())),
         details.get("location"),
         details.get("table_properties", {}),
         details["type"] == "EXTERNAL",
-        FileFormat(details.get("provider", ""), details.get("storage_properties", {})),
+        FileFormat(details.get("provider", ""), options),
     )
 
 

@@ -20,6 +20,7 @@ from tillhouse.plans.bookmarks import TableBookmark
 from tillhouse.plans.customer_marts import gold_bookmark, pending_layer, silver_bookmark
 from tillhouse.plans.steps import Job, Progress
 from tillhouse.scratch import materialize, temporary_results
+from tillhouse.sources.storage import finish_replacements
 
 # The marts in which a customer's rows depend on no other customer's.
 PER_CUSTOMER = ("purchase_behavior", "omni_channel_engagement", "fraud_detection")
@@ -28,7 +29,10 @@ PER_CUSTOMER = ("purchase_behavior", "omni_channel_engagement", "fraud_detection
 def _stored(layer: Layer, table: str, like: DataFrame) -> DataFrame:
     """The table, or before its first write no rows with the columns of ``like``."""
     spark = like.sparkSession
-    return spark.table(layer.name(table)) if spark.catalog.tableExists(layer.name(table)) else like.limit(0)
+    if not spark.catalog.tableExists(layer.name(table)):
+        return like.limit(0)
+    spark.catalog.refreshTable(layer.name(table))
+    return spark.table(layer.name(table))
 
 
 def _without_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
@@ -41,7 +45,7 @@ def _add(layer: Layer, table: str, rows: DataFrame, key: str) -> None:
     if not rows.sparkSession.catalog.tableExists(layer.name(table)):
         layer.publish(table, rows)
         return
-    stored = rows.sparkSession.table(layer.name(table))
+    stored = _stored(layer, table, rows)
     _without_known(materialize(rows, table), stored, key).select(stored.columns).write.insertInto(layer.name(table))
 
 
@@ -105,6 +109,8 @@ def update_silver(
     job, mark = Job("incremental silver", progress), silver_bookmark(spark, bronze_db, silver, tables)
     if mark.replaced():
         raise ValueError(f"{', '.join(mark.replaced())} did not just grow, so silver needs a full run")
+    for layer in (silver, pending_layer(silver)):
+        finish_replacements(spark, layer.path)
     update = _SilverUpdate(spark, bronze_db, silver, mark, complete)
     for table in (table for table in SILVER if table in {*tables, "silver_customers"}):
         with job.step(table), temporary_results():
@@ -126,6 +132,7 @@ def _revised_mart(spark: SparkSession, mart: str, silver: Layer, gold: Layer, ma
     """The mart with only the customers or months recomputed that have new silver rows, where that is possible."""
     inputs = {table: spark.table(silver.name(table)) for table in GOLD[mart].inputs}
     if mark.run > 1 and not mark.replaced() and spark.catalog.tableExists(gold.name(mart)):
+        spark.catalog.refreshTable(gold.name(mart))
         published = spark.table(gold.name(mart))
         if mart in PER_CUSTOMER:
             touched = stack(mark.unseen(table).select("customer_id") for table in inputs)
@@ -150,6 +157,7 @@ def run_incremental_marts(
     """Bring the gold ``marts`` and the silver tables behind them up to date, from empty or fully built layers."""
     job, needed = Job("incremental marts", progress), {table for mart in marts for table in GOLD[mart].with_inputs()}
     update_silver(spark, bronze_db, silver, needed.intersection(SILVER), progress=progress)
+    finish_replacements(spark, gold.path)
     for mart in marts:
         with job.step(mart), temporary_results():
             mark = gold_bookmark(spark, mart, silver, gold)

@@ -66,7 +66,7 @@ class SalesWarehouse:
     def claim_files(self, listing: DataFrame, run: str) -> DataFrame:
         """Fix which files belong to a run and return them. A restart gets those of its first attempt."""
         self.files.write(listing.withColumn("run", F.lit(run)), run)
-        return self.files.read().where(F.col("run") == run)
+        return self.files.read(self.files.slices_since(run)).where(F.col("run") == run)
 
     def quarantine(self, delivery: Delivery, run: str, run_ts: datetime) -> None:
         """Append the invalid records, and one row that names each malformed file."""

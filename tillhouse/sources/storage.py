@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-SUPERSEDED_FOLDER = "_superseded"
+DRAFTS_FOLDER, READY_FOLDER, SUPERSEDED_FOLDER = "_drafts", "_ready", "_superseded"
 
 
 class Folder:
@@ -80,15 +80,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return Folder(spark, path).path
 
 
+def finish_replacements(spark: SparkSession, parent: str, only: str | None = None) -> None:
+    """Give the complete new copies in ``parent`` their names, should a job have stopped in the middle of that."""
+    folder = Folder(spark, parent)
+    for name in folder.names(READY_FOLDER):
+        if only in (None, name):
+            if folder.exists(name):
+                folder.rename(name, f"{SUPERSEDED_FOLDER}/{name}-{uuid.uuid4().hex}")
+            folder.rename(f"{READY_FOLDER}/{name}", name)
+
+
 def replace_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Make ``path`` a plain Parquet folder of exactly ``rows``, which may be derived from its present content.
 
     The new files are complete before they take the folder's name, so a failed job leaves the earlier copy in place.
     That copy is then kept beside it, under ``_superseded``.
     """
-    location, _, name = qualified(rows.sparkSession, path).rpartition("/")
-    parent, copy = Folder(rows.sparkSession, location), f"{name}-{uuid.uuid4().hex}"
-    rows.write.parquet(f"{location}/_incoming/{copy}", partitionBy=list(partition_by) or None)
-    if parent.exists(name):
-        parent.rename(name, f"{SUPERSEDED_FOLDER}/{copy}")
-    parent.rename(f"_incoming/{copy}", name)
+    parent, _, name = qualified(rows.sparkSession, path).rpartition("/")
+    draft = f"{DRAFTS_FOLDER}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{parent}/{draft}", partitionBy=list(partition_by) or None)
+    finish_replacements(rows.sparkSession, parent, name)
+    Folder(rows.sparkSession, parent).rename(draft, f"{READY_FOLDER}/{name}")
+    finish_replacements(rows.sparkSession, parent, name)
