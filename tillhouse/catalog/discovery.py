@@ -98,13 +98,13 @@ def _csv_cells(files: DataFrame, root: str, separator: str, width: int) -> DataF
 
 def _json_types(files: DataFrame, root: str) -> DataFrame:
     """Numbers, objects and lists keep their JSON type. Strings vote, since JSON has no dates or times."""
-    objects = json_objects(files, root)
-    owned = objects.join(files.select("file_name", "table_name"), "file_name")
-    values = owned.select("table_name", F.explode("members").alias("column_name", "member"))
+    members = json_objects(files, root).select("file_name", F.explode("members").alias("column_name", "member"))
+    members = members.withColumn("text", F.col("member").cast("string"))
+    values = lookup_join(members, files.select("file_name", "table_name"), "file_name", spread_by="text")
     merged = F.replace(F.lower(F.schema_of_variant_agg("member")), F.lit("object<"), F.lit("struct<"))
     declared = values.groupBy(_COLUMN).agg(F.regexp_replace(merged, "([:,]) ", "$1").alias("declared"))
     strings = values.where(F.schema_of_variant("member") == "STRING")
-    voted = vote_on_types(strings.select(*_COLUMN, F.col("member").cast("string").alias("text")), _COLUMN)
+    voted = vote_on_types(strings, _COLUMN)
     is_time = (F.col("declared") == "string") & F.col("data_type").isin("date", "timestamp_ntz")
     json_type = F.regexp_replace("declared", "^void$", "string")
     return declared.join(voted, _COLUMN, "left").select(

@@ -1,5 +1,6 @@
 """Telling a file's format and column names from its content, whatever it is called."""
 
+import csv
 import re
 from collections.abc import Iterator
 
@@ -34,7 +35,10 @@ def _first_line(file: pa.NativeFile) -> bytes:
 def _header(line: str) -> tuple[str, list[str]] | None:
     """The separator and names, if the line reads as two or more different column names."""
     separator = max(SEPARATORS, key=line.count)
-    names = [name.strip().strip('"').lower() for name in line.split(separator)]
+    try:
+        names = [name.strip().lower() for name in next(csv.reader([line], delimiter=separator))]
+    except csv.Error:
+        return None
     plausible = len(set(names)) == len(names) > 1 and all(map(_COLUMN_NAME.fullmatch, names))
     return (separator, names) if plausible else None
 

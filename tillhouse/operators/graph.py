@@ -99,9 +99,9 @@ def _finish_small_parts(memberships: DataFrame, frontier: DataFrame, hops: int)
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each member reachable from one of ``sources``, with the least ``hops`` and the lowest ``source`` that near.
 
-    The search advances one hop per job, and drops the links of each token once it has been crossed.
-    Long thin chains would take as many jobs as they have links, so after
-    a few hops the small parts of what is left are finished inside tasks, while large parts go on hop by hop.
+    The search advances one hop per job, and drops the links of each token once it has been crossed. Long thin
+    chains would take as many jobs as they have links, so after a few hops the small parts of what is left are
+    finished inside tasks, while large parts go on hop by hop.
     """
     shared = memberships.groupBy("token").agg((F.min("member") != F.max("member")).alias("shared")).where("shared")
     links = materialize(lookup_join(memberships.distinct(), shared, "token", "left_semi", spread_by="member"), "links")
