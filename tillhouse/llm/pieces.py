@@ -127,6 +127,10 @@ class Vocabulary:
         spelled = self._content.take(ranges(starts, self._bounds[1:].take(ids) - starts))
         return spelled.tobytes().removeprefix(self.prefix)
 
+    def texts(self, lists: pa.ListArray) -> Iterator[str | None]:
+        for ids in lists:
+            yield self.spell(ids.values.drop_null().to_numpy()).decode(errors="replace") if ids.is_valid else None
+
 
 @dataclass(frozen=True)
 class Sampler:
@@ -193,6 +197,10 @@ class Sampler:
             flush()
         return [parts[-1] if len(parts) <= 2 else np.concatenate(parts) for parts in found]
 
+    def _sample_column(self, texts: pa.Array, seeds: pa.Array) -> pa.ListArray:
+        ids = self.sample(utf8(texts), seeds.to_numpy())
+        return pa.ListArray.from_arrays(bounds_of(map(len, ids)), np.concatenate(ids), mask=texts.is_null())
+
     def encode(self, text: Column | str, key: Column | str, seed: int = 0) -> Column:
         """Sampled piece ids of the whole text. Another ``seed``, for example per epoch, gives other segmentations.
 
@@ -202,11 +210,24 @@ class Sampler:
 
         @F.arrow_udf("array<int>")
         def sample_pieces(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-            ids = self.sample(utf8(texts), seeds.to_numpy())
-            return pa.ListArray.from_arrays(bounds_of(map(len, ids)), np.concatenate(ids), mask=texts.is_null())
+            return self._sample_column(texts, seeds)
 
         return sample_pieces(text, F.xxhash64(F.lit(seed), key))
 
+    def round_trip(self, text: Column | str, key: Column | str, seed: int = 0) -> Column:
+        """A struct of the ``piece_ids`` that ``encode`` gives, and whether decoding them is ``lossless``.
+
+        Given ``decode(encode(...))`` beside ``encode(...)``, Spark would sample every text twice.
+        """
+
+        @F.arrow_udf("piece_ids array<int>, lossless boolean")
+        def sample_and_spell(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+            ids = self._sample_column(texts, seeds)
+            lossless = [text.as_py() == decoded for text, decoded in zip(texts, self.vocabulary.texts(ids))]
+            return pa.StructArray.from_arrays([ids, pa.array(lossless)], ["piece_ids", "lossless"])
+
+        return sample_and_spell(text, F.xxhash64(F.lit(seed), key))
+
 
 def decode(piece_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text of an array of piece ids. Null stays null, null ids are skipped, and unknown ids are an error.
@@ -216,7 +237,6 @@ def decode(piece_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def spell_pieces(lists: pa.Array) -> pa.Array:
-        spelled = (vocabulary.spell(ids.values.drop_null().to_numpy()) if ids.is_valid else None for ids in lists)
-        return pa.array([text if text is None else text.decode(errors="replace") for text in spelled], pa.string())
+        return pa.array(vocabulary.texts(lists), pa.string())
 
     return spell_pieces(piece_ids)

@@ -79,11 +79,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to exactly the document's text."""
-    vocabulary = pieces.Vocabulary.load()
-    piece_ids = pieces.Sampler(vocabulary).encode("text", "doc_id").alias("piece_ids")
-    encoded = use_all_cores(read_as_stored(spark, data_dir, "documents")).select("doc_id", "text", piece_ids)
-    lossless = pieces.decode("piece_ids", vocabulary).eqNullSafe(F.col("text")).alias("lossless")
-    return encoded.select("doc_id", "piece_ids", F.array_size("piece_ids").cast("bigint").alias("n_pieces"), lossless)
+    round_trip = pieces.Sampler(pieces.Vocabulary.load()).round_trip("text", "doc_id")
+    encoded = use_all_cores(read_as_stored(spark, data_dir, "documents")).select("doc_id", round_trip.alias("trip"))
+    return encoded.select("doc_id", "trip.*", F.array_size("trip.piece_ids").cast("bigint").alias("n_pieces"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -173,8 +173,14 @@ def drop_near_duplicates(
 
     Different texts under one id are ranked by their hash, and of rows equal in id and text any one stays.
     """
-    row_id = F.struct(F.isnull("doc_id"), F.coalesce("doc_id", F.lit(0)), F.xxhash64("text"))
-    keyed = documents.select(row_id.alias("doc_id"), "text", F.struct("*").alias("row"))
-    kept = simhash_components(keyed, shingle_words, max_distance).where("doc_id = component_id")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.lit(0)))
-    return keyed.join(kept, "doc_id", "left_semi").withColumn("copy", copy).where("copy = 1").select("row.*")
+    key = [
+        F.isnull("doc_id").alias("nameless"),
+        F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.xxhash64("text").alias("text_hash"),
+    ]
+    named = documents.select(F.struct(*key).alias("doc_id"), "text")
+    kept = simhash_components(named, shingle_words, max_distance).where("doc_id = component_id").select("doc_id.*")
+    # Repeated rows are thinned out before the one shuffle of the texts, which the join then shares.
+    copy = F.row_number().over(Window.partitionBy(kept.columns).orderBy("id"))
+    rows = documents.select(*key, F.struct("*").alias("row")).withColumn("copy", copy).where("copy = 1")
+    return rows.join(kept, kept.columns, "left_semi").select("row.*")

@@ -12,7 +12,8 @@ from tillhouse.operators.frames import estimated_bytes, source_bytes
 MAX_HOT_KEYS = 1000
 MAX_SKETCH_ITEMS = 1_000_000
 REMEMBERED_PROFILES = 256
-MIN_HOT_ROWS = 50_000
+# A key is hot by its share of a partition. This floor only keeps tiny tables from being salted.
+MIN_HOT_ROWS = 500
 
 
 @dataclass(frozen=True)
