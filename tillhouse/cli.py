@@ -25,6 +25,7 @@ from tillhouse.marts.gold import GOLD
 from tillhouse.operators.snapshots import snapshot_changes
 from tillhouse.plans.customer_marts import rebuild_silver, run_customer_marts, run_gold_crawl, run_gold_mart
 from tillhouse.plans.daily_report import run_daily_report
+from tillhouse.plans.erasure import run_erasure
 from tillhouse.plans.incremental_marts import run_incremental_marts
 from tillhouse.plans.ingestion import run_bronze_ingest
 from tillhouse.plans.lake import run_lake
@@ -108,15 +109,24 @@ def ingest(
     run_bronze_ingest(spark, env, relational, keyvalue, Layer(database, path), _jdbc_properties(connection))
 
 
+def _lake_layers(env: str, path: str) -> tuple[Layer, Layer, Layer]:
+    return tuple(Layer(f"{name}_{env}", f"{path}/{name}") for name in ("bronze", "silver", "gold"))
+
+
 def lake(
     spark: SparkSession, env: str, relational: str, keyvalue: str, path: str, connection: str | None = None
 ) -> None:
     """Rebuild the databases bronze_<env>, silver_<env> and gold_<env> under --path from both sources."""
-    layers = tuple(Layer(f"{name}_{env}", f"{path}/{name}") for name in ("bronze", "silver", "gold"))
-    revised = run_lake(spark, env, relational, keyvalue, layers, _jdbc_properties(connection))
+    revised = run_lake(spark, env, relational, keyvalue, _lake_layers(env, path), _jdbc_properties(connection))
     log.info("%d gold figures revised", revised.count())
 
 
+def erase(spark: SparkSession, env: str, path: str, requests: str) -> None:
+    """Erase the customers of the Parquet --requests from the lake under --path; fails while an old copy holds one."""
+    proof = run_erasure(_lake_layers(env, path), spark.read.parquet(requests))
+    log.info("%d tables proved clean", proof.count())
+
+
 def changes(spark: SparkSession, earlier: str, later: str, keys: str, database: str, path: str) -> None:
     """Publish, as 'snapshot_changes', what differs between two Parquet copies with the comma-separated --keys."""
     found = snapshot_changes(spark.read.parquet(earlier), spark.read.parquet(later), keys.split(","))
@@ -225,6 +235,7 @@ COMMANDS = [
     sales_backfill,
     ingest,
     lake,
+    erase,
     changes,
     silver,
     gold,
