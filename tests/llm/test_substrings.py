@@ -30,7 +30,7 @@ def assert_cut_like_brute_force(spark, rows, length, **options):
     assert sorted(found, key=repr) == sorted(brute_force(rows, length), key=repr)
 
 
-@pytest.mark.parametrize(("width", "chunk_records"), itertools.product([1, 2, 8], [5, 1000]))
+@pytest.mark.parametrize(("width", "chunk_records"), list(itertools.product([1, 2, 8], [5, 1000])))
 def test_the_construction_equals_sorting_all_suffixes(tmp_path, monkeypatch, width, chunk_records):
     monkeypatch.setattr(bwt, "CHUNK_RECORDS", chunk_records)
     random = Random(width)
