@@ -11,6 +11,7 @@ from tillhouse.llm.extraction import extract_main_text, main_text
 from tillhouse.session import literal_frame
 
 LONG = prose(1, 80)
+LINKS = "<ul><li><a href=a>one</a> &middot;<li><a href=b>two</a> |<li><a href=c>three</a></ul>"
 
 
 def pages(spark, rows):
@@ -40,7 +41,42 @@ def test_main_text_of_one_page(markup, text):
     assert main_text(markup)[0] == text
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>x", "<a href='", "<!--", "<", "</i>", "<p class=ad>", "<form><h1>"])
+@pytest.mark.parametrize(
+    "markup",
+    [
+        f"<main><article><h1>T</h1><p>story</article><section><h2>3 Comments</h2><article><p>{LONG}</section></main>",
+        f"<article><h1>T</h1><p>story<section><article><p>{LONG}</article><article><p>{LONG}</section></article>",
+        f"<div class=post><h1>T</h1><p>story</div><ol class=commentlist><li><div><p>{LONG}</div></ol>",
+        f"<div class=post><h1>T</h1><p>story<div itemprop=comment><p>{LONG}</div></div>",
+        "<article><h1>T</h1><p>story<div class=adslot>no</div><a class=ad href=x>no</a></article>",
+        "<div><div><h3>Advertisement</h3>no</div><h1>T</h1><p>story</div>",
+        f"{LINKS}<h1>T</h1><p>story",
+    ],
+    ids=["announced", "nested", "compound class", "item property", "adverts", "leading advert", "bare menu"],
+)
+def test_furniture_without_a_plain_name_is_left_out(markup):
+    assert main_text(markup)[0] == "T story"
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ("<article><header><h2>T</h2></header><p>story</article>", "T story"),
+        ("<article class='post comments-open'><h2>T</h2><p>story</article>", "T story"),
+        ("<article><h2 id=social-history>Social history</h2><p>story</article>", "Social history story"),
+        ("<article><pre>x = 1 <span class=comment># one</span></pre></article>", "x = 1 # one"),
+        ("<article><div><article><p>noon</article><article><p>night</article></div></article>", "noon night"),
+        ("<article><p>a<section><h2>Comments on the law</h2><p>b</section></article>", "a Comments on the law b"),
+        (f"<article><p>See{LINKS}</article>", "See one · two | three"),
+    ],
+)
+def test_text_that_only_resembles_furniture_stays(markup, text):
+    assert main_text(markup)[0] == text
+
+
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<b>x", "<a href='", "<!--", "<", "</i>", "<p class=ad>", "<form><h1>", "<div><h2>x", "&a;"]
+)
 def test_very_long_hostile_markup_takes_linear_time(unit):
     assert main_text(unit * 100_000)[0].count("x") == 100_000 * unit.count("x")
 

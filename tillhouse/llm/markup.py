@@ -4,6 +4,7 @@ import html
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset(
@@ -12,19 +13,32 @@ INLINE_TAGS = frozenset(
 )
 # Elements whose content is no markup and never part of an article.
 RAW_TEXT_TAGS = ("script", "style", "title", "textarea", "noscript", "iframe", "noembed", "noframes")
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINER_TAGS = frozenset("article center div form main section td".split())
 FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
-# Words in a class or id that mark menus, adverts, notices, comments and the like.
+# Words in a class, id or item property that mark menus, adverts, notices, comments and the like.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad adbox ads adsbygoogle adslot advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "commentlist comments consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply respond share sharing sidebar sidenav signup "
+    "social sponsor sponsored submenu subnav subscribe toolbar topbar topnav widget".split()
 )
-# Classes that start so describe a state or topic, such as "has-sidebar" and "tag-cookies".
+# Headings that announce furniture in a container whose name says nothing.
+FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |no |reader |user )?comments?(?: \(\d+\))?|\d+ (?:responses?|reply|replies)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|advertisement",
+    re.IGNORECASE,
+)
+MAX_FURNITURE_HEADING_RUNS = 16
+# Outside articles, such an element is a menu if it has this many links and no word beside them.
+MENU_TAGS = frozenset("div ol table ul".split())
+MIN_MENU_LINKS = 3
+# Classes that start or end so describe a state or topic, such as "has-sidebar", "tag-cookies" and "comments-open".
 DESCRIPTIVE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
+DESCRIPTIVE_SUFFIXES = ("-open", "-closed", "-enabled", "-disabled", "-free")
 # The open elements that a start tag ends.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -48,6 +62,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_SEPARATORS = re.compile(r"(?:&#?\w+;|\W)*")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
@@ -57,15 +72,32 @@ class Element:
     def __init__(self, tag: str, block_tag: str, attributes: str, parent: "Element | None", start: int):
         self.tag, self.block_tag, self.parent, self.start, self.end = tag, block_tag, parent, start, None
         self.step, self.is_furniture, self.holds_title = tag, tag in FURNITURE_TAGS, tag in ("h1", "main")
-        self.in_article = tag == "article" or (parent is not None and parent.in_article)
-        self.is_suspect = tag in ("form", "header")
-        if attributes and tag != "a":
+        around = parent and parent.article
+        self.article = self if tag == "article" else around
+        self.heading, self.links, self.has_paragraph = self if tag in HEADING_TAGS else None, int(tag == "a"), False
+        if tag == "p" and around:
+            around.has_paragraph = True
+        # The HTML standard writes comments as articles in a section that follows the text of the article itself.
+        is_comment = tag == "article" and around not in (None, parent) and around.has_paragraph
+        self.is_suspect = tag == "form" or is_comment
+        if attributes and (tag != "a" or "class" in attributes):
             self._read(attributes)
 
+    def take_in(self, child: "Element") -> None:
+        self.holds_title |= child.holds_title
+        self.heading = self.heading or child.heading
+        self.links += child.links
+
     def _read(self, attributes: str) -> None:
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        classes = [name for name in values.get("class", "").split() if not name.startswith(DESCRIPTIVE_PREFIXES)]
-        words = {word.lower() for word in _WORD.findall(" ".join([*classes, values.get("id", "")]))}
+        classes = [
+            name
+            for name in values.get("class", "").split()
+            if not name.startswith(DESCRIPTIVE_PREFIXES) and not name.endswith(DESCRIPTIVE_SUFFIXES)
+        ]
+        # The id of a heading repeats its words for links to point at, and says nothing about its role.
+        labels = [*classes, values.get("itemprop", ""), "" if self.tag in HEADING_TAGS else values.get("id", "")]
+        words = {word.lower() for word in _WORD.findall(" ".join(labels))}
         self.is_suspect |= not words.isdisjoint(FURNITURE_WORDS)
         self.is_furniture |= (
             values.get("role") in FURNITURE_ROLES
@@ -124,7 +156,7 @@ class Page:
             nonlocal container
             element = opened.pop()
             element.end, container = len(runs), element.parent
-            opened[-1].holds_title |= element.holds_title
+            opened[-1].take_in(element)
             open_tags[element.tag] -= 1
             return element
 
@@ -145,7 +177,9 @@ class Page:
                 runs.append(" ")
             if not closing and tag not in VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
                 block_tag = opened[-1].block_tag if tag in INLINE_TAGS else tag
-                opened.append(Element(tag, block_tag, attributes, container, len(runs)))
+                # In a listing, a class such as "comment" only colours the code.
+                in_listing = open_tags.get("pre") or (open_tags.get("code") and tag in INLINE_TAGS)
+                opened.append(Element(tag, block_tag, "" if in_listing else attributes, container, len(runs)))
                 self._elements.append(opened[-1])
                 open_tags[tag] = open_tags.get(tag, 0) + 1
                 container = opened[-1] if tag in CONTAINER_TAGS else container
@@ -154,17 +188,33 @@ class Page:
         self._root.end = len(runs)
 
     def _blank_furniture(self) -> None:
-        """A suspect name is forgiven to the wrapper of an article's title, and to one of the title and most text."""
-        sizes, blanked = [0], 0
-        for run in self._runs:
-            sizes.append(sizes[-1] + len(run))
+        """Suspicion is forgiven to the wrapper of an article's title, and to one of the title and most text."""
+        sizes, blanked = list(accumulate((len(run.strip()) for run in self._runs), initial=0)), 0
+        worded = (index in self._prose and not _SEPARATORS.fullmatch(run) for index, run in enumerate(self._runs))
+        prose_runs = list(accumulate(worded, initial=0))
+        announcing = {element for element in self._elements if self._announces_furniture(element)}
+
+        def is_suspect(element: Element) -> bool:
+            if element.is_suspect or (element.tag == "header" and not (element.article and element.heading)):
+                return True
+            if element.tag in MENU_TAGS and element.links >= MIN_MENU_LINKS and not element.article:
+                if prose_runs[element.start] == prose_runs[element.end]:
+                    return True
+            announced = element.tag in ("div", "section") and element.heading in announcing
+            return announced and sizes[element.heading.start] == sizes[element.start] and not element.holds_title
+
         for element in self._elements:
-            if element.end > blanked and (element.is_furniture or element.is_suspect):
+            if element.end > blanked and (element.is_furniture or is_suspect(element)):
                 wraps_page = 2 * (sizes[element.end] - sizes[element.start]) > sizes[-1]
-                if element.is_furniture or not (element.holds_title and (wraps_page or element.in_article)):
+                if element.is_furniture or not (element.holds_title and (wraps_page or element.article)):
                     self._runs[element.start : element.end] = [""] * (element.end - element.start)
                     blanked = element.end
 
+    def _announces_furniture(self, element: Element) -> bool:
+        if element.tag not in HEADING_TAGS or element.end - element.start > MAX_FURNITURE_HEADING_RUNS:
+            return False
+        return bool(FURNITURE_HEADING.fullmatch(" ".join("".join(self._runs[element.start : element.end]).split())))
+
     def _scores(self) -> dict[Element, float]:
         """Each container's unlinked text, in page order. Outside articles only a part passes to the one around it."""
         scores = {element: 0.0 for element in self._elements if element.tag in CONTAINER_TAGS or element is self._root}
@@ -172,7 +222,7 @@ class Page:
             scores[container] += len(self._runs[index].strip())
         for container in reversed(scores):
             if container.parent is not None:
-                scores[container.parent] += scores[container] * (1 if container.parent.in_article else PASSED_ON)
+                scores[container.parent] += scores[container] * (1 if container.parent.article else PASSED_ON)
         titled = {element.parent for element in self._elements if element.tag == "h1"} - {self._root}
         return {
             container: score * TAG_BONUSES.get(container.tag, TITLE_BONUS if container in titled else 1)
