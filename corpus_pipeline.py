@@ -3,15 +3,23 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the last
 return the columns of ``docs``, whatever they are. A null text is treated like an empty one, and empty input gives
 empty output. The operators' docstrings say more about odd rows.
+
+As a job: ``spark-submit corpus_pipeline.py --data-dir TABLES --output-dir RESULTS``. Started again after a failure,
+it goes on after the last finished stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import decontamination, pieces, simhash, substrings, toxicity
 from tillhouse.llm.queries import training_labels
+from tillhouse.llm.stages import run_stages
 from tillhouse.operators.frames import use_all_cores
 from tillhouse.scratch import materialize, prompt_shuffle_cleanup, release
+from tillhouse.session import build_session
 from tillhouse.sources.tables import read_as_stored
 
 # Fifty words of ordinary prose take some 250 to 400 bytes, and a passage that long is to go.
@@ -63,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             spent, docs = docs, materialize(stage(spark, docs, sf_dir), name)
             release(spent)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages into a folder that keeps each one's result, and print how many rows each took and kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder of documents, labels and benchmark")
+    parser.add_argument("--output-dir", required=True, help="a new folder, or that of a run to go on with")
+    options = parser.parse_args(arguments)
+    run_stages(build_session("corpus pipeline"), STAGES, options.data_dir, options.output_dir).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
