@@ -61,6 +61,18 @@ def test_an_insult_counts_at_the_end_of_a_very_long_text(spark):
     assert np.array_equal(toxicity.fit_toxicity(corpus.repartition(5), known.repartition(3)).weights, model.weights)
 
 
+@pytest.mark.parametrize("place", [0, toxicity.PASSAGE_CHARS - 8, 30_000, 60_000])
+def test_much_harmless_prose_does_not_outweigh_an_insult(place):
+    harmless = prose(3, 10_000)[:60_000]
+    (mild, _), (rude, _) = toxicity.ngram_counts([harmless, INSULT])
+    buckets = np.union1d(mild, rude)
+    ngrams = toxicity.ScaledNgrams(buckets, np.where(np.isin(buckets, mild), -0.001, 0.3))
+    model = toxicity.ToxicityModel(ngrams, np.ones(len(buckets)), -3.0)
+    texts = ["", harmless, f"{harmless[:place]} {INSULT} {harmless[place:]}", "kind words", INSULT]
+    scores = learning.sigmoid(np.fromiter(model.log_odds(texts), float))
+    assert list(scores >= toxicity.THRESHOLD) == [False, False, True, False, True]
+
+
 def test_attention_finds_the_one_passage_that_decides(spark):
     model = quality.fit_quality(*marked_corpus(spark, JUNK, 0))
     start = prose(7, 1500)

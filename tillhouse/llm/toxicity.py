@@ -1,9 +1,10 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning, "Baselines and Bigrams" (ACL 2012). Features are not divided by the length of
-the text, so no amount of harmless prose around an insult dilutes it.
+The method is that of Wang and Manning, "Baselines and Bigrams" (ACL 2012). Harmless n-grams count against toxicity,
+and enough of them would outweigh any insult, so a long text is scored both as a whole and passage by passage.
 """
 
+import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,9 @@ MAX_TRAINING_VALUES = 5_000_000
 # Each training step sees this share of the feature values, so that no example is explained by one rare n-gram.
 DROPOUT_KEEP = 0.25
 THRESHOLD = 0.7
+# Passages overlap by about a sentence, so that none is judged only in halves.
+PASSAGE_CHARS = 1000
+PASSAGE_OVERLAP = 200
 
 _REACH = max(NGRAM_SIZES) - 1
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -83,19 +87,41 @@ class ScaledNgrams:
             yield features, self.ratios[features] * (1 + np.log(counts))
 
 
+def _passage_starts(text: str) -> range:
+    """Where the passages that cover a text begin; nowhere if it is no longer than one."""
+    return range(0, len(text) - PASSAGE_OVERLAP if len(text) > PASSAGE_CHARS else 0, PASSAGE_CHARS - PASSAGE_OVERLAP)
+
+
+def _with_passages(texts: Iterable[str]) -> Iterator[str]:
+    for text in texts:
+        yield text
+        yield from (text[start : start + PASSAGE_CHARS] for start in _passage_starts(text))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     ngrams: ScaledNgrams
     weights: np.ndarray
     intercept: float
 
+    def log_odds(self, texts: Iterable[str]) -> Iterator[float]:
+        """For each text the log of its odds as a whole or of its passages' mean odds, whichever is higher.
+
+        The mean stands for one toxic passage in an unknown place. Unlike a maximum, it does not creep up with length.
+        """
+        texts, ahead = itertools.tee(texts)
+        vectors = self.ngrams.vectors(_with_passages(ahead))
+        logits = (values @ self.weights[features] + self.intercept for features, values in vectors)
+        for text in texts:
+            whole, *passages = itertools.islice(logits, 1 + len(_passage_starts(text)))
+            yield max(whole, np.logaddexp.reduce(passages) - np.log(len(passages))) if passages else whole
+
     def score(self, text: Column | str) -> Column:
         """How likely the whole text is toxic, from 0 to 1. A null text scores like an empty one."""
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            logits = (values @ self.weights[features] for features, values in self.ngrams.vectors(strings(texts)))
-            return pa.array(sigmoid(np.fromiter(logits, float) + self.intercept))
+            return pa.array(sigmoid(np.fromiter(self.log_odds(strings(texts)), float)))
 
         return toxicity(text)
 
