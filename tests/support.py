@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import EPOCH, micros
+from tillhouse.scratch import unique_name
 from tillhouse.session import literal_frame
 from tillhouse.sources.schemas import SCHEMAS
 
@@ -133,3 +134,22 @@ def fail_at(step: object) -> Callable[[object], None]:
             raise RuntimeError("stopped by the test")
 
     return progress
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's figures for each stage that ``action`` runs."""
+    context, tag = spark.sparkContext, unique_name("measured")
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    running, tracker = context._jsc.sc(), context.statusTracker()
+    running.listenerBus().waitUntilEmpty()
+    jobs = running.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return [running.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, at, fail_at, files_under, put_file, rows_of, write_tables
 from tillhouse.catalog.registry import Layer
@@ -12,7 +13,7 @@ from tillhouse.plans.sales_load import backfill_month, run_sales_load
 from tillhouse.plans.steps import StepFailed
 from tillhouse.sales import diagnostics, duckdb_sql, landed, revenue
 from tillhouse.sales.feed import ERROR_TYPES, FIELDS, PROCESSED_TYPES, SUPPLY_SALES, content_key, record_hash
-from tillhouse.sales.warehouse import SalesWarehouse
+from tillhouse.sales.warehouse import Delivery, SalesWarehouse
 from tillhouse.scratch import unique_name
 from tillhouse.sources.csv_records import read_csv_records
 from tillhouse.sources.stage import list_files
@@ -114,6 +115,14 @@ def test_two_runs_then_a_lost_month_is_rebuilt(spark, places):
     assert files_under(stage) == archive
 
 
+def test_unwanted_records_count_for_the_content_key_but_are_not_stored(spark, places):
+    stage, _ = places
+    files, wanted = list_files(spark, stage), F.month("order_date") == 2
+    whole, february = Delivery(files, stage), Delivery(files, stage, wanted)
+    assert rows_of(february.typed) == rows_of(whole.typed.where(wanted))
+    assert rows_of(february.stored.dropna(how="all", subset=FIELDS), "sales_order_number") == [("SO4",)]
+
+
 def test_a_stopped_run_is_finished_by_starting_it_again(spark, places):
     stage, target = places
     warehouse = run_sales_load(spark, stage, target, FIRST_RUN)

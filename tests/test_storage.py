@@ -5,12 +5,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, fail_at, rows_of
+from tests.support import assert_rows, fail_at, rows_of, shuffled_rows
 from tillhouse import scratch
 from tillhouse.catalog import batches
 from tillhouse.catalog.batches import BatchTable, Slicing
 from tillhouse.catalog.crawler import Policy, crawl
 from tillhouse.catalog.registry import Layer
+from tillhouse.operators import bloom
 from tillhouse.session import literal_frame
 from tillhouse.sources.storage import Folder, finish_replacements, qualified, replace_dataset
 
@@ -78,6 +79,21 @@ def test_upserts_keep_one_row_per_key_in_few_folders(spark, tmp_path, monkeypatc
     assert folder_counts == [1, 1, 2, 1, 2, 1]
 
 
+def test_an_upsert_does_not_shuffle_the_stored_rows_that_it_leaves_alone(spark, tmp_path):
+    table = numbers(spark, new_layer(tmp_path))
+    table.write(spark.range(9000), "first")
+    assert shuffled_rows(spark, lambda: table.upsert(spark.range(8980, 9020), "second", ["id"])) < 900
+    assert_rows(table.read(), [(number,) for number in range(9020)])
+
+
+def test_an_upsert_is_exact_with_more_keys_than_its_filter_can_tell_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_WORDS", 2)
+    table = numbers(spark, new_layer(tmp_path))
+    table.write(spark.range(200), "first")
+    table.upsert(spark.range(170, 230), "second", ["id"])
+    assert_rows(table.read(), [(number,) for number in range(230)])
+
+
 def test_a_replaced_dataset_is_one_copy_to_a_plain_reader(spark, tmp_path):
     path = f"{tmp_path}/numbers"
     replace_dataset(spark.range(2), path)

@@ -83,10 +83,10 @@ def backfill_month(spark: SparkSession, stage: str, target: Layer, month: date)
     warehouse, prefix = SalesWarehouse(spark, target), month.isoformat()[:8]
     files = warehouse.files.read().where("selected")
     files = files.withColumns({"landed_as": F.col("file_name"), "file_name": F.col("archive_name")})
-    archived = Delivery(files, stage)
     of_month = F.col("order_date").cast("string").startswith(prefix)
+    archived = Delivery(files, stage, of_month)
     origins = files.select("file_name", "landed_as", "run_ts")
-    traced = lookup_join(archived.typed.where(of_month), origins, "file_name", spread_by="file_row_number")
+    traced = lookup_join(archived.typed, origins, "file_name", spread_by="file_row_number")
     rebuilt = feed.replay_runs(feed.latest_valid(traced.withColumn("file_name", F.col("landed_as")), "run_ts"))
     days = [day for day in warehouse.processed.slices() if day.startswith(prefix)]
     warehouse.processed.write(rebuilt, unique_name("backfill"), days)

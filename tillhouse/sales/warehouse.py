@@ -2,8 +2,9 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog.batches import BatchTable, Slicing
@@ -35,11 +36,14 @@ class Delivery:
     """The listed files, read once: their ``typed`` records with lineage, and the files that are ``malformed``.
 
     After an unclosed quote nobody can tell where records begin, so no record of such a file is loaded.
+    With ``wanted``, a condition on the typed fields, the other records only count towards their file's content key.
     """
 
-    def __init__(self, listing: DataFrame, stage: str):
+    def __init__(self, listing: DataFrame, stage: str, wanted: Column | None = None):
         records = read_csv_records(listing, stage, feed.FIELDS).withColumn("hashes", feed.record_hash())
-        self.stored = materialize(feed.type_records(records), "records")
+        records = feed.type_records(records).withColumn("wanted", F.lit(True) if wanted is None else wanted)
+        fields = {name: F.when(F.col("wanted"), F.col(name)) for name in feed.FIELDS}
+        self.stored = materialize(records.withColumns(fields), "records")
         is_malformed = F.bool_or(F.isnull("file_row_number")).alias("malformed")
         files = self.stored.groupBy("file_name").agg(feed.content_key(F.col("hashes")), is_malformed)
         files, malformed = materialize_counted(files, "files", F.col("malformed"))
@@ -47,7 +51,7 @@ class Delivery:
             log.warning("%d files have an unclosed quote; the error table names them", malformed)
         self.malformed = files.where("malformed").select("file_name")
         sound = files.where("NOT malformed").drop("malformed")
-        keyed = lookup_join(self.stored, sound, "file_name", spread_by="file_row_number")
+        keyed = lookup_join(self.stored.where("wanted"), sound, "file_name", spread_by="file_row_number")
         self.typed = keyed.select(feed.BRONZE_COLUMNS)
 
 
@@ -77,4 +81,5 @@ class SalesWarehouse:
     def merge(self, delivery: Delivery, run: str, run_ts: datetime) -> None:
         """Upsert a run's latest valid lines. Only order dates with a real match are rewritten."""
         lines = feed.as_processed(feed.latest_valid(delivery.typed), time_literal(run_ts))
-        self.processed.merge(lines, run, same_key(feed.KEY), lambda *sides: upsert(*sides, feed.KEY, feed.OVERWRITTEN))
+        upserted = partial(upsert, keys=feed.KEY, overwrite=feed.OVERWRITTEN)
+        self.processed.merge(lines, run, feed.KEY, same_key(feed.KEY), upserted)
