@@ -7,8 +7,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, at, fail_at, files_under, put_file, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    fail_at,
+    files_under,
+    put_file,
+    rows_of,
+    shuffled_rows,
+    write_tables,
+)
 from tillhouse.catalog.registry import Layer
+from tillhouse.operators import dedup
 from tillhouse.plans.sales_load import backfill_month, run_sales_load
 from tillhouse.plans.steps import StepFailed
 from tillhouse.sales import diagnostics, duckdb_sql, landed, revenue
@@ -184,6 +195,29 @@ def test_one_late_line_rewrites_one_day_and_inserts_rewrite_none(spark, places):
     assert (spark.table("sales_bronze").count(), spark.table("sales_latest").count()) == (4, 3)
 
 
+def many_lines(spark, stage, day: str) -> Delivery:
+    lines = [f"SO{number},1,{day},Ada,ada@example.com,bolt,1,10.00,0.80,NEW" for number in range(2000)]
+    land(stage, {("many.csv", day): lines})
+    return Delivery(list_files(spark, stage), stage)
+
+
+def test_inserted_lines_are_shuffled_once(spark, tmp_path):
+    warehouse = SalesWarehouse(spark, Layer.scratch(spark, "sales"))
+    for day in ("2024-01-05", "2024-01-06"):
+        delivery = many_lines(spark, tmp_path / day, day)
+        assert 2000 <= shuffled_rows(spark, lambda: warehouse.merge(delivery, day, FIRST_RUN)) < 2100
+    assert warehouse.processed.read().count() == 4000
+
+
+def test_neither_a_large_day_nor_a_much_repeated_key_fills_one_task(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_PART", 100)
+    versions = spark.range(4000).selectExpr("1 AS day", "least(id, 2000) AS key", "id AS version")
+    dealt = dedup.gather_versions(versions, ["day", "key"], ["version"], "day", "part")
+    assert max(count for _, count in dealt.groupBy(F.spark_partition_id()).count().collect()) < 400
+    latest = dedup.keep_latest(dealt, ["day", "key", "part"], ["version"])
+    assert_rows(latest.select("version"), [(version,) for version in [*range(2000), 3999]])
+
+
 def test_a_file_with_an_unclosed_quote_is_named_and_not_loaded(spark, tmp_path):
     line = "SO{},1,2024-01-05,Ada,ada@example.com,bolt,1,10.00,0.80,{}NEW".format
     # The first file is broken on purpose, made up for this test.

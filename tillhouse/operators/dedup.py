@@ -1,10 +1,18 @@
 """Choosing among the versions of a record."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import collect_bounded
+from tillhouse.operators.skew import find_hot_keys
+from tillhouse.session import literal_frame
+
+ROWS_PER_PART = 200_000
+MAX_GROUPS = 1_000_000
+
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``recency`` columns of each key. Null keys group together.
@@ -13,3 +21,21 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) ->
     """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, recency))
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+
+
+def gather_versions(rows: DataFrame, keys: Sequence[str], recency: Sequence[str], group: str, part: str) -> DataFrame:
+    """Deal ``rows`` out by ``group``, one of the ``keys`` that has few values, such as a date.
+
+    ``keep_latest`` over the keys and the added column ``part`` then needs no shuffle, and leaves the groups together.
+    A large group is cut into parts by key, and a key with too many versions for one part sends on only its latest.
+    """
+    spark, identity = rows.sparkSession, F.xxhash64(group)
+    sizes = dict(collect_bounded(rows.groupBy(identity).count(), MAX_GROUPS, f"values of {group}"))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sum(sizes.values()) / ROWS_PER_PART))
+    large = [(value, math.ceil(size / ROWS_PER_PART)) for value, size in sizes.items() if size > ROWS_PER_PART]
+    if large and (hot := find_hot_keys(rows, keys, ROWS_PER_PART, tasks)).hashes:
+        rows = rows.where(~hot.marks(keys)).union(keep_latest(rows.where(hot.marks(keys)), keys, recency))
+    cuts = F.broadcast(literal_frame(spark, large, "_group bigint, _parts bigint"))
+    number = F.pmod(F.xxhash64(*keys), F.coalesce("_parts", F.lit(1)))
+    numbered = rows.join(cuts, identity == F.col("_group"), "left").withColumn(part, number).drop("_group", "_parts")
+    return numbered.repartition(tasks, group, part)

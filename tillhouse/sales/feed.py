@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.casts import try_date, try_number
 from tillhouse.functions.text import blank_to_null, cell_text, matches_fully, replace_prefix
 from tillhouse.functions.times import run_label_of
-from tillhouse.operators.dedup import keep_latest
+from tillhouse.operators.dedup import gather_versions, keep_latest
 from tillhouse.operators.merge import replay_upserts
 from tillhouse.operators.quality import Rule, invalid_rows, valid_rows
 
@@ -138,6 +138,12 @@ def latest_valid(bronze: DataFrame, *within: str) -> DataFrame:
     return keep_latest(valid_records(bronze), [*KEY, *within], RECENCY)
 
 
+def latest_by_order_date(bronze: DataFrame) -> DataFrame:
+    """``latest_valid`` with each order date's lines together, so that storing them takes no second shuffle."""
+    versions = gather_versions(valid_records(bronze), KEY, RECENCY, "order_date", "part")
+    return latest_valid(versions, "part").drop("part")
+
+
 def define_views(bronze: DataFrame) -> None:
     """Let the session's SQL read typed records as ``sales_bronze``, and each run's newest as ``sales_latest``."""
     bronze.createOrReplaceTempView(BRONZE_VIEW)

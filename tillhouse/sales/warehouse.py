@@ -80,6 +80,6 @@ class SalesWarehouse:
 
     def merge(self, delivery: Delivery, run: str, run_ts: datetime) -> None:
         """Upsert a run's latest valid lines. Only order dates with a real match are rewritten."""
-        lines = feed.as_processed(feed.latest_valid(delivery.typed), time_literal(run_ts))
+        lines = feed.as_processed(feed.latest_by_order_date(delivery.typed), time_literal(run_ts))
         upserted = partial(upsert, keys=feed.KEY, overwrite=feed.OVERWRITTEN)
-        self.processed.merge(lines, run, feed.KEY, same_key(feed.KEY), upserted)
+        self.processed.merge(lines, run, feed.KEY, same_key(feed.KEY), upserted, gathered=True)
