@@ -209,6 +209,19 @@ def test_inserted_lines_are_shuffled_once(spark, tmp_path):
     assert warehouse.processed.read().count() == 4000
 
 
+def test_records_get_their_content_key_without_a_shuffle(spark, tmp_path, no_broadcast):
+    typed = many_lines(spark, tmp_path, "2024-01-05").typed
+    assert shuffled_rows(spark, typed.collect) == 0
+    assert typed.where("file_content_key IS NOT NULL").count() == 2000
+
+
+def test_a_file_list_too_long_to_broadcast_gives_the_same_records(spark, places, no_broadcast, monkeypatch):
+    stage, _ = places
+    expected = rows_of(Delivery(list_files(spark, stage), stage).typed)
+    monkeypatch.setattr("tillhouse.sales.warehouse.MAX_FILE_LIST_BYTES", 0)
+    assert_rows(Delivery(list_files(spark, stage), stage).typed, expected)
+
+
 def test_neither_a_large_day_nor_a_much_repeated_key_fills_one_task(spark, monkeypatch):
     monkeypatch.setattr(dedup, "ROWS_PER_PART", 100)
     versions = spark.range(4000).selectExpr("1 AS day", "least(id, 2000) AS key", "id AS version")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.catalog.batches import BatchTable, Slicing
 from tillhouse.catalog.registry import Layer
 from tillhouse.functions.times import time_literal
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import estimated_bytes, stack
 from tillhouse.operators.merge import same_key, upsert
 from tillhouse.operators.skew import lookup_join
 from tillhouse.sales import feed
@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 FILES_SCHEMA = f"{LISTING_SCHEMA}, selected boolean, archive_name string, run string, run_ts timestamp_ntz"
 UNCLOSED_QUOTE = "Unclosed Quote"
+# A list of files up to this size is sent to the records; the other way round, every use would shuffle them all.
+MAX_FILE_LIST_BYTES = 10 << 20
 
 
 def _ddl(types: dict[str, str]) -> str:
@@ -51,7 +53,10 @@ class Delivery:
             log.warning("%d files have an unclosed quote; the error table names them", malformed)
         self.malformed = files.where("malformed").select("file_name")
         sound = files.where("NOT malformed").drop("malformed")
-        keyed = lookup_join(self.stored.where("wanted"), sound, "file_name", spread_by="file_row_number")
+        if estimated_bytes(files) <= MAX_FILE_LIST_BYTES:
+            keyed = self.stored.where("wanted").join(F.broadcast(sound), "file_name")
+        else:
+            keyed = lookup_join(self.stored.where("wanted"), sound, "file_name", spread_by="file_row_number")
         self.typed = keyed.select(feed.BRONZE_COLUMNS)
 
 
