@@ -8,13 +8,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, fail_at, put_file, rows_of, table, write_tables
+from tests.support import assert_rows, at, fail_at, put_file, rows_of, stages_of, table, write_tables
 from tillhouse.catalog.registry import Layer
 from tillhouse.marts.gold import GOLD, suspicious_orders
 from tillhouse.marts.silver import SILVER, clean_customers, current_tickets, load
 from tillhouse.plans import ingestion
 from tillhouse.plans.customer_marts import run_customer_marts, run_gold_crawl
-from tillhouse.plans.incremental_marts import line_outcomes, run_incremental_marts
+from tillhouse.plans.incremental_marts import line_outcomes, run_incremental_marts, update_silver
 from tillhouse.plans.steps import StepFailed
 from tillhouse.scratch import unique_name
 from tillhouse.session import concurrently, literal_frame
@@ -142,6 +142,30 @@ def test_incremental_runs_continue_from_a_full_run_and_equal_a_rebuild(spark, aw
         concurrently(spark, assert_equals_rebuild, SILVER | GOLD)
 
 
+def test_new_silver_rows_are_written_once(spark):
+    bronze, silver = (Layer.scratch(spark, name) for name in ("bronze", "silver"))
+    customers = table(spark, "shop_customers", *({"customer_id": number} for number in range(1010)))
+    bronze.publish("shop_customers", customers.where("customer_id < 10"))
+    update_silver(spark, bronze.database, silver, ["silver_customers"])
+    customers.where("customer_id >= 5").write.insertInto(bronze.name("shop_customers"))
+    stages = stages_of(spark, lambda: update_silver(spark, bronze.database, silver, ["silver_customers"]))
+    assert 1000 <= sum(stage.outputRecords() for stage in stages) < 1100
+    assert_rows(spark.table(silver.name("silver_customers")), rows_of(customers))
+
+
+def test_a_mart_equals_a_rebuild_whether_few_or_most_customers_order_again(spark):
+    bronze, silver, gold = (Layer.scratch(spark, name) for name in ("bronze", "silver", "gold"))
+    bronze.publish("shop_customers", table(spark, "shop_customers", *({"customer_id": n} for n in range(4))))
+    bronze.publish("shop_orders", table(spark, "shop_orders"))
+    order = {"order_ts": at("2024-01-31"), "total_amount": Decimal(1)}
+    for order_ids, flagged in [([1, 2, 3, 11, 12], 3), ([13], 6), ([4, 21, 31], 7)]:
+        orders = [order | {"order_id": n, "customer_id": n // 10} for n in order_ids]
+        table(spark, "shop_orders", *orders).write.insertInto(bronze.name("shop_orders"))
+        run_incremental_marts(spark, bronze.database, silver, gold, ["fraud_detection"])
+        rebuilt = rows_of(suspicious_orders(spark.table(silver.name("silver_orders"))))
+        assert len(rebuilt) == flagged and rows_of(spark.table(gold.name("fraud_detection"))) == rebuilt
+
+
 def test_cleaning_customers_twice_changes_nothing(spark, awkward_dir):
     once = load(spark, awkward_dir, "silver_customers")
     assert rows_of(clean_customers(once)) == rows_of(once)

@@ -15,14 +15,19 @@ def _lacks_any(columns: Collection[str]) -> Column:
     return F.expr(" OR ".join(f"{column} IS NULL" for column in columns))
 
 
-def _with_flag(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
+def _with_flag(rows: DataFrame, keys: DataFrame, spread_by: str, profile: DataFrame | None = None) -> DataFrame:
     """Add the second column of ``keys``, which is null where its first has no such value."""
-    return lookup_join(rows, keys, keys.columns[0], "left", spread_by=spread_by)
+    return lookup_join(rows, keys, keys.columns[0], "left", spread_by=spread_by, profile=profile)
 
 
-def order_states(orders: DataFrame, customers: DataFrame, complete: Collection[str] = ()) -> DataFrame:
-    """Add each order's ``state``. It waits for its customer unless the customers are among the ``complete`` tables."""
-    flagged = _with_flag(orders, customers.selectExpr("customer_id", "true AS has_customer"), "order_id")
+def order_states(
+    orders: DataFrame, customers: DataFrame, complete: Collection[str] = (), profile: DataFrame | None = None
+) -> DataFrame:
+    """Add each order's ``state``. It waits for its customer unless the customers are among the ``complete`` tables.
+
+    ``profile`` stands in for the orders in the search for hot keys, as in ``lookup_join``.
+    """
+    flagged = _with_flag(orders, customers.selectExpr("customer_id", "true AS has_customer"), "order_id", profile)
     without_customer = REJECTED if "shop_customers" in complete else WAITING
     state = F.when(_lacks_any(REQUIRED_OF_ORDERS), REJECTED).when(F.col("has_customer"), LOADED)
     return flagged.select(*orders.columns, state.otherwise(without_customer).alias("state"))

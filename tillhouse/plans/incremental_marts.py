@@ -4,7 +4,8 @@ Silver only ever takes keys that it lacks, and the waiting rows are replaced las
 A run that stops anywhere is therefore simply started again; only a job's success moves its bookmark.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,13 @@ from tillhouse.plans.bookmarks import TableBookmark
 from tillhouse.plans.customer_marts import gold_bookmark, pending_layer, silver_bookmark
 from tillhouse.plans.steps import Job, Progress
 from tillhouse.scratch import materialize, temporary_results
+from tillhouse.session import concurrently
 from tillhouse.sources.storage import finish_replacements
 
 # The marts in which a customer's rows depend on no other customer's.
 PER_CUSTOMER = ("purchase_behavior", "omni_channel_engagement", "fraud_detection")
+# Beyond this share of the customers, picking out their rows shuffles more than building the mart anew.
+MAX_REVISED_SHARE = 0.5
 
 
 def _stored(layer: Layer, table: str, like: DataFrame) -> DataFrame:
@@ -36,17 +40,25 @@ def _stored(layer: Layer, table: str, like: DataFrame) -> DataFrame:
 
 
 def _without_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is new. Stored row groups outside the range of their keys are skipped."""
+    """The rows whose ``key`` is new. Stored row groups outside the range of their keys are skipped.
+
+    The keys are compared on their own. Mostly few of them are known, and then the rows themselves need no shuffle.
+    """
     low, high = rows.agg(F.min(key), F.max(key)).first()
-    return rows.join(known.where(F.col(key).between(low, high)), key, "left_anti").select(rows.columns)
+    repeated = known.where(F.col(key).between(low, high)).select(key).join(rows, key, "left_semi")
+    repeated = materialize(repeated, "repeated")
+    return rows if repeated.isEmpty() else rows.join(repeated, key, "left_anti").select(rows.columns)
 
 
-def _add(layer: Layer, table: str, rows: DataFrame, key: str) -> None:
+def _add(
+    layer: Layer, table: str, rows: DataFrame, key: str, clean: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Append what ``clean`` makes of the stored ``rows`` whose ``key`` the table lacks."""
     if not rows.sparkSession.catalog.tableExists(layer.name(table)):
-        layer.publish(table, rows)
+        layer.publish(table, clean(rows))
         return
     stored = _stored(layer, table, rows)
-    _without_known(materialize(rows, table), stored, key).select(stored.columns).write.insertInto(layer.name(table))
+    clean(_without_known(rows, stored, key)).select(stored.columns).write.insertInto(layer.name(table))
 
 
 class _SilverUpdate:
@@ -58,15 +70,30 @@ class _SilverUpdate:
         self._spark, self._silver, self._mark, self._complete = spark, silver, mark, complete
         self._pending, self._bronze_db = pending_layer(silver), bronze_db
 
+    def _add_together(self, *additions: tuple) -> None:
+        """``_add`` to several tables side by side."""
+
+        def add(arguments: tuple) -> None:
+            with temporary_results():
+                _add(*arguments)
+
+        concurrently(self._spark, add, additions)
+
     def silver_customers(self) -> None:
-        _add(self._silver, "silver_customers", clean_customers(self._mark.unseen("shop_customers")), "customer_id")
+        _add(self._silver, "silver_customers", self._mark.unseen("shop_customers"), "customer_id", clean_customers)
 
     def silver_orders(self) -> None:
         new, customers = self._mark.unseen("shop_orders"), self._spark.table(self._silver.name("silver_customers"))
-        candidates = new.unionByName(_stored(self._pending, "waiting_orders", new)).distinct()
-        orders, state = materialize(order_states(candidates, customers, self._complete), "orders"), F.col("state")
-        _add(self._silver, "silver_orders", clean_orders(orders.where(state == LOADED), customers), "order_id")
-        _add(self._pending, "rejected_orders", orders.where(state == REJECTED).select("order_id"), "order_id")
+        arrivals, state = new.unionByName(_stored(self._pending, "waiting_orders", new)), F.col("state")
+        # Orders seldom come twice, and their keys tell that at a fraction of the cost of shuffling them whole.
+        unique = arrivals.groupBy("order_id").count().where("count > 1").isEmpty()
+        candidates = arrivals if unique else arrivals.distinct()
+        orders = materialize(order_states(candidates, customers, self._complete, arrivals), "orders")
+        clean = partial(clean_orders, customers=customers)
+        self._add_together(
+            (self._silver, "silver_orders", orders.where(state == LOADED), "order_id", clean),
+            (self._pending, "rejected_orders", orders.where(state == REJECTED).select("order_id"), "order_id"),
+        )
         self._pending.publish("waiting_orders", orders.where(state == WAITING).drop("state"))
 
     def silver_lines(self) -> None:
@@ -80,8 +107,11 @@ class _SilverUpdate:
         lines = materialize(line_states(candidates, orders, rejected, products, self._complete), "lines")
         state = F.col("state")
         settled = lines.where(state != WAITING).select("line_id", "order_id", state, "arrived_run")
-        _add(self._silver, "silver_lines", clean_lines(lines.where(state == LOADED), orders, products), "line_id")
-        _add(self._pending, "settled_lines", settled.withColumn("settled_run", run), "line_id")
+        clean = partial(clean_lines, silver_orders=orders, products=products)
+        self._add_together(
+            (self._silver, "silver_lines", lines.where(state == LOADED), "line_id", clean),
+            (self._pending, "settled_lines", settled.withColumn("settled_run", run), "line_id"),
+        )
         self._pending.publish("waiting_lines", lines.where(state == WAITING).drop("state"))
 
     def silver_tickets(self) -> None:
@@ -90,7 +120,7 @@ class _SilverUpdate:
         self._silver.publish("silver_tickets", keep_latest(versions, ["ticket_id"], ["export_date"]))
 
     def silver_touches(self) -> None:
-        _add(self._silver, "silver_touches", flat_touches(self._mark.unseen("campaign_touches")), "touch_id")
+        _add(self._silver, "silver_touches", self._mark.unseen("campaign_touches"), "touch_id", flat_touches)
 
 
 def update_silver(
@@ -129,7 +159,7 @@ def line_outcomes(spark: SparkSession, silver: Layer) -> DataFrame:
 
 
 def _revised_mart(spark: SparkSession, mart: str, silver: Layer, gold: Layer, mark: TableBookmark) -> DataFrame:
-    """The mart with only the customers or months recomputed that have new silver rows, where that is possible."""
+    """The mart with only the customers or months recomputed that have new silver rows, where that saves work."""
     inputs = {table: spark.table(silver.name(table)) for table in GOLD[mart].inputs}
     if mark.run > 1 and not mark.replaced() and spark.catalog.tableExists(gold.name(mart)):
         spark.catalog.refreshTable(gold.name(mart))
@@ -137,8 +167,9 @@ def _revised_mart(spark: SparkSession, mart: str, silver: Layer, gold: Layer, ma
         if mart in PER_CUSTOMER:
             touched = stack(mark.unseen(table).select("customer_id") for table in inputs)
             touched = materialize(touched.distinct(), "touched")
-            revised = GOLD[mart].build(lambda table: inputs[table].join(touched, "customer_id", "left_semi"))
-            return revised.unionByName(published.join(touched, "customer_id", "left_anti"))
+            if touched.count() <= MAX_REVISED_SHARE * spark.table(silver.name("silver_customers")).count():
+                revised = GOLD[mart].build(lambda table: inputs[table].join(touched, "customer_id", "left_semi"))
+                return revised.unionByName(published.join(touched, "customer_id", "left_anti"))
         if mart == "pricing_trends":
             months = mark.unseen("silver_lines").agg(F.collect_set(month_of("order_date"))).first()[0]
             revised = monthly_sales(inputs["silver_lines"].where(month_of("order_date").isin(months)))
