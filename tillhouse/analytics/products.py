@@ -1,5 +1,6 @@
 """What sells, where and together with what."""
 
+import math
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,11 +10,15 @@ from tillhouse.catalog.registry import Layer
 from tillhouse.functions.money import money_sum, ratio
 from tillhouse.functions.times import month_of
 from tillhouse.marts.silver import load
+from tillhouse.operators.frames import stack
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets, item_counts
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.scratch import materialize
 
 # What each dimension adds to ``rolled_up`` when a row of the cube is summed over it.
 CUBE_BITS = {"month": 8, "category": 4, "channel": 2, "country": 1}
+# Each line becomes up to ten groups that its task holds in memory.
+CUBE_LINES_PER_TASK = 150_000
 TOP_PRODUCTS = 10
 MIN_PAIR_BASKETS = 3
 # A bundle candidate is in at least this many baskets, and in at least one basket out of that many.
@@ -35,18 +40,26 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     A plain cube with two distinct counts copies every line 48 times. But an order has one month, channel and
     customer, and a customer has one country, so the counts become sums step by step: lines are copied
     twice, orders four times and only the finished cells twice more.
+
+    Those steps run where a customer's lines are, in as many tasks as it takes to keep each small. Only customers
+    with too many lines for one task are shuffled from step to step.
     """
     cell, sums = ["rolled_up", *CUBE_BITS], [F.sum("units").alias("units"), money_sum("revenue").alias("revenue")]
-    facts = lines.withColumns({"rolled_up": F.lit(0), "month": month_of("order_date")}).withColumnsRenamed(
-        {"quantity": "units", "amount": "revenue"}
-    )
-    orders = _also_summed_over(facts, "category").groupBy(*cell, "customer_id", "order_id").agg(*sums)
-    customers = _also_summed_over(orders, "month", "channel").groupBy(*cell, "customer_id")
-    customers = customers.agg(*sums, F.count("*").alias("order_count"))
-    sums.append(F.sum("order_count").alias("order_count"))
-    countries = customers.groupBy(cell).agg(*sums, F.count("*").alias("customer_count"))
-    sums.append(F.sum("customer_count").alias("customer_count"))
-    return _also_summed_over(countries, "country").groupBy(cell).agg(*sums)
+    order_count, customer_count = (F.sum(name).alias(name) for name in ("order_count", "customer_count"))
+
+    def per_country(facts: DataFrame) -> DataFrame:
+        orders = _also_summed_over(facts.withColumn("rolled_up", F.lit(0)), "category")
+        orders = orders.groupBy(*cell, "customer_id", "order_id").agg(*sums)
+        customers = _also_summed_over(orders, "month", "channel").groupBy(*cell, "customer_id")
+        customers = customers.agg(*sums, F.count("*").alias("order_count"))
+        return customers.groupBy(cell).agg(*sums, order_count, F.count("*").alias("customer_count"))
+
+    facts = lines.withColumns({"month": month_of("order_date"), "units": F.col("quantity"), "revenue": F.col("amount")})
+    facts = materialize(facts.select(*CUBE_BITS, "customer_id", "order_id", "units", "revenue"), "facts")
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(facts.count() / CUBE_LINES_PER_TASK))
+    is_hot = find_hot_keys(facts, ["customer_id"], partitions=tasks).marks(["customer_id"])
+    countries = stack(map(per_country, [facts.where(~is_hot).repartition(tasks, "customer_id"), facts.where(is_hot)]))
+    return _also_summed_over(countries, "country").groupBy(cell).agg(*sums, order_count, customer_count)
 
 
 def best_sellers(lines: DataFrame, top: int = TOP_PRODUCTS) -> DataFrame:
