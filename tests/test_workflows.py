@@ -8,16 +8,16 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, fail_at, put_file, rows_of, stages_of, table, write_tables
+from tests.support import assert_rows, at, fail_at, put_file, rows_of, shuffled_rows, stages_of, table, write_tables
 from tillhouse.catalog.registry import Layer
 from tillhouse.marts.gold import GOLD, suspicious_orders
-from tillhouse.marts.silver import SILVER, clean_customers, current_tickets, load
+from tillhouse.marts.silver import SILVER, clean_customers, clean_lines, current_tickets, load
 from tillhouse.plans import ingestion
 from tillhouse.plans.customer_marts import run_customer_marts, run_gold_crawl
 from tillhouse.plans.incremental_marts import line_outcomes, run_incremental_marts, update_silver
 from tillhouse.plans.steps import StepFailed
 from tillhouse.scratch import unique_name
-from tillhouse.session import concurrently, literal_frame
+from tillhouse.session import concurrently, literal_frame, setting
 from tillhouse.sources.keyvalue import read_support_items
 from tillhouse.sources.relational import open_source
 
@@ -166,6 +166,17 @@ def test_a_mart_equals_a_rebuild_whether_few_or_most_customers_order_again(spark
         assert len(rebuilt) == flagged and rows_of(spark.table(gold.name("fraud_detection"))) == rebuilt
 
 
+def test_dropping_copies_of_lines_and_finding_their_orders_share_one_shuffle(spark):
+    lines = spark.range(6000).selectExpr(
+        "id % 5000 AS line_id", "id % 500 AS order_id", "id % 1 AS product_id", "1 AS quantity", "2.5 AS unit_price"
+    )
+    labels = (f"id AS {name}" for name in "order_id customer_id order_date channel status segment country".split())
+    orders, products, found = spark.range(500).selectExpr(*labels), table(spark, "products", {"product_id": 0}), []
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1000"):
+        assert shuffled_rows(spark, lambda: found.extend(clean_lines(lines, orders, products).collect())) < 7000
+    assert sorted(line.line_id for line in found) == list(range(5000))
+
+
 def test_cleaning_customers_twice_changes_nothing(spark, awkward_dir):
     once = load(spark, awkward_dir, "silver_customers")
     assert rows_of(clean_customers(once)) == rows_of(once)

@@ -34,12 +34,18 @@ def order_states(
 
 
 def line_states(
-    lines: DataFrame, loaded: DataFrame, rejected: DataFrame, products: DataFrame, complete: Collection[str] = ()
+    lines: DataFrame,
+    loaded: DataFrame,
+    rejected: DataFrame,
+    products: DataFrame,
+    complete: Collection[str] = (),
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Add each line's ``state``, given the ``loaded`` and ``rejected`` orders. It is judged once its order has been."""
     orders = loaded.selectExpr("order_id", "true AS order_loaded").union(rejected.selectExpr("order_id", "false"))
-    flagged = _with_flag(lines, orders, "line_id")
-    flagged = _with_flag(flagged, products.selectExpr("product_id", "true AS has_product"), "line_id")
+    profile = lines if profile is None else profile
+    flagged = _with_flag(lines, orders, "line_id", profile)
+    flagged = _with_flag(flagged, products.selectExpr("product_id", "true AS has_product"), "line_id", profile)
     state = (
         F.when(F.isnull("order_loaded"), WAITING)
         .when(~F.col("order_loaded") | _lacks_any(REQUIRED_OF_LINES), REJECTED)

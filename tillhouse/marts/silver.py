@@ -12,7 +12,7 @@ from tillhouse.functions.money import MONEY
 from tillhouse.functions.text import blank_to_null, cleaned, digits_only, trimmed
 from tillhouse.functions.times import day_of
 from tillhouse.operators.dedup import keep_latest
-from tillhouse.operators.skew import lookup_join
+from tillhouse.operators.skew import gathered_by, lookup_join
 from tillhouse.sources.keyvalue import TICKET_KEYS, readable_items
 from tillhouse.sources.tables import read_table
 
@@ -64,7 +64,8 @@ def clean_lines(lines: DataFrame, silver_orders: DataFrame, products: DataFrame)
     labels = ["order_date", "channel", "status", "segment", "country"]
     headers = silver_orders.select("order_id", "customer_id", *labels)
     categories = products.select("product_id", cleaned("category").alias("category"))
-    known = lookup_join(complete.distinct(), categories, "product_id", spread_by="line_id", profile=complete)
+    once = gathered_by(complete, "order_id").distinct()
+    known = lookup_join(once, categories, "product_id", spread_by="line_id", profile=complete)
     return lookup_join(known, headers, "order_id", spread_by="line_id", profile=complete).select(
         "line_id",
         "order_id",

@@ -17,6 +17,7 @@ from tillhouse.marts.pending import LOADED, REJECTED, WAITING, line_states, orde
 from tillhouse.marts.silver import SILVER, clean_customers, clean_lines, clean_orders, current_tickets, flat_touches
 from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.frames import stack
+from tillhouse.operators.skew import gathered_by
 from tillhouse.plans.bookmarks import TableBookmark
 from tillhouse.plans.customer_marts import gold_bookmark, pending_layer, silver_bookmark
 from tillhouse.plans.steps import Job, Progress
@@ -101,10 +102,11 @@ class _SilverUpdate:
         products = self._spark.table(table_name(self._bronze_db, "products"))
         delivered = self._mark.unseen("order_lines")
         new = delivered.withColumn("arrived_run", run)
-        candidates = new.unionByName(_stored(self._pending, "waiting_lines", new))
-        candidates = candidates.groupBy(delivered.columns).agg(F.min("arrived_run").alias("arrived_run"))
+        arrivals = new.unionByName(_stored(self._pending, "waiting_lines", new))
+        copies = gathered_by(arrivals, "order_id").groupBy(delivered.columns)
+        candidates = copies.agg(F.min("arrived_run").alias("arrived_run"))
         rejected = _stored(self._pending, "rejected_orders", orders)
-        lines = materialize(line_states(candidates, orders, rejected, products, self._complete), "lines")
+        lines = materialize(line_states(candidates, orders, rejected, products, self._complete, arrivals), "lines")
         state = F.col("state")
         settled = lines.where(state != WAITING).select("line_id", "order_id", state, "arrived_run")
         clean = partial(clean_lines, silver_orders=orders, products=products)
