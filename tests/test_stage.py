@@ -5,6 +5,7 @@ import hashlib
 import io
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, at, files_under, put_file, rows_of
 from tillhouse.functions.text import replace_prefix
 from tillhouse.sources import stage
-from tillhouse.sources.csv_records import find_records, read_csv_records, read_lines, scan_csv_files
+from tillhouse.sources.csv_records import find_records, line_batches, read_csv_records, read_lines, scan_csv_files
 from tillhouse.sources.stage import describe_stage, list_files, move_files
 
 FIELDS = ["a", "b", "c"]
@@ -104,6 +105,15 @@ def test_lines_are_the_same_in_blocks(spark, tmp_path):
     assert_rows(read_lines(list_files(spark, tmp_path), tmp_path, 11), [("_a", line) for line in lines])
 
 
+def test_a_block_of_lines_is_never_held_whole_and_no_line_is_cut():
+    lines = [b"%099d" % number for number in range(60_000)] + [b"x" * (2 << 20), b"last"]
+    data, block = b"\n".join(lines), 4 << 20
+    starts = range(0, len(data), block)
+    batches = [batch for start in starts for batch in line_batches(pa.BufferReader(data), start, block, len(data))]
+    assert [line for batch in batches for line in batch] == lines
+    assert max(map(len, batches)) < 10_000
+
+
 def test_a_tree_too_large_for_one_task_is_listed_in_several_jobs(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stage, "FOLDERS_PER_WALK", 2)
     monkeypatch.setattr(stage, "ENTRIES_PER_BATCH", 3)

@@ -31,6 +31,8 @@ BLOCK_BYTES = 16 << 20
 MAX_RECORD_BYTES = 1 << 30
 RECORDS_PER_ROW = 4096
 LINE_SEARCH_BYTES = 64 << 10
+# Lines are handed to Spark after about this many bytes, so that a task never holds a whole block of them.
+LINE_BATCH_BYTES = 512 << 10
 QUOTE, LF, CR = b'"\n\r'
 
 _OUTCOME = pa.struct({"ends_quoted": pa.int32(), "records": pa.int64(), "first_record": pa.int64()})
@@ -233,6 +235,15 @@ def scan_csv_files(listing: DataFrame, stage: str, fields: Sequence[str], **opti
     return keyed.select(*map(quoted, fields), "file_row_number", "file_content_key", "file_name", "stg_modified_ts")
 
 
+def line_batches(file: pa.NativeFile, offset: int, length: int, size: int) -> Iterator[list[bytes]]:
+    """The lines that start in a block of the file and are not blank, a few at a time."""
+    start, stop = _line_start(file, offset, size), _line_start(file, offset + length, size)
+    while start < stop:
+        end = _line_start(file, start + LINE_BATCH_BYTES, stop)
+        yield [line for line in file.read_at(end - start, start).split(b"\n") if line.strip()]
+        start = end
+
+
 def read_lines(listing: DataFrame, stage: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The ``file_name`` and text of each ``line`` that is not blank, also of files whose names Spark would skip."""
     stage = qualified(listing.sparkSession, stage)
@@ -241,9 +252,9 @@ def read_lines(listing: DataFrame, stage: str, block_bytes: int = BLOCK_BYTES) -
         storage, root = locate(stage)
         for name, size, offset in (row.values() for batch in batches for row in batch.to_pylist()):
             with storage.open_input_file(f"{root}/{name}") as file:
-                start, stop = _line_start(file, offset, size), _line_start(file, offset + block_bytes, size)
-                lines = [line for line in file.read_at(stop - start, start).split(b"\n") if line.strip()]
-            yield pa.record_batch([pa.repeat(name, len(lines)), pa.array(lines, pa.binary())], ["file_name", "line"])
+                for lines in line_batches(file, offset, block_bytes, size):
+                    columns = [pa.repeat(name, len(lines)), pa.array(lines, pa.binary())]
+                    yield pa.record_batch(columns, ["file_name", "line"])
 
     blocks = _in_blocks(listing.select("file_name", "size_bytes"), block_bytes).repartition(Workload.of(listing).tasks)
     return blocks.mapInArrow(read, "file_name string, line binary").withColumn("line", F.col("line").cast("string"))
