@@ -231,6 +231,20 @@ def test_neither_a_large_day_nor_a_much_repeated_key_fills_one_task(spark, monke
     assert_rows(latest.select("version"), [(version,) for version in [*range(2000), 3999]])
 
 
+def test_days_of_nearly_a_part_each_do_not_pile_up_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_PART", 1000)
+    versions = spark.range(36_000).selectExpr("nullif(id % 40, 0) AS day", "id AS key", "1 AS version")
+    dealt = dedup.gather_versions(versions, ["day", "key"], ["version"], "day", "part")
+    counts = [count for _, count in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == 36_000 and max(counts) < 1200
+
+
+def test_a_small_day_stays_in_one_task(spark):
+    versions = spark.range(3000).selectExpr("id % 3 AS day", "id AS key", "1 AS version")
+    dealt = dedup.gather_versions(versions, ["day", "key"], ["version"], "day", "part")
+    assert dealt.select("day", F.spark_partition_id()).distinct().count() == 3
+
+
 def test_a_file_with_an_unclosed_quote_is_named_and_not_loaded(spark, tmp_path):
     line = "SO{},1,2024-01-05,Ada,ada@example.com,bolt,1,10.00,0.80,{}NEW".format
     # The first file is broken on purpose, made up for this test.

@@ -5,14 +5,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, fail_at, rows_of, shuffled_rows
+from tests.support import assert_rows, fail_at, rows_of, shuffled_rows, stages_of
 from tillhouse import scratch
 from tillhouse.catalog import batches
 from tillhouse.catalog.batches import BatchTable, Slicing
 from tillhouse.catalog.crawler import Policy, crawl
 from tillhouse.catalog.registry import Layer
 from tillhouse.operators import bloom
-from tillhouse.session import literal_frame
+from tillhouse.session import literal_frame, setting
 from tillhouse.sources.storage import Folder, finish_replacements, qualified, replace_dataset
 
 
@@ -86,6 +86,26 @@ def test_an_upsert_does_not_shuffle_the_stored_rows_that_it_leaves_alone(spark,
     assert_rows(table.read(), [(number,) for number in range(9020)])
 
 
+def test_an_upsert_does_not_hold_the_rows_that_it_copies_in_a_sort(spark, tmp_path):
+    table = BatchTable(spark, new_layer(tmp_path), "notes", "id bigint, note string", Slicing("whole", F.lit(0)))
+    notes = spark.range(100_000).withColumn("note", F.repeat(F.lit("x"), 1000))
+    table.write(notes, "first")
+    stages = stages_of(spark, lambda: table.upsert(notes.where("id = 7"), "second", ["id"]))
+    held = [stage.peakExecutionMemory() for stage in stages if stage.outputRecords() == 100_000]
+    assert len(held) == 1 and held[0] < 100_000 * 1000
+
+
+def test_an_upsert_of_many_rows_joins_them_in_more_tasks(spark, tmp_path, monkeypatch, no_broadcast):
+    monkeypatch.setattr(batches, "ROWS_PER_PART", 25)
+    table, before = numbers(spark, new_layer(tmp_path)), spark.conf.get("spark.sql.shuffle.partitions")
+    table.write(spark.range(1000), "first")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        stages = stages_of(spark, lambda: table.upsert(spark.range(500, 1500), "second", ["id"]))
+    assert min(stage.numTasks() for stage in stages if stage.shuffleReadRecords() >= 1000) >= 40
+    assert_rows(table.read(), [(number,) for number in range(1500)])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_an_upsert_is_exact_with_more_keys_than_its_filter_can_tell_apart(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(bloom, "MAX_WORDS", 2)
     table = numbers(spark, new_layer(tmp_path))

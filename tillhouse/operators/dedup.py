@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from tillhouse.operators.skew import find_hot_keys
 from tillhouse.session import literal_frame
 
 ROWS_PER_PART = 200_000
+# A group of up to this share of a part is never cut, so that it is stored as one file.
+SMALL_GROUP_SHARE = 0.125
 MAX_GROUPS = 1_000_000
 
 
@@ -27,15 +30,19 @@ def gather_versions(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]
     """Deal ``rows`` out by ``group``, one of the ``keys`` that has few values, such as a date.
 
     ``keep_latest`` over the keys and the added column ``part`` then needs no shuffle, and leaves the groups together.
-    A large group is cut into parts by key, and a key with too many versions for one part sends on only its latest.
+    The groups are laid end to end and cut by key into even parts, one for each task; hashing them would let several
+    large ones meet. A key with too many versions for one part sends on only its latest.
     """
     spark, identity = rows.sparkSession, F.xxhash64(group)
-    sizes = dict(collect_bounded(rows.groupBy(identity).count(), MAX_GROUPS, f"values of {group}"))
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sum(sizes.values()) / ROWS_PER_PART))
-    large = [(value, math.ceil(size / ROWS_PER_PART)) for value, size in sizes.items() if size > ROWS_PER_PART]
-    if large and (hot := find_hot_keys(rows, keys, ROWS_PER_PART, tasks)).hashes:
+    sizes = dict(sorted(collect_bounded(rows.groupBy(identity).count(), MAX_GROUPS, f"values of {group}")))
+    total, largest = sum(sizes.values()), max(sizes.values(), default=0)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_PART))
+    if largest > ROWS_PER_PART and (hot := find_hot_keys(rows, keys, ROWS_PER_PART, tasks)).hashes:
         rows = rows.where(~hot.marks(keys)).union(keep_latest(rows.where(hot.marks(keys)), keys, recency))
-    cuts = F.broadcast(literal_frame(spark, large, "_group bigint, _parts bigint"))
-    number = F.pmod(F.xxhash64(*keys), F.coalesce("_parts", F.lit(1)))
-    numbered = rows.join(cuts, identity == F.col("_group"), "left").withColumn(part, number).drop("_group", "_parts")
-    return numbered.repartition(tasks, group, part)
+    widths = [size if size > SMALL_GROUP_SHARE * ROWS_PER_PART else 1 for size in sizes.values()]
+    stretches = zip(sizes, accumulate(sizes.values(), initial=0), widths)
+    layout = F.broadcast(literal_frame(spark, stretches, "_group bigint, _start bigint, _width bigint"))
+    place = F.col("_start") + F.pmod(F.xxhash64(*keys), F.col("_width"))
+    number = F.floor(place / (total // tasks + 1)).cast("int")
+    numbered = rows.join(layout, identity == F.col("_group"), "left").withColumn(part, number).drop(*layout.columns)
+    return numbered.repartitionById(tasks, part)
