@@ -5,12 +5,14 @@ import os
 import re
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -146,9 +148,16 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
         context.removeJobTag(tag)
     running, tracker = context._jsc.sc(), context.statusTracker()
     running.listenerBus().waitUntilEmpty()
-    jobs = running.statusTracker().getJobIdsForTag(tag)
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return [running.statusStore().lastStageAttempt(stage) for stage in stages]
+    store, found = running.statusStore(), {}
+    for job in running.statusTracker().getJobIdsForTag(tag):
+        completed = 0
+        for stage in tracker.getJobInfo(job).stageIds:
+            # In a long session Spark forgets skipped stages first. Every stage that ran must still be known.
+            with suppress(Py4JJavaError):
+                found[stage] = store.lastStageAttempt(stage)
+                completed += found[stage].status().name() == "COMPLETE"
+        assert completed >= store.job(job).numCompletedStages()
+    return list(found.values())
 
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
