@@ -1,3 +1,4 @@
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,7 +13,7 @@ from tillhouse.catalog.batches import BatchTable, Slicing
 from tillhouse.catalog.crawler import Policy, crawl
 from tillhouse.catalog.registry import Layer
 from tillhouse.operators import bloom
-from tillhouse.session import literal_frame, setting
+from tillhouse.session import concurrently, literal_frame, setting
 from tillhouse.sources.storage import Folder, finish_replacements, qualified, replace_dataset
 
 
@@ -95,6 +96,43 @@ def test_an_upsert_does_not_hold_the_rows_that_it_copies_in_a_sort(spark, tmp_pa
     assert len(held) == 1 and held[0] < 100_000 * 1000
 
 
+def test_a_write_survives_the_end_of_an_upsert_in_another_thread(spark, tmp_path, monkeypatch):
+    quick, slow = numbers(spark, new_layer(tmp_path / "quick")), numbers(spark, new_layer(tmp_path / "slow"))
+    finish_batch = quick._finish_batch
+
+    def wait_for(signal: str) -> None:
+        deadline = time.monotonic() + 120
+        while not (tmp_path / signal).exists():
+            if time.monotonic() > deadline:
+                raise TimeoutError(signal)
+            time.sleep(0.05)
+
+    def finish_during_the_write(*arguments) -> None:
+        (tmp_path / "upserting").touch()
+        wait_for("writing")
+        finish_batch(*arguments)
+
+    @F.udf("bigint")
+    def held_back(number):
+        (tmp_path / "writing").touch()
+        wait_for("upserted")
+        return number
+
+    def upsert() -> None:
+        quick.upsert(spark.range(3), "first", ["id"])
+        (tmp_path / "upserted").touch()
+
+    def write() -> None:
+        wait_for("upserting")
+        slow.write(spark.range(30, numPartitions=1).select(held_back("id").alias("id")), "first")
+
+    monkeypatch.setattr(quick, "_finish_batch", finish_during_the_write)
+    with setting(spark, batches.OPEN_FILES, "0"), setting(spark, "spark.sql.shuffle.partitions", "1"):
+        concurrently(spark, lambda job: job(), [upsert, write])
+    assert_rows(quick.read(), [(number,) for number in range(3)])
+    assert_rows(slow.read(), [(number,) for number in range(30)])
+
+
 def test_an_upsert_of_many_rows_joins_them_in_more_tasks(spark, tmp_path, monkeypatch, no_broadcast):
     monkeypatch.setattr(batches, "ROWS_PER_PART", 25)
     table, before = numbers(spark, new_layer(tmp_path)), spark.conf.get("spark.sql.shuffle.partitions")
