@@ -92,7 +92,20 @@ def test_sample_documents_equal_brute_force(spark, data_root):
     found = queries.repeated_bytes(spark, data_dir)
     assert_plan_is_distributed(found)
     expected = [
-        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest(), kept.decode(errors="replace"))
         for doc_id, size, spans, kept in brute_force(rows, 400)
     ]
     assert_rows(found.drop("spans"), expected)
+
+
+def test_the_query_returns_what_is_left_of_each_text(spark, tmp_path):
+    # These texts are made up for the test. In the second pair the repeat ends in the middle of a character.
+    passage, other, short = prose(1, 90), prose(2, 90), "".join(Random(3).choices("abcde ", k=399))
+    untouched = [(5, f"({short})"), (6, f"[{short}]"), (7, prose(4, 90)), (8, "")]
+    rows = [(1, f"one<{passage}>end"), (2, passage), (3, f"{other}è on"), (4, f"{other}ê off"), (9, None), *untouched]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_bytes(spark, str(tmp_path)).toArrow()
+    found.validate(full=True)
+    assert found.column_names == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans", "text"]
+    expected = [(1, "one<>end"), (2, ""), (3, "\ufffd on"), (4, "\ufffd off"), *untouched, (9, "")]
+    assert sorted(zip(found["doc_id"].to_pylist(), found["text"].to_pylist())) == expected
